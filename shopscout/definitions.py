@@ -2,7 +2,8 @@
 
 Each definition is a ``.sql`` file in DuckDB's dialect, kept in the ``sql`` folder beside its job. It
 says what the job returns in the most direct way, without regard for cost, and the tests hold the
-job to it. A file may build on others by naming them in a ``-- uses:`` line.
+job to it. A file may build on others by naming them in ``-- uses:`` lines. There, ``new as old``
+makes everything that follows read ``new`` in the place of ``old``.
 """
 
 from __future__ import annotations
@@ -19,12 +20,16 @@ def _statements() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def _prerequisites(name: str) -> list[str]:
-    ordered: list[str] = []
+def _steps(name: str) -> dict[str, str]:
+    """The named statements that a definition consists of, each after those that it reads."""
+    steps: dict[str, str] = {}
     for line in _USES.findall(_statements()[name]):
-        for used in line.split(", "):
-            ordered += [*_prerequisites(used), used]
-    return list(dict.fromkeys(ordered))
+        for entry in line.split(", "):
+            used, _, alias = entry.partition(" as ")
+            steps |= _steps(used)
+            if alias:
+                steps[alias] = f"SELECT * FROM {used}\n"
+    return steps | {name: _statements()[name]}
 
 
 def has_definition(name: str) -> bool:
@@ -34,5 +39,5 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str) -> str:
     """One self-contained statement over views named like the input tables."""
-    steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in [*_prerequisites(name), name])
+    steps = ",\n".join(f"{step} AS (\n{statement})" for step, statement in _steps(name).items())
     return f"WITH {steps}\nSELECT * FROM {name}"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shopscout.sources.scratch import materialize
 
 _DENSE_BYTES_PER_TASK = 1 << 20
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def task_count(spark: SparkSession) -> int:
@@ -46,6 +47,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(by_size, spark.sparkContext.defaultParallelism), *keys)
 
 
+def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a table that is too small to give every core a part to read. A larger one is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
 def balanced_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", *, rescan: bool = False
 ) -> DataFrame:

@@ -1,31 +1,11 @@
--- The terms of the fine cut of every shop name and keyword.
--- uses: synonym_pairs
-WITH texts AS (
-    SELECT name AS text FROM shops UNION SELECT keyword FROM shop_requests
-), letters AS (
-    SELECT text, unnest(range(1, length(text) + 1)) AS place FROM texts
-), occurrences AS (
-    SELECT text, place, word
-    FROM letters
-    JOIN (SELECT DISTINCT word FROM lexicon WHERE regexp_full_match(word, '[\x{4e00}-\x{9fff}]+'))
-      ON substr(text, place, 1) = substr(word, 1, 1) AND substr(text, place, length(word)) = word
-), tokens AS (
-    SELECT text, lower(unnest(regexp_extract_all(text, '[A-Za-z0-9]+'))) AS token FROM texts
+-- The fine cut with synonyms, counted per text and term.
+-- uses: synonym_pairs, fine_tokens
+WITH terms AS (
+    SELECT text, token AS term FROM fine_tokens
     UNION ALL
-    SELECT text, word FROM occurrences
-    UNION ALL
-    SELECT text, substr(text, place, 1)
-    FROM letters l
-    WHERE regexp_full_match(substr(text, place, 1), '[\x{4e00}-\x{9fff}]')
-      AND NOT EXISTS (
-          SELECT 1 FROM occurrences o
-          WHERE o.text = l.text AND l.place >= o.place AND l.place < o.place + length(o.word))
-), terms AS (
-    SELECT text, token AS term FROM tokens
-    UNION ALL
-    SELECT text, synonym FROM tokens JOIN synonym_pairs ON word = token
+    SELECT text, synonym FROM fine_tokens JOIN synonym_pairs ON word = token
 )
 SELECT text, term, count(*)::INT AS tf, doc_len
 FROM terms
-JOIN (SELECT text, count(*)::INT AS doc_len FROM tokens GROUP BY text) USING (text)
+JOIN (SELECT text, count(*)::INT AS doc_len FROM fine_tokens GROUP BY text) USING (text)
 GROUP BY text, term, doc_len

@@ -17,6 +17,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A micro-batch of a search stream compiles more classes than the default cache of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # One class loader for all sessions lets a stream's private session use that cache too.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the call site of every column operation takes longer than building the plan itself.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -80,14 +80,15 @@ class StoredTable:
     """A Parquet table that is replaced, appended to or merged into by key.
 
     A merge stores only the changed keys. A write that names its ``batch`` happens at most once, which
-    makes a replayed micro-batch harmless.
+    makes a replayed micro-batch harmless. A table whose ``columns`` are declared, as in
+    ``"id bigint, name string"``, reads as empty until its first write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), columns: str | None = None):
         self.spark = spark
         self.keys = list(keys)
         self.folder = VersionedFolder(spark, path)
-        self._schema: StructType | None = None
+        self._schema = StructType.fromDDL(columns) if columns else None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -128,7 +129,9 @@ class StoredTable:
         """The table as it is, or as it was ``before`` a batch. Later writes do not alter the result."""
         versions = self._current(before)
         if not versions:
-            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
+            if self._schema is None:
+                raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
+            return self.spark.createDataFrame([], self._schema).limit(0)
         if all(version.kind != MERGE for version in versions):
             return self._scan(versions).drop(_REMOVED)
 
@@ -189,9 +192,9 @@ class Outputs:
         """Where the output of this name lies."""
         return files.join_path(self.root, name)
 
-    def table(self, name: str, *keys: str) -> StoredTable:
+    def table(self, name: str, *keys: str, columns: str | None = None) -> StoredTable:
         """The table of this name."""
-        return StoredTable(self.spark, self.path(name), keys)
+        return StoredTable(self.spark, self.path(name), keys, columns)
 
     def folder(self, name: str) -> VersionedFolder:
         """The folder of files of this name."""

@@ -51,13 +51,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(created, True)
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), session: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     Unlike a cache or an RDD checkpoint, the Parquet copy has a measured size and can be read by
-    column, so the plans that follow choose their joins by facts.
+    column, so the plans that follow choose their joins by facts. With ``session``, the copy of a
+    micro-batch is read outside its stream's private session.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,4 +1,8 @@
-"""Reading the input tables. Each lies in ``<data_dir>/<name>.parquet``, a file or a folder."""
+"""Reading the input tables.
+
+A table lies in ``<data_dir>/<name>.parquet``, a file or a folder. A table that a job has stored under
+``<data_dir>/<name>`` takes precedence, so one job's output folder can be the next job's data folder.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from shopscout.sources.files import join_path
+from shopscout.sources.outputs import StoredTable
 from shopscout.sources.schemas import SCHEMAS
 
 
@@ -25,6 +30,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table under its fixed schema."""
+    stored = StoredTable(spark, join_path(data_dir, name), keys=SCHEMAS[name].names[:1])
+    if stored.exists():
+        return stored.read().select(SCHEMAS[name].names)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
