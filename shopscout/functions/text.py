@@ -68,6 +68,11 @@ def password_digest(password: Column) -> Column:
     return F.base64(F.unhex(F.md5(password)))
 
 
+def filter_key(category_id: Column, tag: Column) -> Column:
+    """A join key for a choice of category and tag, either of which may be null."""
+    return F.concat_ws("", category_id.cast("string"), F.concat(F.lit("#"), tag.cast("string")))
+
+
 def fingerprint(*values: Column | str) -> Column:
     """A 16-byte key for a combination of values, in which null is a value like any other.
 

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopscout.operators.joins import balanced_join
 from shopscout.operators.lexicon import Lexicon
-from shopscout.operators.segmentation import coarse_tokens, fine_tokens, readings
+from shopscout.operators.segmentation import fine_tokens, mark_coarse_cut, readings
 
 
 def name_senses(shops: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per ``shop_id`` and ``sense`` of its name: the count ``tf``, and the name's token count ``doc_len``."""
     names = shops.select(F.col("id").alias("shop_id"), "name")
     return (
-        fine_tokens(names, "shop_id", "name", lexicon)
+        fine_tokens(readings(names, "shop_id", "name", lexicon).withColumn("senses", F.col("senses.sense")), "shop_id")
         .withColumn("doc_len", F.count("*").over(Window.partitionBy("shop_id")).cast("int"))
         .select("shop_id", "doc_len", F.explode("senses").alias("sense"))
         .groupBy("shop_id", "doc_len", "sense")
@@ -27,22 +26,14 @@ def name_terms(shops: DataFrame, lexicon: Lexicon) -> DataFrame:
     return lexicon.spell_out(name_senses(shops, lexicon)).select("term", "shop_id", "tf", "doc_len")
 
 
-def query_senses(keywords: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Per distinct ``keyword``, the senses that it looks for in names."""
-    tokens = coarse_tokens(keywords, "keyword", "keyword", lexicon)
-    return tokens.select("keyword", F.explode("senses").alias("sense")).distinct()
-
-
 def query_terms(keywords: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``query_senses`` as words; ``is_synonym`` marks those that were not typed."""
-    tokens = coarse_tokens(keywords, "keyword", "keyword", lexicon)
-    terms = lexicon.spell_out(tokens.select("keyword", "token", F.explode("senses").alias("sense")))
+    """Per distinct ``keyword``, each ``term`` that it looks for; ``is_synonym`` marks those that were not typed."""
+    tokens = mark_coarse_cut(readings(keywords, "keyword", "keyword", lexicon), "keyword").where("coarse")
+    terms = lexicon.spell_out(tokens.select("keyword", "token", F.explode("senses.sense").alias("sense")))
     return terms.groupBy("keyword", "term").agg(F.bool_and(F.col("term") != F.col("token")).alias("is_synonym"))
 
 
 def implied_categories(keywords: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per distinct ``keyword``, each ``term`` of its fine cut that asks for a ``category_id``."""
-    found = readings(keywords, "keyword", "keyword", lexicon).where("listed")
-    senses = found.select("keyword", F.explode("senses").alias("sense")).distinct()
-    labelled = lexicon.words.where(F.col("category_id").isNotNull()).select("sense", "word", "category_id")
-    return balanced_join(senses, labelled, "sense").select("keyword", F.col("word").alias("term"), "category_id")
+    found = readings(keywords, "keyword", "keyword", lexicon)
+    return found.select("keyword", F.inline(F.flatten("senses.labels"))).distinct()

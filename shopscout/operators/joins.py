@@ -79,10 +79,11 @@ def balanced_join(
 def _salted_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Deal the rows of each hot key out to several tasks, and copy its partners to all of them."""
     pieces = 4 * task_count(rows.sparkSession)
-    piece_size = max(rows.count() / pieces, 1.0)
-    # Fewer than `pieces` keys can exceed the piece size, which bounds this broadcast.
-    hot = rows.groupBy(*keys).agg(F.ceil(F.count("*") / piece_size).alias("_ways")).where(F.col("_ways") > 1)
-    hot = F.broadcast(materialize(hot))
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    total = counts.agg(F.sum("_rows")).scalar()
+    # Fewer than `pieces` keys can hold more than one piece of the rows, which bounds this broadcast.
+    hot = counts.select(*keys, F.least(F.ceil(F.col("_rows") / total * pieces), "_rows").alias("_ways"))
+    hot = F.broadcast(materialize(hot.where(F.col("_ways") > 1)))
 
     ways = F.coalesce("_ways", F.lit(1))
     # Rows with a null key match nothing, so they can go anywhere.

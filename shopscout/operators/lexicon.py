@@ -8,13 +8,13 @@ spares a search from merging identical posting lists. A word without synonyms is
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscout.functions.text import HAN
 from shopscout.operators.joins import balanced_join
+from shopscout.session import side_by_side
 from shopscout.sources.scratch import materialize
 
 # Starts the name of a shared sense. No token contains it.
@@ -23,36 +23,22 @@ _SHARED = "#"
 
 @dataclass(frozen=True)
 class Lexicon:
-    """``words`` has one row per word: its ``sense``, the ``senses`` it stands for, and its ``category_id``."""
+    """``words`` has one row per ``word``, with its own ``sense`` and all ``senses`` that it stands for.
+
+    Each of the ``senses`` comes with the number of its ``terms``, and with ``labels``: those terms that
+    ask for a category. ``han_lengths`` are the lengths that a Han token can have, ascending.
+    """
 
     words: DataFrame
+    han_lengths: list[int]
 
     @classmethod
     def compile(cls, entries: DataFrame, synonyms: bool = True) -> Lexicon:
         """Prepare the rows of the lexicon table. A word with several categories names the lowest."""
-        group = F.col("synonym_group") if synonyms else F.lit(None).cast("bigint")
-        words = entries.groupBy("word").agg(
-            F.sort_array(F.collect_set(group)).cast("array<string>").alias("groups"),
-            F.min("category_id").alias("category_id"),
-        )
-        grouped = F.size("groups") > 0
-        sense = F.when(grouped, F.concat(F.lit(_SHARED), F.array_join("groups", ","))).otherwise(F.col("word"))
-        memberships = words.where(grouped | ~F.col("word").startswith(_SHARED)).select(
-            "word", "category_id", sense.alias("sense"), F.explode_outer("groups").alias("group")
-        )
-        fellows = Window.partitionBy("group", F.when(F.col("group").isNull(), F.col("word")))
-        compiled = (
-            memberships.withColumn("senses", F.collect_set("sense").over(fellows))
-            .groupBy("word", "sense", "category_id")
-            .agg(F.array_distinct(F.flatten(F.collect_list("senses"))).alias("senses"))
+        words, lengths = side_by_side(
+            entries.sparkSession, lambda: materialize(_words(entries, synonyms)), lambda: han_lengths(entries)
         )
-        return cls(materialize(compiled))
-
-    @cached_property
-    def han_lengths(self) -> list[int]:
-        """The lengths that a Han token can have, ascending."""
-        han_words = self.words.where(F.col("word").rlike(rf"\A{HAN}+\z"))
-        return sorted({1, *han_words.agg(F.collect_set(F.length("word"))).first()[0]})
+        return cls(words, lengths)
 
     def spell_out(self, rows: DataFrame) -> DataFrame:
         """Turn each row into one row per ``term`` of its ``sense``."""
@@ -60,7 +46,43 @@ class Lexicon:
         spelled = balanced_join(rows, shared, "sense", "left")
         return spelled.withColumn("term", F.coalesce("word", "sense")).drop("word")
 
-    def with_term_count(self, rows: DataFrame) -> DataFrame:
-        """Add ``terms``, the number of words that each row's ``sense`` stands for."""
-        sizes = self.words.groupBy("sense").agg(F.count("*").alias("terms"))
-        return balanced_join(rows, sizes, "sense", "left").fillna({"terms": 1})
+
+def unlisted_senses(token: Column) -> Column:
+    """The ``senses`` of a token that the lexicon lacks: only itself."""
+    no_labels = F.array().cast("array<struct<term: string, category_id: bigint>>")
+    return F.array(F.struct(token.alias("sense"), F.lit(1).cast("bigint").alias("terms"), no_labels.alias("labels")))
+
+
+def han_lengths(words: DataFrame) -> list[int]:
+    """1 and the distinct lengths of the listed Han words."""
+    han_words = words.where(F.col("word").rlike(rf"\A{HAN}+\z"))
+    return sorted({1, *han_words.agg(F.collect_set(F.length("word"))).first()[0]})
+
+
+def _words(entries: DataFrame, synonyms: bool) -> DataFrame:
+    group = F.col("synonym_group") if synonyms else F.lit(None).cast("bigint")
+    words = entries.groupBy("word").agg(
+        F.sort_array(F.collect_set(group)).cast("array<string>").alias("groups"),
+        F.min("category_id").alias("category_id"),
+    )
+    grouped = F.size("groups") > 0
+    sense = F.when(grouped, F.concat(F.lit(_SHARED), F.array_join("groups", ","))).otherwise(F.col("word"))
+    label = F.when(F.col("category_id").isNotNull(), F.struct(F.col("word").alias("term"), "category_id"))
+    memberships = (
+        words.where(grouped | ~F.col("word").startswith(_SHARED))
+        .select("word", sense.alias("sense"), label.alias("label"), F.explode_outer("groups").alias("group"))
+        .withColumn("group", F.coalesce(F.concat(F.lit(_SHARED), "group"), "word"))
+    )
+    same_sense = Window.partitionBy("group", "sense")
+    described = F.struct(
+        "sense",
+        F.count("*").over(same_sense).alias("terms"),
+        F.sort_array(F.collect_list("label").over(same_sense)).alias("labels"),
+    )
+    return (
+        memberships.repartition("group")
+        .withColumn("described", described)
+        .withColumn("senses", F.collect_set("described").over(Window.partitionBy("group")))
+        .groupBy("word", "sense")
+        .agg(F.array_distinct(F.flatten(F.collect_list("senses"))).alias("senses"))
+    )

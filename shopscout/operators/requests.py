@@ -16,11 +16,15 @@ def rejection() -> Column:
     return F.when(no_keyword, "keyword_missing").when(no_position, "position_missing")
 
 
+def in_default_order() -> Column:
+    """Whether a search request leaves the order to the search."""
+    return F.col("orderby").isNull()
+
+
 def rejected_requests(log: DataFrame, endpoint: str) -> DataFrame:
     """The distinct unanswerable requests to an endpoint, with the ``reason``."""
-    return log.where((F.col("endpoint") == endpoint) & rejection().isNotNull()).distinct().withColumn(
-        "reason", rejection()
-    )
+    unanswerable = log.where((F.col("endpoint") == endpoint) & rejection().isNotNull())
+    return unanswerable.distinct().withColumn("reason", rejection())
 
 
 def search_requests(log: DataFrame) -> DataFrame:

@@ -3,65 +3,88 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopscout.functions.scoring import inverse_document_frequency, review_merit
+from shopscout.functions.scoring import inverse_document_frequency, review_merit, term_saturation
 from shopscout.functions.text import distinct_tags
 from shopscout.operators.analysis import name_senses
 from shopscout.operators.documents import indexed_shops, is_searchable
 from shopscout.operators.lexicon import Lexicon
+from shopscout.session import side_by_side
 from shopscout.sources.scratch import materialize
 from shopscout.sources.tables import Catalog
 
 
+class Corpus(NamedTuple):
+    """The number of documents, the number of those whose name has tokens, and their mean token count."""
+
+    size: int
+    n_docs: int
+    avg_len: float | None
+
+    @classmethod
+    def of(cls, documents: DataFrame) -> Corpus:
+        """Measure the documents of an index."""
+        return cls(*documents.agg(F.count("*"), F.count("doc_len"), F.avg("doc_len")).first())
+
+    def idf(self) -> Column:
+        """The BM25 weight for the ``df`` of a row."""
+        return inverse_document_frequency(F.col("df"), F.lit(self.n_docs))
+
+    def saturation(self, tf: Column) -> Column:
+        """The BM25 factor for ``tf`` and the ``doc_len`` of a row."""
+        return term_saturation(tf, F.col("doc_len"), F.lit(self.avg_len))
+
+
 @dataclass(frozen=True)
 class SearchIndex:
     """The analysed catalogue.
 
     ``documents`` has a row per indexed shop with what filters and scores need, and the ``senses`` of its
-    name with their counts. ``vocabulary`` has a row per sense with its corpus statistics.
+    name with their counts. ``vocabulary`` has each sense's document count ``df`` and its ``total_tf``.
     """
 
     lexicon: Lexicon
     documents: DataFrame
     vocabulary: DataFrame
+    corpus: Corpus
 
     @classmethod
     def build(cls, catalog: Catalog, lexicon: Lexicon) -> SearchIndex:
         """Analyse all shops whose seller and category exist."""
-        shops = indexed_shops(catalog, "name", "tags", "latitude", "longitude", "remark_score", "price_per_man")
+        shops = indexed_shops(catalog, "tags", "latitude", "longitude", "remark_score", "price_per_man")
         names = (
             name_senses(catalog.shops, lexicon)
             .groupBy("shop_id", "doc_len")
             .agg(F.sort_array(F.collect_list(F.struct("sense", "tf"))).alias("senses"))
         )
-        facts = shops.select(
-            F.col("id").alias("shop_id"),
-            "category_id",
-            distinct_tags(F.col("tags")).alias("tags"),
-            F.col("latitude").cast("double"),
-            F.col("longitude").cast("double"),
-            "price_per_man",
-            review_merit(F.col("remark_score"), F.col("seller_remark_score")).alias("reviews"),
-            is_searchable().alias("searchable"),
+        # Spark does not see how much analysis enlarges the names, and must not take them for a small table.
+        analysed = shops.withColumnRenamed("id", "shop_id").join(names.hint("merge"), "shop_id", "left")
+        documents = materialize(
+            analysed.select(
+                "shop_id",
+                "doc_len",
+                "senses",
+                "category_id",
+                distinct_tags(F.col("tags")).alias("tags"),
+                F.col("latitude").cast("double"),
+                F.col("longitude").cast("double"),
+                "price_per_man",
+                review_merit(F.col("remark_score"), F.col("seller_remark_score")).alias("reviews"),
+                is_searchable().alias("searchable"),
+            )
+        )
+        counts = documents.select(F.inline("senses")).groupBy("sense")
+        vocabulary, corpus = side_by_side(
+            documents.sparkSession,
+            lambda: materialize(counts.agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))),
+            lambda: Corpus.of(documents),
         )
-        documents = materialize(facts.join(names.hint("merge"), "shop_id", "left"))
-        return cls(lexicon, documents, materialize(lexicon.with_term_count(_statistics(documents))))
+        return cls(lexicon, documents, vocabulary, corpus)
 
     def searchable(self) -> SearchIndex:
         """Hide the shops of disabled sellers. They still count in the statistics."""
         return replace(self, documents=self.documents.where("searchable"))
-
-
-def _statistics(documents: DataFrame) -> DataFrame:
-    corpus = documents.agg(F.struct(F.count("doc_len").alias("n_docs"), F.avg("doc_len").alias("avg_len")))
-    return (
-        documents.select(F.inline("senses"))
-        .groupBy("sense")
-        .agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
-        .withColumn("corpus", corpus.scalar())
-        .select("sense", "df", "total_tf", "corpus.*")
-        .withColumn("idf", inverse_document_frequency(F.col("df"), F.col("n_docs")))
-    )

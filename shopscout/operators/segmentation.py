@@ -1,8 +1,8 @@
 """Cutting text into tokens by joining its substrings with the lexicon.
 
 A run of ASCII letters and digits is one lower-cased token. Runs of Han characters have no word
-breaks, so the lexicon decides. All other characters only separate. Every function takes rows with a
-unique ``key`` column and a ``text`` column, and shuffles them once, by key.
+breaks, so the lexicon decides. All other characters only separate. Texts are shuffled once, by
+their unique ``key`` column, and all later steps stay within that partitioning.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopscout.functions.text import ALPHANUMERIC, HAN, ascii_lower, find_all
 from shopscout.operators.joins import balanced_join, spread
-from shopscout.operators.lexicon import Lexicon
+from shopscout.operators.lexicon import Lexicon, unlisted_senses
 
 
 def readings(rows: DataFrame, key: str, text: str, lexicon: Lexicon) -> DataFrame:
@@ -42,16 +42,16 @@ def readings(rows: DataFrame, key: str, text: str, lexicon: Lexicon) -> DataFram
     words = lexicon.words.select(F.col("word").alias("token"), "senses")
     return (
         balanced_join(substrings, words, "token", "left", rescan=True)
-        .withColumns({"listed": F.col("senses").isNotNull(), "senses": F.coalesce("senses", F.array("token"))})
+        .withColumn("listed", F.col("senses").isNotNull())
+        .withColumn("senses", F.coalesce("senses", unlisted_senses(F.col("token"))))
         .where(F.col("listed") | (F.col("end") == F.col("start") + 1))
     )
 
 
-def fine_tokens(rows: DataFrame, key: str, text: str, lexicon: Lexicon) -> DataFrame:
-    """The cut for indexing: every listed word, overlapping ones too, and whatever no word covers."""
+def fine_tokens(found: DataFrame, key: str) -> DataFrame:
+    """The readings that an index keeps: every listed word, overlapping ones too, and whatever no word covers."""
     reach = F.max(F.when(F.col("listed"), F.col("end")).otherwise(0)).over(Window.partitionBy(key).orderBy("start"))
-    found = readings(rows, key, text, lexicon).withColumn("reach", reach)
-    return found.where(F.col("listed") | (F.col("reach") <= F.col("start"))).select(key, "token", "senses")
+    return found.withColumn("reach", reach).where(F.col("listed") | (F.col("reach") <= F.col("start"))).drop("reach")
 
 
 def stretches(found: DataFrame, key: str, *details: str) -> DataFrame:
@@ -72,13 +72,20 @@ def stretches(found: DataFrame, key: str, *details: str) -> DataFrame:
     )
 
 
-def coarse_tokens(rows: DataFrame, key: str, text: str, lexicon: Lexicon) -> DataFrame:
-    """The cut for querying: from left to right, the longest listed word or else one character."""
+def mark_coarse_cut(found: DataFrame, key: str) -> DataFrame:
+    """Each reading's ``token`` and ``senses``, and in ``coarse`` whether a query keeps it.
+
+    A query is cut from left to right, taking the longest listed word or else one character.
+    """
 
     def take_if_free(taken: Column, reading: Column) -> Column:
         is_free = reading["start"] >= F.element_at(taken, -1)["end"]
         return F.when(is_free, F.concat(taken, F.array(reading))).otherwise(taken)
 
-    gathered = stretches(readings(rows, key, text, lexicon), key, "token", "senses")
     cut = F.aggregate("readings", F.slice("readings", 1, 1), take_if_free)
-    return gathered.select(key, F.inline(cut)).select(key, "token", "senses")
+    return (
+        stretches(found, key, "token", "senses")
+        .withColumn("cut", cut)
+        .withColumn("reading", F.explode("readings"))
+        .select(key, "reading.token", "reading.senses", F.array_contains("cut", F.col("reading")).alias("coarse"))
+    )

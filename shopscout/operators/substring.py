@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from shopscout.functions.geo import central_angle, point
 from shopscout.functions.scoring import BLEND, blend_merit
-from shopscout.functions.text import ascii_lower, find_all, fingerprint
+from shopscout.functions.text import ascii_lower, filter_key, find_all, fingerprint
 from shopscout.operators.joins import balanced_join, spread
 from shopscout.operators.proximity import best_nearby
 from shopscout.operators.ranking import top_k
+from shopscout.operators.requests import in_default_order
+from shopscout.session import side_by_side
 from shopscout.sources.scratch import materialize
 
 MATCHES_PER_REQUEST = 20
@@ -41,8 +43,8 @@ def substring_matches(requests: DataFrame, shops: DataFrame, *columns: str) -> D
     """
     named = _name_matches(requests.select("pattern").distinct(), shops, ["category_id", "tags", *columns])
     category, tags, anything = F.col("category_id"), F.col("tags"), F.lit(None)
-    choices = F.array(*(_choice(one, other) for one in (anything, category) for other in (anything, tags)))
-    searches = requests.select("list_id", "pattern", _choice(category, tags).alias("choice")).distinct()
+    choices = F.array(*(filter_key(one, other) for one in (anything, category) for other in (anything, tags)))
+    searches = requests.select("list_id", "pattern", filter_key(category, tags).alias("choice")).distinct()
     matches = balanced_join(named.withColumn("choice", F.explode(choices)), searches, ["pattern", "choice"])
     return matches.select("list_id", "shop_id", "tags", *columns)
 
@@ -52,16 +54,15 @@ def substring_hits(requests: DataFrame, shops: DataFrame, k: int = MATCHES_PER_R
 
     The default order is the nearness blend; ``orderby`` 1 orders by price and any other value by id.
     """
-    requests = with_list_id(requests)
+    requests, shop_count = side_by_side(shops.sparkSession, lambda: materialize(with_list_id(requests)), shops.count)
     matches = substring_matches(requests, shops, "latitude", "longitude", "remark_score", "price_per_man")
     matches = materialize(matches.withColumn("merit", blend_merit(F.col("remark_score"))).drop("tags", "remark_score"))
     totals = matches.groupBy("list_id").agg(F.count("*").alias("total"))
-    matched = balanced_join(
-        requests.select("request_id", "list_id", "latitude", "longitude", "orderby"), totals, "list_id"
-    )
+    placed = requests.select("request_id", "list_id", "latitude", "longitude", "orderby")
+    matched = balanced_join(placed, totals, "list_id", rescan=True)
 
-    blended = best_nearby(matched.where(F.col("orderby").isNull()).drop("orderby"), matches, BLEND, k)
-    ordered = _in_fixed_order(matched.where(F.col("orderby").isNotNull()), matches, k)
+    blended = best_nearby(matched.where(in_default_order()).drop("orderby"), matches, BLEND, k, longest_list=shop_count)
+    ordered = _in_fixed_order(matched.where(~in_default_order()), matches, k)
     columns = ["request_id", "pos", "shop_id", "distance_m", "score", "total"]
     return blended.select(*columns).union(ordered.select(*columns))
 
@@ -77,32 +78,36 @@ def _in_fixed_order(requests: DataFrame, matches: DataFrame, k: int) -> DataFram
 
 
 def _name_matches(patterns: DataFrame, shops: DataFrame, columns: list[str]) -> DataFrame:
-    names = spread(shops, "id").select(F.col("id").alias("shop_id"), ascii_lower(F.col("name")).alias("text"), *columns)
+    text, pattern = ascii_lower(F.col("name")), F.col("pattern")
+    suspects = _sharing_a_fragment(patterns, shops)
+    named = balanced_join(suspects, shops.select(F.col("id").alias("shop_id"), "name", *columns), "shop_id")
+    is_match = F.when(pattern.rlike("[%_]"), F.rlike(text, _as_regex(pattern))).otherwise(text.contains(pattern))
+    return named.where(is_match).select("pattern", "shop_id", *columns)
+
+
+def _sharing_a_fragment(patterns: DataFrame, shops: DataFrame) -> DataFrame:
+    """Each ``pattern`` with each ``shop_id`` whose name holds the rarest of the pattern's longest fragments."""
     text, pattern = F.col("text"), F.col("pattern")
     empty = F.array(F.lit(""))
-    in_names = F.array_distinct(F.concat(empty, *(_fragments(text, size) for size in _FRAGMENT_SIZES)))
-    held = names.withColumn("fragment", F.explode(in_names))
-
     longest = F.coalesce(
         *(F.when(pattern.rlike(f"{_LITERAL}{{{size}}}"), _fragments(pattern, size)) for size in _FRAGMENT_SIZES[::-1]),
         empty,
     )
     options = materialize(patterns.withColumn("fragment", F.explode(F.array_distinct(longest))))
-    frequencies = (
-        balanced_join(held.select("shop_id", "fragment"), options.select("fragment").distinct(), "fragment", rescan=True)
-        .groupBy("fragment")
-        .agg(F.count("*").alias("names"))
-    )
+
+    names = spread(shops, "id").select(F.col("id").alias("shop_id"), ascii_lower(F.col("name")).alias("text"))
+    in_name = F.array_distinct(F.concat(empty, *(_fragments(text, size) for size in _FRAGMENT_SIZES)))
+    held = names.select("shop_id", F.explode(in_name).alias("fragment"))
+    held = materialize(balanced_join(held, options.select("fragment").distinct(), "fragment", rescan=True))
+
+    frequencies = held.groupBy("fragment").agg(F.count("*").alias("names"))
     # A fragment that no name holds has a null count, sorts first and lets its pattern meet nothing.
     anchors = (
-        options.join(frequencies, "fragment", "left")
+        balanced_join(options, frequencies, "fragment", "left", rescan=True)
         .groupBy("pattern")
         .agg(F.min(F.struct("names", "fragment"))["fragment"].alias("fragment"))
-        .withColumn("regex", F.when(pattern.rlike("[%_]"), _as_regex(pattern)))
     )
-    met = balanced_join(held, materialize(anchors), "fragment", rescan=True)
-    is_match = F.when(F.col("regex").isNull(), text.contains(pattern)).otherwise(F.rlike(text, F.col("regex")))
-    return met.where(is_match).select("pattern", "shop_id", *columns)
+    return balanced_join(held, materialize(anchors), "fragment", rescan=True).drop("fragment")
 
 
 def _fragments(text: Column, size: int) -> Column:
@@ -114,7 +119,3 @@ def _as_regex(pattern: Column) -> Column:
     escaped = F.regexp_replace(pattern, r"[\\^$.|?*+()\[\]{}]", r"\\$0")
     pieces = F.replace(F.translate(escaped, "_", "."), F.lit("%"), F.lit(")(?>.*?"))
     return F.concat(F.lit(r"(?s)\A(?>.*?"), pieces, F.lit(")"))
-
-
-def _choice(category_id: Column, tags: Column) -> Column:
-    return F.concat_ws("", category_id.cast("string"), F.concat(F.lit("#"), tags.cast("string")))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscout.functions.text import ALPHANUMERIC, HAN, ascii_lower, find_all
-from shopscout.operators.joins import balanced_join
+from shopscout.operators.joins import balanced_join, spread
 from shopscout.operators.lexicon import Lexicon
 from shopscout.operators.segmentation import readings, stretches
 from shopscout.sources.scratch import materialize
@@ -26,7 +26,7 @@ _QUANTITY = f"{_NUMBER}(?:{'|'.join(MEASURE_WORDS)})"
 
 
 def best_cut(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Cut each distinct ``text`` into rows of ``pos``, ``token`` and ``kind``.
+    """Cut the ``text`` of each ``key`` into rows of ``pos``, ``token`` and ``kind``.
 
     The kinds are word, number, quantity, stop, latin and, for unlisted Han, character.
     """
@@ -38,8 +38,8 @@ def best_cut(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
         .otherwise("latin")
     )
     options = materialize(
-        readings(texts, "text", "text", lexicon)
-        .select("text", "start", "end", "token", kind.alias("kind"))
+        readings(texts, "key", "text", lexicon)
+        .select("key", "start", "end", "token", kind.alias("kind"))
         .union(_pattern_readings(texts, _NUMBER, "number"))
         .union(_pattern_readings(texts, _QUANTITY, "quantity"))
     )
@@ -50,17 +50,17 @@ def best_cut(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     cost = F.log(max(options.count(), 1) / F.coalesce("occurrences", F.lit(0.5)))
     priced = balanced_join(options, counts, ["token", "kind"], "left", rescan=True).withColumn("cost", cost)
 
-    gathered = stretches(priced.repartition("text"), "text", "token", "kind", "cost")
-    cut = gathered.select("text", F.inline(_cheapest_path(F.col("readings"))))
-    place = F.row_number().over(Window.partitionBy("text").orderBy("start"))
-    return cut.select("text", place.alias("pos"), "token", "kind")
+    gathered = stretches(spread(priced, "key"), "key", "token", "kind", "cost")
+    cut = gathered.select("key", F.inline(_cheapest_path(F.col("readings"))))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("start"))
+    return cut.select("key", place.alias("pos"), "token", "kind")
 
 
 def _pattern_readings(texts: DataFrame, pattern: str, kind: str) -> DataFrame:
     at_each_place = find_all(ascii_lower(F.col("text")), f"(?=({pattern}|))(?:{_PLACE})", 1)
-    found = texts.select("text", F.posexplode(at_each_place).alias("start", "token")).where(F.col("token") != "")
+    found = texts.select("key", F.posexplode(at_each_place).alias("start", "token")).where(F.col("token") != "")
     end = F.col("start") + F.regexp_count("token", F.lit(f"({_PLACE})"))
-    return found.select("text", "start", end.alias("end"), "token", F.lit(kind).alias("kind"))
+    return found.select("key", "start", end.alias("end"), "token", F.lit(kind).alias("kind"))
 
 
 def _cheapest_path(options: Column) -> Column:

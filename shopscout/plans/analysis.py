@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscout.functions.text import coarse_ngrams, fine_ngrams, split_tags
+from shopscout.functions.text import coarse_ngrams, fine_ngrams, fingerprint, split_tags
 from shopscout.operators.analysis import implied_categories, name_terms, query_terms
 from shopscout.operators.candidates import Candidates, unfiltered_searches
 from shopscout.operators.documents import category_tags, indexed_shops, is_searchable
@@ -35,7 +35,14 @@ def name_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the corpus statistics behind the name score, for every term."""
     index = SearchIndex.build(read_catalog(spark, data_dir), read_lexicon(spark, data_dir))
-    return index.lexicon.spell_out(index.vocabulary).select("term", "df", "total_tf", "n_docs", "avg_len", "idf")
+    return index.lexicon.spell_out(index.vocabulary).select(
+        "term",
+        "df",
+        "total_tf",
+        F.lit(index.corpus.n_docs).cast("bigint").alias("n_docs"),
+        F.lit(index.corpus.avg_len).cast("double").alias("avg_len"),
+        index.corpus.idf().alias("idf"),
+    )
 
 
 def keyword_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +91,9 @@ def name_segmentation_full(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("request_id").alias("text_id"))
         .withColumn("source", F.lit("keyword"))
     )
-    texts = names.unionByName(keywords)
-    tokens = materialize(best_cut(texts.select("text").distinct(), read_lexicon(spark, data_dir)))
-    return balanced_join(texts, tokens, "text", rescan=True).select("source", "text_id", "pos", "token", "kind")
+    texts = names.unionByName(keywords).withColumn("key", fingerprint("text"))
+    tokens = best_cut(texts.select("key", "text").distinct(), read_lexicon(spark, data_dir))
+    return balanced_join(texts.drop("text"), tokens, "key", rescan=True).drop("key")
 
 
 def tag_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

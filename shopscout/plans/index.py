@@ -9,6 +9,7 @@ from shopscout.operators.changes import FEED_TABLES, apply_changes, changed_ids,
 from shopscout.operators.documents import ENABLED, affected_by, document_drift, indexed_shops, search_documents
 from shopscout.operators.hits import relevance_hits
 from shopscout.operators.joins import balanced_join
+from shopscout.operators.requests import in_default_order
 from shopscout.operators.writes import final_flags, status_orders
 from shopscout.plans.search import logged_searches
 from shopscout.session import side_by_side
@@ -93,6 +94,6 @@ def index_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the whole change feed to the catalogue, then run the relevance search on the result."""
     changed = apply_changes(read_catalog(spark, data_dir), read_table(spark, data_dir, "row_changes"))
-    hits = relevance_hits(*logged_searches(spark, data_dir, changed))
+    hits = relevance_hits(*logged_searches(spark, data_dir, changed, in_default_order()))
     named = balanced_join(hits, changed.shops.select(F.col("id").alias("shop_id"), "name"), "shop_id")
     return named.select("request_id", "pos", "shop_id", "name", "score", "distance_m")

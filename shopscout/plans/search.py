@@ -6,7 +6,7 @@ shares a term with the keyword or the keyword implies its category.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscout.operators.candidates import Candidates, with_search_id
@@ -16,7 +16,7 @@ from shopscout.operators.hits import boosted_hits, cheapest_hits, ranked_hits, r
 from shopscout.operators.joins import balanced_join
 from shopscout.operators.lexicon import Lexicon
 from shopscout.operators.ranking import in_order
-from shopscout.operators.requests import SEARCH, rejected_requests, search_requests
+from shopscout.operators.requests import SEARCH, in_default_order, rejected_requests, search_requests
 from shopscout.operators.search_index import SearchIndex
 from shopscout.session import side_by_side
 from shopscout.sources.outputs import Outputs
@@ -29,17 +29,23 @@ def read_lexicon(spark: SparkSession, data_dir: str, synonyms: bool = True) -> L
     return Lexicon.compile(read_table(spark, data_dir, "lexicon"), synonyms)
 
 
-def logged_searches(spark: SparkSession, data_dir: str, catalog: Catalog) -> tuple[Candidates, DataFrame]:
-    """The candidates that the logged searches have in a catalogue, and the requests that asked them."""
-    index = SearchIndex.build(catalog, read_lexicon(spark, data_dir)).searchable()
-    requests = with_search_id(search_requests(read_table(spark, data_dir, "shop_requests")))
-    return Candidates.find(index, requests), requests
+def logged_searches(
+    spark: SparkSession, data_dir: str, catalog: Catalog, only: Column | None = None
+) -> tuple[Candidates, DataFrame]:
+    """The logged search requests, or ``only`` some of them, after the candidates that they have in a catalogue."""
+    log = read_table(spark, data_dir, "shop_requests")
+    index, requests = side_by_side(
+        spark,
+        lambda: SearchIndex.build(catalog, read_lexicon(spark, data_dir)),
+        lambda: materialize(with_search_id(search_requests(log if only is None else log.where(only)))),
+    )
+    return Candidates.find(index.searchable(), requests), requests
 
 
 def search_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each request's ten best shops by name match, distance and review scores."""
     catalog = read_catalog(spark, data_dir)
-    hits = relevance_hits(*logged_searches(spark, data_dir, catalog))
+    hits = relevance_hits(*logged_searches(spark, data_dir, catalog, in_default_order()))
     return with_shops(hits, catalog, "name").select(
         "request_id", "pos", "shop_id", "name", "category_name", "seller_name", "score", "distance_m"
     )
@@ -48,7 +54,7 @@ def search_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_low_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten cheapest candidates of each request that chooses an order."""
     catalog = read_catalog(spark, data_dir)
-    hits = cheapest_hits(*logged_searches(spark, data_dir, catalog))
+    hits = cheapest_hits(*logged_searches(spark, data_dir, catalog, ~in_default_order()))
     return with_shops(hits, catalog, "name").select(
         "request_id", "pos", "shop_id", "name", "category_name", "seller_name", "price_per_man", "distance_m"
     )
@@ -56,14 +62,14 @@ def search_low_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_category_boost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank name matches only, with a boost for the categories that the keyword implies."""
-    hits = boosted_hits(*logged_searches(spark, data_dir, read_catalog(spark, data_dir)))
+    hits = boosted_hits(*logged_searches(spark, data_dir, read_catalog(spark, data_dir), in_default_order()))
     return hits.select("request_id", "pos", "shop_id", "boost", "score")
 
 
 def search_tag_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ten most frequent tags over all candidates of each request."""
     candidates, requests = logged_searches(spark, data_dir, read_catalog(spark, data_dir))
-    facets = balanced_join(requests.select("request_id", "search_id"), materialize(top_tags(candidates)), "search_id")
+    facets = balanced_join(requests.select("request_id", "search_id"), top_tags(candidates), "search_id", rescan=True)
     return facets.select("request_id", "pos", "tag", "num")
 
 
@@ -71,7 +77,7 @@ def search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each request's candidates by name and by implied category."""
     candidates, requests = logged_searches(spark, data_dir, read_catalog(spark, data_dir))
     counted = balanced_join(
-        requests.select("request_id", "search_id"), materialize(candidates.counts()), "search_id", "left"
+        requests.select("request_id", "search_id"), candidates.counts(), "search_id", "left", rescan=True
     )
     by_category = F.col("total") - F.col("by_name")
     return counted.fillna(0, ["by_name", "total"]).select(
@@ -96,7 +102,7 @@ def search_response(spark: SparkSession, data_dir: str, out_dir: str | None = No
         ),
     )
 
-    with_facets = balanced_join(requests.select("request_id", "search_id"), facets, "search_id", "left")
+    with_facets = balanced_join(requests.select("request_id", "search_id"), facets, "search_id", "left", rescan=True)
     menu = catalog.categories.withColumn("pos", -F.col("sort_weight").cast("bigint")).agg(in_order("id"))
     answered = with_facets.join(hits, "request_id", "left").select(
         "request_id",
