@@ -72,7 +72,7 @@ def parse_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     split = lines.where(F.col("file_kind") == line_format.kind).select("line_id", "line", pieces.alias("pieces"))
     fields = line_format.fields
     parsed = split.withColumns({name: parse(F.get("pieces", at)) for at, (name, parse) in enumerate(fields.items())})
-    judged = parsed.withColumn(
+    checked = parsed.withColumn(
         "status",
         F.when(F.col("line").isNull() | (F.size("pieces") < len(fields)), "short")
         .when(reduce(or_, (F.isnull(name) for name in fields)), "not_number")
@@ -83,7 +83,7 @@ def parse_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     values = [F.when(is_ok, value).alias(name) for name, value in line_format.values().items()]
     verdict = F.struct(F.when(~is_ok, F.col("line")).alias("line"), "status", *values)
     # A later filter cannot be pushed below this generator, where it would parse each line many times over.
-    return judged.select("line_id", F.inline(F.array(verdict)))
+    return checked.select("line_id", F.inline(F.array(verdict)))
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:

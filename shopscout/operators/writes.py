@@ -43,6 +43,12 @@ def applicable(writes: DataFrame) -> DataFrame:
     return writes.where(F.col("op").isin(*EDITS) & F.col("id").isNotNull() & ~_is_incomplete(writes))
 
 
+def log_name(writes: DataFrame) -> str:
+    """A name that depends only on what a log contains, by which a table can tell that it has had it."""
+    size, checksum = writes.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*writes.columns)))).first()
+    return f"writes-{size}-{checksum}"
+
+
 def rows_after(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """The final rows of all ids that the applicable writes name. An id that ends absent has none."""
     values = _value_columns(writes)

@@ -62,10 +62,10 @@ def recall_hydrate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recall_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every stored list by its unknown and disabled shops, and by the shops that its user liked."""
+    """Rate every stored list by its unknown and disabled shops, and by the shops that its user liked."""
     lists = latest_lists(read_table(spark, data_dir, "recall_lists"))
     listed = lists.select("user_id", F.explode_outer(F.array_distinct("ids")).alias("shop_id"))
-    judged = with_shops(listed, read_catalog(spark, data_dir)).select(
+    checked = with_shops(listed, read_catalog(spark, data_dir)).select(
         "user_id",
         "shop_id",
         F.col("shop_id").isNotNull().alias("is_listed"),
@@ -78,7 +78,7 @@ def recall_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("user_id", "shop_id", F.lit(True).alias("is_liked"))
     )
     pairs = (
-        judged.unionByName(likes, allowMissingColumns=True)
+        checked.unionByName(likes, allowMissingColumns=True)
         .groupBy("user_id", "shop_id")
         .agg(*(F.bool_or(fact).alias(fact) for fact in ("is_listed", "is_unknown", "is_disabled", "is_liked")))
     )

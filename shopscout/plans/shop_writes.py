@@ -20,9 +20,11 @@ from shopscout.operators.writes import (
     UPSERT,
     applicable,
     incomplete_replacements,
+    log_name,
     rows_after,
 )
 from shopscout.plans.forms import create_rows, working_copy
+from shopscout.session import side_by_side
 from shopscout.sources.outputs import Outputs
 from shopscout.sources.schemas import SHOP_VALUES
 from shopscout.sources.tables import read_catalog, read_table
@@ -97,8 +99,11 @@ def _insertions(spark: SparkSession, data_dir: str, op: str) -> DataFrame:
 def _edit_shops(spark: SparkSession, data_dir: str, out_dir: str | None, *ops: str) -> DataFrame:
     outputs = Outputs(spark, out_dir)
     writes = read_table(spark, data_dir, "shop_writes").where(F.col("op").isin(*ops)).withColumnRenamed("shop_id", "id")
+    steps = [lambda: working_copy(outputs, data_dir, "shops"), lambda: log_name(writes)]
     if REPLACE in ops:
-        outputs.table("rejected_writes").replace(incomplete_replacements(writes).withColumn("reason", F.lit("incomplete")))
-    table = working_copy(outputs, data_dir, "shops")
-    table.merge(rows_after(table.read(), writes), covering=applicable(writes).select("id").distinct())
+        rejected = incomplete_replacements(writes).withColumn("reason", F.lit("incomplete"))
+        steps.append(lambda: outputs.table("rejected_writes").replace(rejected))
+    table, batch, *_ = side_by_side(spark, *steps)
+    # A log must not run twice: a patch that missed an absent shop would find it the second time.
+    table.merge(rows_after(table.read(), writes), applicable(writes).select("id").distinct(), batch)
     return table.read().drop(ORIGIN)

@@ -13,7 +13,7 @@ WITH checked AS (
                CASE WHEN seller_id IS NULL THEN 'seller_id' END,
                CASE WHEN coalesce(icon_url, '') = '' THEN 'icon_url' END), '') AS bad_fields
     FROM trimmed_writes WHERE op = 'create'
-), judged AS (
+), decided AS (
     SELECT w.*, e.name AS seller_name, c.name AS category_name,
            CASE WHEN bad_fields IS NOT NULL THEN 'invalid' WHEN e.id IS NULL THEN 'seller_missing'
                 WHEN e.disabled_flag = 1 THEN 'seller_disabled' WHEN c.id IS NULL THEN 'category_missing'
@@ -24,8 +24,8 @@ WITH checked AS (
 ), created AS (
     SELECT write_id, (SELECT coalesce(max(id), 0) FROM shops) + row_number() OVER (ORDER BY write_id) AS id,
            name, '' AS tags, submitted_at AS created_at, seller_name, category_name
-    FROM judged WHERE status = 'created'
+    FROM decided WHERE status = 'created'
 )
 SELECT write_id, status, bad_fields, created.* EXCLUDE (write_id)
-FROM judged
+FROM decided
 LEFT JOIN created USING (write_id)

@@ -5,7 +5,7 @@ WITH typed AS (
            pieces[3] AS gender, integers[4] AS shop_id, reals[5] AS remark_score,
            try_cast(integers[6] AS INT) AS price_per_man, try_cast(integers[7] AS INT) AS is_click
     FROM line_pieces WHERE file_kind = 'raw_feature'
-), judged AS (
+), decided AS (
     SELECT line_id,
            CASE WHEN size < 7 THEN 'short'
                 WHEN list_count([user_id, age, shop_id, remark_score, price_per_man, is_click]) < 6 THEN 'not_number'
@@ -14,5 +14,5 @@ WITH typed AS (
     FROM typed
 )
 SELECT j.*, t.* EXCLUDE (line_id, size)
-FROM judged j
+FROM decided j
 LEFT JOIN typed t ON t.line_id = CASE WHEN status = 'ok' THEN j.line_id END

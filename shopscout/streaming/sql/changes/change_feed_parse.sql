@@ -14,7 +14,7 @@ WITH changes AS (
     SELECT c.*, CASE WHEN regexp_full_match(cell.value, '[+-]?[0-9]+') THEN try_cast(cell.value AS BIGINT) END AS id
     FROM changes c
     LEFT JOIN counting i ON i.seq = c.seq AND cell.name = 'id' AND is_after = (event_type <> 'DELETE')
-), judged AS (
+), decided AS (
     SELECT *,
            CASE WHEN db_name <> 'catalog' OR table_name NOT IN ('shop', 'seller', 'category')
                      OR event_type NOT IN ('INSERT', 'UPDATE', 'DELETE') THEN 'ignored'
@@ -25,5 +25,5 @@ WITH changes AS (
 SELECT seq, table_name, event_type, status,
        CASE WHEN status = 'routed' THEN id END AS row_id,
        CASE WHEN status = 'routed' THEN coalesce(sorted, []) END AS cells
-FROM judged
+FROM decided
 LEFT JOIN (SELECT seq, list(cell ORDER BY cell.name) AS sorted FROM counting WHERE is_after GROUP BY seq) USING (seq)
