@@ -19,6 +19,7 @@ from shopscout.plans import (
 from shopscout.streaming import changes, index_sync, learning, members, requests
 
 _JOBS = (
+    search.search_index_build,
     search.search_relevance,
     search.search_low_price,
     search.search_category_boost,
@@ -30,6 +31,7 @@ _JOBS = (
     nearby.recommend_nearby,
     nearby.recommend_nearby_approx,
     search_reports.search_zero_hit_keywords,
+    search_reports.lexicon_audit,
     search_reports.synonym_gain,
     search_reports.search_generation_compare,
     analysis.name_postings,
@@ -82,6 +84,7 @@ _JOBS = (
     clicks.click_model_train,
     clicks.click_model_tuning,
     clicks.click_features_encode,
+    clicks.raw_features_encode,
     clicks.click_rate_by_bucket,
     clicks.feature_bucket_edges,
     recommend.recall_lists_compact,

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopscout.functions.features import Encoding
 from shopscout.functions.scoring import TOP_REVIEW_SCORE
 from shopscout.sources.outputs import VersionedFolder
 
@@ -86,3 +87,17 @@ def unusable_field() -> Column:
 def usable_impressions(impressions: DataFrame) -> DataFrame:
     """The impressions that can be encoded."""
     return impressions.where(unusable_field().isNull())
+
+
+def unusable_impressions(impressions: DataFrame) -> DataFrame:
+    """The other impressions, each with its first ``bad_field``."""
+    return impressions.withColumn("bad_field", unusable_field()).where(F.col("bad_field").isNotNull())
+
+
+def encode_examples(impressions: DataFrame, key: str, encoding: Encoding) -> DataFrame:
+    """The ``key``, ``features`` and ``label`` of the usable impressions, with the score scaled by its range."""
+    usable = usable_impressions(impressions)
+    lowest, highest = usable.agg(F.min("remark_score"), F.max("remark_score")).first()
+    scaled = F.lit(0.0) if lowest == highest else (F.col("remark_score") - lowest) / (highest - lowest)
+    features = encoding.features(F.col("age"), F.col("gender"), scaled, F.col("price_per_man"))
+    return usable.select(key, features.alias("features"), F.col("is_click").cast("double").alias("label"))

@@ -139,7 +139,7 @@ def _meet_further_blocks(users: DataFrame, teams: int, shops: DataFrame, k: int)
         improves = scores[:, 0] > team["floor"].to_numpy()
         if not improves.any():
             return pd.DataFrame()
-        return pd.DataFrame({"id": team["id"][improves], "shop_id": list(ids[improves]), "score": list(scores[improves])})
+        return team[["id"]].assign(shop_id=list(ids), score=list(scores))[improves]
 
     visitors = users.withColumn("last_block", last_block("useful_radius")).select(
         "id",

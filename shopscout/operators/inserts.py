@@ -43,15 +43,11 @@ def new_rows(stored: DataFrame, submitted: DataFrame, unique: str | None = None)
         fresh = first.join(stored.select(unique).distinct(), unique, "left_anti")
 
     last_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    generated = {"id": last_id + F.col("number"), "created_at": F.col("submitted_at"), "updated_at": F.col("submitted_at")}
+    generated = {"id": last_id + F.col("number"), **dict.fromkeys(["created_at", "updated_at"], F.col("submitted_at"))}
     rows = number_rows(fresh, [ORIGIN]).rows.withColumns(generated)
-    given = set(rows.columns)
-    return rows.select(
-        *(
-            F.coalesce(field.name if field.name in given else F.lit(None), default_value(field.dataType)).alias(field.name)
-            for field in stored.schema
-        )
-    )
+    rows = rows.withColumns({name: F.lit(None) for name in stored.columns if name not in rows.columns})
+    defaults = {field.name: default_value(field.dataType) for field in stored.schema}
+    return rows.select(*(F.coalesce(name, default).alias(name) for name, default in defaults.items()))
 
 
 def acceptable(submitted: DataFrame) -> DataFrame:

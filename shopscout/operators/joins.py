@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopscout.sources.scratch import materialize
 
 _DENSE_BYTES_PER_TASK = 1 << 20
-_SMALLEST_SPLIT_BYTES = 4 << 20
+_SCAN_BYTES_PER_TASK = 16 << 20
 
 
 def task_count(spark: SparkSession) -> int:
@@ -50,7 +50,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread a table that is too small to give every core a part to read. A larger one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+    return rows.repartition(cores, key) if input_bytes(rows) < cores * _SCAN_BYTES_PER_TASK else rows
 
 
 def balanced_join(

@@ -46,6 +46,12 @@ class Lexicon:
         spelled = balanced_join(rows, shared, "sense", "left")
         return spelled.withColumn("term", F.coalesce("word", "sense")).drop("word")
 
+    def condense(self, postings: DataFrame) -> DataFrame:
+        """The inverse of ``spell_out``: turn the equal rows of a sense's terms into one."""
+        shared = self.words.where(F.col("sense").startswith(_SHARED)).select(F.col("word").alias("term"), "sense")
+        named = balanced_join(postings, shared, "term", "left", rescan=True)
+        return named.withColumn("sense", F.coalesce("sense", "term")).drop("term").distinct()
+
 
 def unlisted_senses(token: Column) -> Column:
     """The ``senses`` of a token that the lexicon lacks: only itself."""

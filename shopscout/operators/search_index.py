@@ -12,11 +12,15 @@ from shopscout.functions.scoring import inverse_document_frequency, review_merit
 from shopscout.functions.text import distinct_tags
 from shopscout.operators.analysis import name_senses
 from shopscout.operators.documents import indexed_shops, is_searchable
-from shopscout.operators.lexicon import Lexicon
+from shopscout.operators.lexicon import Lexicon, han_lengths
 from shopscout.session import side_by_side
+from shopscout.sources.files import join_path
+from shopscout.sources.outputs import VersionedFolder
 from shopscout.sources.scratch import materialize
 from shopscout.sources.tables import Catalog
 
+_SAVED_TABLES = ("words", "documents", "vocabulary")
+
 
 class Corpus(NamedTuple):
     """The number of documents, the number of those whose name has tokens, and their mean token count."""
@@ -53,13 +57,12 @@ class SearchIndex:
     corpus: Corpus
 
     @classmethod
-    def build(cls, catalog: Catalog, lexicon: Lexicon) -> SearchIndex:
-        """Analyse all shops whose seller and category exist."""
+    def build(cls, catalog: Catalog, lexicon: Lexicon, postings: DataFrame | None = None) -> SearchIndex:
+        """Index all shops whose seller and category exist. Their stored ``postings`` spare analysing the names."""
         shops = indexed_shops(catalog, "tags", "latitude", "longitude", "remark_score", "price_per_man")
-        names = (
-            name_senses(catalog.shops, lexicon)
-            .groupBy("shop_id", "doc_len")
-            .agg(F.sort_array(F.collect_list(F.struct("sense", "tf"))).alias("senses"))
+        senses = name_senses(catalog.shops, lexicon) if postings is None else lexicon.condense(postings)
+        names = senses.groupBy("shop_id", "doc_len").agg(
+            F.sort_array(F.collect_list(F.struct("sense", "tf"))).alias("senses")
         )
         # Spark does not see how much analysis enlarges the names, and must not take them for a small table.
         analysed = shops.withColumnRenamed("id", "shop_id").join(names.hint("merge"), "shop_id", "left")
@@ -85,6 +88,22 @@ class SearchIndex:
         )
         return cls(lexicon, documents, vocabulary, corpus)
 
+    @classmethod
+    def load(cls, folder: VersionedFolder) -> SearchIndex:
+        """The index that was last saved in this folder."""
+        path = folder.latest()
+        words, documents, vocabulary = (folder.spark.read.parquet(join_path(path, name)) for name in _SAVED_TABLES)
+        return cls(Lexicon(words, han_lengths(words)), documents, vocabulary, Corpus.of(documents))
+
+    def save(self, folder: VersionedFolder) -> None:
+        """Store all tables of the index as one version."""
+
+        def write(path: str) -> None:
+            for name, rows in zip(_SAVED_TABLES, (self.lexicon.words, self.documents, self.vocabulary), strict=True):
+                rows.write.parquet(join_path(path, name))
+
+        folder.publish(write)
+
     def searchable(self) -> SearchIndex:
         """Hide the shops of disabled sellers. They still count in the statistics."""
         return replace(self, documents=self.documents.where("searchable"))

@@ -34,6 +34,10 @@ class LineFormat:
     values: Callable[[], dict[str, Column]]
 
 
+def _unchanged(*fields: str) -> dict[str, Column]:
+    return {name: F.col(name) for name in fields}
+
+
 _parse_int = partial(parse_integer, data_type="int")
 _RAW_FIELDS = {
     "user_id": parse_integer,
@@ -50,13 +54,13 @@ RATINGS = LineFormat(
     kind="rating",
     fields=dict.fromkeys(["user_id", "shop_id", "rating"], parse_integer),
     in_range=lambda: F.col("rating").between(0, TOP_RATING),
-    values=lambda: {"user_id": F.col("user_id"), "shop_id": F.col("shop_id"), "rating": F.col("rating").try_cast("int")},
+    values=lambda: {**_unchanged("user_id", "shop_id"), "rating": F.col("rating").try_cast("int")},
 )
 RAW_FEATURES = LineFormat(
     kind="raw_feature",
     fields=_RAW_FIELDS,
     in_range=lambda: F.col("remark_score").between(0, TOP_REVIEW_SCORE) & F.col("is_click").isin(0, 1),
-    values=lambda: {name: F.col(name) for name in _RAW_FIELDS},
+    values=lambda: _unchanged(*_RAW_FIELDS),
 )
 ENCODED_FEATURES = LineFormat(
     kind="encoded_feature",

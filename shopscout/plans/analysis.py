@@ -16,7 +16,7 @@ from shopscout.operators.ranking import top_k
 from shopscout.operators.requests import distinct_keywords
 from shopscout.operators.search_index import SearchIndex
 from shopscout.operators.word_lattice import best_cut
-from shopscout.plans.search import read_lexicon
+from shopscout.plans.search import postings_table, read_lexicon
 from shopscout.sources.outputs import Outputs
 from shopscout.sources.scratch import materialize
 from shopscout.sources.tables import read_catalog, read_table
@@ -26,10 +26,10 @@ def name_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Build the inverted index of shop names, synonyms included.
 
     Writes ``name_postings``, sorted by term within each file so that a lookup skips most of it.
+    ``search_index_build`` can start from this table.
     """
     postings = name_terms(indexed_shops(read_catalog(spark, data_dir), "name"), read_lexicon(spark, data_dir))
-    table = Outputs(spark, out_dir).table("name_postings", "shop_id")
-    return table.replace(postings.sortWithinPartitions("term")).read()
+    return postings_table(Outputs(spark, out_dir)).replace(postings.sortWithinPartitions("term")).read()
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

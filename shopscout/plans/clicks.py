@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscout.functions.features import AGE_EDGES, FEATURE_COUNT, PRICE_EDGES, Encoding, bucket
-from shopscout.operators.click_model import ClickModel, unusable_field, usable_impressions
-from shopscout.operators.joins import use_all_cores
-from shopscout.operators.training_lines import ENCODED_FEATURES, good_rows, with_holdout
+from shopscout.operators.click_model import ClickModel, encode_examples, unusable_impressions, usable_impressions
+from shopscout.operators.training_lines import ENCODED_FEATURES, RAW_FEATURES, good_rows, with_holdout
 from shopscout.plans.training_data import screen_lines
 from shopscout.session import side_by_side
-from shopscout.sources.outputs import Outputs
+from shopscout.sources.outputs import Outputs, StoredTable, VersionedFolder
 from shopscout.sources.tables import read_table
 from shopscout.sources.text_files import write_quoted
 
@@ -81,7 +80,8 @@ def click_model_tuning(
     train_rows, *models = side_by_side(
         spark, training.count, *(partial(ClickModel.fit, training, float(reg), float(share)) for reg, share in settings)
     )
-    test_rows, *accuracies = examples.where("is_test").agg(F.count("*"), *(model.accuracy() for model in models)).first()
+    tested = examples.where("is_test").agg(F.count("*"), *(model.accuracy() for model in models))
+    test_rows, *accuracies = tested.first()
 
     best = max(range(len(settings)), key=lambda at: accuracies[at] or 0.0)
     models[best].save(spark, model_dir or outputs.path("click_model"))
@@ -114,21 +114,26 @@ def click_features_encode(
     """
     outputs = Outputs(spark, out_dir)
     impressions = read_table(spark, data_dir, "impressions")
-    usable = usable_impressions(impressions)
-    lowest, highest = usable.agg(F.min("remark_score"), F.max("remark_score")).first()
-    scaled = F.lit(0.0) if lowest == highest else (F.col("remark_score") - lowest) / (highest - lowest)
-    features = Encoding(age_edges, price_edges).features(F.col("age"), F.col("gender"), scaled, F.col("price_per_man"))
-    encoded = use_all_cores(usable, "impression_id").select(
-        "impression_id", features.alias("features"), F.col("is_click").cast("double").alias("label")
-    )
+    encoded = encode_examples(impressions, "impression_id", Encoding(age_edges, price_edges))
+    _write_examples(encoded, outputs.folder("click_features"), impressions, outputs.table("unusable_impressions"))
+    return encoded
 
-    fields = encoded.select(*(F.col("features")[at] for at in range(FEATURE_COUNT)), "label")
-    unusable = impressions.withColumn("bad_field", unusable_field()).where(F.col("bad_field").isNotNull())
-    side_by_side(
-        spark,
-        lambda: outputs.folder("click_features").publish(partial(write_quoted, fields)),
-        lambda: outputs.table("unusable_impressions").replace(unusable),
-    )
+
+def raw_features_encode(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    age_edges: Sequence[int] = AGE_EDGES,
+    price_edges: Sequence[int] = PRICE_EDGES,
+) -> DataFrame:
+    """Turn the file of raw click features into a training file, as ``click_features_encode`` does for impressions.
+
+    Writes the training file ``raw_click_features``, ``unusable_raw_features`` and ``bad_raw_feature_lines``.
+    """
+    outputs = Outputs(spark, out_dir)
+    showings = good_rows(screen_lines(outputs, data_dir, RAW_FEATURES))
+    encoded = encode_examples(showings, "line_id", Encoding(age_edges, price_edges))
+    _write_examples(encoded, outputs.folder("raw_click_features"), showings, outputs.table("unusable_raw_features"))
     return encoded
 
 
@@ -164,5 +169,14 @@ def feature_bucket_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _write_examples(encoded: DataFrame, folder: VersionedFolder, showings: DataFrame, quarantine: StoredTable) -> None:
+    fields = encoded.select(*(F.col("features")[at] for at in range(FEATURE_COUNT)), "label")
+    side_by_side(
+        encoded.sparkSession,
+        lambda: folder.publish(partial(write_quoted, fields)),
+        lambda: quarantine.replace(unusable_impressions(showings)),
+    )
+
+
 def _split_examples(outputs: Outputs, data_dir: str) -> DataFrame:
     return with_holdout(good_rows(screen_lines(outputs, data_dir, ENCODED_FEATURES)))

@@ -32,7 +32,9 @@ def working_copy(outputs: Outputs, data_dir: str, name: str) -> StoredTable:
     return outputs.table(name, "id").seed(lambda: without_origin(read_table(outputs.spark, data_dir, name)))
 
 
-def create_rows(outputs: Outputs, data_dir: str, name: str, submitted: DataFrame, unique: str | None = None) -> DataFrame:
+def create_rows(
+    outputs: Outputs, data_dir: str, name: str, submitted: DataFrame, unique: str | None = None
+) -> DataFrame:
     """Append acceptable submissions to table ``name``, put the others in ``rejected_<name>``, and report on all."""
     table = working_copy(outputs, data_dir, name)
     stored = table.append(new_rows(table.read(), acceptable(submitted), unique)).read()
@@ -94,7 +96,9 @@ def login_check(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = protect_passwords(read_table(spark, data_dir, "form_posts"))
     attempts = with_bad_fields(posts.where(F.col("form") == "login").select("post_id", *credentials), credentials)
     accounts = (
-        read_table(spark, data_dir, "members").groupBy(*credentials).agg(F.min(F.struct("id", "nick_name")).alias("member"))
+        read_table(spark, data_dir, "members")
+        .groupBy(*credentials)
+        .agg(F.min(F.struct("id", "nick_name")).alias("member"))
     )
     is_valid = F.col("bad_fields").isNull()
     member = F.when(is_valid, F.col("member"))

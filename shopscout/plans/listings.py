@@ -47,7 +47,8 @@ def dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count users, shops, categories and sellers."""
     tables = {"user_count": "members", "shop_count": "shops", "category_count": "categories", "seller_count": "sellers"}
     rows = reduce(
-        DataFrame.union, (read_table(spark, data_dir, name).select(F.lit(name).alias("table")) for name in tables.values())
+        DataFrame.union,
+        (read_table(spark, data_dir, name).select(F.lit(name).alias("table")) for name in tables.values()),
     )
     return rows.agg(*(F.count_if(F.col("table") == name).alias(column) for column, name in tables.items()))
 

@@ -11,6 +11,7 @@ from shopscout.operators.proximity import Tolerance, best_nearby
 from shopscout.operators.requests import RECOMMEND, recommend_requests, rejected_requests
 from shopscout.session import side_by_side
 from shopscout.sources.outputs import Outputs
+from shopscout.sources.scratch import materialize
 from shopscout.sources.tables import read_catalog, read_table
 
 SHOPS_PER_POSITION = 20
@@ -43,7 +44,7 @@ def recommend_nearby_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _best_shops(log: DataFrame, shops: DataFrame, tolerance: Tolerance | None = None) -> DataFrame:
     all_shops = F.lit(0).alias("list_id")
-    requests = recommend_requests(log).select("request_id", all_shops, "latitude", "longitude")
+    requests = materialize(recommend_requests(log).select("request_id", all_shops, "latitude", "longitude"))
     merit = blend_merit(F.col("remark_score")).alias("merit")
     members = shops.select(all_shops, F.col("id").alias("shop_id"), "latitude", "longitude", merit)
     return best_nearby(requests, members, BLEND, SHOPS_PER_POSITION, tolerance)

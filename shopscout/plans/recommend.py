@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopscout.functions.parsing import encode_ids
 from shopscout.operators.documents import DISABLED, with_shops
 from shopscout.operators.inner_products import best_products
-from shopscout.operators.joins import balanced_join
+from shopscout.operators.joins import balanced_join, use_all_cores
 from shopscout.operators.recall_lists import (
     LIST_LENGTH,
     OWN,
@@ -26,6 +26,7 @@ from shopscout.plans.recall import train_recall_model
 from shopscout.plans.training_data import read_ratings
 from shopscout.session import side_by_side
 from shopscout.sources.outputs import Outputs
+from shopscout.sources.scratch import materialize
 from shopscout.sources.tables import read_catalog, read_table
 
 # From this rating on, a user likes a shop.
@@ -102,7 +103,7 @@ def rerank_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rerank_by_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-rank every member's list by the click rate that each shop has had."""
-    rates = (
+    rates = materialize(
         read_table(spark, data_dir, "impressions")
         .where(F.col("is_click").isin(0, 1))
         .groupBy("shop_id")
@@ -128,7 +129,8 @@ def recommend_personal(
         requests = recommend_requests(log).select("request_id", "user_id")
         callers = balanced_join(requests, _profiles(spark, data_dir), "user_id", "left")
         entries = list_entries(with_lists(callers, read_table(spark, data_dir, "recall_lists")))
-        return with_click_features(with_shops(entries, read_catalog(spark, data_dir), "name", "remark_score", "price_per_man"))
+        described = with_shops(entries, read_catalog(spark, data_dir), "name", "remark_score", "price_per_man")
+        return with_click_features(described)
 
     model, entries, _ = side_by_side(
         spark,
@@ -163,7 +165,8 @@ def recommend_offline_batch(spark: SparkSession, data_dir: str, out_dir: str | N
     def recalled() -> DataFrame:
         model, _ = train_recall_model(outputs, data_dir)
         known = model.vectors(USER).join(members.select(F.col("user_id").alias("id")), "id", "left_semi")
-        own = best_products(known, model.vectors(SHOP), LIST_LENGTH).drop("score").withColumnRenamed("pos", "recall_pos")
+        best = best_products(known, model.vectors(SHOP), LIST_LENGTH)
+        own = best.select("user_id", F.col("pos").alias("recall_pos"), "shop_id")
         strangers = members.join(model.vectors(USER).select(F.col("id").alias("user_id")), "user_id", "left_anti")
         default = list_entries(strangers.withColumn("ids", default_list(read_table(spark, data_dir, "recall_lists"))))
         return (
@@ -173,7 +176,8 @@ def recommend_offline_batch(spark: SparkSession, data_dir: str, out_dir: str | N
         )
 
     entries, (click_model, _) = side_by_side(spark, recalled, lambda: train_click_model(outputs, data_dir))
-    scored = _with_features(spark, data_dir, entries).withColumn("probability", click_model.probability(F.col("features")))
+    probability = click_model.probability(F.col("features"))
+    scored = _with_features(spark, data_dir, entries).withColumn("probability", probability)
     ranked = rerank(scored, "user_id", "probability").select(
         "user_id", "recall_pos", "shop_id", "used_default", "probability", "pos"
     )
@@ -185,7 +189,8 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _member_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_lists(_profiles(spark, data_dir), read_table(spark, data_dir, "recall_lists"))
+    members = use_all_cores(_profiles(spark, data_dir), "user_id")
+    return with_lists(members, read_table(spark, data_dir, "recall_lists"))
 
 
 def _with_features(spark: SparkSession, data_dir: str, entries: DataFrame) -> DataFrame:

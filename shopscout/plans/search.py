@@ -19,7 +19,7 @@ from shopscout.operators.ranking import in_order
 from shopscout.operators.requests import SEARCH, in_default_order, rejected_requests, search_requests
 from shopscout.operators.search_index import SearchIndex
 from shopscout.session import side_by_side
-from shopscout.sources.outputs import Outputs
+from shopscout.sources.outputs import Outputs, StoredTable
 from shopscout.sources.scratch import materialize
 from shopscout.sources.tables import Catalog, read_catalog, read_table
 
@@ -29,19 +29,49 @@ def read_lexicon(spark: SparkSession, data_dir: str, synonyms: bool = True) -> L
     return Lexicon.compile(read_table(spark, data_dir, "lexicon"), synonyms)
 
 
+def postings_table(outputs: Outputs) -> StoredTable:
+    """The table ``name_postings``, which the batch and streaming index jobs share."""
+    return outputs.table("name_postings", "shop_id")
+
+
+def open_index(spark: SparkSession, data_dir: str, catalog: Catalog, index_dir: str | None = None) -> SearchIndex:
+    """The index that ``search_index_build`` stored in ``index_dir``, or else a new one of the catalogue."""
+    if index_dir:
+        return SearchIndex.load(Outputs(spark, index_dir).folder("search_index"))
+    return SearchIndex.build(catalog, read_lexicon(spark, data_dir))
+
+
 def logged_searches(
-    spark: SparkSession, data_dir: str, catalog: Catalog, only: Column | None = None
+    spark: SparkSession, data_dir: str, catalog: Catalog, only: Column | None = None, index_dir: str | None = None
 ) -> tuple[Candidates, DataFrame]:
-    """The logged search requests, or ``only`` some of them, after the candidates that they have in a catalogue."""
+    """The candidates of the logged search requests, or of ``only`` some, and those requests."""
     log = read_table(spark, data_dir, "shop_requests")
     index, requests = side_by_side(
         spark,
-        lambda: SearchIndex.build(catalog, read_lexicon(spark, data_dir)),
+        lambda: open_index(spark, data_dir, catalog, index_dir),
         lambda: materialize(with_search_id(search_requests(log if only is None else log.where(only)))),
     )
     return Candidates.find(index.searchable(), requests), requests
 
 
+def search_index_build(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    catalog_dir: str | None = None,
+    postings_dir: str | None = None,
+) -> DataFrame:
+    """Store the search index for later searches, and list its documents.
+
+    Writes ``search_index``. ``catalog_dir`` names another folder for the catalogue, such as a stream's
+    mirror. ``postings_dir`` is the output folder of a job that keeps ``name_postings`` for that catalogue.
+    """
+    postings = postings_table(Outputs(spark, postings_dir)).read() if postings_dir else None
+    index = SearchIndex.build(read_catalog(spark, catalog_dir or data_dir), read_lexicon(spark, data_dir), postings)
+    index.save(Outputs(spark, out_dir).folder("search_index"))
+    return index.documents.select("shop_id", "category_id", "doc_len", "reviews", "searchable")
+
+
 def search_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each request's ten best shops by name match, distance and review scores."""
     catalog = read_catalog(spark, data_dir)
@@ -85,17 +115,19 @@ def search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def search_response(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def search_response(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
     """Answer every search request with its shops, its tag facets and the category menu.
 
     Writes ``search_responses`` and ``rejected_searches``.
     """
     outputs = Outputs(spark, out_dir)
     catalog = read_catalog(spark, data_dir)
-    candidates, requests = logged_searches(spark, data_dir, catalog)
+    candidates, requests = logged_searches(spark, data_dir, catalog, index_dir=index_dir)
     hits, facets, rejected = side_by_side(
         spark,
-        lambda: _as_arrays(ranked_hits(candidates, requests), "request_id", shop_ids="shop_id", distances_m="distance_m"),
+        lambda: ranked_hits(candidates, requests),
         lambda: materialize(_as_arrays(top_tags(candidates), "search_id", tags="tag", tag_counts="num")),
         lambda: outputs.table("rejected_searches").replace(
             rejected_requests(read_table(spark, data_dir, "shop_requests"), SEARCH)
@@ -104,7 +136,8 @@ def search_response(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     with_facets = balanced_join(requests.select("request_id", "search_id"), facets, "search_id", "left", rescan=True)
     menu = catalog.categories.withColumn("pos", -F.col("sort_weight").cast("bigint")).agg(in_order("id"))
-    answered = with_facets.join(hits, "request_id", "left").select(
+    listed = _as_arrays(hits, "request_id", shop_ids="shop_id", distances_m="distance_m")
+    answered = with_facets.join(listed, "request_id", "left").select(
         "request_id",
         F.lit("ok").alias("status"),
         *(F.coalesce(name, F.array()).alias(name) for name in ("shop_ids", "distances_m", "tags", "tag_counts")),

@@ -9,7 +9,8 @@ WITH entries AS (
 ), counted AS (
     SELECT user_id,
            (SELECT count(*) FROM entries e WHERE e.user_id = l.user_id) AS listed,
-           (SELECT count(*) FROM entries e ANTI JOIN shops ON id = shop_id WHERE e.user_id = l.user_id) AS unknown_shops,
+           (SELECT count(*) FROM entries e ANTI JOIN shops ON id = shop_id WHERE e.user_id = l.user_id)
+               AS unknown_shops,
            (SELECT count(*) FROM entries e JOIN disabled USING (shop_id) WHERE e.user_id = l.user_id) AS disabled_shops,
            (SELECT count(*) FROM likes k WHERE k.user_id = l.user_id) AS liked,
            (SELECT count(*) FROM entries e JOIN likes USING (user_id, shop_id) WHERE e.user_id = l.user_id) AS hits

@@ -8,7 +8,8 @@ WITH writes AS (
                || price_per_man || latitude || longitude || category_id || seller_id IS NOT NULL)
 ), since_delete AS (
     SELECT * FROM writes w
-    WHERE NOT EXISTS (SELECT 1 FROM writes d WHERE d.op = 'delete' AND d.shop_id = w.shop_id AND d.write_id >= w.write_id)
+    WHERE NOT EXISTS (
+        SELECT 1 FROM writes d WHERE d.op = 'delete' AND d.shop_id = w.shop_id AND d.write_id >= w.write_id)
 ), kept AS (
     SELECT * FROM shops WHERE id NOT IN (SELECT shop_id FROM writes WHERE op = 'delete')
 ), starts AS (

@@ -1,7 +1,8 @@
 -- The error of predicting each rating by the mean of the others in its group.
 -- uses: valid_ratings
 WITH grouped AS (
-    SELECT rating, unnest(['overall', 'user', 'shop']) AS baseline, unnest([0, user_id, shop_id]) AS key FROM valid_ratings
+    SELECT rating, unnest(['overall', 'user', 'shop']) AS baseline, unnest([0, user_id, shop_id]) AS key
+    FROM valid_ratings
 ), predicted AS (
     SELECT baseline, rating, (sum(rating) OVER same - rating) / nullif(count(*) OVER same - 1, 0) AS prediction
     FROM grouped WINDOW same AS (PARTITION BY baseline, key)

@@ -41,4 +41,5 @@ def search_substring_tag_groups(spark: SparkSession, data_dir: str) -> DataFrame
     )
     matches = substring_matches(searches, read_table(spark, data_dir, "shops"))
     groups = matches.groupBy("list_id", "tags").agg(F.count("*").alias("num"))
-    return balanced_join(groups, searches.select("list_id", "request_id"), "list_id").select("request_id", "tags", "num")
+    named = balanced_join(groups, searches.select("list_id", "request_id"), "list_id")
+    return named.select("request_id", "tags", "num")

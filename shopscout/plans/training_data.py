@@ -53,7 +53,9 @@ def screen_lines(outputs: Outputs, data_dir: str, line_format: LineFormat) -> Da
     return parsed
 
 
-def ratings_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+def ratings_file_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Parse and check the rating lines.
 
     Writes ``ratings`` and ``bad_rating_lines``. A strict load fails on a bad line and leaves ``ratings`` alone.
@@ -110,7 +112,7 @@ def ratings_file_export(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def rating_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct users, shops and pairs per rating value and overall, in one pass."""
-    counted = {"user_count": F.col("user_id"), "shop_count": F.col("shop_id"), "pair_count": F.xxhash64("user_id", "shop_id")}
+    counted = {"user_count": "user_id", "shop_count": "shop_id", "pair_count": F.xxhash64("user_id", "shop_id")}
     by_value = materialize(
         read_ratings(spark, data_dir)
         .groupBy("rating")
@@ -120,7 +122,8 @@ def rating_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     overall = by_value.agg(
-        F.coalesce(F.sum("ratings"), F.lit(0)).alias("ratings"), *(F.hll_union_agg(name).alias(name) for name in counted)
+        F.coalesce(F.sum("ratings"), F.lit(0)).alias("ratings"),
+        *(F.hll_union_agg(name).alias(name) for name in counted),
     )
     return by_value.unionByName(overall, allowMissingColumns=True).select(
         F.coalesce(F.col("rating").cast("string"), F.lit("all")).alias("scope"),

@@ -32,7 +32,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table under its fixed schema."""
     stored = StoredTable(spark, join_path(data_dir, name), keys=SCHEMAS[name].names[:1])
     if stored.exists():
-        return stored.read().select(SCHEMAS[name].names)
+        rows = stored.read()
+        # A mirror of the change feed keeps a marker for each deleted row.
+        return (rows.where("NOT deleted") if "deleted" in rows.columns else rows).select(SCHEMAS[name].names)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

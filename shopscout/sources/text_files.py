@@ -15,12 +15,17 @@ ZERO_DATE = "0000-00-00 00:00:00"
 DUMP_NULL = r"\N"
 DUMP_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# Spark's default time formats would cut off the microseconds.
+_JSON_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def write_quoted(rows: DataFrame, path: str) -> None:
-    """Write a training file: every field in double quotes, no header, CRLF after each line."""
-    rows.write.csv(path, quoteAll=True, header=False, lineSep="\r\n")
+    """Write numbers as a training file: every field in double quotes, no header, CRLF after each line."""
+    fields = F.concat_ws('","', *(rows[at].cast("string") for at in range(len(rows.columns))))
+    rows.select(F.concat(F.lit('"'), fields, F.lit('"'))).write.text(path, lineSep="\r\n")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -43,7 +43,9 @@ def change_feed_parse(
     return table.read()
 
 
-def change_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed | None = None) -> DataFrame:
+def change_latest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """Keep each catalogue row's latest change and its number of changes.
 
     Merges into ``latest_changes``. ``counted_changes`` remembers what has been counted.
@@ -75,7 +77,10 @@ def change_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def shop_replica_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
-    """Keep a typed copy of the shops current."""
+    """Keep a typed copy of the shops current.
+
+    Merges into ``shops`` in ``mirrors/shop_replica_stream``, which can be read like a data folder.
+    """
     mirror = Mirror(Stream("shop_replica_stream", Outputs(spark, out_dir), feed), ["shops"])
     mirror.follow(data_dir)
     return mirror.rows("shops")

@@ -9,8 +9,7 @@ from shopscout.operators.candidates import Candidates, with_search_id
 from shopscout.operators.hits import ranked_hits
 from shopscout.operators.recall_lists import with_lists
 from shopscout.operators.requests import RECOMMEND, SEARCH, rejected_requests, rejection, search_requests
-from shopscout.operators.search_index import SearchIndex
-from shopscout.plans.search import read_lexicon
+from shopscout.plans.search import open_index
 from shopscout.session import side_by_side
 from shopscout.sources.outputs import Outputs
 from shopscout.sources.scratch import materialize
@@ -18,8 +17,14 @@ from shopscout.sources.tables import read_catalog, read_table
 from shopscout.streaming.feed import Feed, Stream, unseen
 
 
-def search_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed | None = None) -> DataFrame:
-    """Answer search requests against an index that is built once at the start.
+def search_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    feed: Feed | None = None,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """Answer search requests against the index in ``index_dir``, or against one that is built at the start.
 
     Appends to ``search_hits`` and merges into ``rejected_searches``.
     """
@@ -29,7 +34,7 @@ def search_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None
     rejected = outputs.table("rejected_searches", "request_id")
     index, log = side_by_side(
         spark,
-        lambda: SearchIndex.build(read_catalog(spark, data_dir), read_lexicon(spark, data_dir)).searchable(),
+        lambda: open_index(spark, data_dir, read_catalog(spark, data_dir), index_dir).searchable(),
         lambda: stream.read(data_dir, "shop_requests"),
     )
 
@@ -40,7 +45,9 @@ def search_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     def store(arrived: DataFrame, batch: str) -> None:
         side_by_side(
-            spark, lambda: answer(arrived, batch), lambda: rejected.merge(rejected_requests(arrived, SEARCH), batch=batch)
+            spark,
+            lambda: answer(arrived, batch),
+            lambda: rejected.merge(rejected_requests(arrived, SEARCH), batch=batch),
         )
 
     stream.for_each_batch(log, store)

@@ -44,9 +44,10 @@ LEXICON = [
 ]
 WORDS = ["面", "面馆", "面铺", "小吃", "刀削面馆子", "哈哈哈", "店", "山", "水", "noodles", "RAMEN", "tea", "24h", "Éa", "ＴＥＡ"]
 MARKS = ["", "", "", " ", "(", "%", "_", "\\", '"', ".", "🍜", "\n", "\t", "[a]", "İ"]
-TAGS = ["wifi", "WiFi", "安静", "a,b", "1", "#", "x y", "🌿", "ｚ", *(f"t{number}" for number in range(14))]
+TAGS = ["wifi", "WiFi", "安静", "a,b", "1", "#", "x\u00a0y", "🌿", "ｚ", *(f"t{number}" for number in range(14))]
 TOWNS = [(30, 120), (30, 120), (30.6, 120.4), (-17, 179.995), (-17, -179.995), (89.999, 10), (120, 30)]
 PASSWORDS = ["made-up", " made-up", "虚构"]
+FORMS = ["register", "login"] * 2 + ["seller_down", "seller_up", "seller_create", "category_create"]
 PHONES = ["001", "002", " 002", "003 ", "004", "005", "006"]
 
 
@@ -79,7 +80,7 @@ def digest(password: str) -> str:
 def random_write(random: Random, key: int) -> Row:
     """A write of any kind, complete about half of the time."""
     values = {name: value for name, value in _shop(random, key).items() if name in SHOP_VALUES}
-    values["address"] = random.choice(["Main Street", " \x01padded\r\n", "　wide ", " ", ""])
+    values["address"] = random.choice(["Main Street", " \x01padded\r\n", "\u3000wide\u00a0", " ", ""])
     if random.random() < 0.5:
         values |= dict.fromkeys(random.sample(list(values), random.choice([1, 6, 11, 12])))
     return values | {
@@ -119,7 +120,7 @@ def _shop(random: Random, key: int) -> Row:
         price_per_man=random.choice([-1, 0, 49, 50, 100, 199, 200]),
         category_id=random.choice([1, 1, 2, 3, 4, 99]),
         seller_id=random.choice([0, 1, 1, 1, 2, 3, 4, 5, 99]),
-        tags="".join(tag + random.choice([" ", " ", "  ", "\t", "\r\n", "\x0b", "　"]) for tag in tags).rstrip(" "),
+        tags="".join(tag + random.choice([" ", " ", "  ", "\t", "\r\n", "\x0b", "\u3000"]) for tag in tags).rstrip(" "),
         **_position(random),
     )
 
@@ -145,7 +146,7 @@ def _members(random: Random) -> list[Row]:
 def _request(random: Random, key: int, shops: list[Row]) -> Row:
     near = random.choice(shops)
     special = [None, "", " ", "%", "%%_", "___", "面%馆", "%a%a%", "_", "\\", "(", "hungry", "住宿 山", "休息", "馆子"]
-    keyword = random.choice([random.choice(special), _text(random, 1), _text(random, 3), _text(random, 12), near["name"]])
+    keyword = random.choice([random.choice(special), *(_text(random, size) for size in (1, 3, 12)), near["name"]])
     on_shop = {"latitude": near["latitude"], "longitude": near["longitude"]}
     remote = {"latitude": Decimal(-30), "longitude": Decimal(-60)}
     return random.choice([_position(random)] * 4 + [on_shop, on_shop, remote, {"latitude": Decimal(1)}]) | {
@@ -156,7 +157,7 @@ def _request(random: Random, key: int, shops: list[Row]) -> Row:
         "keyword": keyword,
         "orderby": random.choice([None, None, None, 1, 0]),
         "category_id": random.choice([None] * 6 + [1, 2, 99]),
-        "tags": random.choice([None] * 12 + ["", "wifi", "1", "#", "x y", near["tags"]]),
+        "tags": random.choice([None] * 12 + ["", "wifi", "1", "#", "x\u00a0y", near["tags"]]),
     }
 
 
@@ -192,10 +193,10 @@ def _post(random: Random, key: int) -> Row:
     return {
         "post_id": key,
         "submitted_at": _time(random),
-        "form": random.choice(["register", "login"] * 2 + ["seller_down", "seller_up", "seller_create", "category_create"]),
+        "form": random.choice(FORMS),
         "telphone": random.choice([None, " ", *PHONES]),
         "password": random.choice([None, "\t", *PASSWORDS * 2]),
-        "nick_name": random.choice([None, "", " nick ", "　", "名", "nick"]),
+        "nick_name": random.choice([None, "", " nick ", "\u3000", "名", "nick"]),
         "gender": random.choice([None, 0, 1, 2, 7]),
         "seller_id": random.choice([None, 0, 1, 2, 4, 5, 99]),
         "name": random.choice([None, " \n", "category 1", " category 2", "Category 1", "new", "new ", "新"]),
@@ -229,7 +230,7 @@ def _line(random: Random, key: int) -> Row:
         ]
     )
     if random.random() < 0.4:
-        odd = ["", " 1", "1 ", "1\n", "+01", "-0", "-1", "6", "4.5", ".5", "1.", "1e-1", "1e999", "NaN", "1d", "0x1", "１"]
+        odd = ["", " 1", "1 ", "1\n", *"+01 -0 -1 6 4.5 .5 1. 1e-1 1e999 NaN 1d 0x1 １".split()]
         fields[random.randrange(len(fields))] = random.choice([*odd, 2**31, 2**63, "1,1", '1"1'])
     quoted = ",".join(f'"{field}"' for field in fields)
     variants = [None, "", quoted.replace('"', ""), quoted.replace(",", ";"), f",{quoted},,extra"]

@@ -32,7 +32,8 @@ def replay_one_by_one(shops, writes):
         if op == "upsert" and key is not None:
             table.setdefault(key, {"id": key, "created_at": write["submitted_at"], **blank})
         if key in table and (op in ("patch", "upsert") or (op == "replace" and len(given) == len(SHOP_VALUES))):
-            table[key] |= {name: value.strip(padding) if isinstance(value, str) else value for name, value in given.items()}
+            for name, value in given.items():
+                table[key][name] = value.strip(padding) if isinstance(value, str) else value
             table[key]["updated_at"] = write["submitted_at"]
     return table
 
@@ -41,7 +42,8 @@ def replay_one_by_one(shops, writes):
 def test_a_mixed_log_acts_as_if_it_ran_one_by_one(spark, tmp_path, seed):
     random = Random(seed)
     shops = [shop(key) for key in range(150)]
-    writes = [random_write(random, key) | {"shop_id": random.randrange(300)} for key in random.sample(range(9999), 2000)]
+    write_ids = random.sample(range(9999), 2000)
+    writes = [random_write(random, key) | {"shop_id": random.randrange(300)} for key in write_ids]
 
     result = shop_writes.shop_writes_apply(spark, write_tables(tmp_path, shops=shops, shop_writes=writes))
 
@@ -50,10 +52,14 @@ def test_a_mixed_log_acts_as_if_it_ran_one_by_one(spark, tmp_path, seed):
 
 def test_writes_work_on_any_catalogue_table(spark, odd_dir):
     log = spark.createDataFrame(
-        [(1, NOON, "patch", 1, None, Decimal("1.5")), (2, NOON, "upsert", 50, " new ", None), (3, NOON, "delete", 2, None, None)],
+        [
+            (1, NOON, "patch", 1, None, Decimal("1.5")),
+            (2, NOON, "upsert", 50, " new ", None),
+            (3, NOON, "delete", 2, None, None),
+        ],
         "write_id bigint, submitted_at timestamp_ntz, op string, id bigint, name string, remark_score decimal(2,1)",
     )
-    result = rows_after(read_table(spark, odd_dir, "sellers"), log).select("id", "name", "remark_score", "disabled_flag")
+    result = rows_after(read_table(spark, odd_dir, "sellers"), log).drop("created_at", "updated_at")
     assert sorted(map(tuple, result.collect())) == [(1, "seller 1", Decimal("1.5"), 0), (50, "new", 0, 0)]
 
 
@@ -90,7 +96,8 @@ def test_an_overlapping_batch_inserts_only_its_new_writes(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", [shop_writes.shop_update_full, shop_writes.shop_update_selective, shop_writes.shop_upsert, shop_writes.shop_delete]
+    "job",
+    [shop_writes.shop_update_full, shop_writes.shop_update_selective, shop_writes.shop_upsert, shop_writes.shop_delete],
 )
 def test_applying_edits_twice_changes_nothing(spark, odd_dir, tmp_path, job):
     job(spark, odd_dir, tmp_path)
@@ -101,7 +108,8 @@ def test_a_mixed_log_is_not_applied_a_second_time(spark, tmp_path):
     def write(key, op, **values):
         return {"write_id": key, "submitted_at": NOON, "op": op, "shop_id": 1, **values}
 
-    data_dir = write_tables(tmp_path / "in", shop_writes=[write(1, "patch", tags="too early"), write(2, "upsert", name="new")])
+    log = [write(1, "patch", tags="too early"), write(2, "upsert", name="new")]
+    data_dir = write_tables(tmp_path / "in", shop_writes=log)
     for _ in range(2):
         result = shop_writes.shop_writes_apply(spark, data_dir, tmp_path / "out")
         assert [(row.name, row.tags) for row in result.collect()] == [("new", "")]
@@ -114,7 +122,8 @@ def test_status_orders_reach_the_stored_sellers_and_documents(spark, odd_dir, tm
     outputs = Outputs(spark, tmp_path)
 
     assert {row.id: row.disabled_flag for row in read_table(spark, tmp_path, "sellers").collect()} == flags
-    expected = [row | {"seller_disabled_flag": flags[row["seller_id"]]} for row in defined_rows(odd_dir, "index_documents_build")]
+    built = defined_rows(odd_dir, "index_documents_build")
+    expected = [row | {"seller_disabled_flag": flags[row["seller_id"]]} for row in built]
     assert_same_rows(rows_of(index.document_table(outputs).read()), expected)
     assert {row.seller_id for row in outputs.table("rejected_status_orders").read().collect()} == {None, 99}
 
@@ -135,6 +144,7 @@ def test_a_delta_refresh_leaves_other_documents_alone(spark, sample_dir, tmp_pat
 def test_no_output_holds_a_plain_password(spark, odd_dir, tmp_path, job):
     job(spark, odd_dir, tmp_path)
 
-    written = {value for path in Path(tmp_path).rglob("*.parquet") for row in pq.read_table(path).to_pylist() for value in row.values()}
+    rows = [row for path in Path(tmp_path).rglob("*.parquet") for row in pq.read_table(path).to_pylist()]
+    written = {value for row in rows for value in row.values()}
     assert written >= set(map(digest, PASSWORDS))
     assert not written & set(PASSWORDS)

@@ -25,12 +25,15 @@ def test_a_job_that_stores_something_needs_an_output_folder(capsys):
 
 
 def test_options_reach_the_job_and_the_result_can_be_stored(spark, tiny_dir, tmp_path):
-    main(["seller_listing_pages", "--data-dir", tiny_dir, "--page-size", "3", "--page", "2", "--result-dir", str(tmp_path)])
-    assert sorted((row.page, row.pos) for row in StoredTable(spark, tmp_path).read().collect()) == [(2, 1), (2, 2), (2, 3)]
+    paging = ["--page-size", "3", "--page", "2"]
+    main(["seller_listing_pages", "--data-dir", tiny_dir, *paging, "--result-dir", str(tmp_path)])
+    stored = StoredTable(spark, tmp_path).read()
+    assert sorted((row.page, row.pos) for row in stored.collect()) == [(2, 1), (2, 2), (2, 3)]
 
 
 @pytest.mark.usefixtures("spark")
 def test_a_stream_reads_the_inbox_that_it_is_given(empty_dir, tmp_path, capsys):
-    write_file(tmp_path / "inbox" / "first.parquet", "row_changes", [change(1, "shop", "INSERT", shop(7, name="Arrival"))])
-    main(["shop_replica_stream", "--data-dir", empty_dir, "--out-dir", str(tmp_path / "out"), "--inbox", str(tmp_path / "inbox")])
+    inbox = tmp_path / "inbox"
+    write_file(inbox / "first.parquet", "row_changes", [change(1, "shop", "INSERT", shop(7, name="Arrival"))])
+    main(["shop_replica_stream", "--data-dir", empty_dir, "--out-dir", str(tmp_path / "out"), "--inbox", str(inbox)])
     assert "Arrival" in capsys.readouterr().out

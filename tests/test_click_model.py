@@ -34,7 +34,8 @@ def scorer(model):
 
     def probability(age, gender, score, price):
         scaled = min(max(float(score) / 5, 0), 1)
-        features = (*flags(age, [20, 35, 50]), gender in (1, "M"), gender in (2, "F"), scaled, *flags(price, [50, 100, 200]))
+        genders = (gender in (1, "M"), gender in (2, "F"))
+        features = (*flags(age, [20, 35, 50]), *genders, scaled, *flags(price, [50, 100, 200]))
         if features not in known:
             known[features] = float(model.fitted.predictProbability(Vectors.dense(features))[1])
         return known[features]
@@ -44,9 +45,12 @@ def scorer(model):
 
 def reranked(ids, member, shops, probability):
     def chance(shop):
-        return shop and probability(member.get("age"), member.get("gender"), shop["remark_score"], shop["price_per_man"])
+        profile = (member.get("age"), member.get("gender"))
+        return shop and probability(*profile, shop["remark_score"], shop["price_per_man"])
 
-    entries = [{"recall_pos": at, "shop_id": key, "probability": chance(shops.get(key))} for at, key in enumerate(ids, 1)]
+    entries = [
+        {"recall_pos": at, "shop_id": key, "probability": chance(shops.get(key))} for at, key in enumerate(ids, 1)
+    ]
     entries.sort(key=lambda entry: -(entry["probability"] or 0))
     return [entry | {"pos": pos} for pos, entry in enumerate(entries, 1)]
 
@@ -124,14 +128,14 @@ def test_the_scoring_stream_scores_each_usable_impression_once(spark, odd_dir, d
 def test_personal_recommendations_rerank_the_stored_lists(spark, odd_dir, dense_model_dir, tmp_path):
     probability, members = scorer(ClickModel.load(spark, dense_model_dir)), by_id(odd_dir, "members")
     shops = {row["id"]: row for row in defined_rows(odd_dir, "shops_with_parents")}
-    users = {row["request_id"]: row["user_id"] for row in stored_rows(odd_dir, "shop_requests")}
+    callers = {row["request_id"]: members.get(row["user_id"], {}) for row in stored_rows(odd_dir, "shop_requests")}
     answers = defined_rows(odd_dir, "recommend_stream")
     expected = [
         shops.get(entry["shop_id"], dict.fromkeys(["name", "category_name", "seller_name"]))
         | entry
         | {"request_id": answer["request_id"], "used_default": answer["source"] == "default"}
         for answer in answers
-        for entry in reranked(answer["shop_ids"] or [], members.get(users[answer["request_id"]], {}), shops, probability)
+        for entry in reranked(answer["shop_ids"] or [], callers[answer["request_id"]], shops, probability)
     ]
 
     assert_rows(recommend.recommend_personal(spark, odd_dir, tmp_path, dense_model_dir), expected)
@@ -148,7 +152,9 @@ def test_the_offline_run_ranks_recalled_or_default_shops(spark, sample_dir, tmp_
     (default,) = (row["ids"] for row in defined_rows(sample_dir, "recall_lists_compact") if row["user_id"] == 9999999)
     expected = []
     for user, member in by_id(sample_dir, "members").items():
-        ids = traits.id[np.argsort(-np.stack(traits.factors) @ tastes[user])[:20]].tolist() if user in tastes else default
+        ids = default
+        if user in tastes:
+            ids = traits.id[np.argsort(-np.stack(traits.factors) @ tastes[user])[:20]].tolist()
         owner = {"user_id": user, "used_default": user not in tastes}
         expected += [entry | owner for entry in reranked(ids, member, shops, probability)]
     assert_rows(result, expected)

@@ -26,7 +26,8 @@ def test_a_dump_restores_all_four_tables(spark, odd_dir, tmp_path):
     imported = exchange.catalog_dump_import(spark, tmp_path / "dump", tmp_path / "out")
 
     assert sorted(imported.collect()) == sorted(exported.collect())
-    assert read_lines(spark, str(tmp_path / "dump" / "shops")).where(F.col("line").contains("0000-00-00 00:00:00")).count()
+    lines = read_lines(spark, str(tmp_path / "dump" / "shops"))
+    assert lines.where(F.col("line").contains("0000-00-00 00:00:00")).count() > 0
     for name in DATABASE_TABLES:
         assert_same_rows(rows_of(read_table(spark, tmp_path / "out", name)), stored_rows(odd_dir, name))
 
@@ -75,7 +76,8 @@ def test_a_database_is_read_in_even_ranges_despite_gaps_in_its_ids(spark, odd_di
 
 
 def test_writing_lists_twice_leaves_one_row_per_user_and_spares_other_users(spark, odd_dir, database):
-    database.upsert(spark.createDataFrame([(-1, "kept"), (9999999, "old")], "user_id bigint, shop_ids string"), "lists", "user_id")
+    earlier = spark.createDataFrame([(-1, "kept"), (9999999, "old")], "user_id bigint, shop_ids string")
+    database.upsert(earlier, "lists", "user_id")
     exchange.recall_lists_database_export(spark, odd_dir, database, "lists")
     stored = exchange.recall_lists_database_export(spark, odd_dir, database, "lists")
 
@@ -107,7 +109,12 @@ def test_only_passing_failures_are_sent_again():
 
     receipts = sorted(server.deliver({1: "{}", 2: '{"name":"面"}', 3: "{}", 4: None}))
 
-    assert receipts == [(1, "stored", 3, None), (2, "stored", 4, None), (3, "refused", 3, '"no"'), (4, "deleted", 3, None)]
+    assert receipts == [
+        (1, "stored", 3, None),
+        (2, "stored", 4, None),
+        (3, "refused", 3, '"no"'),
+        (4, "deleted", 3, None),
+    ]
     assert requests[-1].full_url == "http://search.invalid/shop/_bulk"
     assert requests[-1].data.decode() == '{"index": {"_id": "2"}}\n{"name":"面"}\n'
 

@@ -60,8 +60,10 @@ def test_the_saved_model_gives_the_same_predictions_and_bad_lines_are_kept(spark
     scores = all_scores(RecallModel.load(spark, out_dir / "recall_model")).stack()
 
     assert known.prediction.to_numpy() == pytest.approx(scores[list(zip(known.user_id, known.shop_id, strict=True))])
-    bad = {row["line_id"]: row["status"] for row in defined_rows(sample_dir, "ratings_file_load") if row["status"] != "ok"}
-    assert {row.line_id: row.reason for row in Outputs(spark, out_dir).table("bad_rating_lines").read().collect()} == bad
+    verdicts = defined_rows(sample_dir, "ratings_file_load")
+    bad = {row["line_id"]: row["status"] for row in verdicts if row["status"] != "ok"}
+    kept = Outputs(spark, out_dir).table("bad_rating_lines").read()
+    assert {row.line_id: row.reason for row in kept.collect()} == bad
 
 
 def test_only_pairs_without_training_rows_lack_a_prediction(spark, trained, odd_dir):

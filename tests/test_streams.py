@@ -119,7 +119,10 @@ def test_a_late_change_neither_undoes_a_newer_one_nor_revives_a_shop(spark, tmp_
 
 def test_the_sync_passes_upserts_and_deletes_on_to_a_search_server(spark, tmp_path):
     data_dir = write_tables(
-        tmp_path / "in", shops=[shop(1), shop(2, seller_id=2), shop(3, seller_id=3)], sellers=[seller(1), seller(3)], categories=[category(1)]
+        tmp_path / "in",
+        shops=[shop(1), shop(2, seller_id=2), shop(3, seller_id=3)],
+        sellers=[seller(1), seller(3)],
+        categories=[category(1)],
     )
     inbox, sent = tmp_path / "inbox", tmp_path / "sent.ndjson"
     deliver(inbox, "row_changes", [change(1, "seller", "DELETE", seller(1)), change(2, "seller", "INSERT", seller(2))])

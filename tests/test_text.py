@@ -93,5 +93,5 @@ def test_the_full_cut_keeps_every_letter_once_and_in_order(spark, odd_dir):
     cuts = lists(names, "text_id", lambda row: row.token)
 
     for row in stored_rows(odd_dir, "shops"):
-        letters = "".join(re.findall("[A-Za-z0-9一-鿿]", row["name"])).lower()
+        letters = "".join(re.findall("[A-Za-z0-9\u4e00-\u9fff]", row["name"])).lower()
         assert "".join(cuts.get(row["id"], [])).replace(".", "") == letters

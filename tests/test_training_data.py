@@ -45,7 +45,8 @@ def test_exported_files_load_again_unchanged(spark, odd_dir, tmp_path):
     encoded = clicks.click_features_encode(spark, odd_dir, outputs.root)
     rating_files = outputs.folder("ratings_export").latest()
     again = str(tmp_path / "again")
-    training_data.training_files_import(spark, again, rating_files, encoded_features=outputs.folder("click_features").latest())
+    feature_files = outputs.folder("click_features").latest()
+    training_data.training_files_import(spark, again, rating_files, encoded_features=feature_files)
 
     for path in Path(rating_files).glob("part-*"):
         assert re.fullmatch(rb'("-?\d+","-?\d+","\d"\r\n)*', path.read_bytes())
