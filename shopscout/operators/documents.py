@@ -87,13 +87,15 @@ def category_tags(catalog: Catalog) -> DataFrame:
 
 def affected_by(catalog: Catalog, changed: Catalog) -> Catalog:
     """Narrow the catalogue to the shops that ``changed`` names by ``id``, itself or through a parent."""
-    shops = catalog.shops
-    marks = []
-    for key, ids in (("seller_id", changed.sellers), ("category_id", changed.categories), ("id", changed.shops)):
-        marks.append(f"_{key}_changed")
-        marked = ids.select(F.col("id").alias(key), F.lit(True).alias(marks[-1]))
-        shops = balanced_join(shops, marked, key, "left", rescan=True)
-    return catalog._replace(shops=shops.where(F.coalesce(*marks)).drop(*marks))
+
+    def marked(ids: DataFrame, key: str) -> DataFrame:
+        return ids.select(F.col("id").alias(key), F.lit(True).alias(f"{key}_changed"))
+
+    shops = balanced_join(catalog.shops, marked(changed.categories, "category_id"), "category_id", "left", rescan=True)
+    shops = balanced_join(shops, marked(changed.sellers, "seller_id"), "seller_id", "left", rescan=True)
+    shops = shops.join(marked(changed.shops, "id"), "id", "left")
+    touched = F.coalesce("id_changed", "seller_id_changed", "category_id_changed")
+    return catalog._replace(shops=shops.where(touched).select(*catalog.shops.columns))
 
 
 def document_drift(old: DataFrame, new: DataFrame) -> DataFrame:

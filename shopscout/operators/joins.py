@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopscout.functions.constants import look_up
 from shopscout.sources.scratch import materialize
 
 _DENSE_BYTES_PER_TASK = 1 << 20
 _SCAN_BYTES_PER_TASK = 16 << 20
+_PIECES_PER_TASK = 4
+_SLOTS_PER_PIECE = 8
 
 
 def task_count(spark: SparkSession) -> int:
@@ -77,18 +79,22 @@ def balanced_join(
 
 
 def _salted_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Deal the rows of each hot key out to several tasks, and copy its partners to all of them."""
-    pieces = 4 * task_count(rows.sparkSession)
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    # Fewer than `pieces` keys can hold more than one piece of the rows, which bounds this broadcast.
-    hot = counts.select(*keys, F.least(F.ceil(F.col("_rows") / total * pieces), "_rows").alias("_ways"))
-    hot = F.broadcast(materialize(hot.where(F.col("_ways") > 1)))
-
-    ways = F.coalesce("_ways", F.lit(1))
-    # Rows with a null key match nothing, so they can go anywhere.
-    keyless = reduce(or_, (F.col(key).isNull() for key in keys))
-    salt = F.pmod(F.xxhash64(*rows.columns), F.when(keyless, pieces).otherwise(ways))
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", salt)
-    copied = other.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.drop("_ways").join(copied.drop("_ways").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    """Deal the rows of each hot key out to several tasks, and copy its partners to all of them.
+
+    Keys are counted by hash slot, so the counts stay few however many keys there are. The keys that
+    share a slot with a hot one are dealt out with it, which copies only a small share of ``other``.
+    """
+    pieces = _PIECES_PER_TASK * task_count(rows.sparkSession)
+    slots = _SLOTS_PER_PIECE * pieces
+    slot = F.pmod(F.xxhash64(*keys), F.lit(slots))
+    counts = dict(rows.groupBy(slot).count().collect())
+    piece_size = max(sum(counts.values()) / pieces, 1)
+    if max(counts.values(), default=0) <= piece_size:
+        return rows.join(other.hint("merge"), keys, how)
+
+    ways = look_up([math.ceil(counts.get(at, 1) / piece_size) for at in range(slots)], slot)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), ways))
+    # Both sides must hash their keys from the same types.
+    copied = other.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopscout.functions.constants import look_up
 from shopscout.sources.scratch import materialize
 
 PAGE_SIZE = 20
@@ -52,7 +52,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> Numbered:
     for index, first_serial, size in ranges:
         shifts[index] = total + 1 - first_serial
         total += size
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), F.col("_range"))
+    shift = look_up(shifts, F.col("_range"))
     return Numbered(stored.withColumn("number", F.col("_serial") + shift).drop("_range", "_serial"), total)
 
 

@@ -44,4 +44,4 @@ def distinct_keywords(rows: DataFrame) -> DataFrame:
 
 def _accepted(log: DataFrame, endpoint: str, *columns: str) -> DataFrame:
     answerable = log.where((F.col("endpoint") == endpoint) & rejection().isNull())
-    return answerable.select("request_id", "latitude", "longitude", *columns).distinct()
+    return answerable.select("request_id", "latitude", "longitude", *columns).dropDuplicates(["request_id"])

@@ -165,19 +165,25 @@ class StoredTable:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
         return numbered.withColumn("_age", age).where(F.col("_age") == 1).drop("_version", "_age")
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+    def _columns(self) -> StructType:
         if self._schema is None:
-            self._schema = self.spark.read.parquet(versions[0].path).drop(_REMOVED).schema
-        schema = StructType([*self._schema, StructField(_REMOVED, BooleanType())])
+            self._schema = self.spark.read.parquet(self._current()[0].path).drop(_REMOVED).schema
+        return self._schema
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        schema = StructType([*self._columns(), StructField(_REMOVED, BooleanType())])
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
     def _write(self, rows: DataFrame, kind: str, batch: str | None) -> StoredTable:
         if batch is not None and self.holds(batch):
             return self
-        defines_columns = kind == FULL or not self.exists()
+        columns = StructType([field for field in rows.schema if field.name != _REMOVED])
+        defines_columns = kind == FULL or (self._schema is None and not self.exists())
+        if not defines_columns and _types(columns) != _types(self._columns()):
+            raise ValueError(f"{self.folder.path} has the columns {_types(self._columns())}, not {_types(columns)}")
         self.folder.publish(rows.write.parquet, kind, batch)
         if defines_columns:
-            self._schema = StructType([field for field in rows.schema if field.name != _REMOVED])
+            self._schema = columns
         return self
 
 
@@ -199,3 +205,7 @@ class Outputs:
     def folder(self, name: str) -> VersionedFolder:
         """The folder of files of this name."""
         return VersionedFolder(self.spark, self.path(name))
+
+
+def _types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}

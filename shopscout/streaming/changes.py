@@ -31,7 +31,7 @@ def change_feed_parse(
     cells = F.when(F.col("status") == ROUTED, effective_cells(F.col("after_columns"))).alias("cells")
 
     def decode(changes: DataFrame, batch: str) -> None:
-        fresh = unseen(changes, "seq", table, batch).distinct()
+        fresh = unseen(changes, "seq", table, batch)
         table.append(route(fresh).select("seq", "table_name", "event_type", "status", "row_id", cells), batch)
 
     def store(changes: DataFrame, batch: str) -> None:
@@ -56,8 +56,8 @@ def change_latest(
     latest = outputs.table("latest_changes", "table_name", "row_id", columns=f"{_CHANGE_COLUMNS}, changes bigint")
 
     def compact(changes: DataFrame, batch: str) -> None:
-        fresh = routed_changes(unseen(changes, "seq", counted, batch))
-        counted.append(fresh.select(*latest.keys, "seq", "event_type", "executed_at").distinct(), batch)
+        routed = routed_changes(changes).select(*latest.keys, "seq", "event_type", "executed_at")
+        counted.append(unseen(routed, "seq", counted, batch), batch)
         added = counted.written_by(batch).withColumn("changes", F.lit(1))
         earlier = latest.read(before=batch).join(added, latest.keys, "left_semi")
         combined = added.unionByName(earlier).groupBy(*latest.keys).agg(

@@ -32,7 +32,7 @@ def ratings_ingest_stream(
     totals = outputs.table("shop_rating_totals", "shop_id", columns=_TOTALS_COLUMNS)
 
     def count_in(good: DataFrame, batch: str) -> None:
-        ratings.append(unseen(good, "line_id", ratings, batch).distinct(), batch)
+        ratings.append(unseen(good, "line_id", ratings, batch), batch)
         added = ratings.written_by(batch).groupBy("shop_id").agg(
             F.count("*").alias("ratings"),
             F.count_if(F.col("rating") == 0).alias("zero_ratings"),
@@ -51,7 +51,7 @@ def ratings_ingest_stream(
         side_by_side(
             spark,
             lambda: count_in(good_rows(parsed), batch),
-            lambda: quarantine.append(unseen(bad_lines(parsed), "line_id", quarantine, batch).distinct(), batch),
+            lambda: quarantine.append(unseen(bad_lines(parsed), "line_id", quarantine, batch), batch),
         )
 
     stream.for_each_batch(parse_lines(stream.read(data_dir, "training_lines"), RATINGS), store)

@@ -39,7 +39,7 @@ def search_stream(
     )
 
     def answer(arrived: DataFrame, batch: str) -> None:
-        fresh = search_requests(unseen(arrived, "request_id", hits, batch))
+        fresh = unseen(search_requests(arrived), "request_id", hits, batch)
         requests = materialize(with_search_id(fresh), session=spark)
         hits.append(ranked_hits(Candidates.find(index, requests), requests), batch)
 
@@ -66,8 +66,8 @@ def recommend_stream(
     answers = outputs.table("recommended_lists", columns="request_id bigint, source string, shop_ids array<bigint>")
 
     def store(arrived: DataFrame, batch: str) -> None:
-        fresh = unseen(arrived.where(F.col("endpoint") == RECOMMEND), "request_id", answers, batch)
-        requests = fresh.select("request_id", "user_id", rejection().isNull().alias("accepted")).distinct()
+        asked = arrived.where(F.col("endpoint") == RECOMMEND).withColumn("accepted", rejection().isNull())
+        requests = unseen(asked.select("request_id", "user_id", "accepted"), "request_id", answers, batch)
         accepted = F.col("accepted")
         answered = with_lists(requests, read_table(spark, data_dir, "recall_lists")).select(
             "request_id",

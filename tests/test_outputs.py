@@ -61,6 +61,13 @@ def test_an_unfinished_write_is_never_read(table, rows):
     assert content(table.replace(rows([3], "new")).read()) == [(3, "new")]
 
 
+def test_rows_of_other_types_are_refused_before_they_can_spoil_a_table(table, rows):
+    table.replace(rows([1], "text"))
+    with pytest.raises(ValueError, match="has the columns"):
+        table.merge(rows([1], 5))
+    assert content(table.read()) == [(1, "text")]
+
+
 def test_a_reader_keeps_its_version(table, rows):
     earlier = table.replace(rows([1], "old")).read()
     table.replace(rows([2], "new"))

@@ -150,5 +150,13 @@ def test_a_log_in_many_files_is_replayed_in_place_in_limited_batches(spark, odd_
     assert not (tmp_path / "out" / "replay").exists()
 
 
+def test_any_streaming_source_can_feed_a_job(spark, odd_dir, tmp_path):
+    log = read_table(spark, odd_dir, "row_changes")
+    log.write.json(str(tmp_path / "messages"))
+    feed = Feed(rows=spark.readStream.schema(log.schema).json(str(tmp_path / "messages")))
+
+    assert_same_rows(rows_of(change_feed_parse(spark, odd_dir, feed=feed)), defined_rows(odd_dir, "change_feed_parse"))
+
+
 def test_an_empty_inbox_gives_an_empty_result(spark, odd_dir, tmp_path):
     assert change_feed_parse(spark, odd_dir, feed=Feed(str(tmp_path))).collect() == []
