@@ -31,12 +31,12 @@ def central_angle(a: Point, b: Point) -> Column:
     north = F.pow(F.sin(F.radians(a.latitude - b.latitude) / 2), 2)
     east = F.pow(F.sin(F.radians(a.longitude - b.longitude) / 2), 2)
     haversine = north + F.cos(F.radians(a.latitude)) * F.cos(F.radians(b.latitude)) * east
-    return 2 * F.asin(F.sqrt(_within_unit(haversine)))
+    return _angle_of(haversine)
 
 
 def chord_angle(chord: Column) -> Column:
     """The angle in radians that a chord of the unit sphere spans."""
-    return 2 * F.asin(_within_unit(chord / 2))
+    return _angle_of(F.pow(F.greatest(chord, F.lit(0.0)) / 2, 2))
 
 
 def unit_vector(at: Point) -> dict[str, Column]:
@@ -65,5 +65,7 @@ def location_text(latitude: Column, longitude: Column) -> Column:
     return F.concat_ws(",", *(value.cast("decimal(10,6)").cast("string") for value in (latitude, longitude)))
 
 
-def _within_unit(value: Column) -> Column:
-    return F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))
+def _angle_of(haversine: Column) -> Column:
+    """Equal to ``2 * asin(sqrt(haversine))``, but the JVM's arc tangent is several times faster."""
+    share = F.least(F.greatest(haversine, F.lit(0.0)), F.lit(1.0))
+    return 2 * F.atan2(F.sqrt(share), F.sqrt(1 - share))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shopscout.functions.features import FEATURE_COUNT
 from shopscout.functions.parsing import parse_integer, parse_real
 from shopscout.functions.scoring import TOP_REVIEW_SCORE
+from shopscout.operators.columns import computed_once
 
 OK = "ok"
 TOP_RATING = 5
@@ -86,8 +87,7 @@ def parse_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     is_ok = F.col("status") == OK
     values = [F.when(is_ok, value).alias(name) for name, value in line_format.values().items()]
     verdict = F.struct(F.when(~is_ok, F.col("line")).alias("line"), "status", *values)
-    # A later filter cannot be pushed below this generator, where it would parse each line many times over.
-    return checked.select("line_id", F.inline(F.array(verdict)))
+    return computed_once(checked, verdict=verdict).select("line_id", "verdict.*")
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
