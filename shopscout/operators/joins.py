@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 from shopscout.functions.constants import look_up
 from shopscout.sources.scratch import materialize
 
+# Input per task ahead of a step that multiplies its rows, and ahead of one that only parses them.
 _DENSE_BYTES_PER_TASK = 1 << 20
 _SCAN_BYTES_PER_TASK = 16 << 20
-_PIECES_PER_TASK = 4
-_SLOTS_PER_PIECE = 8
+
+# A broadcast table may take this many times the threshold in memory.
+_UNPACKING_FACTOR = 8
+
+# A salted join counts its keys in this many hash slots per task. A slot is hot at this multiple of the
+# mean, and is then cut into pieces so small that it matters little how many of them meet in one task.
+_SLOTS_PER_TASK = 32
+_HOT_MULTIPLE = 8
 
 
 def task_count(spark: SparkSession) -> int:
@@ -29,14 +36,20 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether file sizes show ``rows`` to be within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether ``rows`` is known to be small, as ``spark.sql.autoBroadcastJoinThreshold`` defines it.
 
-    Spark takes the worst case for filters, groupings and joins, but not for ``explode``, so a plan
-    that generates rows never counts as small.
+    Spark bounds a plan by its file sizes, taking the worst case for filters, groupings and joins but not
+    for ``explode``; a plan that generates rows therefore never counts as small. Parquet can hide many
+    rows in few bytes, so a table near the threshold is also counted.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= limit and "Generate " not in plan.treeString()
+    on_disk = int(str(plan.stats().sizeInBytes()))
+    if on_disk > limit or "Generate " in plan.treeString():
+        return False
+    if on_disk * _UNPACKING_FACTOR <= limit:
+        return True
+    return rows.count() * plan.schema().defaultSize() <= limit * _UNPACKING_FACTOR
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -82,17 +95,17 @@ def _salted_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -
     """Deal the rows of each hot key out to several tasks, and copy its partners to all of them.
 
     Keys are counted by hash slot, so the counts stay few however many keys there are. The keys that
-    share a slot with a hot one are dealt out with it, which copies only a small share of ``other``.
+    share a slot with a hot one are dealt out with it, so ``other`` grows by about the hot share of ``rows``.
     """
-    pieces = _PIECES_PER_TASK * task_count(rows.sparkSession)
-    slots = _SLOTS_PER_PIECE * pieces
+    slots = _SLOTS_PER_TASK * task_count(rows.sparkSession)
     slot = F.pmod(F.xxhash64(*keys), F.lit(slots))
     counts = dict(rows.groupBy(slot).count().collect())
-    piece_size = max(sum(counts.values()) / pieces, 1)
-    if max(counts.values(), default=0) <= piece_size:
+    mean = max(sum(counts.values()) / slots, 1)
+    pieces = {at: math.ceil(count / mean) for at, count in counts.items() if count > _HOT_MULTIPLE * mean}
+    if not pieces:
         return rows.join(other.hint("merge"), keys, how)
 
-    ways = look_up([math.ceil(counts.get(at, 1) / piece_size) for at in range(slots)], slot)
+    ways = look_up([pieces.get(at, 1) for at in range(slots)], slot)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), ways))
     # Both sides must hash their keys from the same types.
     copied = other.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})

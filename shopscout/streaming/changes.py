@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscout.operators.changes import ROUTED, effective_cells, route, routed_changes
-from shopscout.session import side_by_side
 from shopscout.sources.outputs import Outputs
 from shopscout.streaming.feed import Feed, Stream, unseen
-from shopscout.streaming.mirror import Mirror, quarantine_changes
+from shopscout.streaming.mirror import Mirror, for_each_change_batch
 
 _CHANGE_COLUMNS = "table_name string, row_id bigint, seq bigint, event_type string, executed_at timestamp_ntz"
 _DECODED_COLUMNS = (
@@ -34,12 +33,7 @@ def change_feed_parse(
         fresh = unseen(changes, "seq", table, batch)
         table.append(route(fresh).select("seq", "table_name", "event_type", "status", "row_id", cells), batch)
 
-    def store(changes: DataFrame, batch: str) -> None:
-        side_by_side(
-            spark, lambda: decode(changes, batch), lambda: quarantine_changes(outputs, stream.name, changes, batch)
-        )
-
-    stream.for_each_batch(stream.read(data_dir, "row_changes"), store)
+    for_each_change_batch(stream, stream.read(data_dir, "row_changes"), decode)
     return table.read()
 
 
@@ -65,12 +59,7 @@ def change_latest(
         )
         latest.merge(combined.select(*latest.keys, "last.*", "changes"), batch=batch)
 
-    def store(changes: DataFrame, batch: str) -> None:
-        side_by_side(
-            spark, lambda: compact(changes, batch), lambda: quarantine_changes(outputs, stream.name, changes, batch)
-        )
-
-    stream.for_each_batch(stream.read(data_dir, "row_changes"), store)
+    for_each_change_batch(stream, stream.read(data_dir, "row_changes"), compact)
     return latest.read()
 
 
@@ -81,6 +70,6 @@ def shop_replica_stream(
 
     Merges into ``shops`` in ``mirrors/shop_replica_stream``, which can be read like a data folder.
     """
-    mirror = Mirror(Stream("shop_replica_stream", Outputs(spark, out_dir), feed), ["shops"])
+    mirror = Mirror(Stream("shop_replica_stream", Outputs(spark, out_dir), feed))
     mirror.follow(data_dir)
     return mirror.rows("shops")

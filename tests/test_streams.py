@@ -117,6 +117,22 @@ def test_a_late_change_neither_undoes_a_newer_one_nor_revives_a_shop(spark, tmp_
     assert {row.id: row.name for row in replica.collect()} == {1: "newer", 3: "older"}
 
 
+def test_a_parent_update_rewrites_documents_only_if_they_show_it(spark, tmp_path):
+    shops, sellers = [shop(1), shop(2, seller_id=2)], [seller(1), seller(2)]
+    data_dir = write_tables(tmp_path / "in", shops=shops, sellers=sellers, categories=[category(1)])
+    updates = [
+        change(1, "seller", "UPDATE", seller(1, name="renamed")),
+        change(2, "seller", "UPDATE", seller(2, disabled_flag=1)),
+        change(3, "category", "UPDATE", category(1, sort_weight=9)),
+    ]
+    deliver(tmp_path / "inbox", "row_changes", updates)
+
+    index_sync_stream(spark, data_dir, tmp_path / "out", Feed(str(tmp_path / "inbox")))
+
+    documents = Outputs(spark, tmp_path / "out").table("documents", "id")
+    assert [row.id for row in documents.written_by(documents.folder.versions()[-1].batch).collect()] == [2]
+
+
 def test_the_sync_passes_upserts_and_deletes_on_to_a_search_server(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "in",
