@@ -91,6 +91,12 @@ def balanced_join(
     return rows.join(other.join(F.broadcast(rows.select(*keys)), keys, "left_semi"), keys, "left")
 
 
+def prefilter(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Drop the rows that a later inner join with ``other`` would drop, if that takes no shuffle."""
+    keys = other.select(key)
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+
+
 def _salted_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Deal the rows of each hot key out to several tasks, and copy its partners to all of them.
 

@@ -73,7 +73,7 @@ def stretches(found: DataFrame, key: str, *details: str) -> DataFrame:
 
 
 def mark_coarse_cut(found: DataFrame, key: str) -> DataFrame:
-    """Each reading's ``token`` and ``senses``, and in ``coarse`` whether a query keeps it.
+    """The ``token`` and ``senses`` of every reading, and once more, marked ``coarse``, of those that a query keeps.
 
     A query is cut from left to right, taking the longest listed word or else one character.
     """
@@ -83,9 +83,6 @@ def mark_coarse_cut(found: DataFrame, key: str) -> DataFrame:
         return F.when(is_free, F.concat(taken, F.array(reading))).otherwise(taken)
 
     cut = F.aggregate("readings", F.slice("readings", 1, 1), take_if_free)
-    return (
-        stretches(found, key, "token", "senses")
-        .withColumn("cut", cut)
-        .withColumn("reading", F.explode("readings"))
-        .select(key, "reading.token", "reading.senses", F.array_contains("cut", F.col("reading")).alias("coarse"))
-    )
+    both = F.explode(F.create_map(F.lit(True), cut, F.lit(False), "readings")).alias("coarse", "readings")
+    marked = stretches(found, key, "token", "senses").select(key, both)
+    return marked.select(key, "coarse", F.inline("readings")).select(key, "token", "senses", "coarse")

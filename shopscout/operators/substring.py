@@ -27,6 +27,9 @@ BY_PRICE = 1
 _FRAGMENT_SIZES = (1, 2, 3, 5, 8)
 _LITERAL = "[^%_]"
 
+# Any one fragment of a keyword finds all its matches, so this many are plenty to pick a rare one from.
+_FRAGMENTS_TO_COMPARE = 64
+
 
 def with_list_id(requests: DataFrame) -> DataFrame:
     """Add the keyword's normal form ``pattern``, and the ``list_id`` of requests with the same matches."""
@@ -78,26 +81,30 @@ def _in_fixed_order(requests: DataFrame, matches: DataFrame, k: int) -> DataFram
 
 
 def _name_matches(patterns: DataFrame, shops: DataFrame, columns: list[str]) -> DataFrame:
-    text, pattern = ascii_lower(F.col("name")), F.col("pattern")
-    suspects = _sharing_a_fragment(patterns, shops)
-    named = balanced_join(suspects, shops.select(F.col("id").alias("shop_id"), "name", *columns), "shop_id")
-    is_match = F.when(pattern.rlike("[%_]"), F.rlike(text, _as_regex(pattern))).otherwise(text.contains(pattern))
+    texts = shops.select(F.col("id").alias("shop_id"), ascii_lower(F.col("name")).alias("text"), *columns)
+    named = balanced_join(_sharing_a_fragment(patterns, texts), texts, "shop_id")
+    text, pattern = F.col("text"), F.col("pattern")
+    is_match = (
+        F.when(~pattern.rlike("[%_]"), text.contains(pattern))
+        .when(F.length(F.replace(pattern, F.lit("%"))) > F.length(text), False)
+        .otherwise(_holds_in_order(text, pattern))
+    )
     return named.where(is_match).select("pattern", "shop_id", *columns)
 
 
-def _sharing_a_fragment(patterns: DataFrame, shops: DataFrame) -> DataFrame:
-    """Each ``pattern`` with each ``shop_id`` whose name holds the rarest of the pattern's longest fragments."""
+def _sharing_a_fragment(patterns: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``pattern`` with each ``shop_id`` whose name holds a rare one of the pattern's longest fragments."""
     text, pattern = F.col("text"), F.col("pattern")
     empty = F.array(F.lit(""))
     longest = F.coalesce(
         *(F.when(pattern.rlike(f"{_LITERAL}{{{size}}}"), _fragments(pattern, size)) for size in _FRAGMENT_SIZES[::-1]),
         empty,
     )
-    options = materialize(patterns.withColumn("fragment", F.explode(F.array_distinct(longest))))
+    compared = F.slice(F.array_distinct(longest), 1, _FRAGMENTS_TO_COMPARE)
+    options = materialize(patterns.withColumn("fragment", F.explode(compared)))
 
-    names = spread(shops, "id").select(F.col("id").alias("shop_id"), ascii_lower(F.col("name")).alias("text"))
     in_name = F.array_distinct(F.concat(empty, *(_fragments(text, size) for size in _FRAGMENT_SIZES)))
-    held = names.select("shop_id", F.explode(in_name).alias("fragment"))
+    held = spread(texts, "shop_id").select("shop_id", F.explode(in_name).alias("fragment"))
     held = materialize(balanced_join(held, options.select("fragment").distinct(), "fragment", rescan=True))
 
     frequencies = held.groupBy("fragment").agg(F.count("*").alias("names"))
@@ -114,8 +121,11 @@ def _fragments(text: Column, size: int) -> Column:
     return find_all(text, f"(?=({_LITERAL}{{{size}}})){_LITERAL}", 1)
 
 
-def _as_regex(pattern: Column) -> Column:
+def _holds_in_order(text: Column, pattern: Column) -> Column:
     """Each piece between gaps takes its first occurrence for good, so many gaps cannot cause backtracking."""
+
+    def rest_after(rest: Column, piece: Column) -> Column:
+        return F.get(F.regexp_extract_all(rest, F.concat(F.lit("(?s)"), piece, F.lit("(.*)")), 1), 0)
+
     escaped = F.regexp_replace(pattern, r"[\\^$.|?*+()\[\]{}]", r"\\$0")
-    pieces = F.replace(F.translate(escaped, "_", "."), F.lit("%"), F.lit(")(?>.*?"))
-    return F.concat(F.lit(r"(?s)\A(?>.*?"), pieces, F.lit(")"))
+    return F.aggregate(F.split(F.translate(escaped, "_", "."), "%"), text, rest_after).isNotNull()

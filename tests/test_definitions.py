@@ -8,6 +8,7 @@ import pytest
 
 from shopscout.definitions import has_definition
 from shopscout.jobs import JOBS
+from shopscout.operators import candidates
 from shopscout.session import side_by_side
 from tests.compare import assert_same_rows, defined_rows, rows_of
 
@@ -43,5 +44,11 @@ def test_job_matches_its_definition(spark, sample_dir, odd_dir, empty_dir, name)
     assert odd_rows > 0
 
 
+def test_results_are_the_same_when_keywords_count_as_very_long(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(candidates, "MOST_SENSES_TO_SPLIT", 2)
+    names = ["search_response", "search_candidates", "search_category_boost"]
+    side_by_side(spark, *(partial(check, spark, name, odd_dir) for name in names))
+
+
 def test_results_are_the_same_when_nothing_can_be_broadcast(shuffling_spark, odd_dir):
     side_by_side(shuffling_spark, *(partial(check, shuffling_spark, name, odd_dir) for name in JOIN_HEAVY_JOBS))
