@@ -57,22 +57,33 @@ class SearchIndex:
     corpus: Corpus
 
     @classmethod
-    def build(cls, catalog: Catalog, lexicon: Lexicon, postings: DataFrame | None = None) -> SearchIndex:
-        """Index all shops whose seller and category exist. Their stored ``postings`` spare analysing the names."""
+    def build(
+        cls,
+        catalog: Catalog,
+        lexicon: Lexicon,
+        name_postings: DataFrame | None = None,
+        tag_postings: DataFrame | None = None,
+    ) -> SearchIndex:
+        """Index all shops whose seller and category exist. Stored postings take the place of analysing their text."""
         shops = indexed_shops(catalog, "tags", "latitude", "longitude", "remark_score", "price_per_man")
-        senses = name_senses(catalog.shops, lexicon) if postings is None else lexicon.condense(postings)
+        senses = name_senses(catalog.shops, lexicon) if name_postings is None else lexicon.condense(name_postings)
         names = senses.groupBy("shop_id", "doc_len").agg(
             F.sort_array(F.collect_list(F.struct("sense", "tf"))).alias("senses")
         )
         # Spark does not see how much analysis enlarges the names, and must not take them for a small table.
         analysed = shops.withColumnRenamed("id", "shop_id").join(names.hint("merge"), "shop_id", "left")
+        tags = distinct_tags(F.col("tags"))
+        if tag_postings is not None:
+            posted = tag_postings.groupBy("shop_id").agg(F.sort_array(F.collect_list("tag")).alias("posted"))
+            analysed, tags = analysed.join(posted, "shop_id", "left"), F.coalesce("posted", F.array())
+
         documents = materialize(
             analysed.select(
                 "shop_id",
                 "doc_len",
                 "senses",
                 "category_id",
-                distinct_tags(F.col("tags")).alias("tags"),
+                tags.alias("tags"),
                 F.col("latitude").cast("double"),
                 F.col("longitude").cast("double"),
                 "price_per_man",

@@ -59,15 +59,20 @@ def search_index_build(
     data_dir: str,
     out_dir: str | None = None,
     catalog_dir: str | None = None,
-    postings_dir: str | None = None,
+    name_postings_dir: str | None = None,
+    tag_postings_dir: str | None = None,
 ) -> DataFrame:
     """Store the search index for later searches, and list its documents.
 
-    Writes ``search_index``. ``catalog_dir`` names another folder for the catalogue, such as a stream's
-    mirror. ``postings_dir`` is the output folder of a job that keeps ``name_postings`` for that catalogue.
+    Writes ``search_index``. ``catalog_dir`` names another folder for the catalogue, such as a stream's mirror.
+    The last two are output folders of jobs that keep ``name_postings`` or ``tag_postings`` for that catalogue.
     """
-    postings = postings_table(Outputs(spark, postings_dir)).read() if postings_dir else None
-    index = SearchIndex.build(read_catalog(spark, catalog_dir or data_dir), read_lexicon(spark, data_dir), postings)
+    index = SearchIndex.build(
+        read_catalog(spark, catalog_dir or data_dir),
+        read_lexicon(spark, data_dir),
+        postings_table(Outputs(spark, name_postings_dir)).read() if name_postings_dir else None,
+        Outputs(spark, tag_postings_dir).table("tag_postings").read() if tag_postings_dir else None,
+    )
     index.save(Outputs(spark, out_dir).folder("search_index"))
     return index.documents.select("shop_id", "category_id", "doc_len", "reviews", "searchable")
 

@@ -7,6 +7,7 @@ atomic rename. Nothing is overwritten or deleted. An output takes one writer at
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -18,10 +19,12 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from shopscout.sources import files
 from shopscout.sources.scratch import scratch_path
 
+logger = logging.getLogger(__name__)
+
 FULL, APPEND, MERGE = "full", "append", "merge"
 
-# Readers combine the merges since the last full version; this many trigger a new full version.
-MERGES_BEFORE_COMPACTION = 50
+# Readers combine all writes since the last full version. This many of a kind trigger a new full version.
+WRITES_BEFORE_COMPACTION = {MERGE: 50, APPEND: 1000}
 
 _MARKER = "_SUCCESS"
 _REMOVED = "_removed"
@@ -29,7 +32,7 @@ _VERSION_NAME = re.compile(rf"(?P<number>\d{{10}})-(?P<kind>{FULL}|{APPEND}|{MER
 
 
 class Version(NamedTuple):
-    """One finished write."""
+    """One write."""
 
     path: str
     kind: str
@@ -42,20 +45,16 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._finished: set[str] = set()
+        self._begun: dict[int, Version] = {}
+        self._finished: set[int] = set()
 
     def versions(self) -> list[Version]:
         """The finished writes, oldest first."""
-        begun = [
-            Version(files.join_path(self.path, name[0]), name["kind"], name["batch"]) for name in self._names()
-        ]
-        self._finished.update(
-            version.path
-            for version in begun
-            if version.path not in self._finished
-            and files.exists(self.spark, files.join_path(version.path, _MARKER))
-        )
-        return [version for version in begun if version.path in self._finished]
+        self._catch_up()
+        for number in self._begun.keys() - self._finished:
+            if files.exists(self.spark, files.join_path(self._begun[number].path, _MARKER)):
+                self._finished.add(number)
+        return [version for number, version in self._begun.items() if number in self._finished]
 
     def latest(self) -> str:
         """The path of the last finished write."""
@@ -66,14 +65,23 @@ class VersionedFolder:
 
     def publish(self, write: Callable[[str], object], kind: str = FULL, batch: str | None = None) -> str:
         """Let ``write`` fill the next version, mark it as finished and return its path."""
-        number = 1 + max((int(name["number"]) for name in self._names()), default=0)
-        path = files.join_path(self.path, f"{number:010d}-{kind}" + (f"-{batch}" if batch else ""))
+        path = files.join_path(self.path, f"{self._catch_up():010d}-{kind}" + (f"-{batch}" if batch else ""))
         write(path)
         files.touch(self.spark, files.join_path(path, _MARKER))
+        logger.info("wrote %s", path)
         return path
 
-    def _names(self) -> list[re.Match[str]]:
-        return [name for name in map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.path)) if name]
+    def _catch_up(self) -> int:
+        """Note the writes begun since the last look, without fetching the known ones, and return the next number."""
+        while True:
+            following = max(self._begun, default=0) + 1
+            listed = files.list_names(self.spark, self.path, f"{following:010d}-*" if self._begun else "*")
+            names = [name for name in map(_VERSION_NAME.fullmatch, listed) if name]
+            if not names:
+                return following
+            for name in names:
+                version = Version(files.join_path(self.path, name[0]), name["kind"], name["batch"])
+                self._begun[int(name["number"])] = version
 
 
 class StoredTable:
@@ -117,8 +125,6 @@ class StoredTable:
         """
         if not self.keys:
             raise ValueError(f"{self.folder.path} has no keys to merge by")
-        if sum(version.kind == MERGE for version in self._current()) >= MERGES_BEFORE_COMPACTION:
-            self.replace(self.read())
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if covering is not None:
             removals = covering.select(*self.keys, F.lit(True).alias(_REMOVED))
@@ -135,6 +141,8 @@ class StoredTable:
         if all(version.kind != MERGE for version in versions):
             return self._scan(versions).drop(_REMOVED)
 
+        if not self.keys:
+            raise ValueError(f"{self.folder.path} has been merged into, so reading it needs its keys")
         later = [version for version in versions if version.kind != FULL]
         changes = self._scan(later)
         newest = changes if len(later) == 1 else self._newest(changes)
@@ -177,6 +185,8 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, batch: str | None) -> StoredTable:
         if batch is not None and self.holds(batch):
             return self
+        if kind != FULL and sum(version.kind == kind for version in self._current()) >= WRITES_BEFORE_COMPACTION[kind]:
+            self.replace(self.read())
         columns = StructType([field for field in rows.schema if field.name != _REMOVED])
         defines_columns = kind == FULL or (self._schema is None and not self.exists())
         if not defines_columns and _types(columns) != _types(self._columns()):

@@ -36,6 +36,8 @@ def test_merges_replace_add_and_remove_keys(spark, table, rows):
     expected = [(1, "first"), (2, "second"), (3, "fourth"), (4, "second"), (4, "second")]
     assert content(table.read()) == expected
     assert content(StoredTable(spark, table.folder.path, ["id"]).read()) == expected
+    with pytest.raises(ValueError, match="needs its keys"):
+        StoredTable(spark, table.folder.path).read()
 
 
 def test_a_batch_is_written_once_and_can_be_looked_around(table, rows):
@@ -75,7 +77,7 @@ def test_a_reader_keeps_its_version(table, rows):
 
 
 def test_compaction_bounds_what_a_read_combines(table, rows, monkeypatch):
-    monkeypatch.setattr(outputs, "MERGES_BEFORE_COMPACTION", 2)
+    monkeypatch.setitem(outputs.WRITES_BEFORE_COMPACTION, outputs.MERGE, 2)
     table.replace(rows([0, 1], "first"))
     for step in range(1, 6):
         table.merge(rows([step + 1], f"step {step}"), covering=rows([step], ""), batch=str(step))

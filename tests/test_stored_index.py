@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopscout.plans.analysis import name_postings
+from shopscout.plans.analysis import name_postings, tag_postings
 from shopscout.plans.search import search_index_build, search_response
 from shopscout.streaming.feed import Feed
 from shopscout.streaming.index_sync import postings_sync_stream
@@ -14,7 +14,8 @@ ALL_AT_ONCE = Feed(files_per_batch=100)
 
 def test_an_index_made_from_stored_postings_gives_the_same_responses(spark, odd_dir, tmp_path):
     name_postings(spark, odd_dir, tmp_path)
-    search_index_build(spark, odd_dir, tmp_path, postings_dir=tmp_path)
+    tag_postings(spark, odd_dir, tmp_path)
+    search_index_build(spark, odd_dir, tmp_path, name_postings_dir=tmp_path, tag_postings_dir=tmp_path)
 
     responses = search_response(spark, odd_dir, index_dir=tmp_path)
 
