@@ -89,12 +89,21 @@ class StoredTable:
 
     A merge stores only the changed keys. A write that names its ``batch`` happens at most once, which
     makes a replayed micro-batch harmless. A table whose ``columns`` are declared, as in
-    ``"id bigint, name string"``, reads as empty until its first write.
+    ``"id bigint, name string"``, reads as empty until its first write. Full versions are sorted by
+    ``cluster_by``, so that a filter on its first column skips most files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), columns: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        columns: str | None = None,
+        cluster_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.keys = list(keys)
+        self.cluster_by = list(cluster_by)
         self.folder = VersionedFolder(spark, path)
         self._schema = StructType.fromDDL(columns) if columns else None
 
@@ -112,6 +121,8 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> StoredTable:
         """Make ``rows`` the whole table."""
+        if self.cluster_by:
+            rows = rows.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
         return self._write(rows, FULL, None)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> StoredTable:
@@ -208,9 +219,9 @@ class Outputs:
         """Where the output of this name lies."""
         return files.join_path(self.root, name)
 
-    def table(self, name: str, *keys: str, columns: str | None = None) -> StoredTable:
+    def table(self, name: str, *keys: str, columns: str | None = None, cluster_by: Sequence[str] = ()) -> StoredTable:
         """The table of this name."""
-        return StoredTable(self.spark, self.path(name), keys, columns)
+        return StoredTable(self.spark, self.path(name), keys, columns, cluster_by)
 
     def folder(self, name: str) -> VersionedFolder:
         """The folder of files of this name."""
