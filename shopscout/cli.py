@@ -37,6 +37,20 @@ _HELP = {
     "model_dir": "folder of the saved model",
     "index_dir": "output folder of search_index_build, to search without analysing the catalogue again",
     "dump_dir": "folder with a subfolder of text files per table",
+    "catalog_dir": "folder of shops, sellers and categories, if not the data folder",
+    "name_postings_dir": "output folder that holds name_postings",
+    "tag_postings_dir": "output folder that holds tag_postings",
+    "page_size": "rows to a page",
+    "page": "the one page to list, counting from 1",
+    "strict": "fail on a bad line",
+    "ratings": "text file or folder of rating lines",
+    "raw_features": "text file or folder of raw feature lines",
+    "encoded_features": "text file or folder of encoded feature lines",
+    "age_edges": "lowest age of the second, third and fourth bucket",
+    "price_edges": "lowest price of the second, third and fourth bucket",
+    "users": "number of users to pick",
+    "sql": "query over shops, sellers and categories",
+    "table": "database table to write to",
 }
 
 # Parameters that are built from several options: the class, and for each field its option, type and help.

@@ -18,6 +18,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # A join that loses its condition and pairs all rows fails the test that meets it.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = build_session("local[*]", settings)

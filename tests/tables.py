@@ -68,6 +68,12 @@ def category(key: int, **values: Any) -> Row:
     return {"id": key, "name": f"category {key}", "icon_url": "/category.png", "sort_weight": 0} | values
 
 
+def search_request(key: int, keyword: str, **choices: Any) -> Row:
+    """A search from the spot where shops stand by default."""
+    place = {"latitude": Decimal(30), "longitude": Decimal(120)}
+    return {"request_id": key, "requested_at": NOON, "endpoint": "search", "keyword": keyword, **place, **choices}
+
+
 def cells(row: Row) -> list[Row]:
     """A row as the change feed carries it."""
     return [{"name": name, "value": None if value is None else str(value)} for name, value in row.items()]

@@ -73,14 +73,18 @@ def test_only_pairs_without_training_rows_lack_a_prediction(spark, trained, odd_
         assert (np.isfinite(result.prediction) == known).all()
 
 
-def test_user_factors_minimise_their_penalised_error(spark, sample_dir):
-    ratings, factors = valid_ratings(sample_dir), recall.als_factors(spark, sample_dir).toPandas()
-    users, shops = vectors(factors, "user"), vectors(factors, "shop")
-
+def assert_users_minimise_their_penalised_error(ratings, users, shops):
     for user, own in ratings.groupby("user_id"):
         rated = shops.loc[own.shop_id].to_numpy()
         best = np.linalg.solve(rated.T @ rated + 0.01 * len(own) * np.eye(5), rated.T @ own.rating)
-        assert np.linalg.norm(best - users.loc[user]) < 0.01
+        assert np.linalg.norm(best - users.loc[user]) < 0.001
+
+
+def test_factors_fit_all_ratings(spark, sample_dir):
+    ratings, factors = valid_ratings(sample_dir), recall.als_factors(spark, sample_dir).toPandas()
+    users, shops = vectors(factors, "user"), vectors(factors, "shop")
+
+    assert_users_minimise_their_penalised_error(ratings, users, shops)
     for side in ("user", "shop"):
         counts = factors[factors.side == side].set_index("id").ratings
         assert counts.to_dict() == ratings[f"{side}_id"].value_counts().to_dict()
@@ -92,14 +96,17 @@ def test_sharding_busy_users_and_shops_costs_little_accuracy(spark, sample_dir):
     ratings = read_ratings(spark, sample_dir)
     whole, sharded = RatingMatrix.of(ratings), RatingMatrix.of(ratings, shard_size=150)
 
-    def error(matrix):
-        predicted = matrix.fit().predict(ratings).toPandas()
+    def error(model):
+        predicted = model.predict(ratings).toPandas()
         return root_mean_square(predicted.rating - predicted.prediction)
 
     assert sharded.size == whole.size
     assert whole.cells.toPandas().user.value_counts().max() > 400
     assert sharded.cells.toPandas().user.value_counts().max() < 200
-    assert error(sharded) < 1.05 * error(whole)
+    model = sharded.fit()
+    assert error(model) < 1.05 * error(whole.fit())
+    factors = model.factors.toPandas()
+    assert_users_minimise_their_penalised_error(ratings.toPandas(), vectors(factors, "user"), vectors(factors, "shop"))
 
 
 def test_tuning_saves_the_model_with_the_lowest_test_error(spark, sample_dir, tmp_path):

@@ -9,17 +9,12 @@ from decimal import Decimal
 import pytest
 
 from shopscout.plans import analysis, search, substring
-from tests.tables import NOON, category, seller, shop, stored_rows, write_tables
+from tests.tables import category, search_request, seller, shop, stored_rows, write_tables
 
 LONG_NAME = "山水" * 20_000 + " needle"
 WORDS = ["研究", "研究生", "生命", "命", "面馆", "刀削面", "三文鱼"]
 
 
-def search_for(key, keyword, **choices):
-    place = {"latitude": Decimal(30), "longitude": Decimal(120)}
-    return {"request_id": key, "requested_at": NOON, "endpoint": "search", "keyword": keyword, **place, **choices}
-
-
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     return write_tables(
@@ -42,14 +37,14 @@ def data_dir(tmp_path_factory):
             shop(7, name="NOODLES", seller_id=99),
         ],
         shop_requests=[
-            search_for(1, "noodles"),
-            search_for(2, "刀削面馆"),
-            search_for(3, "SLEEPY"),
-            search_for(4, "面馆", tags="new busy"),
-            search_for(5, "面馆", tags="busy"),
-            search_for(6, "needle"),
-            search_for(7, "i_n%0"),
-            search_for(8, "山%" * 30 + "absent"),
+            search_request(1, "noodles"),
+            search_request(2, "刀削面馆"),
+            search_request(3, "SLEEPY"),
+            search_request(4, "面馆", tags="new busy"),
+            search_request(5, "面馆", tags="busy"),
+            search_request(6, "needle"),
+            search_request(7, "i_n%0"),
+            search_request(8, "山%" * 30 + "absent"),
         ],
     )
 
