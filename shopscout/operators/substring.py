@@ -72,11 +72,11 @@ def substring_hits(requests: DataFrame, shops: DataFrame, k: int = MATCHES_PER_R
 
 def _in_fixed_order(requests: DataFrame, matches: DataFrame, k: int) -> DataFrame:
     cheapest = top_k(matches, ["list_id"], ["price_per_man", "shop_id"], k).withColumn("by_price", F.lit(True))
-    oldest = top_k(matches, ["list_id"], ["shop_id"], k).withColumn("by_price", F.lit(False))
+    by_id = top_k(matches, ["list_id"], ["shop_id"], k).withColumn("by_price", F.lit(False))
     origins = requests.withColumnsRenamed({"latitude": "from_latitude", "longitude": "from_longitude"})
     angle = central_angle(point("from_"), point())
     return balanced_join(
-        origins.withColumn("by_price", F.col("orderby") == BY_PRICE), cheapest.union(oldest), ["list_id", "by_price"]
+        origins.withColumn("by_price", F.col("orderby") == BY_PRICE), cheapest.union(by_id), ["list_id", "by_price"]
     ).withColumns({"distance_m": BLEND.distance_m(angle), "score": F.col("merit") + BLEND.reward(angle)})
 
 

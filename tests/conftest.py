@@ -17,7 +17,10 @@ from tests.tables import write_tables
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
+        # Tests run many plans once each, so the JVM's optimising compiler would never pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A join that loses its condition and pairs all rows fails the test that meets it.
         "spark.sql.crossJoin.enabled": "false",
         "spark.stage.maxConsecutiveAttempts": "100",
