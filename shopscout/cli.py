@@ -93,7 +93,11 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         described = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
-            name, help=described.splitlines()[0], description=described, argument_default=argparse.SUPPRESS
+            name,
+            help=described.splitlines()[0],
+            description=described,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+            argument_default=argparse.SUPPRESS,
         )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)

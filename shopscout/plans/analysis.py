@@ -23,7 +23,7 @@ from shopscout.sources.tables import read_catalog, read_table
 
 
 def name_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the inverted index of shop names, synonyms included.
+    """Invert the shop names: for each term and synonym, the shops that have it and how often.
 
     Writes ``name_postings``, sorted by term within each file so that a lookup skips most of it.
     ``search_index_build`` can start from this table.
@@ -33,7 +33,10 @@ def name_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the corpus statistics behind the name score, for every term."""
+    """Compute the corpus statistics behind the name score, for every term.
+
+    Shops of disabled sellers count, so that switching a seller off does not move anyone's scores.
+    """
     index = SearchIndex.build(read_catalog(spark, data_dir), read_lexicon(spark, data_dir))
     return index.lexicon.spell_out(index.vocabulary).select(
         "term",
@@ -46,17 +49,26 @@ def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the terms that each logged keyword searches for."""
+    """List the terms that each logged keyword searches for.
+
+    Han text is cut by longest listed word, and synonyms are added. Use it to see why a search hit or missed.
+    """
     return query_terms(_logged_keywords(spark, data_dir), read_lexicon(spark, data_dir))
 
 
 def keyword_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the categories that each logged keyword implies, with the terms that imply them."""
+    """List the categories that each logged keyword implies, with the terms that imply them.
+
+    People type needs such as "hungry" that no shop is named after; labelled words lead them to a category.
+    """
     return implied_categories(_logged_keywords(spark, data_dir), read_lexicon(spark, data_dir))
 
 
 def name_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten best names for each logged keyword by text relevance alone."""
+    """Rank the ten best names for each logged keyword by text relevance alone.
+
+    With no filter, distance or review in play, this isolates the effect of a change to the lexicon.
+    """
     index = SearchIndex.build(read_catalog(spark, data_dir), read_lexicon(spark, data_dir))
     searches = unfiltered_searches(_logged_keywords(spark, data_dir))
     hits = text_hits(Candidates.find(index, searches))
@@ -64,7 +76,10 @@ def name_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_ngram_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokenise shop names without a lexicon, finely for indexing and coarsely for querying."""
+    """Tokenise shop names without a lexicon, finely for indexing and coarsely for querying.
+
+    Character pairs find brands that nobody has listed, at the price of looser matches.
+    """
     name = F.col("name")
     cuts = F.create_map(F.lit("fine"), fine_ngrams(name), F.lit("coarse"), coarse_ngrams(name))
     return (
@@ -97,7 +112,7 @@ def name_segmentation_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the inverted index of shop tags.
+    """Invert the shop tags: for each tag, the shops that carry it and how many they are.
 
     Writes ``tag_postings``, sorted by tag within each file so that a lookup skips most of it.
     ``search_index_build`` can start from this table.

@@ -138,7 +138,10 @@ def raw_features_encode(
 
 
 def click_rate_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the click rate for each combination of feature buckets, and what a majority guess achieves there."""
+    """Show the click rate for each combination of feature buckets, and what a majority guess achieves there.
+
+    It tells which features carry a signal, and about how accurate a model over these buckets can get.
+    """
     counted = (
         usable_impressions(read_table(spark, data_dir, "impressions"))
         .groupBy(
@@ -154,7 +157,10 @@ def click_rate_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_bucket_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the edges of the age and price buckets: the approximate quartiles of the impressions."""
+    """Propose the edges of the age and price buckets: the approximate quartiles of the impressions.
+
+    Passed to ``click_features_encode``, they give four buckets of about equal size.
+    """
     summaries = []
     for feature in ("age", "price_per_man"):
         value = F.when(F.col(feature) >= 0, F.col(feature))

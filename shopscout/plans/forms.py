@@ -91,7 +91,10 @@ def category_create(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def login_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match every sign-in attempt against the members by phone number and password digest."""
+    """Decide for each sign-in attempt whether its phone number and password belong to a member.
+
+    Nothing is trimmed, and an unknown phone fails just as a wrong password does, so as to reveal neither.
+    """
     credentials = REQUIRED_FIELDS["login"]
     posts = protect_passwords(read_table(spark, data_dir, "form_posts"))
     attempts = with_bad_fields(posts.where(F.col("form") == "login").select("post_id", *credentials), credentials)

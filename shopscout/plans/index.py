@@ -24,7 +24,9 @@ def document_table(outputs: Outputs) -> StoredTable:
 
 
 def index_documents_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build a search document for every shop whose seller and category exist.
+    """Flatten each shop, its seller and its category into the document that a search server indexes.
+
+    A shop that lacks either parent gets none.
 
     Replaces ``documents``.
     """
@@ -50,7 +52,7 @@ def index_delta_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def seller_status_reindex(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Carry disable and enable orders through to the documents, and list the shops whose flag changes.
+    """Update the documents of sellers who are switched off or on, and report which shops that hides or shows.
 
     Merges into ``documents``, which is built first if it is missing.
     """
@@ -66,7 +68,10 @@ def seller_status_reindex(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def change_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the document rewrites that each changed row would cause if every change were indexed alone."""
+    """Count the document rewrites that each changed row would cause if every change were indexed alone.
+
+    A few large sellers and categories cause most of them, which is why the sync works in batches.
+    """
     changes = (
         routed_changes(read_table(spark, data_dir, "row_changes"))
         .groupBy("table_name", "row_id")
@@ -85,14 +90,21 @@ def change_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the documents that are missing, obsolete or stale in an index that has not seen the change feed."""
+    """Show how far an index would fall behind without the change feed, document by document.
+
+    A document is missing if only the changed catalogue has it, obsolete if only the stored one does, and stale
+    if its ``fields`` differ.
+    """
     catalog = read_catalog(spark, data_dir)
     changed = apply_changes(catalog, read_table(spark, data_dir, "row_changes"))
     return document_drift(search_documents(catalog), search_documents(changed))
 
 
 def search_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the whole change feed to the catalogue, then run the relevance search on the result."""
+    """Rank shops as ``search_relevance`` does, on the catalogue as the whole change feed leaves it.
+
+    It is the batch counterpart of syncing the index by stream and searching it.
+    """
     changed = apply_changes(read_catalog(spark, data_dir), read_table(spark, data_dir, "row_changes"))
     hits = relevance_hits(*logged_searches(spark, data_dir, changed, in_default_order()))
     named = balanced_join(hits, changed.shops.select(F.col("id").alias("shop_id"), "name"), "shop_id")

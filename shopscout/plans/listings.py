@@ -44,7 +44,7 @@ def category_listing(
 
 
 def dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count users, shops, categories and sellers."""
+    """Give the row counts of the four catalogue tables in one row, for the administrators' front page."""
     tables = {"user_count": "members", "shop_count": "shops", "category_count": "categories", "seller_count": "sellers"}
     rows = reduce(
         DataFrame.union,
@@ -54,7 +54,7 @@ def dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch every shop that was shown to a user, with its seller and category nested."""
+    """Look up the details of all shops that appear in impressions, with their parents as structs."""
     catalog = read_catalog(spark, data_dir)
     shown = read_table(spark, data_dir, "impressions").select(F.col("shop_id").alias("id")).distinct()
     columns = ["id", "name", "remark_score", "price_per_man", "tags", "address"]

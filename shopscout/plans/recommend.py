@@ -63,7 +63,10 @@ def recall_hydrate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recall_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every stored list by its unknown and disabled shops, and by the shops that its user liked."""
+    """Rate every stored list by its unknown and disabled shops, and by the shops that its user liked.
+
+    Lists age as the catalogue and tastes move on; this shows when they are due for a new run.
+    """
     lists = latest_lists(read_table(spark, data_dir, "recall_lists"))
     listed = lists.select("user_id", F.explode_outer(F.array_distinct("ids")).alias("shop_id"))
     checked = with_shops(listed, read_catalog(spark, data_dir)).select(
@@ -96,13 +99,19 @@ def recall_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rerank_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the click model's features for every member and each shop on their list."""
+    """Encode each pair of a member and a shop on their list as the click model expects it.
+
+    The score is scaled by the fixed range of 0 to 5. An unknown shop has no features.
+    """
     entries = list_entries(_member_lists(spark, data_dir).drop("source"))
     return _with_features(spark, data_dir, entries).select("user_id", "recall_pos", "shop_id", "features")
 
 
 def rerank_by_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-rank every member's list by the click rate that each shop has had."""
+    """Re-rank every member's list by the click rate that each shop has had.
+
+    It needs no model, and so serves as a fallback and as a yardstick for the click model.
+    """
     rates = materialize(
         read_table(spark, data_dir, "impressions")
         .where(F.col("is_click").isin(0, 1))
@@ -154,7 +163,7 @@ def recommend_personal(
 
 
 def recommend_offline_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train both models, recall twenty shops per member and re-rank them by click probability.
+    """Go from the training files to a ranked list for every member in one run, training both models on the way.
 
     A member whom the recall model does not know gets the default list. Writes ``ranked_lists``,
     ``recall_model``, ``click_model`` and the bad training lines.

@@ -78,7 +78,11 @@ def search_index_build(
 
 
 def search_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each request's ten best shops by name match, distance and review scores."""
+    """Rank each request's ten best shops by name match, distance and review scores.
+
+    This serves the requests that choose no order. Distance weighs most, so a fair match nearby beats a perfect
+    one in another town. Scores that agree to six decimals tie, and the lower shop id wins.
+    """
     catalog = read_catalog(spark, data_dir)
     hits = relevance_hits(*logged_searches(spark, data_dir, catalog, in_default_order()))
     return with_shops(hits, catalog, "name").select(
@@ -87,7 +91,10 @@ def search_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_low_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten cheapest candidates of each request that chooses an order."""
+    """List the ten cheapest candidates of each request that chooses an order.
+
+    Price is the only other order on offer, so any ``orderby`` means it. Distance is shown but not ranked.
+    """
     catalog = read_catalog(spark, data_dir)
     hits = cheapest_hits(*logged_searches(spark, data_dir, catalog, ~in_default_order()))
     return with_shops(hits, catalog, "name").select(
@@ -96,20 +103,29 @@ def search_low_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_category_boost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank name matches only, with a boost for the categories that the keyword implies."""
+    """Rank name matches only, with a boost for the categories that the keyword implies.
+
+    This is the stricter way to use the labelled words: they reorder the results and never widen them.
+    """
     hits = boosted_hits(*logged_searches(spark, data_dir, read_catalog(spark, data_dir), in_default_order()))
     return hits.select("request_id", "pos", "shop_id", "boost", "score")
 
 
 def search_tag_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the ten most frequent tags over all candidates of each request."""
+    """Offer each request the ten tags that would narrow its results, with the number of shops behind each.
+
+    The counts cover every candidate and not only the ten that are shown.
+    """
     candidates, requests = logged_searches(spark, data_dir, read_catalog(spark, data_dir))
     facets = balanced_join(requests.select("request_id", "search_id"), top_tags(candidates), "search_id", rescan=True)
     return facets.select("request_id", "pos", "tag", "num")
 
 
 def search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each request's candidates by name and by implied category."""
+    """Count each request's candidates by name and by implied category.
+
+    It shows how wide a search is before ranking, and how much of that is owed to the labelled words.
+    """
     candidates, requests = logged_searches(spark, data_dir, read_catalog(spark, data_dir))
     counted = balanced_join(
         requests.select("request_id", "search_id"), candidates.counts(), "search_id", "left", rescan=True
@@ -123,7 +139,9 @@ def search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_response(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, index_dir: str | None = None
 ) -> DataFrame:
-    """Answer every search request with its shops, its tag facets and the category menu.
+    """Produce the result page of every search request: shops, tag facets and the category menu.
+
+    A request without a keyword or a position is answered as rejected.
 
     Writes ``search_responses`` and ``rejected_searches``.
     """

@@ -74,7 +74,7 @@ def shop_update_selective(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def shop_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Patch the shops that exist and insert the others under the ids given."""
+    """Write shops under the ids given, creating those that are absent from default values."""
     return _edit_shops(spark, data_dir, out_dir, UPSERT)
 
 

@@ -13,7 +13,10 @@ from shopscout.sources.tables import read_catalog, read_table
 
 
 def search_substring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the first twenty shops whose name contains each request's keyword."""
+    """List the first twenty shops whose name contains each request's keyword.
+
+    ``total`` counts all matches, for paging. The order is the nearness blend, or price for ``orderby`` 1.
+    """
     catalog = read_catalog(spark, data_dir)
     hits = substring_hits(search_requests(read_table(spark, data_dir, "shop_requests")), catalog.shops)
     return with_shops(hits, catalog, "name", "price_per_man").select(

@@ -111,7 +111,10 @@ def ratings_file_export(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def rating_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct users, shops and pairs per rating value and overall, in one pass."""
+    """Estimate the distinct users, shops and pairs per rating value and overall, in one pass.
+
+    Run it before training to see how large and how sparse the matrix is.
+    """
     counted = {"user_count": "user_id", "shop_count": "shop_id", "pair_count": F.xxhash64("user_id", "shop_id")}
     by_value = materialize(
         read_ratings(spark, data_dir)
@@ -133,7 +136,10 @@ def rating_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the error of predicting each rating by the mean of the others: overall, per user and per shop."""
+    """Measure the error of predicting each rating by the mean of the others: overall, per user and per shop.
+
+    A recall model that does not beat these errors has learned nothing about tastes.
+    """
     groups = {"overall": F.lit(0).cast("bigint"), "user": F.col("user_id"), "shop": F.col("shop_id")}
     memberships = F.array(*(F.struct(F.lit(name).alias("baseline"), key.alias("key")) for name, key in groups.items()))
     moments = (

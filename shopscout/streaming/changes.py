@@ -66,7 +66,7 @@ def change_latest(
 def shop_replica_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
-    """Keep a typed copy of the shops current.
+    """Replicate the shop table from the change feed, with its proper column types.
 
     Merges into ``shops`` in ``mirrors/shop_replica_stream``, which can be read like a data folder.
     """

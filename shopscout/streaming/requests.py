@@ -57,7 +57,7 @@ def search_stream(
 def recommend_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
-    """Answer recommendation requests with the caller's stored list or the default one.
+    """Hand each arriving recommendation request its user's list, or the default list to strangers.
 
     Appends to ``recommended_lists``. A request without a position is answered as rejected.
     """
