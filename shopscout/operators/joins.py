@@ -42,7 +42,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     for ``explode``; a plan that generates rows therefore never counts as small. Parquet can hide many
     rows in few bytes, so a table near the threshold is also counted.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _broadcast_limit(rows.sparkSession)
     plan = rows._jdf.queryExecution().optimizedPlan()
     on_disk = int(str(plan.stats().sizeInBytes()))
     if on_disk > limit or "Generate " in plan.treeString():
@@ -69,13 +69,20 @@ def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
 
 
 def balanced_join(
-    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", *, rescan: bool = False
+    rows: DataFrame,
+    other: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    rescan: bool = False,
+    selective: bool = False,
 ) -> DataFrame:
     """An inner or left join in which any share of ``rows`` may have the same key.
 
     A side that is known to be small is broadcast; otherwise the hot keys are salted. Unless ``other``
     is small, ``rows`` is read more than once and is therefore stored first. Pass ``rescan`` where
-    reading it again is cheaper, as for a plain table.
+    reading it again is cheaper, as for a plain table. Pass ``selective`` for an inner join in which most
+    rows find no partner, to drop them before any shuffle.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"only inner and left joins can be balanced, not {how!r}")
@@ -85,6 +92,10 @@ def balanced_join(
     if not rescan:
         rows = materialize(rows)
     if not fits_broadcast(rows):
+        # Both sides must hash their keys from the same types.
+        other = other.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+        if selective and how == "inner":
+            rows = _sift(rows, other, keys)
         return _salted_join(rows, other, keys, how)
     if how == "inner":
         return F.broadcast(rows).join(other, keys)
@@ -97,6 +108,24 @@ def prefilter(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _sift(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop most rows without a partner, and none with one, by a bitmap of the hashed keys of ``other``."""
+    # Each row of the bitmap is two longs, so it stays within the threshold however many keys there are.
+    words = _broadcast_limit(rows.sparkSession) // 16
+    if words <= 0:
+        return rows
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = materialize(other.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _salted_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Deal the rows of each hot key out to several tasks, and copy its partners to all of them.
 
@@ -113,7 +142,5 @@ def _salted_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -
 
     ways = look_up([pieces.get(at, 1) for at in range(slots)], slot)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), ways))
-    # Both sides must hash their keys from the same types.
-    copied = other.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

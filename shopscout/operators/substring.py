@@ -105,7 +105,8 @@ def _sharing_a_fragment(patterns: DataFrame, texts: DataFrame) -> DataFrame:
 
     in_name = F.array_distinct(F.concat(empty, *(_fragments(text, size) for size in _FRAGMENT_SIZES)))
     held = spread(texts, "shop_id").select("shop_id", F.explode(in_name).alias("fragment"))
-    held = materialize(balanced_join(held, options.select("fragment").distinct(), "fragment", rescan=True))
+    asked = options.select("fragment").distinct()
+    held = materialize(balanced_join(held, asked, "fragment", rescan=True, selective=True))
 
     frequencies = held.groupBy("fragment").agg(F.count("*").alias("names"))
     # A fragment that no name holds has a null count, sorts first and lets its pattern meet nothing.
