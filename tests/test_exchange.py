@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import json
 import uuid
+from urllib.error import HTTPError
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopscout.plans import exchange
+from shopscout.sources import search_server
 from shopscout.sources.database import Database
 from shopscout.sources.outputs import Outputs
 from shopscout.sources.schemas import DATABASE_TABLES, SCHEMAS
@@ -126,6 +129,15 @@ def test_a_lasting_failure_stops_the_job(answers, complaint):
         list(server.deliver({1: "{}"}))
 
 
+def test_an_http_error_reaches_the_client_as_an_answer(monkeypatch):
+    def refuse(request, timeout):
+        raise HTTPError(request.full_url, 403, "Forbidden", {}, io.BytesIO(b"not allowed"))
+
+    monkeypatch.setattr(search_server, "urlopen", refuse)
+    with pytest.raises(SearchServerError, match="403: not allowed"):
+        SearchServer("http://search.invalid").create_index()
+
+
 def test_an_existing_index_is_left_alone():
     server, requests = scripted_server((400, b'{"error": {"type": "resource_already_exists_exception"}}'))
     server.create_index()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopscout.sources import outputs
 from shopscout.sources.outputs import StoredTable, VersionedFolder
-from shopscout.sources.scratch import materialize, scratch_scope
+from shopscout.sources.scratch import materialize, scratch_scope, shared_root
 
 
 @pytest.fixture
@@ -96,6 +97,14 @@ def test_a_missing_output_is_an_error_unless_its_columns_are_declared(spark, tmp
     assert StoredTable(spark, tmp_path / "nothing", columns="id bigint").read().collect() == []
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="all executors share"):
+        shared_root(session)
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark):
     root = spark.conf.get("spark.checkpoint.dir", None)
     lasting = materialize(spark.range(3))

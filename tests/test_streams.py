@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -174,5 +176,25 @@ def test_any_streaming_source_can_feed_a_job(spark, odd_dir, tmp_path):
     assert_same_rows(rows_of(change_feed_parse(spark, odd_dir, feed=feed)), defined_rows(odd_dir, "change_feed_parse"))
 
 
+def test_a_polling_job_takes_files_that_arrive_while_it_runs(spark, empty_dir, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    write_file(tmp_path / "late.parquet", "row_changes", [change(1, "shop", "INSERT", shop(7))])
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(change_feed_parse, spark, empty_dir, tmp_path / "out", Feed(str(inbox), poll_seconds=1))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (inbox / "late.parquet").hardlink_to(tmp_path / "late.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    assert [row.row_id for row in running.result().collect()] == [7]
+
+
 def test_an_empty_inbox_gives_an_empty_result(spark, odd_dir, tmp_path):
     assert change_feed_parse(spark, odd_dir, feed=Feed(str(tmp_path))).collect() == []
