@@ -36,3 +36,15 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless one is there."""
     file_system, hadoop_path = locate(spark, path)
     file_system.createNewFile(hadoop_path)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from its root, so that it means the same on every machine."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
