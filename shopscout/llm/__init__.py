@@ -1 +1,8 @@
 """Operators that prepare a text corpus for training language models. Nothing else in the library imports them."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with its task, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
