@@ -1,0 +1,42 @@
+"""Connected components by repeated contraction, with every step stored so that no lineage grows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopscout.sources.scratch import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and its ``component``, the smallest node it can reach by ``links`` (left, right).
+
+    The smallest nodes themselves have no row. In each step every node merges into its smallest smaller
+    neighbour. That is an aggregation, so a node with millions of links needs no large task.
+    """
+    links = materialize(_without_loops(links))
+    labels = links.select(F.col("right").alias("node"), F.col("left").alias("component")).limit(0)
+    while not links.isEmpty():
+        hooks = links.groupBy(F.col("right").alias("node")).agg(F.min("left").alias("component"))
+        merged = _follow_to_roots(materialize(hooks))
+        labels = materialize(relabel(labels, merged, "component").unionByName(merged))
+        links = materialize(_without_loops(relabel(relabel(links, merged, "left"), merged, "right")))
+    return labels
+
+
+def relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """Replace each value of ``column`` that is a ``node`` of ``labels`` by its ``component``."""
+    renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_component"))
+    return rows.join(renamed, column, "left").withColumn(column, F.coalesce("_component", column)).select(rows.columns)
+
+
+def _without_loops(links: DataFrame) -> DataFrame:
+    ends = [F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")]
+    return links.where(F.col("left") != F.col("right")).select(*ends).distinct()
+
+
+def _follow_to_roots(hooks: DataFrame) -> DataFrame:
+    """Shorten the chains of a forest by half until every node points at its root."""
+    while not hooks.join(hooks.select(F.col("node").alias("component")), "component", "left_semi").isEmpty():
+        hooks = materialize(relabel(hooks, hooks, "component"))
+    return hooks
