@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names of a folder's entries that match a glob pattern; none if the folder is missing."""
     file_system, hadoop_path = locate(spark, folder)

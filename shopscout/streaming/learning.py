@@ -69,7 +69,7 @@ def click_scoring_stream(
     """Score usable impressions with the click model as they arrive.
 
     Loads the model from ``model_dir``; without one it trains its own on first use. Appends to
-    ``click_scores`` through Spark's file sink.
+    ``click_scores``, each impression once.
     """
     outputs = Outputs(spark, out_dir)
     stream = Stream("click_scoring_stream", outputs, feed)
@@ -85,6 +85,6 @@ def click_scoring_stream(
         .select("impression_id", "is_click", model.probability(F.col("features")).alias("probability"))
         .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
     )
-    path = outputs.path("click_scores")
-    stream.run(scores.writeStream.format("parquet").option("path", path))
-    return spark.read.schema(scores.schema).parquet(path)
+    table = outputs.table("click_scores", columns=scores.schema.toDDL())
+    stream.for_each_batch(scores, lambda rows, batch: table.append(unseen(rows, "impression_id", table, batch), batch))
+    return table.read()
