@@ -1,171 +1,260 @@
 """Each user's shops with the highest dot product, without scoring every pair.
 
-Only shops far from the centre of all shop vectors can be among anyone's best. With a shop's *radius*
-as its Mahalanobis distance from that centre, Cauchy-Schwarz bounds its score for a user by
-
-    user . centre + spread(user) * radius
-
-as in the length-based pruning of Teflioudi, Gemulla and Mykytiuk (2015). Every user first meets the
-outermost block of shops, which sets a floor under their list. They meet further blocks, outside in,
-only as far as the bound lets a shop beat that floor. The result is exact.
+A user's ranking depends only on the direction of their vector, so users are grouped into narrow *cones*
+around sampled directions, as in the cone trees of Ram and Gray (2012). All angles and lengths are taken
+in the space where the shop vectors have their centre at the origin and unit extent along every axis.
+
+The best shops for a cone's axis and for the axes around it are its *seeds*. Scoring them sets a floor
+under each user's list. A shop at distance ``r`` and at an angle ``a`` outside the cone gives none of its
+users more than ``r cos a``, so only the shops for which that beats the cone's lowest floor are sent to it.
+The result is exact. Users are shuffled once, and cones narrow as the data grows, so the share of shops
+that a user meets keeps falling.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopscout.operators.joins import spread
-from shopscout.operators.ranking import number_rows, top_k
+from shopscout.functions.constants import look_up
+from shopscout.operators.joins import task_count
+from shopscout.operators.ranking import top_k
+from shopscout.session import side_by_side
 from shopscout.sources.scratch import materialize
 
 # The functions below travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SHOPS_PER_BLOCK = 4096
+SHOPS_PER_TASK = 16_384
 _USERS_PER_TASK = 50_000
-_USERS_PER_PRODUCT = 256
-_LIST_COLUMNS = "id bigint, shop_id array<bigint>, score array<double>"
+# This bounds all that is collected: an axis, a few figures and k seeds for each cone.
+_MOST_CONES = 4096
+# So many axes seed a cone. Approximate lists may need the second number.
+_SEEDING_AXES = (24, 96)
+_PRODUCTS_AT_ONCE = 1 << 20
+# Cones are taken to be this much wider, to cover floating-point error.
+_ANGLE_ERROR = 1e-6
 
+_Batches = Iterator[pa.RecordBatch]
 
-@dataclass(frozen=True)
-class _Cloud:
-    """The centre of the shop vectors, their principal axes as columns, and their extent along each."""
+
+class _Cones(NamedTuple):
+    """The change of space, the unit ``axes`` in the new space, all seeds in the old one, and which each cone has."""
 
     centre: np.ndarray
-    axes: np.ndarray
-    extents: np.ndarray
+    whitening: np.ndarray
+    axes: np.ndarray | None = None
+    seed_ids: np.ndarray | None = None
+    seeds: np.ndarray | None = None
+    seeds_of: list[np.ndarray] | None = None
+
+    def place_shops(self, shops: np.ndarray) -> np.ndarray:
+        return (shops - self.centre) @ self.whitening
+
+    def place_users(self, users: np.ndarray) -> np.ndarray:
+        """Unit directions that rank placed shops as the users rank the shops. A user without any gets the first."""
+        turned = np.linalg.solve(self.whitening, users.T).T
+        turned[~turned.any(axis=1), 0] = 1
+        return turned / np.linalg.norm(turned, axis=1, keepdims=True)
+
+
+class Meetings(NamedTuple):
+    """Stored rows of ``cone``, ``id`` and ``factors``. A user is scored against its cone's seeds and ``shops``."""
 
-    def smallest_useful_radius(self, users: np.ndarray, floors: np.ndarray) -> np.ndarray:
-        user_spread = np.linalg.norm(users @ self.axes * self.extents, axis=1)
-        radius = np.full(len(users), np.inf)
-        return np.divide(floors - users @ self.centre, user_spread, out=radius, where=user_spread > 0)
+    users: DataFrame
+    shops: DataFrame
+    cones: _Cones
 
 
 def best_products(
-    users: DataFrame, shops: DataFrame, k: int, exact_places: int | None = None, block_size: int = SHOPS_PER_BLOCK
+    users: DataFrame, shops: DataFrame, k: int, min_recall: float = 1.0, shops_per_task: int = SHOPS_PER_TASK
 ) -> DataFrame:
     """Per ``user_id`` the ``k`` best shops as ``pos``, ``shop_id`` and ``score``.
 
-    Both inputs have ``id`` and ``factors``. With ``exact_places`` below ``k``, only that many places are
-    guaranteed to be the best; the higher floor ends the search sooner. Scores are always true.
+    Both inputs have ``id`` and ``factors``. With ``min_recall`` below 1, users are scored against their
+    cones' seeds alone, if the sampled users show that these hold that share of the best shops with a safe
+    margin. Scores are always true.
     """
-    block_size = max(block_size, k)
-    sample = shops.first()
-    if sample is None:
-        return users.sparkSession.createDataFrame([], "user_id bigint, pos int, shop_id bigint, score double").limit(0)
-    cloud = _measure(shops, len(sample.factors))
-    shops = shops.withColumn("radius", _radius(cloud))
-    outside_in = [F.desc("radius"), F.col("id")]
-
-    outermost = shops.orderBy(*outside_in).limit(block_size + 1).collect()
-    block = pd.DataFrame(outermost[:block_size], columns=shops.columns)
-    first = _meet_first_block(spread(users, "id"), block, cloud, k, exact_places or k)
-    if len(outermost) <= block_size:
-        return _as_rows(first)
-
-    first = materialize(first)
-    unsettled = first.where(F.col("useful_radius") < outermost[-1].radius)
-    count, innermost = unsettled.agg(F.count("*"), F.min("useful_radius")).first()
-    if not count:
-        return _as_rows(first)
-
-    numbered = number_rows(shops.where(F.col("radius") >= innermost), outside_in).rows
-    blocks = numbered.withColumn("block", F.floor((F.col("number") - 1) / block_size)).where(F.col("block") > 0)
-    further = _meet_further_blocks(unsettled, -(-count // _USERS_PER_TASK), blocks, k)
-    offers = _as_rows(first).union(_as_rows(further)).drop("pos")
-    return top_k(offers, ["user_id"], [F.desc("score"), "shop_id"], k).select("user_id", "pos", "shop_id", "score")
-
-
-def _measure(shops: DataFrame, rank: int) -> _Cloud:
+    meetings = arrange_meetings(users, shops, k, min_recall)
+    columns = "user_id bigint, pos int, shop_id bigint, score double"
+    if meetings is None:
+        return users.sparkSession.createDataFrame([], columns).limit(0)
+    cones = meetings.cones
+
+    def parts_by_cone(rows: DataFrame, per_task: int) -> list[int]:
+        sizes = dict(rows.groupBy("cone").count().collect())
+        return [max(math.ceil(sizes.get(cone, 0) / per_task), 1) for cone in range(len(cones.axes))]
+
+    teams, parts = side_by_side(
+        users.sparkSession,
+        lambda: parts_by_cone(meetings.users, _USERS_PER_TASK),
+        lambda: parts_by_cone(meetings.shops, shops_per_task),
+    )
+
+    def dealt(rows: DataFrame, own: str, own_ways: list[int], other: str, other_ways: list[int]) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("id"), look_up(own_ways, F.col("cone"))))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), look_up(other_ways, F.col("cone")) - 1)))
+        return rows.withColumn("is_user", F.lit(own == "team"))
+
+    def meet(rows: pa.Table) -> pa.Table:
+        cone, is_user = rows["cone"][0].as_py(), rows["is_user"].to_numpy()
+        ids, vectors = rows["id"].to_numpy(), _matrix(rows["factors"].combine_chunks())
+        offered = ~is_user & ~np.isin(ids, cones.seed_ids[cones.seeds_of[cone]])
+        seeds = cones.seeds_of[cone] if rows["part"][0].as_py() == 0 else []
+        shop_ids = np.concatenate((cones.seed_ids[seeds], ids[offered]))
+        shop_vectors = np.concatenate((cones.seeds[seeds], vectors[offered]))
+        return _best_of(ids[is_user], vectors[is_user], shop_ids, shop_vectors, k)
+
+    visitors = dealt(meetings.users, "team", teams, "part", parts)
+    both = visitors.unionByName(dealt(meetings.shops, "part", parts, "team", teams))
+    tile = ["cone", "team", "part"]
+    best = both.repartition(task_count(users.sparkSession), *tile).groupBy(*tile).applyInArrow(meet, columns)
+    if max(parts) == 1:
+        return best
+    return top_k(best.drop("pos"), ["user_id"], [F.desc("score"), "shop_id"], k).select(*best.columns)
+
+
+def arrange_meetings(users: DataFrame, shops: DataFrame, k: int, min_recall: float = 1.0) -> Meetings | None:
+    """Group the users into cones and find the shops that each cone must score. None if a side is empty."""
+    spark = users.sparkSession
+    sizes = shops.agg(F.count("*"), F.max(F.size("factors")))
+    (shop_count, rank), user_count = side_by_side(spark, sizes.first, users.count)
+    if not shop_count or not user_count:
+        return None
+    wanted = min(math.isqrt(math.isqrt(user_count * shop_count)), _MOST_CONES)
+    sampled = users.orderBy(F.xxhash64("id"), "id").limit(wanted)
+    cones, sample = side_by_side(spark, lambda: _measure(shops, rank), sampled.collect)
+    axes = np.unique(cones.place_users(np.array([row.factors for row in sample])), axis=0)
+    cones, by_axis = _with_seeds(cones._replace(axes=axes), shops, k)
+    sufficient = next((count for count in _SEEDING_AXES if _assured_recall(axes, by_axis, count) >= min_recall), None)
+    seeding = [_nearest_axes(axes, axis, sufficient or _SEEDING_AXES[0]) for axis in axes]
+    cones = cones._replace(seeds_of=[np.unique(by_axis[nearest]) for nearest in seeding])
+
+    def join_cones(batches: _Batches) -> _Batches:
+        seeds = cones.place_shops(cones.seeds)
+        for batch in _portions(batches, len(cones.axes)):
+            directions = cones.place_users(_matrix(batch["factors"]))
+            cosines = directions @ cones.axes.T
+            cone, floor = cosines.argmax(axis=1), np.empty(len(batch))
+            for one in np.unique(cone):
+                scores = directions[cone == one] @ seeds[cones.seeds_of[one]].T
+                floor[cone == one] = np.sort(scores)[:, -k:][:, 0]
+            angle = np.arccos(np.clip(cosines.max(axis=1), -1, 1))
+            yield pa.record_batch([*batch.columns, cone, angle, floor], ["id", "factors", "cone", "angle", "floor"])
+
+    columns = "id bigint, factors array<double>, cone bigint"
+    placed = materialize(users.select("id", "factors").mapInArrow(join_cones, f"{columns}, angle double, floor double"))
+    members = placed.drop("angle", "floor")
+    if sufficient:
+        return Meetings(members, members.limit(0), cones)
+    widths, floors = np.zeros(len(cones.axes)), np.full(len(cones.axes), np.inf)
+    for cone, width, floor in placed.groupBy("cone").agg(F.max("angle"), F.min("floor")).collect():
+        widths[cone], floors[cone] = min(width + _ANGLE_ERROR, np.pi), floor
+
+    def offer_to_cones(batches: _Batches) -> _Batches:
+        for batch in _portions(batches, len(cones.axes)):
+            points = cones.place_shops(_matrix(batch["factors"]))
+            radii = np.linalg.norm(points, axis=1)
+            outer = np.flatnonzero(radii > floors.min())
+            radii, along = radii[outer, None], points[outer] @ cones.axes.T
+            at_rim = along * np.cos(widths) + np.sqrt(np.maximum(radii**2 - along**2, 0)) * np.sin(widths)
+            rows, cone = np.nonzero(np.where(along >= radii * np.cos(widths), radii, at_rim) > floors)
+            yield batch.take(outer[rows]).append_column("cone", pa.array(cone))
+
+    return Meetings(members, materialize(shops.select("id", "factors").mapInArrow(offer_to_cones, columns)), cones)
+
+
+def _measure(shops: DataFrame, rank: int) -> _Cones:
     covariances = ", ".join(f"covar_pop(factors[{i}], factors[{j}])" for i in range(rank) for j in range(i + 1))
     means = ", ".join(f"avg(factors[{i}])" for i in range(rank))
     centre, lower = shops.selectExpr(f"array({means})", f"array({covariances})").first()
     covariance = np.zeros((rank, rank))
     covariance[np.tril_indices(rank)] = lower
     variances, axes = np.linalg.eigh(covariance)
-    # The bound holds for any positive extents, so a flat cloud is simply given some thickness.
-    return _Cloud(np.array(centre), axes, np.sqrt(np.maximum(variances, 1e-12)))
-
-
-def _radius(cloud: _Cloud) -> Column:
-    whitening = cloud.axes / cloud.extents
-    along = [
-        " + ".join(f"(factors[{i}] - {cloud.centre[i]:.17e}D) * {weight:.17e}D" for i, weight in enumerate(axis))
-        for axis in whitening.T
-    ]
-    return F.sqrt(F.expr(" + ".join(f"pow({distance}, 2)" for distance in along)))
-
-
-def _meet_first_block(users: DataFrame, block: pd.DataFrame, cloud: _Cloud, k: int, exact_places: int) -> DataFrame:
-    shop_ids, shop_vectors = block["id"].to_numpy(), np.stack(block["factors"])
-
-    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            vectors = np.stack(batch["factors"])
-            ids, scores = _best_in_block(vectors, shop_ids, shop_vectors, k)
-            floors = scores[:, :exact_places][:, -1]
-            yield batch.assign(
-                shop_id=list(ids),
-                score=list(scores),
-                floor=scores[:, -1],
-                useful_radius=cloud.smallest_useful_radius(vectors, floors),
+    # The bounds hold for any positive extents, so a flat cloud is simply given some thickness.
+    return _Cones(np.array(centre), axes / np.sqrt(np.maximum(variances, 1e-12)))
+
+
+def _with_seeds(cones: _Cones, shops: DataFrame, k: int) -> tuple[_Cones, np.ndarray]:
+    """Add the shops that are among the ``k`` best of some axis, and say which of them each axis has.
+
+    A task skips the shops that are too near the centre to improve on what it holds.
+    """
+
+    def nominate(batches: _Batches) -> _Batches:
+        held, least = None, -np.inf
+        for batch in _portions(batches, len(cones.axes)):
+            points = cones.place_shops(_matrix(batch["factors"]))
+            outer = np.flatnonzero(np.linalg.norm(points, axis=1) > np.min(least))
+            scores = cones.axes @ points[outer].T
+            bar = np.partition(scores, -k, axis=1)[:, -k] if len(outer) > k else np.full(len(scores), -np.inf)
+            cone, rows = np.nonzero(scores >= np.maximum(bar, least)[:, None])
+            new = batch.take(outer[rows]).append_column("cone", pa.array(cone))
+            new = new.append_column("score", pa.array(scores[cone, rows]))
+            ranked = pa.concat_batches([new] if held is None else [held, new]).sort_by(
+                [("cone", "ascending"), ("score", "descending")]
             )
+            cone = ranked["cone"].to_numpy()
+            held = ranked.filter(np.arange(len(cone)) - np.searchsorted(cone, cone) < k)
+            if len(held) == k * len(cones.axes):
+                least = held["score"].to_numpy()[k - 1 :: k]
+        if held is not None:
+            yield held
 
-    return users.select("id", "factors").mapInPandas(
-        meet, f"{_LIST_COLUMNS}, factors array<double>, floor double, useful_radius double"
-    )
+    columns = "id bigint, factors array<double>, cone bigint, score double"
+    nominated = shops.select("id", "factors").mapInArrow(nominate, columns)
+    best = top_k(nominated, ["cone"], [F.desc("score"), "id"], k).toArrow().sort_by("cone")
+    ids, firsts, numbers = np.unique(best["id"].to_numpy(), return_index=True, return_inverse=True)
+    seeded = cones._replace(seed_ids=ids, seeds=_matrix(best["factors"].combine_chunks())[firsts])
+    return seeded, numbers.astype(np.int32).reshape(len(cones.axes), -1)
 
 
-def _meet_further_blocks(users: DataFrame, teams: int, shops: DataFrame, k: int) -> DataFrame:
-    """Send each user to the blocks that can improve their list. A task has one block and one team of users."""
-    outer_radii = np.sort([radius for _, radius in shops.groupBy("block").agg(F.max("radius")).collect()])
-
-    @F.pandas_udf("bigint")
-    def last_block(useful_radius: pd.Series) -> pd.Series:
-        return pd.Series(len(outer_radii) - np.searchsorted(outer_radii, useful_radius))
-
-    def meet(team: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if team.empty:
-            return pd.DataFrame()
-        ids, scores = _best_in_block(np.stack(team["factors"]), block["id"].to_numpy(), np.stack(block["factors"]), k)
-        improves = scores[:, 0] > team["floor"].to_numpy()
-        if not improves.any():
-            return pd.DataFrame()
-        return team[["id"]].assign(shop_id=list(ids), score=list(scores))[improves]
-
-    visitors = users.withColumn("last_block", last_block("useful_radius")).select(
-        "id",
-        "factors",
-        "floor",
-        F.pmod(F.xxhash64("id"), F.lit(teams)).alias("team"),
-        F.explode(F.sequence(F.lit(1), "last_block")).alias("block"),
-    )
-    hosts = shops.withColumn("team", F.explode(F.sequence(F.lit(0), F.lit(teams - 1).cast("bigint"))))
-    return visitors.groupBy("block", "team").cogroup(hosts.groupBy("block", "team")).applyInPandas(meet, _LIST_COLUMNS)
+def _nearest_axes(axes: np.ndarray, direction: np.ndarray, count: int) -> np.ndarray:
+    return np.argsort(-axes @ direction)[:count]
 
 
-def _best_in_block(users: np.ndarray, ids: np.ndarray, shops: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and scores of each user's best shops of one block, best first."""
-    k = min(k, len(ids))
-    best_ids, best_scores = [], []
-    for start in range(0, len(users), _USERS_PER_PRODUCT):
-        scores = users[start : start + _USERS_PER_PRODUCT] @ shops.T
-        chosen = np.argpartition(scores, -k, axis=1)[:, -k:]
-        chosen_scores = np.take_along_axis(scores, chosen, axis=1)
-        order = np.lexsort((ids[chosen], -chosen_scores), axis=1)
-        best_ids.append(np.take_along_axis(ids[chosen], order, axis=1))
-        best_scores.append(np.take_along_axis(chosen_scores, order, axis=1))
-    return np.concatenate(best_ids), np.concatenate(best_scores)
+def _assured_recall(axes: np.ndarray, by_axis: np.ndarray, seeding_axes: int) -> float:
+    """A lower confidence bound on the share of a user's best shops that are seeds of their cone.
+
+    Every axis is a sampled user whose best shops are known, so each is left out in turn and put in another cone.
+    """
+    shares = []
+    for own, axis in enumerate(axes):
+        seeding = _nearest_axes(axes, axes[_nearest_axes(axes, axis, 2)[-1]], seeding_axes)
+        shares.append(np.isin(by_axis[own], by_axis[seeding[seeding != own]]).mean())
+    return np.mean(shares) - 3 * np.std(shares) / math.sqrt(len(axes)) - 1 / len(axes)
+
 
+def _portions(batches: _Batches, products_per_row: int) -> _Batches:
+    step = max(_PRODUCTS_AT_ONCE // products_per_row, 1)
+    return (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step))
 
-def _as_rows(lists: DataFrame) -> DataFrame:
-    entries = lists.select("id", F.posexplode(F.arrays_zip("shop_id", "score")).alias("at", "entry"))
-    return entries.select(F.col("id").alias("user_id"), (F.col("at") + 1).alias("pos"), "entry.*")
+
+def _matrix(factors: pa.Array) -> np.ndarray:
+    return factors.flatten().to_numpy().reshape(len(factors), -1)
+
+
+def _best_of(user_ids: np.ndarray, users: np.ndarray, shop_ids: np.ndarray, shops: np.ndarray, k: int) -> pa.Table:
+    """The rows of each user's best among these shops."""
+    k = min(k, len(shop_ids))
+    best_ids, best_scores = np.empty((len(users), k), np.int64), np.empty((len(users), k))
+    step = max(_PRODUCTS_AT_ONCE // max(len(shop_ids), 1), 1)
+    for start in range(0, len(users) if k else 0, step):
+        scores = users[start : start + step] @ shops.T
+        chosen = np.argpartition(scores, -k, axis=1)[:, -k:]
+        chosen_scores = np.take_along_axis(scores, chosen, axis=1)
+        order = np.lexsort((shop_ids[chosen], -chosen_scores), axis=1)
+        best_ids[start : start + step] = np.take_along_axis(shop_ids[chosen], order, axis=1)
+        best_scores[start : start + step] = np.take_along_axis(chosen_scores, order, axis=1)
+    places = np.tile(np.arange(1, k + 1, dtype=np.int32), len(users))
+    return pa.table(
+        {"user_id": user_ids.repeat(k), "pos": places, "shop_id": best_ids.ravel(), "score": best_scores.ravel()}
+    )

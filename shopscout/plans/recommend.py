@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shopscout.functions.parsing import encode_ids
 from shopscout.operators.documents import DISABLED, with_shops
 from shopscout.operators.inner_products import best_products
-from shopscout.operators.joins import balanced_join, use_all_cores
+from shopscout.operators.joins import use_all_cores
+from shopscout.operators.least_squares import SHOP, USER
 from shopscout.operators.recall_lists import (
     LIST_LENGTH,
     OWN,
@@ -19,19 +20,15 @@ from shopscout.operators.recall_lists import (
     with_click_features,
     with_lists,
 )
-from shopscout.operators.recall_model import SHOP, USER
 from shopscout.operators.requests import RECOMMEND, recommend_requests, rejected_requests
 from shopscout.plans.clicks import saved_click_model, train_click_model
-from shopscout.plans.recall import train_recall_model
+from shopscout.plans.recall import LIKED_RATING, train_recall_model
 from shopscout.plans.training_data import read_ratings
 from shopscout.session import side_by_side
 from shopscout.sources.outputs import Outputs
 from shopscout.sources.scratch import materialize
 from shopscout.sources.tables import read_catalog, read_table
 
-# From this rating on, a user likes a shop.
-LIKED_RATING = 4
-
 
 def recall_lists_compact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce the appended runs to each user's latest list, without the pieces that are no ids.
@@ -119,7 +116,7 @@ def rerank_by_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.avg("is_click").alias("score"))
     )
     entries = list_entries(_member_lists(spark, data_dir).select("user_id", "ids"))
-    ranked = rerank(balanced_join(entries, rates, "shop_id", "left"), "user_id", "score")
+    ranked = rerank(entries.join(rates, "shop_id", "left"), "user_id", "score")
     return ranked.select("user_id", "recall_pos", "shop_id", "score", "pos")
 
 
@@ -136,7 +133,7 @@ def recommend_personal(
 
     def candidates() -> DataFrame:
         requests = recommend_requests(log).select("request_id", "user_id")
-        callers = balanced_join(requests, _profiles(spark, data_dir), "user_id", "left")
+        callers = requests.join(_profiles(spark, data_dir), "user_id", "left")
         entries = list_entries(with_lists(callers, read_table(spark, data_dir, "recall_lists")))
         described = with_shops(entries, read_catalog(spark, data_dir), "name", "remark_score", "price_per_man")
         return with_click_features(described)
@@ -179,7 +176,7 @@ def recommend_offline_batch(spark: SparkSession, data_dir: str, out_dir: str | N
         strangers = members.join(model.vectors(USER).select(F.col("id").alias("user_id")), "user_id", "left_anti")
         default = list_entries(strangers.withColumn("ids", default_list(read_table(spark, data_dir, "recall_lists"))))
         return (
-            balanced_join(own, members, "user_id")
+            own.join(members, "user_id")
             .withColumn("used_default", F.lit(False))
             .unionByName(default.withColumn("used_default", F.lit(True)))
         )
@@ -204,4 +201,4 @@ def _member_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_features(spark: SparkSession, data_dir: str, entries: DataFrame) -> DataFrame:
     shops = read_table(spark, data_dir, "shops").select(F.col("id").alias("shop_id"), "remark_score", "price_per_man")
-    return with_click_features(balanced_join(entries, shops, "shop_id", "left"))
+    return with_click_features(entries.join(shops, "shop_id", "left"))

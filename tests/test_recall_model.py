@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from shopscout.operators.inner_products import best_products
-from shopscout.operators.recall_model import RatingMatrix, RecallModel
+from shopscout.operators.inner_products import arrange_meetings, best_products
+from shopscout.operators.least_squares import RatingBlocks
+from shopscout.operators.recall_model import RecallModel
 from shopscout.plans import recall
 from shopscout.plans.training_data import read_ratings
 from shopscout.sources.outputs import Outputs
+from shopscout.sources.scratch import materialize
 from shopscout.sources.tables import read_table
 from tests.compare import assert_same_rows, defined_rows, rows_of
 from tests.tables import stored_rows
@@ -92,21 +96,35 @@ def test_factors_fit_all_ratings(spark, sample_dir):
     assert root_mean_square(predictions - ratings.rating) < 0.6 * ratings.rating.std()
 
 
-def test_sharding_busy_users_and_shops_costs_little_accuracy(spark, sample_dir):
-    ratings = read_ratings(spark, sample_dir)
-    whole, sharded = RatingMatrix.of(ratings), RatingMatrix.of(ratings, shard_size=150)
+def test_splitting_busy_users_and_shops_does_not_change_the_factors(spark, shuffling_spark, sample_dir):
+    whole = RatingBlocks.of(read_ratings(spark, sample_dir))
+    split = RatingBlocks.of(read_ratings(shuffling_spark, sample_dir), piece_size=100)
 
-    def error(model):
-        predicted = model.predict(ratings).toPandas()
-        return root_mean_square(predicted.rating - predicted.prediction)
+    for side in ("user", "shop"):
+        assert whole.cells.where(f"{side}_split").isEmpty()
+        cells = split.cells.toPandas()
+        busiest = cells[cells[f"{side}_id"] == cells[f"{side}_id"].mode()[0]]
+        assert busiest[f"{side}_block"].nunique() > 1
+    one, other = (RecallModel.fit(layout).factors.toPandas().sort_values(["side", "id"]) for layout in (whole, split))
+    assert one.drop(columns="factors").to_numpy().tolist() == other.drop(columns="factors").to_numpy().tolist()
+    np.testing.assert_allclose(np.stack(one.factors), np.stack(other.factors), atol=1e-7)
 
-    assert sharded.size == whole.size
-    assert whole.cells.toPandas().user.value_counts().max() > 400
-    assert sharded.cells.toPandas().user.value_counts().max() < 200
-    model = sharded.fit()
-    assert error(model) < 1.05 * error(whole.fit())
-    factors = model.factors.toPandas()
-    assert_users_minimise_their_penalised_error(ratings.toPandas(), vectors(factors, "user"), vectors(factors, "shop"))
+
+def test_lists_are_judged_by_the_held_out_favourites(spark, trained, sample_dir):
+    ratings, scores = trained[0], all_scores(RecallModel.load(spark, trained[1] / "recall_model"))
+    judged = recall.als_ranking_quality(spark, sample_dir).toPandas().set_index("user_id")
+
+    assert sorted(judged.index) == sorted(ratings.user_id.unique())
+    for user, own in ratings.groupby("user_id"):
+        row, held_out = judged.loc[user], own[own.is_test]
+        liked = set(held_out.shop_id[held_out.rating >= 4])
+        assert list(row.shop_ids) == (list(scores.loc[user].nlargest(20).index) if user in scores.index else [])
+        assert (row.ratings, list(row.test_line_ids)) == (len(own), sorted(held_out.line_id))
+        assert (row.liked, row.hits) == (len(liked), len(liked & set(row.shop_ids)))
+    np.testing.assert_allclose(judged.liked_share, judged.hits / judged.liked)
+    assert judged.mean_liked_share.unique() == pytest.approx([judged.liked_share.mean()])
+    listed = judged.shop_ids.explode().dropna().astype(int).rename("shop_id").reset_index()
+    assert own_rating_lift(listed, ratings[ratings.is_test]) > 0.5
 
 
 def test_tuning_saves_the_model_with_the_lowest_test_error(spark, sample_dir, tmp_path):
@@ -160,16 +178,24 @@ def test_approximate_lists_carry_the_true_scores_of_the_written_factors(spark, s
     scores = all_scores(RecallModel.load(spark, tmp_path / "factors"))
 
     assert len(listed) == 20 * len(scores)
+    deserved = 0
     for user, own in listed.groupby("user_id"):
         assert own.score.tolist() == pytest.approx(scores.loc[user, own.shop_id].tolist())
-        assert own.score.tolist()[:18] == pytest.approx(scores.loc[user].nlargest(18).tolist())
+        deserved += (own.score >= scores.loc[user].nlargest(20).min() - 1e-9).sum()
+    assert deserved >= 0.9 * len(listed)
     assert own_rating_lift(listed, valid_ratings(sample_dir)) > 0.5
 
 
+def frame(spark, matrix):
+    table = pd.DataFrame({"id": 2**60 + np.arange(len(matrix)), "factors": list(matrix)})
+    return materialize(spark.createDataFrame(pa.Table.from_pandas(table)))
+
+
 @pytest.mark.parametrize(
-    ("shape", "exact_places"), [("cloud", 10), ("cloud", 8), ("sphere", 10), ("flat", 10), ("copies", 10), ("few", 10)]
+    ("shape", "shops_per_task"),
+    [("cloud", 9999), ("cloud", 32), ("sphere", 32), ("flat", 32), ("copies", 32), ("few", 32)],
 )
-def test_pruned_products_equal_all_products(spark, shape, exact_places):
+def test_pruned_products_equal_all_products(spark, shape, shops_per_task):
     random = np.random.default_rng(3)
     cloud = random.normal(size=(1500, 4))
     shops = {
@@ -181,16 +207,32 @@ def test_pruned_products_equal_all_products(spark, shape, exact_places):
     }[shape]
     users = np.vstack([random.normal(size=(200, 4)), np.zeros(4)])
 
-    def frame(matrix):
-        return spark.createDataFrame(enumerate(matrix.tolist(), 2**60), "id bigint, factors array<double>")
-
-    best = best_products(frame(users), frame(shops), 10, exact_places, block_size=32).toPandas()
+    best = best_products(frame(spark, users), frame(spark, shops), 10, shops_per_task=shops_per_task).toPandas()
 
     best = best.sort_values(["user_id", "pos"])
     found, scores = best.score.to_numpy().reshape(len(users), min(10, len(shops))), users @ shops.T
     assert not best.duplicated(["user_id", "shop_id"]).any()
     np.testing.assert_allclose(best.score, scores[best.user_id - 2**60, best.shop_id - 2**60], atol=1e-9)
-    np.testing.assert_allclose(found[:, :exact_places], -np.sort(-scores)[:, :exact_places], atol=1e-9)
+    np.testing.assert_allclose(found, -np.sort(-scores)[:, :10], atol=1e-9)
+
+
+def test_a_user_meets_an_ever_smaller_share_of_the_shops_and_fewer_for_approximate_lists(spark):
+    random = np.random.default_rng(4)
+    users, shops = random.normal(size=(5000, 5)) + (2, 0, 0, 0, 0), random.standard_t(8, size=(100_000, 5))
+    stored_users, some_shops, all_shops = (frame(spark, matrix) for matrix in (users, shops[:10_000], shops))
+
+    def shops_met(stored_shops, min_recall):
+        members, offered, cones = arrange_meetings(stored_users, stored_shops, 20, min_recall)
+        sizes = dict(offered.groupBy("cone").count().collect())
+        return np.mean([len(cones.seeds_of[row.cone]) + sizes.get(row.cone, 0) for row in members.collect()])
+
+    few, many, relaxed = shops_met(some_shops, 1.0), shops_met(all_shops, 1.0), shops_met(all_shops, 0.9)
+    assert many / 100_000 < 0.4 * few / 10_000
+    assert relaxed < 0.3 * many
+
+    listed = best_products(stored_users, all_shops, 20, 0.9).where(F.col("user_id") < 2**60 + 200).toPandas()
+    twentieth = np.array([np.partition(shops @ user, -20)[-20] for user in users[:200]])
+    assert (listed.score >= twentieth[listed.user_id - 2**60] - 1e-9).mean() >= 0.9
 
 
 @pytest.mark.parametrize("job", [recall.als_train, recall.als_recall_publish, recall.als_recall_approx])
