@@ -7,11 +7,12 @@ from functools import cached_property
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopscout.functions.features import Encoding
 from shopscout.functions.scoring import TOP_REVIEW_SCORE
+from shopscout.operators.ranking import number_rows
 from shopscout.sources.outputs import VersionedFolder
 
 # The training length, the strength of the penalty, and its lasso share.
@@ -19,6 +20,8 @@ ITERATIONS = 10
 REGULARISATION = 0.3
 L1_SHARE = 0.8
 
+_SCORES_PER_RANGE = 1 << 16
+
 
 @dataclass(frozen=True)
 class ClickModel:
@@ -72,6 +75,25 @@ class ClickModel:
         return F.avg((predicted == F.col("label")).cast("double"))
 
 
+def area_under_curve(scored: DataFrame) -> Column:
+    """The share of pairs of a click and a miss in which the click has the higher ``probability``; ties count half.
+
+    Rows count impressions in ``shown`` and ``clicked``. Pairs within a range of probabilities are counted
+    where that range lies, and pairs across ranges from one row per range. Null without any pair.
+    """
+    clicks, misses = F.col("clicks"), F.col("misses")
+    tied = scored.groupBy("probability").agg(
+        F.sum("clicked").cast("double").alias("clicks"), F.sum(F.col("shown") - F.col("clicked")).alias("misses")
+    )
+    ranged = number_rows(tied, ["probability"]).rows.withColumn("range", F.floor(F.col("number") / _SCORES_PER_RANGE))
+    beaten = F.sum(misses).over(Window.partitionBy("range").orderBy("number")) - misses / 2
+    ranges = ranged.withColumn("wins", clicks * beaten).groupBy("range")
+    summed = ranges.agg(*(F.sum(name).alias(name) for name in ("clicks", "misses", "wins")))
+    lower = summed.withColumn("lower", F.sum(misses).over(Window.orderBy("range")) - misses)
+    wins = F.sum(F.col("wins") + clicks * F.col("lower"))
+    return lower.agg(F.try_divide(wins, F.sum(clicks) * F.sum(misses))).scalar()
+
+
 def unusable_field() -> Column:
     """The first field that keeps an impression from being encoded; null if none does."""
     rules = {

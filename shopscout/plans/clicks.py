@@ -11,12 +11,19 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscout.functions.features import AGE_EDGES, FEATURE_COUNT, PRICE_EDGES, Encoding, bucket
-from shopscout.operators.click_model import ClickModel, encode_examples, unusable_impressions, usable_impressions
+from shopscout.functions.features import AGE_EDGES, FEATURE_COUNT, PRICE_EDGES, Encoding, bucket, scaled_review
+from shopscout.operators.click_model import (
+    ClickModel,
+    area_under_curve,
+    encode_examples,
+    unusable_impressions,
+    usable_impressions,
+)
 from shopscout.operators.training_lines import ENCODED_FEATURES, RAW_FEATURES, good_rows, with_holdout
 from shopscout.plans.training_data import screen_lines
 from shopscout.session import side_by_side
 from shopscout.sources.outputs import Outputs, StoredTable, VersionedFolder
+from shopscout.sources.scratch import materialize
 from shopscout.sources.tables import read_table
 from shopscout.sources.text_files import write_quoted
 
@@ -101,6 +108,32 @@ def click_model_tuning(
     return spark.tvf.inline(F.array(*reports))
 
 
+def click_ranking_quality(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Judge the click model on logged impressions: predicted against observed clicks, area under the curve, log loss.
+
+    Re-ranking needs the right order and not a right guess, which accuracy does not measure. There is a row
+    for each combination of the model's inputs. Loads the model from ``model_dir``; without one it trains
+    its own on first use.
+    """
+    model = saved_click_model(Outputs(spark, out_dir), data_dir, model_dir)
+    age, price = F.col("age"), F.col("price_per_man")
+    inputs = [bucket(age, AGE_EDGES).alias("age_bucket"), "gender", bucket(price, PRICE_EDGES).alias("price_bucket")]
+    # Any age and price of a bucket give the same features.
+    features = Encoding().features(F.min(age), F.col("gender"), scaled_review(F.col("remark_score")), F.min(price))
+    counted = (
+        usable_impressions(read_table(spark, data_dir, "impressions"))
+        .groupBy(*inputs, "remark_score")
+        .agg(F.count("*").alias("shown"), F.sum("is_click").alias("clicked"), features.alias("features"))
+    )
+    scored = materialize(counted.withColumn("probability", model.probability(F.col("features"))).drop("features"))
+    clicked, probability = F.col("clicked"), F.col("probability")
+    loss = -clicked * F.log(probability) - (F.col("shown") - clicked) * F.log1p(-probability)
+    log_loss = scored.agg(F.sum(loss) / F.sum("shown")).scalar()
+    return scored.withColumns({"auc": area_under_curve(scored), "log_loss": log_loss})
+
+
 def click_features_encode(
     spark: SparkSession,
     data_dir: str,

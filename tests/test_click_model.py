@@ -158,3 +158,18 @@ def test_the_offline_run_ranks_recalled_or_default_shops(spark, sample_dir, tmp_
         owner = {"user_id": user, "used_default": user not in tastes}
         expected += [entry | owner for entry in reranked(ids, member, shops, probability)]
     assert_rows(result, expected)
+
+
+def test_the_ranking_report_agrees_with_comparing_all_pairs(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("shopscout.operators.click_model._SCORES_PER_RANGE", 7)
+    report = clicks.click_ranking_quality(spark, sample_dir, tmp_path).toPandas()
+    scored = click_scoring_stream(spark, sample_dir, model_dir=tmp_path / "click_model").toPandas()
+    clicked, missed = (scored.probability[scored.is_click == label].value_counts() for label in (1, 0))
+
+    assert report.groupby("probability").clicked.sum()[clicked.index].tolist() == clicked.tolist()
+    assert report.shown.sum() == len(scored)
+    wins = (np.sign(np.subtract.outer(clicked.index.to_numpy(), missed.index.to_numpy())) + 1) / 2
+    assert report.auc.unique() == pytest.approx([clicked @ wins @ missed / (clicked.sum() * missed.sum())])
+    assert report.auc[0] > 0.8
+    losses = -np.log(np.where(scored.is_click == 1, scored.probability, 1 - scored.probability))
+    assert report.log_loss.unique() == pytest.approx([losses.mean()])
