@@ -2,6 +2,7 @@
 
 from shopscout.plans import (
     analysis,
+    catalog_writes,
     clicks,
     exchange,
     forms,
@@ -26,6 +27,7 @@ _JOBS = (
     search.search_tag_facets,
     search.search_candidates,
     search.search_response,
+    search.search_hits_hydrate,
     substring.search_substring,
     substring.search_substring_tag_groups,
     nearby.recommend_nearby,
@@ -41,6 +43,7 @@ _JOBS = (
     analysis.name_match_scores,
     analysis.name_ngram_tokens,
     analysis.name_segmentation_full,
+    analysis.phrase_segmentation,
     analysis.tag_postings,
     analysis.tag_facets_approx,
     index.index_documents_build,
@@ -67,6 +70,7 @@ _JOBS = (
     shop_writes.shop_upsert,
     shop_writes.shop_delete,
     shop_writes.shop_writes_apply,
+    catalog_writes.catalog_writes_apply,
     training_data.ratings_file_load,
     training_data.raw_features_file_load,
     training_data.encoded_features_file_load,
@@ -80,9 +84,11 @@ _JOBS = (
     recall.als_recall_publish,
     recall.als_recall_sample,
     recall.als_recall_approx,
+    recall.als_ranking_quality,
     recall.default_recall_list,
     clicks.click_model_train,
     clicks.click_model_tuning,
+    clicks.click_ranking_quality,
     clicks.click_features_encode,
     clicks.raw_features_encode,
     clicks.click_rate_by_bucket,
@@ -107,6 +113,7 @@ _JOBS = (
     index_sync.index_sync_stream,
     index_sync.postings_sync_stream,
     index_sync.tag_counts_stream,
+    index_sync.search_index_sync_stream,
     requests.search_stream,
     requests.recommend_stream,
     members.user_register_stream,

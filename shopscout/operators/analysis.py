@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopscout.functions.text import fingerprint
 from shopscout.operators.lexicon import Lexicon
 from shopscout.operators.segmentation import fine_tokens, mark_coarse_cut, readings
 
@@ -28,12 +29,20 @@ def name_terms(shops: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def query_terms(keywords: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per distinct ``keyword``, each ``term`` that it looks for; ``is_synonym`` marks those that were not typed."""
-    tokens = mark_coarse_cut(readings(keywords, "keyword", "keyword", lexicon), "keyword").where("coarse")
-    terms = lexicon.spell_out(tokens.select("keyword", "token", F.explode("senses.sense").alias("sense")))
-    return terms.groupBy("keyword", "term").agg(F.bool_and(F.col("term") != F.col("token")).alias("is_synonym"))
+    keyed = _keyed(keywords)
+    tokens = mark_coarse_cut(readings(keyed, "key", "keyword", lexicon), "key", lexicon).where("coarse")
+    terms = lexicon.spell_out(tokens.select("key", "token", F.explode("senses.sense").alias("sense")))
+    marked = terms.groupBy("key", "term").agg(F.bool_and(F.col("term") != F.col("token")).alias("is_synonym"))
+    return keyed.join(marked, "key").drop("key")
 
 
 def implied_categories(keywords: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per distinct ``keyword``, each ``term`` of its fine cut that asks for a ``category_id``."""
-    found = readings(keywords, "keyword", "keyword", lexicon)
-    return found.select("keyword", F.inline(F.flatten("senses.labels"))).distinct()
+    keyed = _keyed(keywords)
+    labels = readings(keyed, "key", "keyword", lexicon).select("key", F.inline(F.flatten("senses.labels")))
+    return keyed.join(labels.distinct(), "key").drop("key")
+
+
+def _keyed(keywords: DataFrame) -> DataFrame:
+    """Every reading carries its text's key, so a long keyword must not be its own."""
+    return keywords.select(fingerprint("keyword").alias("key"), "keyword")

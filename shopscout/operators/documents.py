@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shopscout.functions.geo import location_text
 from shopscout.functions.text import distinct_tags
-from shopscout.operators.joins import balanced_join
 from shopscout.sources.tables import Catalog
 
 # Values of a seller's disabled_flag. Search shows only the first; only the second bars new shops.
@@ -15,31 +14,26 @@ ENABLED = 0
 DISABLED = 1
 
 
-def with_parents(rows: DataFrame, catalog: Catalog, how: str = "left", *, rescan: bool = False) -> DataFrame:
+def with_parents(rows: DataFrame, catalog: Catalog, how: str = "left") -> DataFrame:
     """Add ``seller_name``, ``seller_remark_score``, ``seller_disabled_flag`` and ``category_name``."""
     sellers = catalog.sellers.select(
         *(F.col(name).alias(f"seller_{name}") for name in ("id", "name", "remark_score", "disabled_flag"))
     )
     categories = catalog.categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
-    with_seller = balanced_join(rows, sellers, "seller_id", how, rescan=rescan)
-    return balanced_join(with_seller, categories, "category_id", how)
+    return rows.join(sellers, "seller_id", how).join(categories, "category_id", how)
 
 
 def with_shops(rows: DataFrame, catalog: Catalog, *columns: str) -> DataFrame:
     """Add the given columns of each row's ``shop_id`` and its parents; null where there is none."""
     shops = catalog.shops.select(F.col("id").alias("shop_id"), "seller_id", "category_id", *columns)
-    return with_parents(balanced_join(rows, shops, "shop_id", "left"), catalog)
+    return with_parents(rows.join(shops, "shop_id", "left"), catalog)
 
 
 def with_nested_parents(shops: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add the structs ``seller`` and ``category``, each null as a whole if the parent is missing."""
-    sellers = catalog.sellers.select(
-        F.col("id").alias("seller_id"), F.struct("id", "name", "remark_score", "disabled_flag").alias("seller")
-    )
-    categories = catalog.categories.select(
-        F.col("id").alias("category_id"), F.struct("id", "name", "icon_url", "sort_weight").alias("category")
-    )
-    return balanced_join(balanced_join(shops, sellers, "seller_id", "left"), categories, "category_id", "left")
+    """Add the parents' rows as the structs ``seller`` and ``category``, each null as a whole if it is missing."""
+    sellers = catalog.sellers.select(F.col("id").alias("seller_id"), F.struct("*").alias("seller"))
+    categories = catalog.categories.select(F.col("id").alias("category_id"), F.struct("*").alias("category"))
+    return shops.join(sellers, "seller_id", "left").join(categories, "category_id", "left")
 
 
 def parent_problem() -> Column:
@@ -54,7 +48,7 @@ def parent_problem() -> Column:
 def indexed_shops(catalog: Catalog, *columns: str) -> DataFrame:
     """The shops whose seller and category exist: ``id``, the given columns and those of the parents."""
     shops = catalog.shops.select("id", "seller_id", "category_id", *columns)
-    return with_parents(shops, catalog, "inner", rescan=True)
+    return with_parents(shops, catalog, "inner")
 
 
 def is_searchable() -> Column:
@@ -91,8 +85,8 @@ def affected_by(catalog: Catalog, changed: Catalog) -> Catalog:
     def marked(ids: DataFrame, key: str) -> DataFrame:
         return ids.select(F.col("id").alias(key), F.lit(True).alias(f"{key}_changed"))
 
-    shops = balanced_join(catalog.shops, marked(changed.categories, "category_id"), "category_id", "left", rescan=True)
-    shops = balanced_join(shops, marked(changed.sellers, "seller_id"), "seller_id", "left", rescan=True)
+    shops = catalog.shops.join(marked(changed.categories, "category_id"), "category_id", "left")
+    shops = shops.join(marked(changed.sellers, "seller_id"), "seller_id", "left")
     shops = shops.join(marked(changed.shops, "id"), "id", "left")
     touched = F.coalesce("id_changed", "seller_id_changed", "category_id_changed")
     return catalog._replace(shops=shops.where(touched).select(*catalog.shops.columns))

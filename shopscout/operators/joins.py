@@ -1,55 +1,49 @@
-"""Joins and partitioning that stay balanced when one key holds much of a table."""
+"""Joins and partitioning that stay balanced when one key holds much of a table.
+
+A plain join with a stored table needs nothing from here: Spark broadcasts the table if its files are
+small, and otherwise splits the partitions of hot keys at run time. These joins are for the three
+cases in which that is not enough.
+"""
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscout.functions.constants import look_up
+from shopscout.sources.files import size_of
 from shopscout.sources.scratch import materialize
 
 # Input per task ahead of a step that multiplies its rows, and ahead of one that only parses them.
 _DENSE_BYTES_PER_TASK = 1 << 20
 _SCAN_BYTES_PER_TASK = 16 << 20
 
-# A broadcast table may take this many times the threshold in memory.
-_UNPACKING_FACTOR = 8
-
 # A salted join counts its keys in this many hash slots per task. A slot is hot at this multiple of the
 # mean, and is then cut into pieces so small that it matters little how many of them meet in one task.
 _SLOTS_PER_TASK = 32
 _HOT_MULTIPLE = 8
 
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a full-size shuffle has in this session."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` is computed from."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(at).computeStats().sizeInBytes())) for at in range(leaves.size()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is known to be small, as ``spark.sql.autoBroadcastJoinThreshold`` defines it.
-
-    Spark bounds a plan by its file sizes, taking the worst case for filters, groupings and joins but not
-    for ``explode``; a plan that generates rows therefore never counts as small. Parquet can hide many
-    rows in few bytes, so a table near the threshold is also counted.
-    """
-    limit = _broadcast_limit(rows.sparkSession)
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    on_disk = int(str(plan.stats().sizeInBytes()))
-    if on_disk > limit or "Generate " in plan.treeString():
-        return False
-    if on_disk * _UNPACKING_FACTOR <= limit:
-        return True
-    return rows.count() * plan.schema().defaultSize() <= limit * _UNPACKING_FACTOR
+def input_bytes(rows: DataFrame, at_most: int) -> int:
+    """The size of the files that ``rows`` is computed from, counted no further than ``at_most``."""
+    total = 0
+    for uri in rows.inputFiles():
+        if total >= at_most:
+            break
+        total += size_of(rows.sparkSession, unquote(uri))
+    return min(total, at_most)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -57,90 +51,68 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spark sizes tasks by their input, so it would leave such a step to a few cores.
     """
-    spark = rows.sparkSession
-    by_size = min(input_bytes(rows) // _DENSE_BYTES_PER_TASK, task_count(spark))
-    return rows.repartition(max(by_size, spark.sparkContext.defaultParallelism), *keys)
+    cores, most = rows.sparkSession.sparkContext.defaultParallelism, task_count(rows.sparkSession)
+    by_size = input_bytes(rows, most * _DENSE_BYTES_PER_TASK) // _DENSE_BYTES_PER_TASK if most > cores else 0
+    return rows.repartition(max(by_size, cores), *keys)
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread a table that is too small to give every core a part to read. A larger one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if input_bytes(rows) < cores * _SCAN_BYTES_PER_TASK else rows
-
-
-def balanced_join(
-    rows: DataFrame,
-    other: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    *,
-    rescan: bool = False,
-    selective: bool = False,
-) -> DataFrame:
-    """An inner or left join in which any share of ``rows`` may have the same key.
-
-    A side that is known to be small is broadcast; otherwise the hot keys are salted. Unless ``other``
-    is small, ``rows`` is read more than once and is therefore stored first. Pass ``rescan`` where
-    reading it again is cheaper, as for a plain table. Pass ``selective`` for an inner join in which most
-    rows find no partner, to drop them before any shuffle.
+    enough = cores * _SCAN_BYTES_PER_TASK
+    return rows.repartition(cores, key) if input_bytes(rows, enough) < enough else rows
+
+
+def summary_join(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may share a hot key with a ``summary`` that was grouped or ranked by that key.
+
+    Spark would join within the summary's own tasks, where it cannot split a hot key. A coalesce that
+    merges nothing hides the summary's partitioning, so both sides get a shuffle that can be split.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"only inner and left joins can be balanced, not {how!r}")
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(other):
-        return rows.join(F.broadcast(other), keys, how)
-    if not rescan:
-        rows = materialize(rows)
-    if not fits_broadcast(rows):
-        # Both sides must hash their keys from the same types.
-        other = other.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-        if selective and how == "inner":
-            rows = _sift(rows, other, keys)
-        return _salted_join(rows, other, keys, how)
-    if how == "inner":
-        return F.broadcast(rows).join(other, keys)
-    return rows.join(other.join(F.broadcast(rows.select(*keys)), keys, "left_semi"), keys, "left")
-
-
-def prefilter(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Drop the rows that a later inner join with ``other`` would drop, if that takes no shuffle."""
-    keys = other.select(key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _sift(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop most rows without a partner, and none with one, by a bitmap of the hashed keys of ``other``."""
-    # Each row of the bitmap is two longs, so it stays within the threshold however many keys there are.
-    words = _broadcast_limit(rows.sparkSession) // 16
-    if words <= 0:
-        return rows
-    hashed = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(words))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = materialize(other.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
-def _salted_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Deal the rows of each hot key out to several tasks, and copy its partners to all of them.
-
-    Keys are counted by hash slot, so the counts stay few however many keys there are. The keys that
-    share a slot with a hot one are dealt out with it, so ``other`` grows by about the hot share of ``rows``.
+    return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), _keys(on), how)
+
+
+def probe_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join exploded rows with a selection from a stored ``table``.
+
+    Spark takes exploded rows to be no larger than their input, and might broadcast them. Here only the
+    table is ever broadcast, and only if its files are within ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+    if _is_small(table):
+        return rows.join(F.broadcast(table), _keys(on), how)
+    return summary_join(rows, table.hint("merge"), on, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left ``probe_join`` in which every row of a hot key has many partners.
+
+    Spark looks for skew in a join's input, where such a key need not stand out. So unless the table is
+    broadcast, the rows of each hot key are dealt out to several tasks and its partners copied to all of
+    them. Keys are counted by hash slot, so the counts stay few however many keys there are.
     """
-    slots = _SLOTS_PER_TASK * task_count(rows.sparkSession)
-    slot = F.pmod(F.xxhash64(*keys), F.lit(slots))
+    if how not in ("inner", "left"):
+        raise ValueError(f"only inner and left joins can be salted, not {how!r}")
+    keys = _keys(on)
+    if _is_small(table):
+        return rows.join(F.broadcast(table), keys, how)
+    rows, slots = materialize(rows), _SLOTS_PER_TASK * task_count(rows.sparkSession)
+    slot = F.pmod(F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(slots))
     counts = dict(rows.groupBy(slot).count().collect())
     mean = max(sum(counts.values()) / slots, 1)
     pieces = {at: math.ceil(count / mean) for at, count in counts.items() if count > _HOT_MULTIPLE * mean}
-    if not pieces:
-        return rows.join(other.hint("merge"), keys, how)
 
     ways = look_up([pieces.get(at, 1) for at in range(slots)], slot)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), ways))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _keys(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _is_small(table: DataFrame) -> bool:
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    limit = int(number) << 10 * ("", "k", "m", "g", "t", "p").index(unit)
+    return 0 < input_bytes(table, limit + 1) <= limit

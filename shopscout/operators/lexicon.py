@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscout.functions.text import HAN
-from shopscout.operators.joins import balanced_join
 from shopscout.session import side_by_side
 from shopscout.sources.scratch import materialize
 
@@ -43,13 +42,13 @@ class Lexicon:
     def spell_out(self, rows: DataFrame) -> DataFrame:
         """Turn each row into one row per ``term`` of its ``sense``."""
         shared = self.words.where(F.col("sense").startswith(_SHARED)).select("sense", "word")
-        spelled = balanced_join(rows, shared, "sense", "left")
+        spelled = rows.join(shared, "sense", "left")
         return spelled.withColumn("term", F.coalesce("word", "sense")).drop("word")
 
     def condense(self, postings: DataFrame) -> DataFrame:
         """The inverse of ``spell_out``: turn the equal rows of a sense's terms into one."""
         shared = self.words.where(F.col("sense").startswith(_SHARED)).select(F.col("word").alias("term"), "sense")
-        named = balanced_join(postings, shared, "term", "left", rescan=True)
+        named = postings.join(shared, "term", "left")
         return named.withColumn("sense", F.coalesce("sense", "term")).drop("term").distinct()
 
 

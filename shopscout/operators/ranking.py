@@ -13,6 +13,10 @@ from shopscout.sources.scratch import materialize
 
 PAGE_SIZE = 20
 
+# One page is cut from a top-k that skips at most about this many rows, found by quantiles of that accuracy.
+_MOST_SKIPPED = 10_000
+_QUANTILE_ACCURACY = 10_000
+
 
 class Numbered(NamedTuple):
     """Rows with a ``number`` column that runs from 1 to ``total``."""
@@ -59,12 +63,18 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> Numbered:
 def paginate(
     rows: DataFrame, order: Sequence[Column | str], page_size: int = PAGE_SIZE, page: int | None = None
 ) -> DataFrame:
-    """Add ``number``, ``page``, ``pos`` on the page, ``total`` and ``pages``; keep one page if asked."""
+    """Add ``number``, ``page``, ``pos`` on the page, ``total`` and ``pages``; keep one page if asked.
+
+    ``order`` must leave no ties, and begin with a number that ascends and is never null.
+    """
     if page_size < 1 or (page is not None and page < 1):
         raise ValueError("page and page_size count from 1")
-    numbered, total = number_rows(rows, order)
+    if page is None:
+        numbered, total = number_rows(rows, order)
+    else:
+        numbered, total = _number_slice(rows, order, (page - 1) * page_size, page_size)
     before = F.col("number") - 1
-    paged = numbered.withColumns(
+    return numbered.withColumns(
         {
             "page": F.floor(before / page_size) + 1,
             "pos": (before % page_size + 1).cast("int"),
@@ -72,4 +82,24 @@ def paginate(
             "pages": F.lit(-(-total // page_size)).cast("bigint"),
         }
     )
-    return paged if page is None else paged.where(F.col("page") == page)
+
+
+def _number_slice(rows: DataFrame, order: Sequence[Column | str], skip: int, size: int) -> Numbered:
+    """Number only the ``size`` rows after the first ``skip``, without sorting or storing the others.
+
+    Quantiles of the leading key give a value just before the slice. The rows below it are only counted.
+    """
+    key = F.col(order[0]) if isinstance(order[0], str) else order[0]
+    total = within = rows.count()
+    to_skip = min(skip, total)
+    while to_skip > _MOST_SKIPPED:
+        margin = 2 / _QUANTILE_ACCURACY + 2 / within
+        shares = [max(to_skip / within - margin, 0.0), min((to_skip + size) / within + margin, 1.0)]
+        low, high = rows.agg(F.percentile_approx(key, shares, _QUANTILE_ACCURACY)).first()[0]
+        below, within = rows.agg(F.count_if(key < low), F.count_if(key.between(low, high))).first()
+        rows, to_skip = rows.where(key.between(low, high)), to_skip - below
+        if not below:
+            break
+    first = rows.orderBy(*order).limit(to_skip + size)
+    number = F.row_number().over(Window.orderBy(*order)).cast("bigint") + (min(skip, total) - to_skip)
+    return Numbered(first.withColumn("number", number).where(F.col("number") > skip), total)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscout.functions.scoring import inverse_document_frequency, review_merit, term_saturation
@@ -13,14 +14,13 @@ from shopscout.functions.text import distinct_tags
 from shopscout.operators.analysis import name_senses
 from shopscout.operators.documents import indexed_shops, is_searchable
 from shopscout.operators.lexicon import Lexicon, han_lengths
+from shopscout.operators.lookups import rows_for
 from shopscout.session import side_by_side
 from shopscout.sources.files import join_path
-from shopscout.sources.outputs import VersionedFolder
+from shopscout.sources.outputs import StoredTable, VersionedFolder
 from shopscout.sources.scratch import materialize
 from shopscout.sources.tables import Catalog
 
-_SAVED_TABLES = ("words", "documents", "vocabulary")
-
 
 class Corpus(NamedTuple):
     """The number of documents, the number of those whose name has tokens, and their mean token count."""
@@ -65,56 +65,104 @@ class SearchIndex:
         tag_postings: DataFrame | None = None,
     ) -> SearchIndex:
         """Index all shops whose seller and category exist. Stored postings take the place of analysing their text."""
-        shops = indexed_shops(catalog, "tags", "latitude", "longitude", "remark_score", "price_per_man")
-        senses = name_senses(catalog.shops, lexicon) if name_postings is None else lexicon.condense(name_postings)
-        names = senses.groupBy("shop_id", "doc_len").agg(
-            F.sort_array(F.collect_list(F.struct("sense", "tf"))).alias("senses")
-        )
-        # Spark does not see how much analysis enlarges the names, and must not take them for a small table.
-        analysed = shops.withColumnRenamed("id", "shop_id").join(names.hint("merge"), "shop_id", "left")
-        tags = distinct_tags(F.col("tags"))
-        if tag_postings is not None:
-            posted = tag_postings.groupBy("shop_id").agg(F.sort_array(F.collect_list("tag")).alias("posted"))
-            analysed, tags = analysed.join(posted, "shop_id", "left"), F.coalesce("posted", F.array())
-
-        documents = materialize(
-            analysed.select(
-                "shop_id",
-                "doc_len",
-                "senses",
-                "category_id",
-                tags.alias("tags"),
-                F.col("latitude").cast("double"),
-                F.col("longitude").cast("double"),
-                "price_per_man",
-                review_merit(F.col("remark_score"), F.col("seller_remark_score")).alias("reviews"),
-                is_searchable().alias("searchable"),
-            )
-        )
-        counts = documents.select(F.inline("senses")).groupBy("sense")
+        documents = _documents(catalog, lexicon, name_postings, tag_postings)
         vocabulary, corpus = side_by_side(
-            documents.sparkSession,
-            lambda: materialize(counts.agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))),
-            lambda: Corpus.of(documents),
+            documents.sparkSession, lambda: materialize(_summed(_counts(documents, 1))), lambda: Corpus.of(documents)
         )
         return cls(lexicon, documents, vocabulary, corpus)
 
+    def searchable(self) -> SearchIndex:
+        """Hide the shops of disabled sellers. They still count in the statistics."""
+        return replace(self, documents=self.documents.where("searchable"))
+
+
+class StoredIndex:
+    """A search index on disk. A build makes a new version of its folder, and changes are merged into the latest."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.words = StoredTable(spark, join_path(path, "words"))
+        self.documents = StoredTable(spark, join_path(path, "documents"), ["shop_id"], cluster_by=["shop_id"])
+        self.vocabulary = StoredTable(spark, join_path(path, "vocabulary"), ["sense"], cluster_by=["sense"])
+
     @classmethod
-    def load(cls, folder: VersionedFolder) -> SearchIndex:
-        """The index that was last saved in this folder."""
-        path = folder.latest()
-        words, documents, vocabulary = (folder.spark.read.parquet(join_path(path, name)) for name in _SAVED_TABLES)
-        return cls(Lexicon(words, han_lengths(words)), documents, vocabulary, Corpus.of(documents))
+    def open(cls, folder: VersionedFolder) -> StoredIndex:
+        """The index that was last built in this folder."""
+        return cls(folder.spark, folder.latest())
 
-    def save(self, folder: VersionedFolder) -> None:
-        """Store all tables of the index as one version."""
+    @classmethod
+    def create(cls, folder: VersionedFolder, index: SearchIndex) -> StoredIndex:
+        """Store all tables of an index as one version."""
 
         def write(path: str) -> None:
-            for name, rows in zip(_SAVED_TABLES, (self.lexicon.words, self.documents, self.vocabulary), strict=True):
-                rows.write.parquet(join_path(path, name))
+            stored = cls(folder.spark, path)
+            side_by_side(
+                folder.spark,
+                lambda: stored.words.replace(index.lexicon.words),
+                lambda: stored.documents.replace(index.documents),
+                lambda: stored.vocabulary.replace(index.vocabulary),
+            )
 
-        folder.publish(write)
+        return cls(folder.spark, folder.publish(write))
+
+    @cached_property
+    def lexicon(self) -> Lexicon:
+        """The word list that the index was built with."""
+        words = self.words.read()
+        return Lexicon(words, han_lengths(words))
+
+    def read(self) -> SearchIndex:
+        """The index after the last batch that reached both of its tables."""
+        last = self.vocabulary.folder.versions()[-1].batch
+        unfinished = None if self.documents.holds(last) else last
+        documents, vocabulary = self.documents.read(before=unfinished), self.vocabulary.read(before=unfinished)
+        lexicon, corpus = side_by_side(documents.sparkSession, lambda: self.lexicon, lambda: Corpus.of(documents))
+        return SearchIndex(lexicon, documents, vocabulary, corpus)
+
+    def update(self, affected: Catalog, touched: DataFrame, batch: str) -> None:
+        """Put the shops of ``affected`` in the place of the ``touched`` ones, and move the counts by the difference."""
+        touched = touched.toDF("shop_id")
+        fresh, stale = _documents(affected, self.lexicon), rows_for(self.documents.read(before=batch), touched)
+        moves = materialize(_summed(_counts(fresh, 1).union(_counts(stale, -1))).where("df != 0 OR total_tf != 0"))
+        earlier = rows_for(self.vocabulary.read(before=batch), moves.select("sense"))
+        self.vocabulary.merge(_summed(earlier.unionByName(moves)).where("df > 0"), moves, batch)
+        self.documents.merge(fresh, touched, batch)
+
+
+def _documents(
+    catalog: Catalog, lexicon: Lexicon, name_postings: DataFrame | None = None, tag_postings: DataFrame | None = None
+) -> DataFrame:
+    shops = indexed_shops(catalog, "tags", "latitude", "longitude", "remark_score", "price_per_man")
+    senses = name_senses(catalog.shops, lexicon) if name_postings is None else lexicon.condense(name_postings)
+    names = senses.groupBy("shop_id", "doc_len").agg(
+        F.sort_array(F.collect_list(F.struct("sense", "tf"))).alias("senses")
+    )
+    # Spark does not see how much analysis enlarges the names, and must not take them for a small table.
+    analysed = shops.withColumnRenamed("id", "shop_id").join(names.hint("merge"), "shop_id", "left")
+    tags = distinct_tags(F.col("tags"))
+    if tag_postings is not None:
+        posted = tag_postings.groupBy("shop_id").agg(F.sort_array(F.collect_list("tag")).alias("posted"))
+        analysed, tags = analysed.join(posted, "shop_id", "left"), F.coalesce("posted", F.array())
+
+    return materialize(
+        analysed.select(
+            "shop_id",
+            "doc_len",
+            "senses",
+            "category_id",
+            tags.alias("tags"),
+            F.col("latitude").cast("double"),
+            F.col("longitude").cast("double"),
+            "price_per_man",
+            review_merit(F.col("remark_score"), F.col("seller_remark_score")).alias("reviews"),
+            is_searchable().alias("searchable"),
+        )
+    )
 
-    def searchable(self) -> SearchIndex:
-        """Hide the shops of disabled sellers. They still count in the statistics."""
-        return replace(self, documents=self.documents.where("searchable"))
+
+def _counts(documents: DataFrame, sign: int) -> DataFrame:
+    senses = documents.select(F.inline("senses"))
+    return senses.select("sense", F.lit(sign).alias("df"), (sign * F.col("tf")).alias("total_tf"))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("sense").agg(F.sum("df").alias("df"), F.sum("total_tf").alias("total_tf"))

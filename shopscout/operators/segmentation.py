@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscout.functions.text import ALPHANUMERIC, HAN, ascii_lower, find_all
-from shopscout.operators.joins import balanced_join, spread
+from shopscout.operators.joins import spread
 from shopscout.operators.lexicon import Lexicon, unlisted_senses
 
+# From here on, twenty thousand code points mean nothing special in a pattern.
+_FIRST_LETTER = 0x4E00
+
 
 def readings(rows: DataFrame, key: str, text: str, lexicon: Lexicon) -> DataFrame:
     """Everything that could be a token: Latin words, single Han characters and listed Han words.
@@ -41,7 +44,7 @@ def readings(rows: DataFrame, key: str, text: str, lexicon: Lexicon) -> DataFram
     )
     words = lexicon.words.select(F.col("word").alias("token"), "senses")
     return (
-        balanced_join(substrings, words, "token", "left", rescan=True)
+        substrings.join(words, "token", "left")
         .withColumn("listed", F.col("senses").isNotNull())
         .withColumn("senses", F.coalesce("senses", unlisted_senses(F.col("token"))))
         .where(F.col("listed") | (F.col("end") == F.col("start") + 1))
@@ -58,31 +61,36 @@ def stretches(found: DataFrame, key: str, *details: str) -> DataFrame:
     """Gather overlapping readings into arrays, ordered by start and then longest first.
 
     Every cut of a text has a break wherever no reading spans, so the stretches between such places
-    can be cut independently. They stay short however long the text is.
+    can be cut independently. Most are a word long, but a chain of overlapping words makes one of any
+    length. The first reading of each place ``is_longest``.
     """
     in_order = Window.partitionBy(key).orderBy("start", F.desc("end"))
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.coalesce(reach, F.lit(0)) <= F.col("start"), F.col("start"))
-    reading = F.struct("start", (-F.col("end")).alias("longest_first"), "end", *details)
+    reading = F.struct("start", (-F.col("end")).alias("longest_first"), "end", *details, "is_longest")
+    is_longest = ~F.lag("start").over(in_order).eqNullSafe(F.col("start"))
     return (
-        found.withColumn("opening", opening)
+        found.withColumns({"opening": opening, "is_longest": is_longest})
         .withColumn("stretch", F.max("opening").over(in_order))
         .groupBy(key, "stretch")
         .agg(F.sort_array(F.collect_list(reading)).alias("readings"))
     )
 
 
-def mark_coarse_cut(found: DataFrame, key: str) -> DataFrame:
+def mark_coarse_cut(found: DataFrame, key: str, lexicon: Lexicon) -> DataFrame:
     """The ``token`` and ``senses`` of every reading, and once more, marked ``coarse``, of those that a query keeps.
 
-    A query is cut from left to right, taking the longest listed word or else one character.
+    A query is cut from left to right, taking the longest listed word or else one character. For that
+    walk, each place is spelled as a letter for the length of its longest reading, and a pattern lets each
+    letter consume that many. Unlike a fold that copies its path, this is linear in a stretch's length.
     """
-
-    def take_if_free(taken: Column, reading: Column) -> Column:
-        is_free = reading["start"] >= F.element_at(taken, -1)["end"]
-        return F.when(is_free, F.concat(taken, F.array(reading))).otherwise(taken)
-
-    cut = F.aggregate("readings", F.slice("readings", 1, 1), take_if_free)
+    letters = {length: chr(_FIRST_LETTER + at) for at, length in enumerate(lexicon.han_lengths)}
+    letter_for = F.create_map(*(F.lit(item) for pair in letters.items() for item in pair))
+    longest = F.filter("readings", lambda reading: reading["is_longest"])
+    spelled = F.array_join(F.transform(longest, lambda reading: letter_for[reading["end"] - reading["start"]]), "")
+    taken = find_all(spelled, "|".join(f"{letter}.{{{length - 1}}}" for length, letter in letters.items()))
+    depths = F.flatten(F.transform(taken, lambda word: F.sequence(F.lit(1), F.length(word))))
+    cut = F.array_compact(F.zip_with(longest, depths, lambda reading, depth: F.when(depth == 1, reading)))
     both = F.explode(F.create_map(F.lit(True), cut, F.lit(False), "readings")).alias("coarse", "readings")
     marked = stretches(found, key, "token", "senses").select(key, both)
     return marked.select(key, "coarse", F.inline("readings")).select(key, "token", "senses", "coarse")

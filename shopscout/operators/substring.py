@@ -2,7 +2,7 @@
 
 In a keyword, ``%`` stands for any text and ``_`` for one character, and ASCII case is ignored.
 Keywords meet names through an equi-join on the rarest literal fragment of each keyword, and only
-those pairs are checked against the whole pattern.
+those pairs are checked against the whole pattern. A keyword without a literal only asks for a length.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopscout.functions.geo import central_angle, point
 from shopscout.functions.scoring import BLEND, blend_merit
 from shopscout.functions.text import ascii_lower, filter_key, find_all, fingerprint
-from shopscout.operators.joins import balanced_join, spread
+from shopscout.operators.joins import probe_join, salted_join, spread, summary_join
 from shopscout.operators.proximity import best_nearby
 from shopscout.operators.ranking import top_k
 from shopscout.operators.requests import in_default_order
@@ -23,7 +23,9 @@ from shopscout.sources.scratch import materialize
 MATCHES_PER_REQUEST = 20
 BY_PRICE = 1
 
-# Short fragments serve Han keywords and long ones Latin keywords. The empty fragment is in every name.
+_BLEND, _PRICE, _ID = "blend", "price", "id"
+
+# Short fragments serve Han keywords and long ones Latin keywords.
 _FRAGMENT_SIZES = (1, 2, 3, 5, 8)
 _LITERAL = "[^%_]"
 
@@ -33,89 +35,102 @@ _FRAGMENTS_TO_COMPARE = 64
 
 def with_list_id(requests: DataFrame) -> DataFrame:
     """Add the keyword's normal form ``pattern``, and the ``list_id`` of requests with the same matches."""
-    single_gaps = F.regexp_replace(ascii_lower(F.col("keyword")), "%+", "%")
-    return requests.withColumn("pattern", F.btrim(single_gaps, F.lit("%"))).withColumn(
-        "list_id", fingerprint("pattern", "category_id", "tags")
-    )
+    keyword = ascii_lower(F.col("keyword"))
+    single_gaps = F.btrim(F.regexp_replace(keyword, "%+", "%"), F.lit("%"))
+    pattern = F.when(keyword.rlike(_LITERAL), single_gaps).otherwise(F.replace(keyword, F.lit("%")))
+    return requests.withColumn("pattern", pattern).withColumn("list_id", fingerprint("pattern", "category_id", "tags"))
 
 
 def substring_matches(requests: DataFrame, shops: DataFrame, *columns: str) -> DataFrame:
-    """Per ``list_id`` of the requests, each matching ``shop_id`` with its ``tags`` and the given columns.
+    """Per ``list_id`` of the stored requests, each matching ``shop_id`` with its ``tags`` and the given columns.
 
-    A chosen category must equal the shop's, and chosen tags must equal its whole tags text.
+    A chosen category must equal the shop's, and chosen tags must equal its whole tags text. A match is
+    keyed only by the kinds of choice that occur with its pattern.
     """
-    named = _name_matches(requests.select("pattern").distinct(), shops, ["category_id", "tags", *columns])
-    category, tags, anything = F.col("category_id"), F.col("tags"), F.lit(None)
-    choices = F.array(*(filter_key(one, other) for one in (anything, category) for other in (anything, tags)))
+    category, tags = F.col("category_id"), F.col("tags")
+    kind = F.struct(category.isNotNull().alias("by_category"), tags.isNotNull().alias("by_tags"))
+    patterns = requests.groupBy("pattern").agg(F.sort_array(F.collect_set(kind)).alias("kinds"))
+    named = _name_matches(patterns, shops, ["category_id", "tags", *columns]).select("*", F.inline("kinds"))
+    choice = filter_key(F.when(F.col("by_category"), category), F.when(F.col("by_tags"), tags))
     searches = requests.select("list_id", "pattern", filter_key(category, tags).alias("choice")).distinct()
-    matches = balanced_join(named.withColumn("choice", F.explode(choices)), searches, ["pattern", "choice"])
+    matches = probe_join(named.withColumn("choice", choice), searches, ["pattern", "choice"])
     return matches.select("list_id", "shop_id", "tags", *columns)
 
 
 def substring_hits(requests: DataFrame, shops: DataFrame, k: int = MATCHES_PER_REQUEST) -> DataFrame:
     """Each request's first ``k`` matches with ``distance_m``, ``score`` and the ``total`` of all matches.
 
-    The default order is the nearness blend; ``orderby`` 1 orders by price and any other value by id.
+    The default order is the nearness blend; ``orderby`` 1 orders by price and any other value by id. A
+    list is ranked only in the orders that its requests ask for.
     """
-    requests, shop_count = side_by_side(shops.sparkSession, lambda: materialize(with_list_id(requests)), shops.count)
-    matches = substring_matches(requests, shops, "latitude", "longitude", "remark_score", "price_per_man")
-    matches = materialize(matches.withColumn("merit", blend_merit(F.col("remark_score"))).drop("tags", "remark_score"))
+    order = F.when(in_default_order(), _BLEND).when(F.col("orderby") == BY_PRICE, _PRICE).otherwise(_ID)
+    listed = with_list_id(requests).withColumn("order", order)
+    requests, shop_count = side_by_side(shops.sparkSession, lambda: materialize(listed), shops.count)
+    found = substring_matches(requests, shops, "latitude", "longitude", "remark_score", "price_per_man")
+    asked = requests.groupBy("list_id").agg(F.collect_set("order").alias("orders"))
+    merited = found.withColumn("merit", blend_merit(F.col("remark_score"))).drop("tags", "remark_score")
+    matches = materialize(probe_join(merited, asked, "list_id"))
     totals = matches.groupBy("list_id").agg(F.count("*").alias("total"))
-    placed = requests.select("request_id", "list_id", "latitude", "longitude", "orderby")
-    matched = balanced_join(placed, totals, "list_id", rescan=True)
+    placed = requests.select("request_id", "list_id", "latitude", "longitude", "order")
+    matched = summary_join(placed, totals, "list_id")
 
-    blended = best_nearby(matched.where(in_default_order()).drop("orderby"), matches, BLEND, k, longest_list=shop_count)
-    ordered = _in_fixed_order(matched.where(~in_default_order()), matches, k)
+    is_blend, in_orders = F.col("order") == _BLEND, matches.withColumn("order", F.explode("orders"))
+    blended = best_nearby(matched.where(is_blend), in_orders.where(is_blend), BLEND, k, longest_list=shop_count)
+    ordered = _in_fixed_order(matched.where(~is_blend), in_orders.where(~is_blend), k)
     columns = ["request_id", "pos", "shop_id", "distance_m", "score", "total"]
     return blended.select(*columns).union(ordered.select(*columns))
 
 
 def _in_fixed_order(requests: DataFrame, matches: DataFrame, k: int) -> DataFrame:
-    cheapest = top_k(matches, ["list_id"], ["price_per_man", "shop_id"], k).withColumn("by_price", F.lit(True))
-    by_id = top_k(matches, ["list_id"], ["shop_id"], k).withColumn("by_price", F.lit(False))
+    price = F.when(F.col("order") == _PRICE, F.col("price_per_man"))
+    first = top_k(matches, ["list_id", "order"], [price, "shop_id"], k)
     origins = requests.withColumnsRenamed({"latitude": "from_latitude", "longitude": "from_longitude"})
     angle = central_angle(point("from_"), point())
-    return balanced_join(
-        origins.withColumn("by_price", F.col("orderby") == BY_PRICE), cheapest.union(by_id), ["list_id", "by_price"]
-    ).withColumns({"distance_m": BLEND.distance_m(angle), "score": F.col("merit") + BLEND.reward(angle)})
+    return summary_join(origins, first, ["list_id", "order"]).withColumns(
+        {"distance_m": BLEND.distance_m(angle), "score": F.col("merit") + BLEND.reward(angle)}
+    )
 
 
 def _name_matches(patterns: DataFrame, shops: DataFrame, columns: list[str]) -> DataFrame:
     texts = shops.select(F.col("id").alias("shop_id"), ascii_lower(F.col("name")).alias("text"), *columns)
-    named = balanced_join(_sharing_a_fragment(patterns, texts), texts, "shop_id")
     text, pattern = F.col("text"), F.col("pattern")
+    named = _sharing_a_fragment(patterns.where(pattern.rlike(_LITERAL)), texts).join(texts, "shop_id")
     is_match = (
         F.when(~pattern.rlike("[%_]"), text.contains(pattern))
         .when(F.length(F.replace(pattern, F.lit("%"))) > F.length(text), False)
         .otherwise(_holds_in_order(text, pattern))
     )
-    return named.where(is_match).select("pattern", "shop_id", *columns)
+    # Patterns without a literal differ in length alone, so those that can match are as few as a name is long.
+    longest_name = shops.agg(F.max(F.length("name"))).scalar()
+    fitting = patterns.where(~pattern.rlike(_LITERAL) & (F.length(pattern) <= longest_name))
+    offered = texts.withColumn("lengths", fitting.agg(F.collect_list(F.struct("*"))).scalar())
+    long_enough = offered.select("*", F.inline("lengths")).where(F.length(pattern) <= F.length(text))
+    wanted = [*patterns.columns, "shop_id", *columns]
+    return named.where(is_match).select(*wanted).union(long_enough.select(*wanted))
 
 
 def _sharing_a_fragment(patterns: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each ``pattern`` with each ``shop_id`` whose name holds a rare one of the pattern's longest fragments."""
+    """Each row of ``patterns`` with each ``shop_id`` whose name holds a rare one of the pattern's longest fragments."""
     text, pattern = F.col("text"), F.col("pattern")
-    empty = F.array(F.lit(""))
     longest = F.coalesce(
-        *(F.when(pattern.rlike(f"{_LITERAL}{{{size}}}"), _fragments(pattern, size)) for size in _FRAGMENT_SIZES[::-1]),
-        empty,
+        *(F.when(pattern.rlike(f"{_LITERAL}{{{size}}}"), _fragments(pattern, size)) for size in _FRAGMENT_SIZES[::-1])
     )
     compared = F.slice(F.array_distinct(longest), 1, _FRAGMENTS_TO_COMPARE)
     options = materialize(patterns.withColumn("fragment", F.explode(compared)))
 
-    in_name = F.array_distinct(F.concat(empty, *(_fragments(text, size) for size in _FRAGMENT_SIZES)))
+    in_name = F.array_distinct(F.concat(*(_fragments(text, size) for size in _FRAGMENT_SIZES)))
     held = spread(texts, "shop_id").select("shop_id", F.explode(in_name).alias("fragment"))
     asked = options.select("fragment").distinct()
-    held = materialize(balanced_join(held, asked, "fragment", rescan=True, selective=True))
+    held = materialize(probe_join(held, asked, "fragment", "left_semi"))
 
     frequencies = held.groupBy("fragment").agg(F.count("*").alias("names"))
     # A fragment that no name holds has a null count, sorts first and lets its pattern meet nothing.
     anchors = (
-        balanced_join(options, frequencies, "fragment", "left", rescan=True)
-        .groupBy("pattern")
+        summary_join(options, frequencies, "fragment", "left")
+        .groupBy(*patterns.columns)
         .agg(F.min(F.struct("names", "fragment"))["fragment"].alias("fragment"))
     )
-    return balanced_join(held, materialize(anchors), "fragment", rescan=True).drop("fragment")
+    return salted_join(held, materialize(anchors), "fragment").drop("fragment")
 
 
 def _fragments(text: Column, size: int) -> Column:

@@ -6,78 +6,110 @@ from the texts themselves, so it follows the vocabulary of the catalogue.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopscout.functions.text import ALPHANUMERIC, HAN, ascii_lower, find_all
-from shopscout.operators.joins import balanced_join, spread
+from shopscout.functions.text import ALPHANUMERIC, HAN, ascii_lower, find_all, trimmed
+from shopscout.operators.joins import spread, summary_join
 from shopscout.operators.lexicon import Lexicon
 from shopscout.operators.segmentation import readings, stretches
 from shopscout.sources.scratch import materialize
 
-# Han numerals, the measure words that may follow a number, and words too common to search for.
-NUMERALS = "零一二两三四五六七八九十百千万亿"
-MEASURE_WORDS = "小时 分钟 公里 公斤 个 家 位 人 份 碗 杯 瓶 盘 串 斤 米 元 块 折 号 楼 层 间 期 年 月 日 天 点".split()
-STOP_WORDS = "的 了 和 与 及 或 之 在 是 吗 呢 a an and at by for in of on or the to with".split()
-
 _PLACE = f"{ALPHANUMERIC}+|{HAN}"
-_NUMBER = rf"第?(?:\d++(?:\.\d++)?(?![a-z])|[{NUMERALS}]+)"
-_QUANTITY = f"{_NUMBER}(?:{'|'.join(MEASURE_WORDS)})"
+_MOST_FUNCTION_WORDS = 10_000
+
+
+class FunctionWords(NamedTuple):
+    """Han numerals, the measure words that may follow a number, and words too common to search for."""
 
+    numerals: Sequence[str] = "零一二两三四五六七八九十百千万亿"
+    measures: Sequence[str] = "小时 分钟 公里 公斤 个 家 位 人 份 碗 杯 瓶 盘 串 斤 米 元 块 折 号 楼 层 间 期 年 月 日 天 点".split()
+    stops: Sequence[str] = "的 了 和 与 及 或 之 在 是 吗 呢 a an and at by for in of on or the to with".split()
 
-def best_cut(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    @classmethod
+    def listed_in(cls, word_classes: DataFrame) -> FunctionWords:
+        """The words of a hand-kept table, trimmed and in lower case. Those that cannot be a token are left out."""
+        cleaned = word_classes.select("word_class", ascii_lower(trimmed(F.col("word"))).alias("word")).distinct()
+        rows = cleaned.where(F.col("word").rlike(rf"\A(?:[a-z]+|{HAN}+)\z")).head(_MOST_FUNCTION_WORDS + 1)
+        if len(rows) > _MOST_FUNCTION_WORDS:
+            raise ValueError(f"word_classes lists more than {_MOST_FUNCTION_WORDS} function words")
+        classes = ("numeral", "measure", "stop")
+        return cls(*(sorted(row.word for row in rows if row.word_class == name) for name in classes))
+
+
+def best_cut(texts: DataFrame, lexicon: Lexicon, function_words: FunctionWords) -> DataFrame:
     """Cut the ``text`` of each ``key`` into rows of ``pos``, ``token`` and ``kind``.
 
     The kinds are word, number, quantity, stop, latin and, for unlisted Han, character.
     """
     token = F.col("token")
     kind = (
-        F.when(token.isin(STOP_WORDS), "stop")
+        F.when(token.isin(*function_words.stops), "stop")
         .when(F.col("listed"), "word")
         .when(token.rlike(HAN), "character")
         .otherwise("latin")
     )
-    options = materialize(
-        readings(texts, "key", "text", lexicon)
-        .select("key", "start", "end", "token", kind.alias("kind"))
-        .union(_pattern_readings(texts, _NUMBER, "number"))
-        .union(_pattern_readings(texts, _QUANTITY, "quantity"))
-    )
+    listed = readings(texts, "key", "text", lexicon).select("key", "start", "end", "token", kind.alias("kind"))
+    options = materialize(listed.union(_pattern_readings(texts, function_words)).distinct())
 
     recognised = options.where(~F.col("kind").isin("character", "latin"))
     counts = recognised.groupBy("token", "kind").agg(F.count("*").alias("occurrences"))
     # What nothing recognises counts as rarer than anything that was seen.
     cost = F.log(max(options.count(), 1) / F.coalesce("occurrences", F.lit(0.5)))
-    priced = balanced_join(options, counts, ["token", "kind"], "left", rescan=True).withColumn("cost", cost)
+    priced = summary_join(options, counts, ["token", "kind"], "left").withColumn("cost", cost)
 
     gathered = stretches(spread(priced, "key"), "key", "token", "kind", "cost")
-    cut = gathered.select("key", F.inline(_cheapest_path(F.col("readings"))))
-    place = F.row_number().over(Window.partitionBy("key").orderBy("start"))
-    return cut.select("key", place.alias("pos"), "token", "kind")
-
-
-def _pattern_readings(texts: DataFrame, pattern: str, kind: str) -> DataFrame:
-    at_each_place = find_all(ascii_lower(F.col("text")), f"(?=({pattern}|))(?:{_PLACE})", 1)
-    found = texts.select("key", F.posexplode(at_each_place).alias("start", "token")).where(F.col("token") != "")
+    paired = gathered.select("key", F.inline(F.arrays_zip("readings", _on_cheapest_path("readings").alias("taken"))))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("readings.start"))
+    return paired.where("taken").select("key", place.alias("pos"), "readings.token", "readings.kind")
+
+
+def _pattern_readings(texts: DataFrame, function_words: FunctionWords) -> DataFrame:
+    """The numbers, the quantities, and the stop words of several Han characters, which need not be listed."""
+
+    def any_of(words: Sequence[str]) -> str:
+        return f"(?:{'|'.join(sorted(words, key=len, reverse=True)) or '(?!)'})"
+
+    # A reading may not end inside a run of Latin letters and digits, since that is one place.
+    whole = "(?!(?<=[a-z0-9])[a-z0-9])"
+    number = rf"第?(?:\d++(?:\.\d++)?|{any_of(function_words.numerals)}++)"
+    patterns = {
+        "number": number + whole,
+        "quantity": number + any_of(function_words.measures) + whole,
+        "stop": any_of([word for word in function_words.stops if len(word) > 1 and not word.isascii()]),
+    }
+    text = ascii_lower(F.col("text"))
+    matches = F.array(*(find_all(text, f"(?=({pattern}|))(?:{_PLACE})", 1) for pattern in patterns.values()))
+    by_kind = F.map_from_arrays(F.lit(list(patterns)), matches)
+    at_each_place = texts.select("key", F.explode(by_kind).alias("kind", "tokens"))
+    found = at_each_place.select("key", "kind", F.posexplode("tokens").alias("start", "token")).where("token != ''")
     end = F.col("start") + F.regexp_count("token", F.lit(f"({_PLACE})"))
-    return found.select("key", "start", end.alias("end"), "token", F.lit(kind).alias("kind"))
-
-
-def _cheapest_path(options: Column) -> Column:
-    """The Viterbi path through one stretch: each reading extends the cheapest path that ends at its start."""
-
-    def path(cost: Column, end: Column, taken: Column) -> Column:
-        return F.struct(cost.alias("cost"), end.alias("end"), taken.alias("taken"))
-
-    def cheapest_to(paths: Column, place: Column) -> Column:
-        return F.array_min(F.filter(paths, lambda known: known["end"] == place))
-
-    def extend(paths: Column, reading: Column) -> Column:
-        before = cheapest_to(paths, reading["start"])
-        longer = path(before["cost"] + reading["cost"], reading["end"], F.concat(before["taken"], F.array(reading)))
-        return F.concat(F.filter(paths, lambda known: known["end"] >= reading["start"]), F.array(longer))
-
-    nothing_taken = F.array(path(F.lit(0.0), options[0]["start"], F.slice(options, 1, 0)))
-    return F.aggregate(
-        options, nothing_taken, extend, lambda paths: cheapest_to(paths, F.array_max(options["end"]))["taken"]
-    )
+    return found.select("key", "start", end.alias("end"), "token", "kind")
+
+
+def _on_cheapest_path(options: str) -> Column:
+    """For each reading of a stretch, whether the Viterbi path takes it. Of equally cheap ways, the first wins."""
+
+    @F.arrow_udf("array<boolean>")
+    def follow_pointers(starts: pa.Array, ends: pa.Array, costs: pa.Array) -> pa.Array:
+        offsets = np.append(0, np.cumsum(starts.value_lengths())).tolist()
+        start, end, cost = (column.flatten().to_numpy().tolist() for column in (starts, ends, costs))
+        taken = np.zeros(len(start), bool)
+        for first, last in zip(offsets, offsets[1:], strict=False):
+            # For each place, the cost of the rest of the stretch and the reading to begin it with.
+            onward = {max(end[first:last]): (0.0, None)}
+            for at in reversed(range(first, last)):
+                way = (cost[at] + onward[end[at]][0], at)
+                onward[start[at]] = min(way, onward.get(start[at], way))
+            at = onward[start[first]][1]
+            while at is not None:
+                taken[at] = True
+                at = onward[end[at]][1]
+        return pa.ListArray.from_arrays(offsets, taken)
+
+    return follow_pointers(*(f"{options}.{field}" for field in ("start", "end", "cost")))

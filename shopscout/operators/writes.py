@@ -1,14 +1,16 @@
 """The effect of an ordered log of writes on a table, worked out by aggregation.
 
-A log has ``write_id``, ``submitted_at``, ``op``, the target ``id`` and any value columns of the table.
+A log has ``write_id``, ``op``, the target ``id`` and any value columns of the table. If it has
+``submitted_at``, that sets a row's times; otherwise they are values like any other.
 
 * ``delete`` removes the row.
 * ``patch`` overwrites the values that it gives.
 * ``replace`` must give all values and overwrites them.
 * ``upsert`` is a patch that first adds an absent row with default values.
+* ``insert`` adds an absent row as an upsert does, and leaves a present one alone.
 
-No row's writes are replayed one by one. The result depends only on the last delete, the first upsert
-after it and the last value per column, all of which combine before the shuffle.
+No row's writes are replayed one by one. The result depends only on the last delete, the first upsert or
+insert after it and the last value per column, all of which combine before the shuffle.
 """
 
 from __future__ import annotations
@@ -20,11 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopscout.operators.documents import DISABLED, ENABLED
-from shopscout.operators.joins import balanced_join
+from shopscout.operators.inserts import ORIGIN
+from shopscout.operators.joins import summary_join
 from shopscout.operators.validation import trim_text
 from shopscout.sources.schemas import default_value
 
-REPLACE, PATCH, UPSERT, DELETE = "replace", "patch", "upsert", "delete"
+REPLACE, PATCH, UPSERT, DELETE, INSERT = "replace", "patch", "upsert", "delete", "insert"
 EDITS = (REPLACE, PATCH, UPSERT, DELETE)
 
 # The forms that change a seller's status, and the flag that each sets.
@@ -32,6 +35,9 @@ STATUS_FORMS = {"seller_down": DISABLED, "seller_up": ENABLED}
 
 _LOG_COLUMNS = ("write_id", "submitted_at", "op", "id")
 
+# A new row has null here, and not 0, unless a write says otherwise.
+_OPTIONAL_NUMBERS = ("age", ORIGIN)
+
 
 def incomplete_replacements(writes: DataFrame) -> DataFrame:
     """The replacements that would leave a value null."""
@@ -40,36 +46,30 @@ def incomplete_replacements(writes: DataFrame) -> DataFrame:
 
 def applicable(writes: DataFrame) -> DataFrame:
     """The writes that have a target and are complete."""
-    return writes.where(F.col("op").isin(*EDITS) & F.col("id").isNotNull() & ~_is_incomplete(writes))
-
-
-def log_name(writes: DataFrame) -> str:
-    """A name that depends only on what a log contains, by which a table can tell that it has had it."""
-    size, checksum = writes.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*writes.columns)))).first()
-    return f"writes-{size}-{checksum}"
+    return writes.where(F.col("op").isin(*EDITS, INSERT) & F.col("id").isNotNull() & ~_is_incomplete(writes))
 
 
 def rows_after(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """The final rows of all ids that the applicable writes name. An id that ends absent has none."""
-    values = _value_columns(writes)
-    writes = trim_text(applicable(writes), values).withColumnRenamed("submitted_at", "updated_at")
-    write_id, is_delete = F.col("write_id"), F.col("op") == DELETE
-
-    def stamped(name: str) -> Column:
-        return F.struct(write_id, F.col(name).alias("value"))
-
-    written = [*values, "updated_at"]
-    summary = writes.groupBy("id").agg(
-        F.bool_or(is_delete).alias("was_deleted"),
-        *(F.max(F.when(~is_delete & F.col(name).isNotNull(), stamped(name))).alias(name) for name in written),
-    )
-    deletes = writes.where(is_delete).groupBy("id").agg(F.max(write_id).alias("last_delete"))
-    upserts = writes.where(F.col("op") == UPSERT).select("id", "write_id", "updated_at")
+    values, is_stamped = _value_columns(writes), "submitted_at" in writes.columns
+    writes = trim_text(applicable(writes), values)
+    written = initial = values
+    if is_stamped:
+        writes = writes.withColumns(dict.fromkeys(["created_at", "updated_at"], F.col("submitted_at")))
+        written, initial = [*values, "updated_at"], [*values, "updated_at", "created_at"]
+    write_id, op = F.col("write_id"), F.col("op")
+
+    def last_given(name: str) -> Column:
+        overwrites = ~op.isin(DELETE, INSERT) & F.col(name).isNotNull()
+        return F.max(F.when(overwrites, F.struct(write_id, F.col(name).alias("value")))).alias(name)
+
+    summary = writes.groupBy("id").agg(F.bool_or(op == DELETE).alias("was_deleted"), *map(last_given, written))
+    deletes = writes.where(op == DELETE).groupBy("id").agg(F.max(write_id).alias("last_delete"))
     births = (
-        balanced_join(upserts, deletes, "id", "left", rescan=True)
+        summary_join(writes.where(op.isin(UPSERT, INSERT)), deletes, "id", "left")
         .where(F.col("last_delete").isNull() | (write_id > F.col("last_delete")))
         .groupBy("id")
-        .agg(F.min(stamped("updated_at")).alias("birth"))
+        .agg(F.min(F.struct(write_id, *initial)).alias("birth"))
     )
     before = stored.join(summary, "id", "left_semi").select("id", F.struct("*").alias("old"))
 
@@ -80,11 +80,12 @@ def rows_after(stored: DataFrame, writes: DataFrame) -> DataFrame:
         if field.name == "id":
             columns.append(F.col("id"))
             continue
-        at_birth = birth["value"] if field.name == "created_at" else default_value(field.dataType)
+        default = F.lit(None) if field.name in _OPTIONAL_NUMBERS else default_value(field.dataType)
+        at_birth = F.coalesce(birth[field.name], default) if field.name in initial else default
         value = F.when(survives, old[field.name]).otherwise(at_birth)
         if field.name in written:
             last = F.col(field.name)
-            value = F.coalesce(F.when(survives | (last["write_id"] >= birth["write_id"]), last["value"]), value)
+            value = F.coalesce(F.when(survives | (last["write_id"] > birth["write_id"]), last["value"]), value)
         columns.append(value.alias(field.name))
     joined = summary.join(before, "id", "left").join(births, "id", "left")
     return joined.where(survives | birth.isNotNull()).select(*columns)

@@ -11,12 +11,12 @@ from shopscout.operators.candidates import Candidates, unfiltered_searches
 from shopscout.operators.documents import category_tags, indexed_shops, is_searchable
 from shopscout.operators.facets import FACETS_PER_SEARCH
 from shopscout.operators.hits import text_hits
-from shopscout.operators.joins import balanced_join, spread
+from shopscout.operators.joins import spread, summary_join
+from shopscout.operators.lexicon import Lexicon
 from shopscout.operators.ranking import top_k
 from shopscout.operators.requests import distinct_keywords
-from shopscout.operators.search_index import SearchIndex
-from shopscout.operators.word_lattice import best_cut
-from shopscout.plans.search import postings_table, read_lexicon
+from shopscout.operators.word_lattice import FunctionWords, best_cut
+from shopscout.plans.search import open_index, postings_table, read_lexicon
 from shopscout.sources.outputs import Outputs
 from shopscout.sources.scratch import materialize
 from shopscout.sources.tables import read_catalog, read_table
@@ -32,12 +32,12 @@ def name_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return postings_table(Outputs(spark, out_dir)).replace(postings.sortWithinPartitions("term")).read()
 
 
-def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_statistics(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Compute the corpus statistics behind the name score, for every term.
 
     Shops of disabled sellers count, so that switching a seller off does not move anyone's scores.
     """
-    index = SearchIndex.build(read_catalog(spark, data_dir), read_lexicon(spark, data_dir))
+    index = open_index(spark, data_dir, read_catalog(spark, data_dir), index_dir)
     return index.lexicon.spell_out(index.vocabulary).select(
         "term",
         "df",
@@ -64,12 +64,12 @@ def keyword_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return implied_categories(_logged_keywords(spark, data_dir), read_lexicon(spark, data_dir))
 
 
-def name_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_match_scores(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Rank the ten best names for each logged keyword by text relevance alone.
 
     With no filter, distance or review in play, this isolates the effect of a change to the lexicon.
     """
-    index = SearchIndex.build(read_catalog(spark, data_dir), read_lexicon(spark, data_dir))
+    index = open_index(spark, data_dir, read_catalog(spark, data_dir), index_dir)
     searches = unfiltered_searches(_logged_keywords(spark, data_dir))
     hits = text_hits(Candidates.find(index, searches))
     return hits.join(searches, "search_id").select("keyword", "pos", "shop_id", "text_score")
@@ -106,9 +106,18 @@ def name_segmentation_full(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("request_id").alias("text_id"))
         .withColumn("source", F.lit("keyword"))
     )
-    texts = names.unionByName(keywords).withColumn("key", fingerprint("text"))
-    tokens = best_cut(texts.select("key", "text").distinct(), read_lexicon(spark, data_dir))
-    return balanced_join(texts.drop("text"), tokens, "key", rescan=True).drop("key")
+    return _cut_once_each(names.unionByName(keywords), read_lexicon(spark, data_dir), FunctionWords())
+
+
+def phrase_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every free-text search phrase into its most probable sequence of words.
+
+    The numerals, measure words and stop words are those of ``word_classes``. Dropping the stop words and
+    quantities of a phrase leaves what to search for.
+    """
+    phrases = read_table(spark, data_dir, "search_phrases").withColumnRenamed("phrase", "text")
+    function_words = FunctionWords.listed_in(read_table(spark, data_dir, "word_classes"))
+    return _cut_once_each(phrases, read_lexicon(spark, data_dir), function_words)
 
 
 def tag_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -120,7 +129,7 @@ def tag_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     shops = indexed_shops(read_catalog(spark, data_dir), "tags")
     occurrences = shops.select(F.explode(split_tags(F.col("tags"))).alias("tag"), F.col("id").alias("shop_id"))
     counted = materialize(occurrences.groupBy("tag", "shop_id").agg(F.count("*").cast("int").alias("tf")))
-    postings = balanced_join(counted, counted.groupBy("tag").agg(F.count("*").alias("df")), "tag", rescan=True)
+    postings = summary_join(counted, counted.groupBy("tag").agg(F.count("*").alias("df")), "tag")
     return Outputs(spark, out_dir).table("tag_postings").replace(postings.sortWithinPartitions("tag")).read()
 
 
@@ -137,5 +146,11 @@ def tag_facets_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent.join(sizes, "category_id").select("category_id", "pos", "tag", "num", "shop_count")
 
 
+def _cut_once_each(texts: DataFrame, lexicon: Lexicon, function_words: FunctionWords) -> DataFrame:
+    keyed = texts.withColumn("key", fingerprint("text"))
+    tokens = materialize(best_cut(keyed.select("key", "text").distinct(), lexicon, function_words))
+    return keyed.drop("text").join(tokens, "key").drop("key")
+
+
 def _logged_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_keywords(read_table(spark, data_dir, "shop_requests"))

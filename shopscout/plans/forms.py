@@ -19,7 +19,7 @@ from shopscout.operators.inserts import (
     submitted_forms,
     without_origin,
 )
-from shopscout.operators.joins import balanced_join
+from shopscout.operators.joins import summary_join
 from shopscout.operators.validation import REQUIRED_FIELDS, protect_passwords, with_bad_fields
 from shopscout.operators.writes import final_flags, status_orders
 from shopscout.session import side_by_side
@@ -105,7 +105,7 @@ def login_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     is_valid = F.col("bad_fields").isNull()
     member = F.when(is_valid, F.col("member"))
-    return balanced_join(attempts, accounts, credentials, "left", rescan=True).select(
+    return summary_join(attempts, accounts, credentials, "left").select(
         "post_id",
         F.when(~is_valid, INVALID).when(member.isNull(), "failed").otherwise("ok").alias("status"),
         member["id"].alias("user_id"),
@@ -128,7 +128,7 @@ def seller_status_change(spark: SparkSession, data_dir: str, out_dir: str | None
         {"changed": flag != F.col("disabled_flag"), "disabled_flag": flag}
     )
     known = sellers.select(F.col("id").alias("seller_id"), "id")
-    unknown = balanced_join(orders, known, "seller_id", "left", rescan=True).where(F.col("id").isNull())
+    unknown = orders.join(known, "seller_id", "left").where(F.col("id").isNull())
     side_by_side(
         spark,
         lambda: table.merge(decided.where("changed").select(*sellers.columns)),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shopscout.operators.changes import FEED_TABLES, apply_changes, changed_ids, routed_changes
 from shopscout.operators.documents import ENABLED, affected_by, document_drift, indexed_shops, search_documents
 from shopscout.operators.hits import relevance_hits
-from shopscout.operators.joins import balanced_join
 from shopscout.operators.requests import in_default_order
 from shopscout.operators.writes import final_flags, status_orders
 from shopscout.plans.search import logged_searches
@@ -56,13 +55,17 @@ def seller_status_reindex(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Merges into ``documents``, which is built first if it is missing.
     """
-    stored = document_table(Outputs(spark, out_dir)).seed(lambda: search_documents(read_catalog(spark, data_dir)))
-    documents = stored.read()
-    flags = final_flags(status_orders(read_table(spark, data_dir, "form_posts")))
+    documents = search_documents(read_catalog(spark, data_dir))
+    stored = document_table(Outputs(spark, out_dir)).seed(lambda: documents)
+    flags = materialize(final_flags(status_orders(read_table(spark, data_dir, "form_posts"))))
     old, new = F.col("seller_disabled_flag"), F.col("new_flag")
-    changed = balanced_join(documents, flags, "seller_id", rescan=True).where(old != new)
-    stored.merge(changed.withColumn("seller_disabled_flag", new).select(*documents.columns))
+    ordered = materialize(documents.join(flags, "seller_id"))
+    # An order that an earlier run carried out may have been taken back since, which the catalogue cannot show.
+    shown = stored.read().select("id", old.alias("shown_flag"))
+    outdated = ordered.join(shown, "id", "left").where((old != new) | (F.col("shown_flag") != new))
+    stored.merge(outdated.withColumn("seller_disabled_flag", new).select(*documents.columns))
 
+    changed = ordered.where(old != new)
     effect = F.when(new == ENABLED, "shown").when(old == ENABLED, "hidden").otherwise("none")
     return changed.select(F.col("id").alias("shop_id"), "seller_id", old.alias("old_flag"), new, effect.alias("effect"))
 
@@ -107,5 +110,5 @@ def search_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     changed = apply_changes(read_catalog(spark, data_dir), read_table(spark, data_dir, "row_changes"))
     hits = relevance_hits(*logged_searches(spark, data_dir, changed, in_default_order()))
-    named = balanced_join(hits, changed.shops.select(F.col("id").alias("shop_id"), "name"), "shop_id")
+    named = hits.join(changed.shops.select(F.col("id").alias("shop_id"), "name"), "shop_id")
     return named.select("request_id", "pos", "shop_id", "name", "score", "distance_m")

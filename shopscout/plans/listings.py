@@ -19,7 +19,7 @@ def shop_listing_pages(
     catalog = read_catalog(spark, data_dir)
     shown = ["name", "remark_score", "price_per_man"]
     paged = paginate(catalog.shops.select("id", "seller_id", "category_id", *shown), ["id"], page_size, page)
-    return with_parents(paged, catalog, rescan=True).select(
+    return with_parents(paged, catalog).select(
         "id", "page", "pos", *shown, "seller_name", "category_name", "total", "pages"
     )
 
@@ -39,7 +39,7 @@ def category_listing(
     """List the categories in menu order; ``pos`` runs across pages."""
     shown = ["name", "icon_url", "sort_weight"]
     categories = read_table(spark, data_dir, "categories").select("id", *shown)
-    paged = paginate(categories, [F.desc("sort_weight"), "id"], page_size, page)
+    paged = paginate(categories, [-F.col("sort_weight").cast("bigint"), "id"], page_size, page)
     return paged.select("id", F.col("number").cast("int").alias("pos"), F.col("page").cast("int"), *shown)
 
 
@@ -59,7 +59,11 @@ def shop_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = read_table(spark, data_dir, "impressions").select(F.col("shop_id").alias("id")).distinct()
     columns = ["id", "name", "remark_score", "price_per_man", "tags", "address"]
     found = catalog.shops.select(*columns, "seller_id", "category_id").join(shown, "id", "left_semi")
-    return with_nested_parents(found, catalog).select(*columns, "seller", "category")
+    parents = catalog._replace(
+        sellers=catalog.sellers.drop("created_at", "updated_at"),
+        categories=catalog.categories.drop("created_at", "updated_at"),
+    )
+    return with_nested_parents(found, parents).select(*columns, "seller", "category")
 
 
 def shop_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +72,7 @@ def shop_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     shops = catalog.shops.select(F.col("id").alias("shop_id"), "seller_id", "category_id")
     indexed = F.col("seller_disabled_flag").isNotNull() & F.col("category_name").isNotNull()
     return (
-        with_parents(shops, catalog, rescan=True)
+        with_parents(shops, catalog)
         .select(*shops.columns, parent_problem().alias("reason"), indexed.alias("indexed"))
         .where(F.col("reason").isNotNull())
     )

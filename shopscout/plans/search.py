@@ -2,6 +2,8 @@
 
 A shop is a candidate if its seller is enabled, it has any chosen category and tag, and either its name
 shares a term with the keyword or the keyword implies its category.
+
+With ``index_dir``, a job searches the index that is stored there and does not analyse the catalogue.
 """
 
 from __future__ import annotations
@@ -10,16 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscout.operators.candidates import Candidates, with_search_id
-from shopscout.operators.documents import with_shops
+from shopscout.operators.documents import with_nested_parents, with_shops
 from shopscout.operators.facets import top_tags
 from shopscout.operators.hits import boosted_hits, cheapest_hits, ranked_hits, relevance_hits
-from shopscout.operators.joins import balanced_join
+from shopscout.operators.joins import summary_join
 from shopscout.operators.lexicon import Lexicon
 from shopscout.operators.ranking import in_order
 from shopscout.operators.requests import SEARCH, in_default_order, rejected_requests, search_requests
-from shopscout.operators.search_index import SearchIndex
+from shopscout.operators.search_index import SearchIndex, StoredIndex
 from shopscout.session import side_by_side
 from shopscout.sources.outputs import Outputs, StoredTable
+from shopscout.sources.schemas import SCHEMAS
 from shopscout.sources.scratch import materialize
 from shopscout.sources.tables import Catalog, read_catalog, read_table
 
@@ -35,12 +38,20 @@ def postings_table(outputs: Outputs) -> StoredTable:
 
 
 def open_index(spark: SparkSession, data_dir: str, catalog: Catalog, index_dir: str | None = None) -> SearchIndex:
-    """The index that ``search_index_build`` stored in ``index_dir``, or else a new one of the catalogue."""
+    """The index that is stored in ``index_dir``, or else a new one of the catalogue."""
     if index_dir:
-        return SearchIndex.load(Outputs(spark, index_dir).folder("search_index"))
+        return StoredIndex.open(Outputs(spark, index_dir).folder("search_index")).read()
     return SearchIndex.build(catalog, read_lexicon(spark, data_dir))
 
 
+def standing_index(outputs: Outputs, data_dir: str) -> StoredIndex:
+    """The output folder's ``search_index``, which is built on first use."""
+    folder, spark = outputs.folder("search_index"), outputs.spark
+    if folder.versions():
+        return StoredIndex.open(folder)
+    return StoredIndex.create(folder, SearchIndex.build(read_catalog(spark, data_dir), read_lexicon(spark, data_dir)))
+
+
 def logged_searches(
     spark: SparkSession, data_dir: str, catalog: Catalog, only: Column | None = None, index_dir: str | None = None
 ) -> tuple[Candidates, DataFrame]:
@@ -73,63 +84,62 @@ def search_index_build(
         postings_table(Outputs(spark, name_postings_dir)).read() if name_postings_dir else None,
         Outputs(spark, tag_postings_dir).table("tag_postings").read() if tag_postings_dir else None,
     )
-    index.save(Outputs(spark, out_dir).folder("search_index"))
+    StoredIndex.create(Outputs(spark, out_dir).folder("search_index"), index)
     return index.documents.select("shop_id", "category_id", "doc_len", "reviews", "searchable")
 
 
-def search_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_relevance(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Rank each request's ten best shops by name match, distance and review scores.
 
     This serves the requests that choose no order. Distance weighs most, so a fair match nearby beats a perfect
     one in another town. Scores that agree to six decimals tie, and the lower shop id wins.
     """
     catalog = read_catalog(spark, data_dir)
-    hits = relevance_hits(*logged_searches(spark, data_dir, catalog, in_default_order()))
+    hits = relevance_hits(*logged_searches(spark, data_dir, catalog, in_default_order(), index_dir))
     return with_shops(hits, catalog, "name").select(
         "request_id", "pos", "shop_id", "name", "category_name", "seller_name", "score", "distance_m"
     )
 
 
-def search_low_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_low_price(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """List the ten cheapest candidates of each request that chooses an order.
 
     Price is the only other order on offer, so any ``orderby`` means it. Distance is shown but not ranked.
     """
     catalog = read_catalog(spark, data_dir)
-    hits = cheapest_hits(*logged_searches(spark, data_dir, catalog, ~in_default_order()))
+    hits = cheapest_hits(*logged_searches(spark, data_dir, catalog, ~in_default_order(), index_dir))
     return with_shops(hits, catalog, "name").select(
         "request_id", "pos", "shop_id", "name", "category_name", "seller_name", "price_per_man", "distance_m"
     )
 
 
-def search_category_boost(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_category_boost(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Rank name matches only, with a boost for the categories that the keyword implies.
 
     This is the stricter way to use the labelled words: they reorder the results and never widen them.
     """
-    hits = boosted_hits(*logged_searches(spark, data_dir, read_catalog(spark, data_dir), in_default_order()))
+    catalog = read_catalog(spark, data_dir)
+    hits = boosted_hits(*logged_searches(spark, data_dir, catalog, in_default_order(), index_dir))
     return hits.select("request_id", "pos", "shop_id", "boost", "score")
 
 
-def search_tag_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_tag_facets(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Offer each request the ten tags that would narrow its results, with the number of shops behind each.
 
     The counts cover every candidate and not only the ten that are shown.
     """
-    candidates, requests = logged_searches(spark, data_dir, read_catalog(spark, data_dir))
-    facets = balanced_join(requests.select("request_id", "search_id"), top_tags(candidates), "search_id", rescan=True)
+    candidates, requests = logged_searches(spark, data_dir, read_catalog(spark, data_dir), index_dir=index_dir)
+    facets = summary_join(requests.select("request_id", "search_id"), top_tags(candidates), "search_id")
     return facets.select("request_id", "pos", "tag", "num")
 
 
-def search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_candidates(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Count each request's candidates by name and by implied category.
 
     It shows how wide a search is before ranking, and how much of that is owed to the labelled words.
     """
-    candidates, requests = logged_searches(spark, data_dir, read_catalog(spark, data_dir))
-    counted = balanced_join(
-        requests.select("request_id", "search_id"), candidates.counts(), "search_id", "left", rescan=True
-    )
+    candidates, requests = logged_searches(spark, data_dir, read_catalog(spark, data_dir), index_dir=index_dir)
+    counted = summary_join(requests.select("request_id", "search_id"), candidates.counts(), "search_id", "left")
     by_category = F.col("total") - F.col("by_name")
     return counted.fillna(0, ["by_name", "total"]).select(
         "request_id", "by_name", by_category.alias("by_category"), "total", "min_shop_id", "max_shop_id"
@@ -148,27 +158,54 @@ def search_response(
     outputs = Outputs(spark, out_dir)
     catalog = read_catalog(spark, data_dir)
     candidates, requests = logged_searches(spark, data_dir, catalog, index_dir=index_dir)
-    hits, facets, rejected = side_by_side(
+    pages, rejected = side_by_side(
         spark,
-        lambda: ranked_hits(candidates, requests),
-        lambda: materialize(_as_arrays(top_tags(candidates), "search_id", tags="tag", tag_counts="num")),
+        lambda: result_pages(candidates, requests),
         lambda: outputs.table("rejected_searches").replace(
             rejected_requests(read_table(spark, data_dir, "shop_requests"), SEARCH)
         ),
     )
 
-    with_facets = balanced_join(requests.select("request_id", "search_id"), facets, "search_id", "left", rescan=True)
     menu = catalog.categories.withColumn("pos", -F.col("sort_weight").cast("bigint")).agg(in_order("id"))
-    listed = _as_arrays(hits, "request_id", shop_ids="shop_id", distances_m="distance_m")
-    answered = with_facets.join(listed, "request_id", "left").select(
-        "request_id",
-        F.lit("ok").alias("status"),
-        *(F.coalesce(name, F.array()).alias(name) for name in ("shop_ids", "distances_m", "tags", "tag_counts")),
-        menu.scalar().alias("category_ids"),
-    )
+    shown = ["shop_ids", "distances_m", "tags", "tag_counts"]
+    answered = pages.select("request_id", F.lit("ok").alias("status"), *shown, menu.scalar().alias("category_ids"))
     refused = rejected.read().select("request_id", F.lit("rejected").alias("status"))
     return outputs.table("search_responses").replace(answered.unionByName(refused, allowMissingColumns=True)).read()
 
 
+def search_hits_hydrate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
+    """Answer every search request from a stored index, giving each hit as a whole shop with its parents nested.
+
+    The index only ranks; the values come from the catalogue tables, and a hit that they no longer hold is
+    left out. Without ``index_dir``, the output folder's own index is used, and built on first use.
+
+    Writes ``hydrated_hits``.
+    """
+    outputs, catalog = Outputs(spark, out_dir), read_catalog(spark, data_dir)
+    if not index_dir:
+        standing_index(outputs, data_dir)
+    hits = ranked_hits(*logged_searches(spark, data_dir, catalog, index_dir=index_dir or outputs.root))
+    whole = with_nested_parents(hits.join(catalog.shops.withColumnRenamed("id", "shop_id"), "shop_id"), catalog)
+    hydrated = whole.dropna(subset=["seller", "category"]).select(
+        "request_id", "pos", "shop_id", "distance_m", *SCHEMAS["shops"].names[1:], "seller", "category"
+    )
+    return outputs.table("hydrated_hits").replace(hydrated).read()
+
+
+def result_pages(candidates: Candidates, requests: DataFrame) -> DataFrame:
+    """Add each request's hits and facets as arrays. ``scores`` is null for a request that is ordered by price."""
+    hits, facets = side_by_side(
+        requests.sparkSession,
+        lambda: ranked_hits(candidates, requests),
+        lambda: materialize(_as_arrays(top_tags(candidates), "search_id", tags="tag", tag_counts="num")),
+    )
+    listed = _as_arrays(hits, "request_id", shop_ids="shop_id", scores="score", distances_m="distance_m")
+    pages = requests.drop("tags").join(facets, "search_id", "left").join(listed, "request_id", "left")
+    arrays = {name: F.coalesce(name, F.array()) for name in ("shop_ids", "scores", "distances_m", "tags", "tag_counts")}
+    return pages.withColumns(arrays | {"scores": F.when(in_default_order(), arrays["scores"])})
+
+
 def _as_arrays(ranked: DataFrame, key: str, **arrays: str) -> DataFrame:
     return ranked.groupBy(key).agg(*(in_order(column).alias(name) for name, column in arrays.items()))

@@ -2,6 +2,9 @@
 
 Every job works on the copy ``shops`` in its output folder and stores only the rows that it changes.
 A stopped run leaves that table as it was before or as it is after, never in between.
+
+Edits are remembered in ``shop_edits``, and the rows that they first met in ``shops_before_edits``. A new
+edit recomputes its shop from those, so a log may be run again or grow, in any order of ``write_id``.
 """
 
 from __future__ import annotations
@@ -20,12 +23,11 @@ from shopscout.operators.writes import (
     UPSERT,
     applicable,
     incomplete_replacements,
-    log_name,
     rows_after,
 )
 from shopscout.plans.forms import create_rows, working_copy
 from shopscout.session import side_by_side
-from shopscout.sources.outputs import Outputs
+from shopscout.sources.outputs import Outputs, StoredTable
 from shopscout.sources.schemas import SHOP_VALUES
 from shopscout.sources.tables import read_catalog, read_table
 
@@ -39,7 +41,7 @@ def shop_create(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     fields = REQUIRED_FIELDS["shop_create"]
     forms = with_bad_fields(_insertions(spark, data_dir, "create").select(ORIGIN, "submitted_at", *fields), fields)
     problem = F.when(F.col("bad_fields").isNotNull(), INVALID).otherwise(parent_problem())
-    checked = with_parents(forms, catalog, rescan=True).select(*forms.columns, problem.alias("problem"))
+    checked = with_parents(forms, catalog).select(*forms.columns, problem.alias("problem"))
 
     return with_parents(create_rows(Outputs(spark, out_dir), data_dir, "shops", checked), catalog).select(
         F.col(ORIGIN).alias("write_id"),
@@ -99,11 +101,35 @@ def _insertions(spark: SparkSession, data_dir: str, op: str) -> DataFrame:
 def _edit_shops(spark: SparkSession, data_dir: str, out_dir: str | None, *ops: str) -> DataFrame:
     outputs = Outputs(spark, out_dir)
     writes = read_table(spark, data_dir, "shop_writes").where(F.col("op").isin(*ops)).withColumnRenamed("shop_id", "id")
-    steps = [lambda: working_copy(outputs, data_dir, "shops"), lambda: log_name(writes)]
+    steps = [lambda: _apply_edits(outputs, working_copy(outputs, data_dir, "shops"), applicable(writes))]
     if REPLACE in ops:
         rejected = incomplete_replacements(writes).withColumn("reason", F.lit("incomplete"))
         steps.append(lambda: outputs.table("rejected_writes").replace(rejected))
-    table, batch, *_ = side_by_side(spark, *steps)
-    # A log must not run twice: a patch that missed an absent shop would find it the second time.
-    table.merge(rows_after(table.read(), writes), applicable(writes).select("id").distinct(), batch)
-    return table.read().drop(ORIGIN)
+    return side_by_side(spark, *steps)[0].read().drop(ORIGIN)
+
+
+def _apply_edits(outputs: Outputs, shops: StoredTable, edits: DataFrame) -> StoredTable:
+    """Edits count as done only once the shops hold them, so a run that stops at any point can be repeated.
+
+    A form or an import may take an id whose shop was deleted or never there. The ``origin_id`` of that new
+    shop sets it apart, so that it starts a history of its own.
+    """
+    done, starts = outputs.table("shop_edits"), outputs.table("shops_before_edits", "id")
+    fresh = edits.join(done.read(), "write_id", "left_anti") if done.exists() else edits
+    touched = fresh.select("id").distinct()
+    found = touched.join(shops.read().select("id", F.struct("*").alias("row")), "id", "left")
+    origin = F.col(f"row.{ORIGIN}")
+    if starts.exists():
+        known = starts.read().select(F.col("id").alias("known_id"), origin.alias("known_origin"))
+        is_known = (F.col("id") == F.col("known_id")) & (origin.isNull() | (origin == F.col("known_origin")))
+        begun = starts.merge(found.join(known, is_known, "left_anti")).read().join(touched, "id", "left_semi")
+    else:
+        begun = starts.replace(found).read()
+
+    origins, history = begun.select("id", origin.alias("current_origin")), fresh
+    if done.exists():
+        earlier = done.read().join(origins, "id").where(F.col(ORIGIN).eqNullSafe(F.col("current_origin")))
+        history = fresh.unionByName(earlier.select(*fresh.columns))
+    shops.merge(rows_after(begun.where(F.col("row").isNotNull()).select("row.*"), history), touched)
+    done.append(fresh.join(origins.toDF("id", ORIGIN), "id"))
+    return shops

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscout.operators.documents import with_shops
-from shopscout.operators.joins import balanced_join
 from shopscout.operators.requests import search_requests
 from shopscout.operators.substring import substring_hits, substring_matches, with_list_id
 from shopscout.sources.tables import read_catalog, read_table
@@ -44,5 +43,5 @@ def search_substring_tag_groups(spark: SparkSession, data_dir: str) -> DataFrame
     )
     matches = substring_matches(searches, read_table(spark, data_dir, "shops"))
     groups = matches.groupBy("list_id", "tags").agg(F.count("*").alias("num"))
-    named = balanced_join(groups, searches.select("list_id", "request_id"), "list_id")
+    named = groups.join(searches.select("list_id", "request_id"), "list_id")
     return named.select("request_id", "tags", "num")

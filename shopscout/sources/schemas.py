@@ -103,6 +103,8 @@ SCHEMAS = {
     ),
     "training_lines": _struct(line_id=ID, file_kind=TEXT, line=TEXT),
     "recall_lists": _struct(user_id=ID, shop_ids=TEXT, written_at=TIME),
+    "word_classes": _struct(word=TEXT, word_class=TEXT),
+    "search_phrases": _struct(phrase_id=ID, phrase=TEXT),
 }
 
 # The tables that the service's own database holds.

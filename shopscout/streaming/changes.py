@@ -49,15 +49,18 @@ def change_latest(
     counted = outputs.table("counted_changes", columns=_CHANGE_COLUMNS)
     latest = outputs.table("latest_changes", "table_name", "row_id", columns=f"{_CHANGE_COLUMNS}, changes bigint")
 
+    def per_row(rows: DataFrame) -> DataFrame:
+        combined = rows.groupBy(*latest.keys).agg(
+            F.max(F.struct("seq", "event_type", "executed_at")).alias("last"), F.sum("changes").alias("changes")
+        )
+        return combined.select(*latest.keys, "last.*", "changes")
+
     def compact(changes: DataFrame, batch: str) -> None:
         routed = routed_changes(changes).select(*latest.keys, "seq", "event_type", "executed_at")
         counted.append(unseen(routed, "seq", counted, batch), batch)
-        added = counted.written_by(batch).withColumn("changes", F.lit(1))
+        added = per_row(counted.written_by(batch).withColumn("changes", F.lit(1)))
         earlier = latest.read(before=batch).join(added, latest.keys, "left_semi")
-        combined = added.unionByName(earlier).groupBy(*latest.keys).agg(
-            F.max(F.struct("seq", "event_type", "executed_at")).alias("last"), F.sum("changes").alias("changes")
-        )
-        latest.merge(combined.select(*latest.keys, "last.*", "changes"), batch=batch)
+        latest.merge(per_row(added.unionByName(earlier)), batch=batch)
 
     for_each_change_batch(stream, stream.read(data_dir, "row_changes"), compact)
     return latest.read()

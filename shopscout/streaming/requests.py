@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shopscout.operators.candidates import Candidates, with_search_id
 from shopscout.operators.hits import ranked_hits
-from shopscout.operators.recall_lists import with_lists
+from shopscout.operators.lookups import may_be_among
+from shopscout.operators.recall_lists import DEFAULT_USER, latest_rows, with_lists
 from shopscout.operators.requests import RECOMMEND, SEARCH, rejected_requests, rejection, search_requests
 from shopscout.plans.search import open_index
 from shopscout.session import side_by_side
@@ -41,7 +42,7 @@ def search_stream(
     def answer(arrived: DataFrame, batch: str) -> None:
         fresh = unseen(search_requests(arrived), "request_id", hits, batch)
         requests = materialize(with_search_id(fresh), session=spark)
-        hits.append(ranked_hits(Candidates.find(index, requests), requests), batch)
+        hits.append(ranked_hits(Candidates.find(index, requests), requests).drop("score"), batch)
 
     def store(arrived: DataFrame, batch: str) -> None:
         side_by_side(
@@ -59,17 +60,21 @@ def recommend_stream(
 ) -> DataFrame:
     """Hand each arriving recommendation request its user's list, or the default list to strangers.
 
-    Appends to ``recommended_lists``. A request without a position is answered as rejected.
+    Appends to ``recommended_lists``. A request without a position is answered as rejected. The lists are
+    those stored when the job starts; they are compacted and sorted by user once, so a batch reads only its own.
     """
     outputs = Outputs(spark, out_dir)
     stream = Stream("recommend_stream", outputs, feed)
     answers = outputs.table("recommended_lists", columns="request_id bigint, source string, shop_ids array<bigint>")
+    latest = latest_rows(read_table(spark, data_dir, "recall_lists"))
+    lists = materialize(latest.repartitionByRange("user_id").sortWithinPartitions("user_id"))
 
     def store(arrived: DataFrame, batch: str) -> None:
         asked = arrived.where(F.col("endpoint") == RECOMMEND).withColumn("accepted", rejection().isNull())
         requests = unseen(asked.select("request_id", "user_id", "accepted"), "request_id", answers, batch)
         accepted = F.col("accepted")
-        answered = with_lists(requests, read_table(spark, data_dir, "recall_lists")).select(
+        wanted = may_be_among("user_id", asked.select("user_id").distinct()) | (F.col("user_id") == DEFAULT_USER)
+        answered = with_lists(requests, lists.where(wanted)).select(
             "request_id",
             F.when(accepted, F.col("source")).otherwise("rejected").alias("source"),
             F.when(accepted, F.col("ids")).alias("shop_ids"),

@@ -11,13 +11,13 @@ import pytest
 
 from shopscout.operators.writes import rows_after
 from shopscout.plans import forms, index, shop_writes
-from shopscout.sources.outputs import Outputs
+from shopscout.sources.outputs import Outputs, StoredTable
 from shopscout.sources.schemas import SHOP_VALUES, TEXT
 from shopscout.sources.tables import read_table
 from shopscout.streaming.members import user_register_stream
 from tests.compare import assert_same_rows, defined_rows, rows_of
 from tests.odd_tables import PASSWORDS, digest, random_write
-from tests.tables import NOON, shop, stored_rows, write_tables
+from tests.tables import NOON, category, seller, shop, stored_rows, write_tables
 
 
 def replay_one_by_one(shops, writes):
@@ -104,15 +104,67 @@ def test_applying_edits_twice_changes_nothing(spark, odd_dir, tmp_path, job):
     assert_same_rows(rows_of(job(spark, odd_dir, tmp_path)), defined_rows(odd_dir, job.__name__))
 
 
-def test_a_mixed_log_is_not_applied_a_second_time(spark, tmp_path):
-    def write(key, op, **values):
-        return {"write_id": key, "submitted_at": NOON, "op": op, "shop_id": 1, **values}
+def write(key, op, shop_id=1, **values):
+    return {"write_id": key, "submitted_at": NOON, "op": op, "shop_id": shop_id, **values}
 
-    log = [write(1, "patch", tags="too early"), write(2, "upsert", name="new")]
-    data_dir = write_tables(tmp_path / "in", shop_writes=log)
-    for _ in range(2):
-        result = shop_writes.shop_writes_apply(spark, data_dir, tmp_path / "out")
-        assert [(row.name, row.tags) for row in result.collect()] == [("new", "")]
+
+def test_old_writes_are_not_applied_a_second_time_and_late_ones_take_their_place(spark, tmp_path):
+    first = [write(2, "patch", tags="too early"), write(4, "upsert", name="new")]
+    grown = [*first, write(5, "upsert", 2, name="unrelated")]
+    runs = [
+        (first, {1: ("new", "")}),
+        (first, {1: ("new", "")}),
+        (grown, {1: ("new", ""), 2: ("unrelated", "")}),
+        ([write(1, "upsert", name="late")], {1: ("new", "too early"), 2: ("unrelated", "")}),
+    ]
+    for number, (log, expected) in enumerate(runs):
+        result = shop_writes.shop_writes_apply(spark, write_tables(tmp_path / str(number), shop_writes=log), tmp_path)
+        assert {row.id: (row.name, row.tags) for row in result.collect()} == expected
+
+
+def test_a_log_that_grows_in_any_order_across_a_crash_acts_as_one(spark, tmp_path, monkeypatch):
+    random = Random(3)
+    shops = [shop(key) for key in range(60)]
+    writes = [random_write(random, key) | {"shop_id": random.randrange(120)} for key in random.sample(range(9999), 900)]
+
+    def run(count):
+        data_dir = write_tables(tmp_path / str(count), shops=shops, shop_writes=writes[:count])
+        return shop_writes.shop_writes_apply(spark, data_dir, tmp_path / "out")
+
+    def stop(*_):
+        raise InterruptedError
+
+    run(300)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "append", stop)
+        run(600)
+    assert {row["id"]: row for row in rows_of(run(900))} == replay_one_by_one(shops, writes)
+
+
+def test_a_new_shop_under_a_used_id_is_not_touched_by_the_edits_before_it(spark, tmp_path):
+    log = [write(1, "delete", 2), write(2, "import", None, name="successor"), write(3, "patch", 2, tags="open")]
+    jobs = (shop_writes.shop_delete, shop_writes.shop_bulk_insert, shop_writes.shop_writes_apply)
+    for count, job in enumerate(jobs, 1):
+        data_dir = write_tables(tmp_path / str(count), shops=[shop(1), shop(2)], shop_writes=log[:count])
+        result = job(spark, data_dir, tmp_path)
+    assert {row.id: (row.name, row.tags) for row in result.collect()} == {1: ("shop 1", ""), 2: ("successor", "open")}
+
+
+def test_a_reindex_reports_the_catalogues_shops_whatever_the_documents_hold(spark, tmp_path):
+    def tables(name, shop_ids, *orders):
+        posts = [{"post_id": at, "submitted_at": NOON, "form": form, "seller_id": 1} for at, form in enumerate(orders)]
+        parents = {"sellers": [seller(1)], "categories": [category(1)]}
+        return write_tables(tmp_path / name, shops=list(map(shop, shop_ids)), form_posts=posts, **parents)
+
+    def run(data_dir):
+        reported = sorted(row.shop_id for row in index.seller_status_reindex(spark, data_dir, tmp_path).collect())
+        documents = index.document_table(Outputs(spark, tmp_path)).read()
+        return reported, {row.id: row.seller_disabled_flag for row in documents.collect()}
+
+    index.index_documents_build(spark, tables("earlier", [1, 3]), tmp_path)
+    switched_off = tables("off", [1, 2], "seller_down")
+    assert run(switched_off) == run(switched_off) == ([1, 2], {1: 1, 2: 1, 3: 0})
+    assert run(tables("on again", [1, 2], "seller_down", "seller_up")) == ([], {1: 0, 2: 0, 3: 0})
 
 
 def test_status_orders_reach_the_stored_sellers_and_documents(spark, odd_dir, tmp_path):

@@ -22,6 +22,7 @@ JOIN_HEAVY_JOBS = [
     "shop_writes_apply",
     "login_check",
     "tag_postings",
+    "tag_counts_stream",
 ]
 
 

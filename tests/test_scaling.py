@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 
 from shopscout.plans import listings, search
@@ -31,6 +33,28 @@ def test_searches_share_the_lists_of_popular_words(spark, data_dir):
     assert candidates.members().count() <= 11 * SIZE
 
 
+def test_many_keywords_made_of_frequent_words_share_their_pairs(spark, tmp_path):
+    """Every name and keyword has a word that all share, one of five trades, and one of two hundred streets."""
+
+    def list_rows(size):
+        random = Random(size)
+        texts = [f"shop trade{random.randrange(5)} street{random.randrange(200)}" for _ in range(size + size // 10)]
+        folder = write_tables(
+            tmp_path / str(size),
+            sellers=[seller(1)],
+            categories=[category(1)],
+            shops=[shop(key, name=text) for key, text in enumerate(texts[:size])],
+            shop_requests=[search_request(key, text) for key, text in enumerate(texts[size:])],
+        )
+        candidates, _ = search.logged_searches(spark, folder, read_catalog(spark, folder))
+        return candidates.members().count(), candidates.unscored().members().count()
+
+    (few, _), (many, by_price) = list_rows(SIZE), list_rows(10 * SIZE)
+    # A name of three words is in at most three sense lists, three pair lists and one surplus list.
+    assert many <= min(7 * 10 * SIZE, 16 * few)
+    assert by_price <= 3 * 10 * SIZE
+
+
 def test_a_rare_word_wins_among_shops_that_otherwise_tie(spark, data_dir):
     hits = search.search_relevance(spark, data_dir).where("request_id = 500").orderBy("pos")
     assert [row.shop_id for row in hits.collect()] == [500, *range(9)]

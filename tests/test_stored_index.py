@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from shopscout.plans.analysis import name_postings, tag_postings
-from shopscout.plans.search import search_index_build, search_response
+from shopscout.operators.search_index import SearchIndex
+from shopscout.plans.analysis import name_postings, tag_postings, term_statistics
+from shopscout.plans.search import search_index_build, search_relevance, search_response
 from shopscout.streaming.feed import Feed
-from shopscout.streaming.index_sync import postings_sync_stream
+from shopscout.streaming.index_sync import postings_sync_stream, search_index_sync_stream
 from shopscout.streaming.requests import search_stream
 from tests.compare import assert_same_rows, defined_rows, rows_of
+from tests.test_streams import deliver, overlapping_halves, run_until_crash
 
 ALL_AT_ONCE = Feed(files_per_batch=100)
 
@@ -29,3 +31,23 @@ def test_changes_reach_the_answers_through_the_synced_postings(spark, odd_dir, t
     hits = search_stream(spark, odd_dir, feed=ALL_AT_ONCE, index_dir=tmp_path)
 
     assert_same_rows(rows_of(hits), defined_rows(odd_dir, "hits_after_changes"))
+
+
+def test_a_synced_index_answers_like_a_rebuilt_one_and_shows_no_half_batch(spark, odd_dir, tmp_path, monkeypatch):
+    inbox, index_dir = tmp_path / "inbox", tmp_path / "out"
+    first, second = overlapping_halves(odd_dir, "row_changes")
+    search_index_build(spark, odd_dir, index_dir)
+    monkeypatch.delattr(SearchIndex, "build")
+
+    def sync():
+        return search_index_sync_stream(spark, odd_dir, index_dir, Feed(str(inbox)))
+
+    deliver(inbox, "row_changes", first)
+    run_until_crash(sync, "vocabulary", "after")
+    assert_same_rows(rows_of(term_statistics(spark, odd_dir, index_dir)), defined_rows(odd_dir, "term_statistics"))
+
+    deliver(inbox, "row_changes", second)
+    assert_same_rows(rows_of(sync()), defined_rows(odd_dir, "search_index_sync_stream"))
+    ranked = search_relevance(spark, odd_dir, index_dir).select("request_id", "pos", "shop_id", "score", "distance_m")
+    rebuilt = [{name: row[name] for name in ranked.columns} for row in defined_rows(odd_dir, "search_after_changes")]
+    assert_same_rows(rows_of(ranked), rebuilt)

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import json
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shopscout.jobs import JOBS
 from shopscout.sources.outputs import Outputs, VersionedFolder
 from shopscout.sources.search_server import SearchServer
-from shopscout.sources.tables import read_table
+from shopscout.sources.tables import read_table, table_path
 from shopscout.streaming.changes import change_feed_parse, shop_replica_stream
 from shopscout.streaming.feed import Feed
-from shopscout.streaming.index_sync import index_sync_stream
+from shopscout.streaming.index_sync import index_sync_stream, tag_counts_stream
 from shopscout.streaming.members import user_register_stream
 from tests.compare import assert_same_rows, defined_rows, rows_of
 from tests.tables import category, change, seller, shop, stored_rows, write_file, write_tables
@@ -168,6 +171,93 @@ def test_a_log_in_many_files_is_replayed_in_place_in_limited_batches(spark, odd_
     assert not (tmp_path / "out" / "replay").exists()
 
 
+def expected_keys(name, data_dir):
+    """What a stream must return once each, whatever its batches were, and how to read that off a row."""
+    if name == "click_scoring_stream":
+        return [row["impression_id"] for row in defined_rows(data_dir, "usable_impressions")], "impression_id"
+    outcomes = defined_rows(data_dir, "user_register")
+    return [row["telphone"] for row in outcomes if row["status"] == "created"], "telphone"
+
+
+def assert_complete(spark, name, data_dir, out_dir):
+    rows = rows_of(JOBS[name](spark, str(data_dir), out_dir, Feed(files_per_batch=9)))
+    if name == "index_sync_stream":
+        assert_same_rows(rows, defined_rows(str(data_dir), name))
+    else:
+        expected, key = expected_keys(name, str(data_dir))
+        assert sorted(row[key] for row in rows) == sorted(expected) != []
+
+
+def copy_without(data_dir, log, folder):
+    return shutil.copytree(data_dir, folder, ignore=shutil.ignore_patterns(f"{log}.parquet"))
+
+
+@pytest.mark.parametrize(
+    ("name", "log"),
+    [
+        ("click_scoring_stream", "impressions"),
+        ("index_sync_stream", "row_changes"),
+        ("user_register_stream", "form_posts"),
+    ],
+)
+def test_a_stored_log_may_grow_from_one_file_to_four_between_runs(spark, odd_dir, tmp_path, name, log):
+    data_dir, rows = copy_without(odd_dir, log, tmp_path / "in"), stored_rows(odd_dir, log)
+    for parts in ([0], [1], [2, 3]):
+        for part in parts:
+            deliver(data_dir / f"{log}.parquet", log, rows[part::4])
+        assert_complete(spark, name, data_dir, tmp_path / "out")
+
+
+def test_a_log_in_one_file_may_be_replaced_and_may_become_a_folder(spark, odd_dir, tmp_path):
+    log, rows = "impressions", stored_rows(odd_dir, "impressions")
+    data_dir, moved = (copy_without(odd_dir, log, tmp_path / name) for name in ("in 100%", "moved"))
+    for count in (len(rows) // 3, len(rows) // 2):
+        write_file(table_path(data_dir, log), log, rows[:count])
+        assert_complete(spark, "click_scoring_stream", data_dir, tmp_path / "out")
+    assert_complete(spark, "click_scoring_stream", data_dir, tmp_path / "out")
+    assert len(Outputs(spark, tmp_path / "out").folder("replay/click_scoring_stream").versions()) == 2
+
+    for part in range(4):
+        deliver(moved / f"{log}.parquet", log, rows[part::4])
+    assert_complete(spark, "click_scoring_stream", moved, tmp_path / "out")
+
+
+def test_a_file_that_changes_within_a_watched_folder_stops_the_job(spark, tmp_path):
+    rows = [change(seq, "shop", "INSERT", shop(seq)) for seq in (1, 2)]
+    path = tmp_path / "row_changes.parquet" / "0.parquet"
+    write_file(path, "row_changes", rows[:1])
+    change_feed_parse(spark, tmp_path, tmp_path / "out")
+    write_file(path, "row_changes", rows)
+    with pytest.raises(ValueError, match="0.parquet has changed"):
+        change_feed_parse(spark, tmp_path, tmp_path / "out")
+
+
+def test_a_change_to_one_shop_reads_only_a_small_part_of_the_stored_shops(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "2000")
+    data_dir = write_tables(tmp_path / "in", shops=[shop(0)], sellers=[seller(1)], categories=[category(1)])
+    copies = read_table(session, data_dir, "shops").withColumn("id", F.explode(F.sequence("id", F.lit(39_999))))
+    Outputs(session, data_dir).table("shops").replace(copies.withColumn("tags", F.lit("old")))
+    feed = Feed(str(tmp_path / "inbox"))
+    deliver(tmp_path / "inbox", "row_changes", [change(1, "shop", "UPDATE", shop(5, tags="new"))])
+    tag_counts_stream(session, data_dir, tmp_path / "out", feed)
+
+    # The test spoils the data pages of all files without the changed shop, so a job that reads any of them fails.
+    stored = list(tmp_path.glob("out/**/*shops/*-full/*.parquet"))
+    unrelated = [path for path in stored if 7 not in pq.read_table(path, columns=["id"])["id"].to_pylist()]
+    for path in unrelated:
+        content = path.read_bytes()
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        path.write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
+        path.with_name(f".{path.name}.crc").unlink()
+    deliver(tmp_path / "inbox", "row_changes", [change(2, "shop", "UPDATE", shop(7, tags="new"))])
+
+    counts = tag_counts_stream(session, data_dir, tmp_path / "out", feed)
+
+    assert len(unrelated) == len(stored) - 2 >= 38
+    assert {row.tag: row.num for row in counts.collect()} == {"old": 39_998, "new": 2}
+
+
 def test_any_streaming_source_can_feed_a_job(spark, odd_dir, tmp_path):
     log = read_table(spark, odd_dir, "row_changes")
     log.write.json(str(tmp_path / "messages"))

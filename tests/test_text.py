@@ -83,6 +83,70 @@ def test_the_full_cut_resolves_overlaps_and_marks_numbers(spark, data_dir):
     assert len(cuts[6]) == 40_001
 
 
+# Names cut by hand. Their words are listed, and so are the traps: words that straddle a right break.
+HAND_CUT = [
+    "兰州 牛肉 面馆",
+    "兰州 牛肉 火锅",
+    "重庆 火锅 总店",
+    "重庆 面馆",
+    "北京 烤鸭 总店",
+    "北京 大学 咖啡",
+    "大学 生活 超市",
+    "生活 超市 三号 店",
+    "南京 市场 小吃",
+    "南京 长江 大桥 酒店",
+    "长江 酒店 二楼",
+    "海鲜 市场",
+    "上海 鲜花 市场",
+    "上海 鲜花 和 蛋糕",
+    "蛋糕 的 故事",
+    "美发 中心",
+    "健身 中心 24小时",
+    "美发 会所",
+    "健身 会所 第二 分店",
+    "小吃 分店 8折",
+    "the 咖啡 bar 3f",
+    "一百元 烤鸭",
+    "三文鱼 寿司 两份",
+    "大桥 小吃 街",
+]
+TRAPS = "肉面 学生 京市 市长 海鲜 花市 发中 发会 心理 店二 三文".split()
+
+
+def test_the_full_cut_agrees_with_cuts_made_by_hand(spark, tmp_path):
+    listed = {word for name in HAND_CUT for word in name.split() if re.fullmatch("三文鱼|[^一二两三第0-9a-z]{2,}", word)}
+    shops = [shop(key, name=re.sub(" (?=[^a-z3])", "", name)) for key, name in enumerate(HAND_CUT)]
+    folder = write_tables(tmp_path, shops=shops, lexicon=[{"word": word} for word in {*listed, *TRAPS}])
+
+    cuts = lists(analysis.name_segmentation_full(spark, folder), "text_id", lambda row: row.token)
+
+    assert [" ".join(cuts[key]) for key in range(len(HAND_CUT))] == HAND_CUT
+
+
+def test_phrases_are_cut_with_the_function_words_of_their_table(spark, tmp_path):
+    classes = {"numeral": ["俩", "〇"], "measure": ["桌", " KM "], "stop": ["有没有", "NEAR", ""], "other": ["火"]}
+    phrases = ["有没有俩桌火锅", "火锅 near 3km 3kms", "有没有俩桌火锅", None, "？"]
+    folder = write_tables(
+        tmp_path,
+        lexicon=[{"word": "火锅"}],
+        word_classes=[{"word": word, "word_class": name} for name, words in classes.items() for word in words * 2],
+        search_phrases=[{"phrase_id": key, "phrase": phrase} for key, phrase in enumerate(phrases)],
+    )
+
+    cuts = lists(analysis.phrase_segmentation(spark, folder), "phrase_id", lambda row: f"{row.token}/{row.kind}")
+
+    asking = ["有没有/stop", "俩桌/quantity", "火锅/word"]
+    assert cuts == {0: asking, 1: ["火锅/word", "near/stop", "3km/quantity", "3kms/latin"], 2: asking}
+
+
+def test_a_long_chain_of_overlapping_words_is_cut_whole(spark, tmp_path):
+    folder = write_tables(tmp_path, lexicon=[{"word": "哈哈"}], shop_requests=[search_request(1, "哈" * 60_001)])
+
+    assert {row.term for row in analysis.keyword_terms(spark, folder).select("term").collect()} == {"哈哈", "哈"}
+    tokens = analysis.name_segmentation_full(spark, folder).groupBy("token").count()
+    assert dict(tokens.collect()) == {"哈哈": 30_000, "哈": 1}
+
+
 def test_the_full_cut_keeps_every_letter_once_and_in_order(spark, odd_dir):
     names = analysis.name_segmentation_full(spark, odd_dir).where("source = 'shop'")
     cuts = lists(names, "text_id", lambda row: row.token)
