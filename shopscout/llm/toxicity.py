@@ -31,13 +31,13 @@ _AFFIX_BYTES = 4
 _LONG_PREFIX_BYTES = 6
 _FEATURE_SLOTS = 1 << 18
 
-# A cue for toxicity has at least this share of its contexts in toxic documents, and stands in so many of them.
-_CUE_PRECISION = 0.9
-_CUE_DOCUMENTS = 2
+# A cue for toxicity is at least this many times as frequent in toxic documents, and stands in so many of them.
+_CUE_LIFT = 20
+_CUE_DOCUMENTS = 3
 
 _SEQUENCE_TOKENS = 32
 _PENALTY = 0.05
-_ITERATIONS = 80
+_ITERATIONS = 50
 
 _RESULT = "score double, spans array<struct<start: bigint, end: bigint, probability: double>>"
 
@@ -51,7 +51,7 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_bytes: int = 4 << 20, max_tokens: int = 200_000
+    docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_bytes: int = 4 << 20, max_tokens: int = 120_000
 ) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, label: 1 toxic, 0 clean, and optionally spans).
 
@@ -164,12 +164,13 @@ def _tags_from_spans(texts: Texts, words: Words, rows: Sequence[Row]) -> np.ndar
 def _tags_from_cues(words: Words, hashes: np.ndarray, n_clean: int) -> np.ndarray:
     """Tag the words of toxic documents that carry a cue. The first ``n_clean`` documents are the clean ones.
 
-    Copies are no evidence: a context counts once, and a document of mostly known contexts not at all.
+    Repeats are no evidence: a word counts once per context and once per document, and a document of
+    mostly known contexts not at all.
     """
     docs = owners_of(words.offsets)
-    counted = np.zeros(len(docs), bool)
-    counted[np.unique(mix(mix(hashes[_PREVIOUS]) + hashes[_WORD]) + hashes[_NEXT], return_index=True)[1]] = True
+    counted = _is_first(mix(mix(hashes[_PREVIOUS]) + hashes[_WORD]) + hashes[_NEXT])
     counted &= (2 * np.bincount(docs, counted, len(words.offsets) - 1) >= np.diff(words.offsets))[docs]
+    counted &= _is_first(hashes[_WORD] + docs.astype(np.uint64))
     in_toxic = docs >= n_clean
     toxic, clean = counted & in_toxic, counted & ~in_toxic
     tags = np.zeros(len(docs), bool)
@@ -183,13 +184,20 @@ def _tags_from_cues(words: Words, hashes: np.ndarray, n_clean: int) -> np.ndarra
         misses = in_clean.searchsorted(cues, "right") - in_clean.searchsorted(cues)
         documents = np.bincount(np.unique(numbers << 32 | docs[toxic]) >> 32)
         precision = hits / (hits + misses)
-        # The log-likelihood ratio against chance must exceed what the best of so many cues reaches by luck.
         surprise = hits * np.log(precision / toxic_share) + misses * np.log((1 - precision + 1e-12) / (1 - toxic_share))
-        telling = (precision >= _CUE_PRECISION) & (documents >= _CUE_DOCUMENTS) & (surprise > np.log(len(cues)))
+        telling = (hits * (1 - toxic_share) >= _CUE_LIFT * misses * toxic_share) & (documents >= _CUE_DOCUMENTS)
+        # The log-likelihood ratio against chance must exceed what the best of so many cues reaches by luck.
+        telling &= surprise > np.log(len(cues))
         tags[in_toxic] |= np.isin(row[in_toxic], cues[telling])
     return tags
 
 
+def _is_first(values: np.ndarray) -> np.ndarray:
+    is_first = np.zeros(len(values), bool)
+    is_first[np.unique(values, return_index=True)[1]] = True
+    return is_first
+
+
 def _training_sequences(tags: np.ndarray, offsets: np.ndarray, max_tokens: int) -> tuple[np.ndarray, np.ndarray]:
     """The words of short stretches drawn at random, up to half of them with a toxic word, and their bounds."""
     cuts = np.union1d(offsets, np.arange(0, len(tags), _SEQUENCE_TOKENS))
