@@ -100,11 +100,9 @@ def test_splitting_busy_users_and_shops_does_not_change_the_factors(spark, shuff
     whole = RatingBlocks.of(read_ratings(spark, sample_dir))
     split = RatingBlocks.of(read_ratings(shuffling_spark, sample_dir), piece_size=100)
 
-    for side in ("user", "shop"):
-        assert whole.cells.where(f"{side}_split").isEmpty()
-        cells = split.cells.toPandas()
-        busiest = cells[cells[f"{side}_id"] == cells[f"{side}_id"].mode()[0]]
-        assert busiest[f"{side}_block"].nunique() > 1
+    assert whole.rows.where("split_ids > 0").isEmpty()
+    with_pieces = dict(split.rows.where("split_ids > 0").groupBy("side").count().collect())
+    assert with_pieces["user"] > 1 and with_pieces["shop"] > 1
     one, other = (RecallModel.fit(layout).factors.toPandas().sort_values(["side", "id"]) for layout in (whole, split))
     assert one.drop(columns="factors").to_numpy().tolist() == other.drop(columns="factors").to_numpy().tolist()
     np.testing.assert_allclose(np.stack(one.factors), np.stack(other.factors), atol=1e-7)
