@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 from typing import Any
 
@@ -19,6 +19,8 @@ from shopscout.sources.outputs import StoredTable
 from shopscout.sources.search_server import SearchServer
 from shopscout.streaming.feed import Feed
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
 def _json_file(path: str) -> dict[str, str]:
     return json.loads(Path(path).read_text(encoding="utf-8"))
@@ -35,7 +37,7 @@ _HELP = {
     "data_dir": "folder of the input tables",
     "out_dir": "folder for what the job stores",
     "model_dir": "folder of the saved model",
-    "index_dir": "output folder of search_index_build, to search without analysing the catalogue again",
+    "index_dir": "output folder that holds search_index, to search without analysing the catalogue again",
     "dump_dir": "folder with a subfolder of text files per table",
     "catalog_dir": "folder of shops, sellers and categories, if not the data folder",
     "name_postings_dir": "output folder that holds name_postings",
@@ -85,12 +87,12 @@ _COMPOSITES: dict[str, tuple[type, dict[str, tuple[str, Callable[[str], Any], st
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="shopscout", description="Run one job of the shop directory on Spark.")
+def build_parser(jobs: Jobs = JOBS, program: str = "shopscout") -> argparse.ArgumentParser:
+    """The parser for a set of jobs."""
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         described = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
@@ -105,13 +107,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str = "shopscout") -> None:
     """Run the job that the arguments name."""
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shopscout").setLevel(logging.INFO)
 
-    given = vars(build_parser().parse_args(argv))
-    job, master, result_dir = JOBS[given.pop("job")], given.pop("master"), given.pop("result_dir", None)
+    given = vars(build_parser(jobs, program).parse_args(argv))
+    job, master, result_dir = jobs[given.pop("job")], given.pop("master"), given.pop("result_dir", None)
     for name, (build, fields) in _COMPOSITES.items():
         chosen = {field: given.pop(f"{name}.{field}") for field in fields if f"{name}.{field}" in given}
         if chosen:
