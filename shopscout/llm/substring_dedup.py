@@ -142,7 +142,8 @@ def _cut_passages(marked: DataFrame, window: int, most_windows: int) -> DataFram
             start = start + texts.offsets[source]
             # Repeated rows give the same runs twice, so runs may overlap.
             reached = np.maximum.accumulate(start + size)
-            heads = np.flatnonzero(np.append(True, (start[1:] > reached[:-1]) | (home[1:] != home[:-1])))
+            apart = (start[1:] > reached[:-1]) | (home[1:] != home[:-1]) | (source[1:] != source[:-1])
+            heads = np.flatnonzero(np.append(True, apart))
             ends = reached[np.append(heads[1:], len(start)) - 1]
             pieces = -((start[heads] - ends) // most_windows)
             head = heads.repeat(pieces)
