@@ -45,8 +45,12 @@ def test_job_matches_its_definition(spark, sample_dir, odd_dir, empty_dir, name)
     assert odd_rows > 0
 
 
-def test_results_are_the_same_when_keywords_count_as_very_long(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(candidates, "MOST_SENSES_TO_SPLIT", 2)
+@pytest.mark.parametrize(
+    ("limit", "value"),
+    [("MOST_SENSES_TO_SPLIT", 2), ("MOST_SHOPS_OF_A_RARE_SENSE", 0), ("MOST_SHOPS_OF_A_RARE_SENSE", 9999)],
+)
+def test_results_are_the_same_whichever_kinds_of_list_a_keyword_gets(spark, odd_dir, monkeypatch, limit, value):
+    monkeypatch.setattr(candidates, limit, value)
     names = ["search_response", "search_candidates", "search_category_boost"]
     side_by_side(spark, *(partial(check, spark, name, odd_dir) for name in names))
 

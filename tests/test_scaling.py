@@ -34,11 +34,11 @@ def test_searches_share_the_lists_of_popular_words(spark, data_dir):
 
 
 def test_many_keywords_made_of_frequent_words_share_their_pairs(spark, tmp_path):
-    """Every name and keyword has a word that all share, one of five trades, and one of two hundred streets."""
+    """Every name and keyword has a word that all share, one of twenty trades, and one of thirty streets."""
 
     def list_rows(size):
         random = Random(size)
-        texts = [f"shop trade{random.randrange(5)} street{random.randrange(200)}" for _ in range(size + size // 10)]
+        texts = [f"shop trade{random.randrange(20)} street{random.randrange(30)}" for _ in range(size + size // 10)]
         folder = write_tables(
             tmp_path / str(size),
             sellers=[seller(1)],
