@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopscout.cli import main
 from shopscout.llm.byte_bpe import round_trip
 from shopscout.llm.corpus import read_corpus_table, variant
 from shopscout.llm.decontamination import find_contamination
@@ -90,3 +91,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run}, program="corpus_pipeline")
