@@ -1,6 +1,6 @@
 """Cross-polytope hashing of directions (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt 2015).
 
-A hash function turns a unit vector by three rounds of random sign flips and Hadamard transforms, and
+A hash function turns a unit vector three times, by random sign flips and a Hadamard transform, and
 names the signed axis that is then nearest. A table's bucket is the outcome of a few such functions.
 """
 
@@ -10,11 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-_ROUNDS = 3
+_TURNS = 3
 
 
 class CrossPolytopeHash(NamedTuple):
-    """The sign flips by function, round, dimension and table, and how many axes each function looks at."""
+    """The sign flips by function, turn, dimension and table, and how many axes each function looks at."""
 
     signs: np.ndarray
     axes: tuple[int, ...]
@@ -25,7 +25,7 @@ class CrossPolytopeHash(NamedTuple):
         padded = 1 << max(dimensions - 1, 1).bit_length()
         full, rest = divmod(bits, padded.bit_length())
         axes = (padded,) * full + ((1 << rest - 1,) if rest else ())
-        signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), (len(axes), _ROUNDS, padded, tables, 1))
+        signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), (len(axes), _TURNS, padded, tables, 1))
         return cls(signs, axes)
 
     @property

@@ -5,8 +5,8 @@ of them must contain one of the window's rarest few, its *prefix*; for full cont
 shingle. Documents are joined with the prefixes only. A match fixes where the window would have to lie,
 the length and position bounds discard those that do not fit there, and the rest are compared word by word.
 
-Documents are read twice, to count shingles and to probe, and never shuffled. A bitmap of bounded size
-holds back nearly all shingles that would find no partner, so the benchmark itself may be of any size.
+Documents are read twice, to count shingles and to probe, and never shuffled. A Bloom filter of bounded
+size holds back nearly all shingles that would find no partner, so the benchmark itself may be of any size.
 """
 
 from __future__ import annotations
@@ -21,15 +21,11 @@ from pyspark.sql import functions as F
 
 from shopscout.llm.arrays import offsets_of, owners_of, ranges
 from shopscout.llm.batches import Batches, list_column, portions, texts_of
+from shopscout.llm.bloom import bloom_filter, passing
 from shopscout.llm.corpus import staged, text_bytes, text_rows
 from shopscout.llm.words import LETTERS_AND_DIGITS, Words, run_hashes, shingles, split_words
 from shopscout.sources.scratch import materialize
 
-# The bitmap has about one 64-bit cell per shingle, within these bounds: 512 KB to 32 MB.
-_BITMAP_CELLS = (1 << 16, 1 << 22)
-# A shingle sets three bits of its cell, chosen by these parts of its hash.
-_BIT_SHIFTS = (32, 38, 44)
-
 _PROBES_PER_BATCH = 20_000
 _PROBE_COLUMNS = "doc_id bigint, variant int, n_words bigint, shingle bigint, at bigint, context array<binary>"
 
@@ -59,7 +55,7 @@ def find_contamination(
         in_use = of_items.select(F.least(F.size("words"), F.lit(shingle_words))).distinct()
         widths = sorted(width for (width,) in in_use.collect())
         prefixes = materialize(_prefixes(texts, materialize(windows), widths, containment))
-        scanned = materialize(_probe(texts, _bitmap(prefixes), widths, window_words))
+        scanned = materialize(_probe(texts, bloom_filter(prefixes.select("shingle")), widths, window_words))
         found = materialize(_verify(scanned.join(prefixes, "shingle"), window_words, shingle_words))
         return _summarise(scanned.where(F.col("shingle").isNull()), found, of_items)
 
@@ -95,12 +91,12 @@ def _item_windows(benchmark: DataFrame, window_words: int, shingle_words: int) -
 def _prefixes(texts: DataFrame, windows: DataFrame, widths: Sequence[int], containment: float) -> DataFrame:
     """For each window, the shingles of which an occurrence needs one: the rarest in the whole corpus."""
     postings = windows.select("words", F.posexplode("shingles").alias("offset", "shingle"))
-    bitmap = _bitmap(postings)
+    bloom = bloom_filter(postings.select("shingle"))
 
     def count_shingles(batches: Batches) -> Batches:
         for batch in portions(batches):
             words = split_words(texts_of(batch["text"]), LETTERS_AND_DIGITS)
-            for _, hashes in _sifted(words, bitmap.value, widths):
+            for _, hashes in _sifted(words, bloom.value, widths):
                 yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["shingle", "count"])
 
     # Counting the windows too spreads them over different shingles where the corpus has none of theirs.
@@ -114,33 +110,19 @@ def _prefixes(texts: DataFrame, windows: DataFrame, widths: Sequence[int], conta
     return ordered.select("words", needed.alias("needed"), F.inline(prefix)).drop("count")
 
 
-def _bitmap(rows: DataFrame) -> Broadcast:
-    """A Bloom filter of the ``shingle`` column."""
-    least, most = _BITMAP_CELLS
-    size, shingle = min(max(1 << rows.count().bit_length(), least), most), F.col("shingle")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in _BIT_SHIFTS))
-    filled = rows.groupBy(shingle.bitwiseAND(size - 1).alias("cell")).agg(F.bit_or(bits).alias("bits")).toArrow()
-    cells = np.zeros(size, np.int64)
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return rows.sparkSession.sparkContext.broadcast(cells)
-
-
-def _sifted(words: Words, bitmap: np.ndarray, widths: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The first words and the hashes of the shingles that the bitmap lets through, in bounded portions."""
+def _sifted(words: Words, bloom: np.ndarray, widths: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The first words and the hashes of the shingles that the filter lets through, in bounded portions."""
     word_hashes = words.hashes()
     for width in widths:
         hashes = run_hashes(word_hashes, width).view(np.int64)
-        cells = bitmap[hashes & (len(bitmap) - 1)]
-        starts = np.flatnonzero(cells)
-        for shift in _BIT_SHIFTS:
-            starts = starts[cells[starts] >> (hashes[starts] >> shift & 63) & 1 == 1]
+        starts = passing(bloom, hashes)
         starts = starts[starts + width <= words.offsets[np.searchsorted(words.offsets, starts, "right")]]
         for first in range(0, len(starts), _PROBES_PER_BATCH):
             some = starts[first : first + _PROBES_PER_BATCH]
             yield some, hashes[some]
 
 
-def _probe(texts: DataFrame, bitmap: Broadcast, widths: Sequence[int], window_words: int) -> DataFrame:
+def _probe(texts: DataFrame, bloom: Broadcast, widths: Sequence[int], window_words: int) -> DataFrame:
     """A row without a shingle for each document, and one for each shingle that may be in a prefix.
 
     The shingle begins ``at`` a word of the document, and ``context`` has all words less than a window away.
@@ -152,7 +134,7 @@ def _probe(texts: DataFrame, bitmap: Broadcast, widths: Sequence[int], window_wo
             counted = batch.select(["doc_id", "variant"]).append_column("n_words", pa.array(np.diff(words.offsets)))
             nothing = pa.nulls(len(batch), pa.int64())
             yield _with_probes(counted, nothing, nothing, pa.nulls(len(batch), pa.list_(pa.binary())))
-            for starts, hashes in _sifted(words, bitmap.value, widths):
+            for starts, hashes in _sifted(words, bloom.value, widths):
                 docs = np.searchsorted(words.offsets, starts, "right") - 1
                 firsts = np.maximum(starts - window_words + 1, words.offsets[docs])
                 sizes = np.minimum(starts + window_words, words.offsets[docs + 1]) - firsts

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from shopscout.llm.arrays import offsets_of, ranges, run_bounds
 from shopscout.llm.batches import Batches, group_offsets, portion_bounds, whole_groups
-from shopscout.llm.components import connected_components, relabel
 from shopscout.llm.corpus import staged, text_rows
 from shopscout.llm.shingle_sets import SIGNATURE_WORDS, profiles, shingle_set
+from shopscout.operators.components import connected_components, relabel
 from shopscout.operators.joins import task_count
 from shopscout.sources.scratch import materialize
 

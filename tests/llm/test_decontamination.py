@@ -33,7 +33,8 @@ def brute_force(doc_id, text, items, size, width, containment):
                 if shared >= math.ceil(containment * len(places)):
                     hit.update(range(start, start + len(window)))
                     found.add(item_id)
-    spans = zip(sorted(at for at in hit if at - 1 not in hit), sorted(at + 1 for at in hit if at + 1 not in hit), strict=True)
+    starts, ends = sorted(at for at in hit if at - 1 not in hit), sorted(at + 1 for at in hit if at + 1 not in hit)
+    spans = zip(starts, ends, strict=True)
     return doc_id, len(own), len(hit), tuple(spans), tuple(sorted(found - {None}))
 
 
@@ -56,7 +57,8 @@ def test_results_equal_brute_force_on_repetitive_and_odd_rows(shuffling_spark, s
     docs = [(at, f"{repetitive(at % 20)}{chance.choice(items)[1] or ''} {repetitive(at % 7)}") for at in range(70)]
     docs += [docs[3], (4, "lonely"), (None, "no id, LONELY"), (None, "clean"), (80, None), (81, "")]
     docs += [(82, "ends in two"), (83, "words begin it")]
-    found = find_contamination(documents(shuffling_spark, docs), benchmark(shuffling_spark, items), size, width, containment)
+    tables = documents(shuffling_spark, docs), benchmark(shuffling_spark, items)
+    found = find_contamination(*tables, size, width, containment)
     assert results(found) == Counter(brute_force(*doc, items, size, width, containment) for doc in docs)
 
 

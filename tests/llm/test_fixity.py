@@ -51,14 +51,16 @@ def records_in(folder):
 
 def test_odd_pages_are_archived_whole_and_a_true_copy_has_the_same_root(spark, tmp_path):
     long_page, tricky = prose(random.Random(1), 400_000), "\r\n\r\nWARC/1.1\r\né"
-    rows = [(1, "http://a/", long_page), (2, "http://a/é x\r\nA: b", tricky), (None, None, None), (3, "", ""), (3, "", "")]
+    rows = [(1, "http://a/", long_page), (2, "http://a/é x\r\nA: b", tricky)]
+    rows += [(None, None, None), (3, "", ""), (3, "", "")]
     files = write_warc(pages(spark, rows), str(tmp_path / "first"), DATE, file_bytes=1000).collect()
     assert sum(row.records for row in files) == 5
     expected = [("about:blank", "")] * 3 + [("http://a/", long_page), ("http://a/%C3%A9%20x%0D%0AA:%20b", tricky)]
     assert sorted(records_in(tmp_path / "first")) == expected
 
     shutil.copytree(tmp_path / "first", tmp_path / "second")
-    first, second = (build_tree(spark, str(tmp_path / name), str(tmp_path / f"{name}.tree")) for name in ("first", "second"))
+    first = build_tree(spark, str(tmp_path / "first"), str(tmp_path / "first tree"))
+    second = build_tree(spark, str(tmp_path / "second"), str(tmp_path / "second tree"))
     assert root_hash(first) == root_hash(second) is not None
     # Nothing below equal roots is looked at, so false leaves go unnoticed.
     forged = second.withColumn("hash", F.when(F.col("level") == RECORD_LEVEL, F.lit(b"")).otherwise(F.col("hash")))
@@ -73,13 +75,14 @@ def test_stretches_cover_a_damaged_file_and_find_every_untouched_record(start, l
     parts = members("a", 5, size=100)
     whole = b"".join(parts)
     damaged = whole[:start] + inserted + whole[start + lost :]
-    found = [(damaged[part.offset : part.offset + part.length], part.readable) for part in stretches(io.BytesIO(damaged))]
+    found = [(damaged[part.offset :][: part.length], part.readable) for part in stretches(io.BytesIO(damaged))]
     assert b"".join(stored for stored, _ in found) == damaged
     assert all((part, True) in found for part in parts if part in damaged)
 
 
 def test_every_kind_of_damage_is_located(spark, tmp_path):
-    intact, rotten, shortened, lost = members("intact", 60), members("rotten", 90), members("short", 3), members("lost", 1)
+    intact, rotten = members("intact", 60), members("rotten", 90)
+    shortened, lost = members("short", 3), members("lost", 1)
     flipped = rotten[50][:900] + bytes([rotten[50][900] ^ 4]) + rotten[50][901:]
     rewritten = gzip.compress(gzip.decompress(rotten[89]).replace(b"2024", b"1999"))
     primary = write_files(tmp_path / "primary", intact=intact, rotten=rotten, short=shortened, lost=lost)

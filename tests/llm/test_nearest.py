@@ -86,4 +86,5 @@ def test_an_empty_side_gives_no_rows(spark):
 def test_the_job_finds_nine_in_ten_true_neighbours(spark, sample_dir):
     rows = read_corpus_table(spark, sample_dir, "embeddings").collect()
     ids, matrix = [row.vec_id for row in rows], np.array([row.embedding for row in rows])
-    assert checked_recall(nearest_embeddings(spark, sample_dir), ids, matrix, [at for at in ids if at % 20 == 0], 20) >= 0.9
+    query_ids = [at for at in ids if at % 20 == 0]
+    assert checked_recall(nearest_embeddings(spark, sample_dir), ids, matrix, query_ids, 20) >= 0.9

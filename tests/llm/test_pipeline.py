@@ -45,7 +45,8 @@ def data_dir(tmp_path_factory):
 
 
 def kept_by(stage, spark, data_dir, rows):
-    docs = documents(spark, rows).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("bigint")})
+    others = {"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("bigint")}
+    docs = documents(spark, rows).withColumns(others)
     result = stage(spark, docs, data_dir)
     assert result.dtypes == docs.dtypes
     kept = result.collect()
@@ -76,7 +77,8 @@ def test_the_near_duplicate_stage_on_odd_rows(spark, data_dir):
 
 def test_the_passage_stage_on_odd_rows(spark, data_dir):
     untouched = [(1, PASSAGE), (1, PASSAGE), (3, None), (4, ""), (5, LONG_TEXT)]
-    kept = kept_by(corpus_pipeline.cut_repeated_passages, spark, data_dir, [*untouched, (2, PASSAGE), (None, f"é{PASSAGE}!")])
+    repeating = [(2, PASSAGE), (None, f"é{PASSAGE}!")]
+    kept = kept_by(corpus_pipeline.cut_repeated_passages, spark, data_dir, untouched + repeating)
     assert kept == Counter([*untouched, (None, "é!")])
 
 

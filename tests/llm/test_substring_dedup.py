@@ -20,6 +20,7 @@ from shopscout.llm.jobs import repeated_substrings
 from shopscout.llm.substring_dedup import remove_repeats
 from shopscout.llm.suffix_array import suffix_array
 from tests.llm.made_up import CLASHING, documents, prose, words
+from tests.test_lost_executors import losing_shuffle_output
 
 FEW_SYMBOLS = st.lists(st.sampled_from([b"\x00", b"a", b"ab", b"abb", b"b", b"\xff"]), max_size=150).map(b"".join)
 
@@ -115,10 +116,11 @@ def test_an_empty_table_gives_no_rows(spark):
     assert not results(remove_repeats(documents(spark, [])))
 
 
-def test_the_job_reports_the_sizes_that_brute_force_gives(spark, tiny_dir):
+def test_the_job_reports_what_brute_force_gives_although_tasks_are_repeated(spark, tiny_dir):
     docs = sorted(map(tuple, read_corpus_table(spark, tiny_dir, "documents").select("doc_id", "text").collect()))
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (_, text), (doc_id, spans, kept) in zip(docs, brute_force(docs, 100), strict=True)
     ]
-    assert sorted(map(tuple, repeated_substrings(spark, tiny_dir).collect())) == expected
+    with losing_shuffle_output(spark):
+        assert sorted(map(tuple, repeated_substrings(spark, tiny_dir).collect())) == expected

@@ -18,6 +18,7 @@ from shopscout.llm.corpus import read_corpus_table
 from shopscout.llm.jobs import WORD_TOKENIZER, token_store_round_trip, tokenizer_path
 from shopscout.llm.token_store import read_index, read_tokens, write_token_store
 from tests.llm.made_up import documents, prose
+from tests.test_lost_executors import losing_shuffle_output
 
 ODD_TEXTS = [None, "", " \n ", "It's 42°C… ΟΔΟΣ İ", "é ́a b\x1cc\x00", "a<|endoftext|> b", "x" * 5000]
 
@@ -36,7 +37,8 @@ def expected_rows(rows, tokenizer_file, end_id):
 
 
 def read_back(spark, folder):
-    return [tuple(row) for row in sorted(read_tokens(read_index(spark, folder), folder).collect(), key=lambda r: r.start)]
+    rows = read_tokens(read_index(spark, folder), folder).collect()
+    return [tuple(row) for row in sorted(rows, key=lambda row: row.start)]
 
 
 @pytest.mark.parametrize("remembered_bytes", [0, 1 << 20])
@@ -50,7 +52,9 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(tokenizer_file, monkey
         assert all(map(np.array_equal, by_word.encode(column), whole.encode(column)))
 
 
-@pytest.mark.parametrize(("name", "by_word", "end_id"), [(WORD_TOKENIZER, True, 1), ("byte_bpe_50k.json", False, 70_000)])
+@pytest.mark.parametrize(
+    ("name", "by_word", "end_id"), [(WORD_TOKENIZER, True, 1), ("byte_bpe_50k.json", False, 70_000)]
+)
 def test_odd_rows_come_back_in_the_order_of_their_ids(spark, tmp_path, name, by_word, end_id):
     chance = random.Random(2)
     rows = [(None, "no id"), (-5, prose(chance, 50_000)), *enumerate(ODD_TEXTS), (9, "a"), (9, "a"), (9, "b")]
@@ -94,10 +98,11 @@ def test_a_short_document_is_one_small_frame_that_needs_the_right_dictionary(spa
         read_tokens(entry, str(store)).collect()
 
 
-def test_the_job_reports_what_the_files_hold(spark, tiny_dir, tokenizer_file):
+def test_the_job_reports_what_the_files_hold_although_tasks_are_repeated(spark, tiny_dir, tokenizer_file):
     rows = sorted(map(tuple, read_corpus_table(spark, tiny_dir, "documents").select("doc_id", "text").collect()))
     expected = [
         (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         for doc_id, start, ids in expected_rows(rows, tokenizer_file, 1)
     ]
-    assert sorted(map(tuple, token_store_round_trip(spark, tiny_dir).collect())) == expected
+    with losing_shuffle_output(spark):
+        assert sorted(map(tuple, token_store_round_trip(spark, tiny_dir).collect())) == expected
