@@ -118,13 +118,14 @@ def _membership(profiled: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _shared_postings(sets: DataFrame) -> DataFrame:
-    """``group``, ``size``, ``position`` and ``token`` for the prefix tokens that more than one group has."""
+    """``group``, ``size``, ``position`` and ``token`` for the prefix tokens that more than one member has."""
 
     def build() -> DataFrame:
-        groups = materialize(sets.select("group", "size", "prefix").distinct())
-        postings = groups.select("group", "size", F.posexplode("prefix").alias("position", "token"))
-        shared = materialize(postings.groupBy("token").count().where("count > 1").select("token"))
-        return postings.join(shared, "token", "left_semi")
+        groups = materialize(sets.groupBy("group", "size", "prefix").count())
+        postings = groups.select("group", "size", "count", F.posexplode("prefix").alias("position", "token"))
+        holders = postings.groupBy("token").agg(F.sum("count").alias("members"))
+        shared = materialize(holders.where("members > 1").select("token"))
+        return postings.drop("count").join(shared, "token", "left_semi")
 
     return staged(sets.sparkSession, build)
 

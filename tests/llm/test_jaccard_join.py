@@ -7,14 +7,13 @@ import random
 from collections import Counter
 from fractions import Fraction
 
-import pyarrow as pa
 import pytest
 
-from shopscout.llm.components import connected_components
 from shopscout.llm.corpus import text_rows
 from shopscout.llm.jaccard_join import similar_pairs, similarity_components
 from shopscout.llm.shingle_sets import profiles
-from tests.llm.made_up import documents, prose, table, words
+from tests.llm.made_up import documents, prose, words
+from tests.test_components import components_of
 
 
 def set_of(text, width):
@@ -30,14 +29,6 @@ def links_of(sets, percent):
     ]
 
 
-def components_of(nodes, links):
-    smallest = {node: node for node in nodes}
-    for a, b, *_ in links:
-        low, high = sorted((smallest[a], smallest[b]))
-        smallest = {node: low if label == high else label for node, label in smallest.items()}
-    return smallest
-
-
 def families(seed):
     """Near copies on both sides of any threshold, a drifting chain, and texts that differ in common phrases only."""
     chance, texts = random.Random(seed), []
@@ -79,12 +70,21 @@ def test_pairs_and_membership_lose_no_link(spark):
 def test_ties_at_the_threshold_odd_ids_and_very_long_texts(spark):
     long_text = prose(random.Random(1), 120_000)
     rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i"), (2, "a b c d e f g h i"), (3, "a b c d e f g h z")]
-    rows += [(None, rows[0][1]), (5, "p q"), (6, "p q"), (6, "r s"), (7, "r s"), (8, long_text), (9, f"{long_text} end")]
+    rows += [(None, rows[0][1]), (5, "p q"), (6, "p q"), (6, "r s"), (7, "r s")]
+    rows += [(8, long_text), (9, f"{long_text} end")]
     found = similarity_components(documents(spark, rows), 1, 0.9).select("doc_id", "component_id")
     expected = [(1, 1), (2, 1), (2, 1), (3, 3), (None, None), (5, 5), (6, 5), (6, 5), (7, 5), (8, 8), (9, 8)]
     assert Counter(map(tuple, found.collect())) == Counter(expected)
 
 
+def test_members_of_a_lone_group_link_although_neither_links_with_its_first(spark):
+    common = [f"common{at}" for at in range(15)]
+    tails = {1: common[:7], 2: common[7:14], 3: common[8:]}
+    rows = [(doc_id, " ".join(["x", "y", "z", *tail])) for doc_id, tail in tails.items()]
+    found = similarity_components(documents(spark, [*rows, (4, " ".join(common * 50))]), 1, 0.8)
+    assert {row.doc_id: row.component_id for row in found.collect()} == {1: 1, 2: 2, 3: 2, 4: 4}
+
+
 def test_a_passage_that_all_texts_share_is_in_no_prefix(spark):
     chance = random.Random(2)
     passage = prose(chance, 100)
@@ -95,12 +95,3 @@ def test_a_passage_that_all_texts_share_is_in_no_prefix(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert similarity_components(documents(spark, [])).collect() == []
-
-
-def test_components_of_paths_stars_and_loops(spark):
-    shuffled = random.Random(3).sample(range(100, 140), 40)
-    links = [*itertools.pairwise(range(20)), *itertools.pairwise(shuffled), *((99, at) for at in range(50, 70))]
-    links += [(200, 200), (1, 0)]
-    found = connected_components(table(spark, links, left=pa.int64(), right=pa.int64()))
-    expected = components_of({node for link in links for node in link}, links)
-    assert sorted(map(tuple, found.collect())) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
