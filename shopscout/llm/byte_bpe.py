@@ -95,15 +95,18 @@ class _Codec:
         ids, offsets = array("i"), [0]
         for text in texts.to_pylist():
             for piece in safe_pieces(text.decode(errors="replace"), piece_chars):
-                if len(piece) <= 2 * piece_chars:
-                    ids.fromlist(self.splitting.encode_ordinary(piece))
-                    continue
-                # The library's own matcher runs out of stack on a very long run of white space.
-                for match in regex.finditer(SPLIT_PATTERN, piece):
-                    ids.fromlist(self.unsplit.encode_ordinary(match[0]))
+                ids.fromlist(self._ids(piece))
             offsets.append(len(ids))
         return list_column(np.frombuffer(ids, np.int32), np.array(offsets))
 
+    def _ids(self, piece: str) -> list[int]:
+        try:
+            return self.splitting.encode(piece, disallowed_special=())
+        except ValueError:
+            # The library's own matcher runs out of stack on a very long run of white space.
+            matches = regex.finditer(SPLIT_PATTERN, piece)
+            return [token for match in matches for token in self.unsplit.encode_ordinary(match[0])]
+
     def decode(self, token_ids: pa.Array) -> pa.Array:
         ids, offsets = list_parts(token_ids)
         ids = ids.fill_null(-1).to_numpy()
