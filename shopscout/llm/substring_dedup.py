@@ -26,6 +26,7 @@ from shopscout.llm.anchors import AnchorRuns, anchor_runs
 from shopscout.llm.arrays import eight_bytes_at, offsets_of, owners_of, ranges, run_bounds
 from shopscout.llm.batches import (
     Batches,
+    Texts,
     binary_column,
     group_offsets,
     list_parts,
@@ -192,9 +193,12 @@ def _judge_pack(pack: pa.RecordBatch, window: int) -> Batches:
     counts = np.diff(offsets) - window + 1
     starts_window = np.zeros(len(data), bool)
     starts_window[ranges(offsets[:-1], counts)] = True
-    order = suffix_array(data)
+    suspect = _may_repeat(Texts(data, offsets), window)
+    positions = ranges(offsets[:-1][suspect], np.diff(offsets)[suspect])
+    order = positions[suffix_array(data[positions])]
     order = order[starts_window[order]]
-    is_first = np.zeros(len(data), bool)
+    is_first = starts_window.copy()
+    is_first[order] = False
     is_first[np.minimum.reduceat(order, np.flatnonzero(~_equals_previous(data, order, window)))] = True
 
     dealt = pack["block"].to_numpy() >= 0
@@ -208,6 +212,15 @@ def _judge_pack(pack: pa.RecordBatch, window: int) -> Batches:
         yield _located(pack, offsets, rows[firsts], starts, ends).append_column("text", text)
 
 
+def _may_repeat(passages: Texts, window: int) -> np.ndarray:
+    """Which passages share an anchor of most of a window's length. The others came here for a shorter phrase."""
+    parts = anchor_runs(passages, window, window - window // 6)
+    runs = AnchorRuns(*map(np.concatenate, zip(*parts, strict=True)))
+    _, numbers = np.unique(runs.anchor, return_inverse=True)
+    is_shared = np.bincount(numbers, runs.grams)[numbers] > 1
+    return np.bincount(runs.text[is_shared], minlength=len(passages.offsets) - 1) > 0
+
+
 def _equals_previous(data: np.ndarray, order: np.ndarray, window: int) -> np.ndarray:
     """Whether each suffix in ``order`` shares its first ``window`` bytes with the one before it."""
     step = 8 if window >= 8 else 1
