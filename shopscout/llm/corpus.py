@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shopscout.session import side_by_side
-from shopscout.sources.files import size_of
+from shopscout.sources.files import join_path, size_of
 from shopscout.sources.scratch import materialize, scratch_path, scratch_scope
 from shopscout.sources.tables import table_path
 
@@ -60,7 +60,12 @@ def text_rows(docs: DataFrame) -> DataFrame:
 
 
 def staged(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Store the result of a computation of several steps, and free everything that led to it.
+    """``staged_tables`` for a single result."""
+    return staged_tables(spark, lambda: [build()])[0]
+
+
+def staged_tables(spark: SparkSession, build: Callable[[], Sequence[DataFrame]]) -> list[DataFrame]:
+    """Store the results of a computation of several steps, and free everything that led to them.
 
     Each step stores its output in the shared folder, so its shuffle files can go as soon as it ends.
     """
@@ -68,11 +73,12 @@ def staged(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         with scratch_scope(spark):
-            rows = build()
-            rows.write.parquet(path)
+            results = {join_path(path, str(number)): rows for number, rows in enumerate(build())}
+            for folder, rows in results.items():
+                rows.write.parquet(folder)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, cleanup_before)
-    return spark.read.schema(rows.schema).parquet(path)
+    return [spark.read.schema(rows.schema).parquet(folder) for folder, rows in results.items()]
 
 
 def sample_documents(docs: DataFrame, eligible: DataFrame, max_docs: int, max_bytes: int) -> list[Row]:

@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 
 from shopscout.llm.arrays import offsets_of, ranges, run_bounds
 from shopscout.llm.batches import Batches, group_offsets, portion_bounds, whole_groups
-from shopscout.llm.corpus import staged, text_rows
+from shopscout.llm.bloom import bloom_filter, passes
+from shopscout.llm.corpus import staged, staged_tables, text_rows
 from shopscout.llm.shingle_sets import SIGNATURE_WORDS, profiles, shingle_set
 from shopscout.operators.components import connected_components, relabel
 from shopscout.operators.joins import task_count
 from shopscout.sources.scratch import materialize
 
 # A pass tries this many times as many partners for each group as the one before.
-_PARTNER_GROWTH = 8
+_PARTNER_GROWTH = 64
 _PAIRS_AT_ONCE = 1 << 17
 
 _TILE = ["token", "row", "column"]
@@ -51,8 +52,7 @@ def similarity_components(
     texts, least = text_rows(docs), _as_fraction(threshold)
 
     def build() -> DataFrame:
-        profiled, sets = _distinct_sets(texts, shingle_words, least)
-        shared = _shared_postings(sets)
+        profiled, sets, shared = _index(texts, shingle_words, least)
         members = sets.select("member", "group", "signature", F.col("member").alias("component"))
         leaders = materialize(sets.groupBy("group").agg(F.min("member").alias("leader")))
         led = members.join(leaders, "group")
@@ -62,9 +62,9 @@ def similarity_components(
         copies = _membership(profiled, sets).toDF("left", "right")
         labels = connected_components(links.select("left", "right").union(copies))
 
-        for passes in count(1):
+        for done in count(1):
             current = materialize(relabel(members, labels, "component"))
-            pairs = _group_pairs(shared, current, least, tile_groups, _PARTNER_GROWTH**passes, whole=True)
+            pairs = _group_pairs(shared, current, least, tile_groups, _PARTNER_GROWTH**done, whole=True)
             if pairs.isEmpty():
                 break
             links = _verify(_expand(pairs, current), texts, shingle_words, least).select("left", "right")
@@ -88,11 +88,11 @@ def similar_pairs(
     Documents without shingles or id are in neither. Unlike components, links can be quadratically many.
     """
     texts, least = text_rows(docs), _as_fraction(threshold)
-    profiled, sets = _distinct_sets(texts, shingle_words, least)
+    profiled, sets, shared = _index(texts, shingle_words, least)
 
     def build() -> DataFrame:
         members = sets.select("member", "group", "signature", F.col("group").alias("component"))
-        across = _group_pairs(_shared_postings(sets), members, least, tile_groups, None, whole=True).drop("has_more")
+        across = _group_pairs(shared, members, least, tile_groups, None, whole=True).drop("has_more")
         within = members.groupBy(*_GROUP).count().where("count > 1").select(*_GROUP, *_GROUP)
         return _verify(_expand(across.union(within), members), texts, shingle_words, least)
 
@@ -105,29 +105,36 @@ def _as_fraction(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
-def _distinct_sets(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The profiles of all rows, and one ``member`` with its ``group`` for each distinct set."""
-    profiled = materialize(profiles(texts, width, threshold))
-    usable = profiled.where("size > 0 AND doc_id IS NOT NULL")
-    sets = usable.groupBy("set_key", "size", "prefix", "signature").agg(F.min("doc_id").alias("member"))
-    return profiled, materialize(sets.withColumn("group", F.xxhash64("size", "prefix")))
+def _index(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's ``set_key``, one ``member`` with its ``group`` for each distinct set, and the groups' postings."""
+
+    def build() -> list[DataFrame]:
+        profiled = materialize(profiles(texts, width, threshold).withColumn("group", F.xxhash64("size", "prefix")))
+        usable = profiled.where("size > 0 AND doc_id IS NOT NULL")
+        sets = usable.groupBy("set_key", "group", "signature").agg(F.min("doc_id").alias("member"))
+        has_several = F.min(F.xxhash64("set_key")) != F.max(F.xxhash64("set_key"))
+        groups = usable.groupBy("group", "size", "prefix").agg(has_several.alias("has_several"))
+        return [profiled.select("doc_id", "size", "set_key"), sets, groups]
+
+    profiled, sets, groups = staged_tables(texts.sparkSession, build)
+    return profiled, sets, _shared_postings(groups)
 
 
 def _membership(profiled: DataFrame, sets: DataFrame) -> DataFrame:
     return profiled.where("doc_id IS NOT NULL").join(sets, "set_key").select("doc_id", "member")
 
 
-def _shared_postings(sets: DataFrame) -> DataFrame:
+def _shared_postings(groups: DataFrame) -> DataFrame:
     """``group``, ``size``, ``position`` and ``token`` for the prefix tokens that more than one member has."""
 
     def build() -> DataFrame:
-        groups = materialize(sets.groupBy("group", "size", "prefix").count())
-        postings = groups.select("group", "size", "count", F.posexplode("prefix").alias("position", "token"))
-        holders = postings.groupBy("token").agg(F.sum("count").alias("members"))
+        postings = groups.select("group", "size", "has_several", F.posexplode("prefix").alias("position", "token"))
+        holders = postings.groupBy("token").agg(F.sum(F.when(F.col("has_several"), 2).otherwise(1)).alias("members"))
         shared = materialize(holders.where("members > 1").select("token"))
-        return postings.drop("count").join(shared, "token", "left_semi")
+        likely = postings.drop("has_several").where(passes(bloom_filter(shared), F.col("token")))
+        return likely.join(shared, "token", "left_semi")
 
-    return staged(sets.sparkSession, build)
+    return staged(groups.sparkSession, build)
 
 
 def _group_pairs(
@@ -152,7 +159,8 @@ def _group_pairs(
 
     def build() -> DataFrame:
         posted = materialize(groups.join(shared.select("group").distinct(), "group", "left_semi"))
-        tiles = _tiles(shared.join(posted, "group"), tile_groups, whole)
+        # Signatures are wide, so they join the postings only after the closed lists are gone.
+        tiles = _tiles(shared.join(posted.select(*_GROUP), "group"), tile_groups, whole).join(posted, _GROUP)
         ordered = tiles.repartition(task_count(shared.sparkSession), *_TILE).sortWithinPartitions(*_TILE, *_GROUP)
         columns = ", ".join(f"{name} bigint" for name in (*_sided("left"), *_sided("right")))
         return ordered.mapInArrow(filter_group_pairs, f"{columns}, has_more boolean").distinct()
@@ -248,8 +256,8 @@ def _verify(candidates: DataFrame, texts: DataFrame, width: int, threshold: Frac
     def build() -> DataFrame:
         ends = [F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")]
         pairs = materialize(candidates.where("left != right").select(*ends).distinct())
-        needed = materialize(pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct())
-        fetched = materialize(texts.select("doc_id", "text").join(needed, "doc_id", "left_semi").distinct())
+        needed = bloom_filter(pairs.select(F.explode(F.array(F.xxhash64("left"), F.xxhash64("right")))))
+        fetched = materialize(texts.select("doc_id", "text").where(passes(needed, F.xxhash64("doc_id"))).distinct())
         for side in ("right", "left"):
             pairs = pairs.join(fetched.toDF(side, f"{side}_text"), side)
         return pairs.mapInArrow(compare_texts, "left bigint, right bigint, intersection bigint, union bigint")
