@@ -26,6 +26,7 @@ SCHEMAS = {
 _UNDIVIDED_BYTES = 4 << 20
 _LEAST_TASK_BYTES = 1 << 19
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -37,7 +38,13 @@ class LabelledSample(NamedTuple):
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with at least the columns in ``SCHEMAS``. One too small to keep all cores busy is dealt out."""
+    """Read a table with at least the columns in ``SCHEMAS``. One too small to keep all cores busy is dealt out.
+
+    Unless the session says otherwise, it is set to hand texts to Python in small batches. Spark's default
+    would hold several copies of ten thousand documents per task outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
     path = table_path(data_dir, name)
     rows, size, cores = spark.read.parquet(path), size_of(spark, path), spark.sparkContext.defaultParallelism
     tasks = min(size // _LEAST_TASK_BYTES, cores)
