@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscout.cli import main
+from shopscout.llm.bloom import bloom_filter, passes
 from shopscout.llm.byte_bpe import round_trip
 from shopscout.llm.corpus import read_corpus_table, variant
 from shopscout.llm.decontamination import find_contamination
@@ -36,14 +37,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     found = similarity_components(docs, shingle_words=5, threshold=0.8)
     counted = found.groupBy("doc_id", "component_id").count()
     unusual = materialize(counted.where((F.col("doc_id") != F.col("component_id")) | (F.col("count") > 1)))
-    rows = docs.select(F.struct("*").alias("row"))
+    # Most documents are in no group, and need no shuffle.
+    hashed = F.xxhash64(F.col("doc_id").cast("bigint"))
+    may_be_unusual = passes(bloom_filter(unusual.select(hashed)), hashed)
+    rows = docs.where(may_be_unusual).select(F.struct("*").alias("row"))
     same_id = F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
     kept, repeated = rows.join(unusual, same_id, "left_anti"), unusual.where("doc_id <=> component_id")
     if not repeated.isEmpty():
         identity = [F.col("row.doc_id"), F.when(F.col("row.doc_id").isNull(), F.col("row.text"))]
         first = F.min_by("row", F.to_json("row")).alias("row")
         kept = kept.union(rows.join(repeated, same_id, "left_semi").groupBy(*identity).agg(first).select("row"))
-    return kept.select("row.*")
+    return docs.where(~may_be_unusual).union(kept.select("row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
