@@ -10,17 +10,20 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import accumulate, combinations, pairwise
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopscout.llm.fp_growth import label_rules
 from shopscout.sources.scratch import materialize, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 
+# Stands between tokens of which a rule needs any one. No token contains it.
+EITHER = "|"
+
 _URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _TOKEN = r"[\p{L}\p{N}]+"
 
@@ -34,7 +37,10 @@ class SiteRule(NamedTuple):
 
 
 class TokenRule(NamedTuple):
-    """A verdict on the URLs that have all ``tokens``, the rarest of which comes first."""
+    """A verdict on the URLs that have all ``tokens``, the rarest of which comes first.
+
+    An entry such as ``host:a|path:b`` is met by any one of its tokens.
+    """
 
     verdict: str
     tokens: list[str]
@@ -72,46 +78,35 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(*map(marked, ("host", "path", "query"), _url_parts(url))))
 
 
-def mine_token_rules(
-    labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.9, max_tokens: int = 8
-) -> list[TokenRule]:
+def mine_token_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.9) -> list[TokenRule]:
     """Mine rules from all distinct rows of ``labelled`` (url, verdict), the most trusted first.
 
-    A URL enters with the ``max_tokens`` of its frequent tokens that say most about the verdict. So
-    however long URLs are, there are at most ``2 ** max_tokens / min_support`` rules. Rows with a null URL
-    or another verdict than allow or block are ignored, and no rows give no rules.
+    A URL enters with all its frequent tokens. Tokens that occur in exactly the same rows give the same
+    rules, so they are mined as one item and returned as alternatives. Rows with a null URL or another
+    verdict than allow or block are ignored, and no rows give no rules.
     """
+    spark = labelled.sparkSession
     usable = labelled.select("url", "verdict").where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
-    with scratch_scope(labelled.sparkSession):
+    with scratch_scope(spark):
         examples = materialize(usable.distinct())
-        total, blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
-        if not total:
+        total = examples.count()
+        min_urls = math.ceil(min_support * total)
+        # Each token carries a digest of its row, and not a copy of a URL that may be very long.
+        example = F.unhex(F.sha2(F.concat("verdict", "url"), 256)).alias("example")
+        tokens = examples.select("*", example).select("example", "verdict", F.explode(url_tokens(F.col("url"))))
+        tokens = tokens.toDF("example", "label", "token")
+        items = _frequent_items(tokens, min_urls)
+        if not items:
             return []
-        tokens = examples.withColumn("token", F.explode(url_tokens(F.col("url"))))
-        leverage = F.abs(F.count_if(F.col("verdict") == BLOCK) - F.count("*") * (blocked / total))
-        counted = tokens.groupBy("token").agg(F.count("*").alias("urls"), leverage.alias("leverage"))
-        frequent = materialize(counted.where(F.col("urls") >= math.ceil(min_support * total)))
-        telling = F.slice(F.sort_array(F.collect_list(F.struct("leverage", "token")), asc=False), 1, max_tokens)
-        chosen = tokens.join(frequent, "token").groupBy("url", "verdict").agg(telling["token"].alias("tokens"))
-        baskets = materialize(chosen.select(F.array_append("tokens", F.col("verdict")).alias("items")))
-        n_baskets = baskets.count()
-        if not n_baskets:
-            return []
-        # URLs without a frequent token have no basket, but count towards the support.
-        model = FPGrowth(minSupport=min(min_support * total / n_baskets, 1), minConfidence=min_confidence).fit(baskets)
-        verdict = F.col("consequent")[0]
-        found = model.associationRules.where(verdict.isin(ALLOW, BLOCK)).withColumn("verdict", verdict).collect()
-        singles = model.freqItemsets.where(F.size("items") == 1)
-        urls = dict(singles.select(F.col("items")[0], "freq").collect())
+        numbers = spark.createDataFrame([(item[0], at) for at, item in enumerate(items)], "token string, item int")
+        numbered = tokens.join(F.broadcast(numbers), "token")
+        baskets = numbered.groupBy("example", "label").agg(F.sort_array(F.collect_list("item")).alias("items"))
+        found = label_rules(baskets, min_urls, min_confidence).collect()
 
+    names = [EITHER.join(item) for item in items]
     rules = [
-        TokenRule(
-            row.verdict,
-            sorted(row.antecedent, key=lambda token: (urls[token], token)),
-            row.confidence,
-            row.support * n_baskets / total,
-        )
-        for row in found
+        TokenRule(verdict, [names[at] for at in sorted(pattern, reverse=True)], confidence, hits / total)
+        for verdict, pattern, hits, confidence in found
     ]
     return sorted(_without_redundant(rules), key=lambda rule: (-rule.confidence, -rule.support, rule.tokens, rule))
 
@@ -125,17 +120,29 @@ def filter_urls(
     the token rule where one decided. A null, empty or unparsable URL gets the default; a long one is
     read whole. Null ids and repeated rows pass through, and other columns are ignored.
     """
+    # Equally trusted rules that are listed by their tokens share a tier, in which the tokens that a URL has decide.
+    # So an alternative does not move ahead with the others of its entry.
+    steps = (
+        (rule.confidence, rule.support) != (following.confidence, following.support) or rule.tokens > following.tokens
+        for rule, following in pairwise(token_rules)
+    )
+    tiers = list(accumulate(steps, initial=0))
     entries = [
-        (rule.tokens[0], (place, rule.verdict, rule.tokens, rule.confidence)) for place, rule in enumerate(token_rules)
+        (place, tiers[place], rule.verdict, [entry.split(EITHER) for entry in rule.tokens], rule.confidence)
+        for place, rule in enumerate(token_rules)
     ]
-    index = pages.sparkSession.createDataFrame(
-        entries, "token string, mined struct<place: int, verdict: string, tokens: array<string>, confidence: double>"
+    rules = pages.sparkSession.createDataFrame(
+        entries, "place int, tier int, verdict string, needs array<array<string>>, confidence double"
     )
+    index = rules.select(F.explode(F.col("needs")[0]).alias("token"), "place")
     judged = apply_site_rules(pages, site_rules)
     undecided = judged.where(F.col("rule").isNull()).select("url").distinct()
     probes = undecided.withColumn("own", url_tokens(F.col("url"))).withColumn("token", F.explode("own"))
-    matches = probes.join(F.broadcast(index), "token").where(F.size(F.array_except("mined.tokens", "own")) == 0)
-    best = matches.groupBy("url").agg(F.min("mined").alias("mined"))
+    candidates = probes.join(F.broadcast(index), "token").join(F.broadcast(rules), "place")
+    met = F.transform("needs", lambda either: F.array_min(F.array_intersect("own", either)))
+    matches = candidates.withColumn("tokens", met).where(F.forall("tokens", lambda token: token.isNotNull()))
+    mined = F.struct("tier", "tokens", "place", "verdict", "confidence")
+    best = matches.groupBy("url").agg(F.min(mined).alias("mined"))
     return judged.join(materialize(best), "url", "left").select(
         "page_id",
         "host",
@@ -152,6 +159,18 @@ def _url_parts(url: Column) -> tuple[Column, Column, Column]:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path, query
 
 
+def _frequent_items(tokens: DataFrame, min_urls: int) -> list[list[str]]:
+    """The frequent tokens, grouped by the examples that have them, the most frequent group first.
+
+    A set of examples is known by its size and two sums of 64 digest bits each, which add up before the shuffle.
+    """
+    parts = (F.conv(F.hex(F.substring("example", start, 8)), 16, 10).cast("decimal(38,0)") for start in (1, 9))
+    counted = tokens.groupBy("token").agg(F.count("*").alias("urls"), F.array(*map(F.sum, parts)).alias("sums"))
+    groups = counted.where(F.col("urls") >= min_urls).groupBy("urls", "sums").agg(F.collect_list("token"))
+    ordered = sorted(((urls, sorted(group)) for urls, _, group in groups.collect()), reverse=True)
+    return [group for _, group in ordered]
+
+
 def _without_redundant(rules: list[TokenRule]) -> list[TokenRule]:
     """Drop each rule that a part of its tokens already gives with at least the same confidence."""
     confidence = {(rule.verdict, frozenset(rule.tokens)): rule.confidence for rule in rules}

@@ -95,6 +95,81 @@ def test_many_tokens_that_always_go_together_do_not_explode(spark):
     assert 0 < len(mine_token_rules(labelled(spark, rows), min_support=0.1)) <= 9
 
 
+def brute_force(baskets, min_urls):
+    """The rules of (words, verdict) pairs, the most trusted first, from counting every combination of words."""
+    with_verdict, urls = Counter(), Counter()
+    for words, verdict in baskets:
+        for size in range(1, len(words) + 1):
+            for part in map(frozenset, itertools.combinations([f"path:{word}" for word in words], size)):
+                with_verdict[part, verdict] += 1
+                urls[part] += 1
+    frequent = {key: count / urls[key[0]] for key, count in with_verdict.items() if count >= min_urls}
+    sure = {key: confidence for key, confidence in frequent.items() if confidence >= 0.9}
+    rules = [
+        TokenRule(
+            verdict,
+            sorted(part, key=lambda token: (urls[frozenset([token])], token)),
+            confidence,
+            with_verdict[part, verdict] / len(baskets),
+        )
+        for (part, verdict), confidence in sure.items()
+        if not any(p < part and v == verdict and c >= confidence for (p, v), c in sure.items())
+    ]
+    return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+
+
+def spelled_out(rules):
+    return sorted(
+        (rule.verdict, sorted(tokens), rule.confidence, round(rule.support, 12))
+        for rule in rules
+        for tokens in itertools.product(*(entry.split("|") for entry in rule.tokens))
+    )
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_urls_with_many_frequent_tokens_are_mined_and_judged_whole(spark, seed):
+    chance, baskets = random.Random(seed), []
+    for _ in range(200):
+        words = {word for word in "abcdefghij" if chance.random() < 0.75}
+        words |= {"y", "z"} if "a" in words else set()
+        baskets.append((sorted(words), BLOCK if chance.random() < (0.93 if words >= set("abc") else 0.2) else ALLOW))
+    assert sum(len(words) > 8 for words, _ in baskets) > 100
+    rows = [(f"http:///{'/'.join(words)}#{at}", verdict) for at, (words, verdict) in enumerate(baskets)]
+
+    mined, expected = mine_token_rules(labelled(spark, rows), min_support=0.05), brute_force(baskets, 10)
+
+    assert spelled_out(mined) == spelled_out(expected) != []
+    unseen = [chance.sample("abcdefghijyz", chance.randint(3, 11)) for _ in range(200)]
+    judged = filter_urls(pages(spark, enumerate(f"http:///{'/'.join(words)}" for words in unseen)), [], mined)
+    for row in judged.collect():
+        own = {f"path:{word}" for word in unseen[row.page_id]}
+        first = next((rule for rule in expected if own >= set(rule.tokens)), TokenRule(ALLOW, [], None, None))
+        assert (row.verdict, row.confidence) == (first.verdict, first.confidence)
+        assert set(row.tokens or []) == set(first.tokens)
+
+
+def test_any_one_of_the_tokens_that_always_go_together_decides(spark):
+    steps = [f"step{at}" for at in range(60)]
+    rows = [(f"http://a/{'/'.join(steps)}?{at}", BLOCK) for at in range(50)]
+    rows += [(f"http://b/?{at}", ALLOW) for at in range(50)]
+    mined = mine_token_rules(labelled(spark, rows), min_support=0.1)
+
+    urls = [*(f"http://c/{step}" for step in steps), "http://b/step0"]
+    judged = filter_urls(pages(spark, enumerate(urls)), [], mined).orderBy("page_id").collect()
+
+    expected = [*((BLOCK, [f"path:{step}"]) for step in steps), (ALLOW, ["host:b"])]
+    assert [(row.verdict, row.tokens) for row in judged] == expected
+
+
+def test_deeply_nested_paths_give_all_their_rules_without_exploding(spark):
+    steps = [f"step{at}" for at in range(60)]
+    rows = [(f"http:///{'/'.join(steps[: at + 1])}", BLOCK if at >= 30 else ALLOW) for at in range(60)]
+    expected = [
+        TokenRule(BLOCK, [f"path:step{at}"], min(30 / (60 - at), 1), min(30, 60 - at) / 60) for at in range(27, 58)
+    ]
+    assert spelled_out(mine_token_rules(labelled(spark, rows), min_support=0.05)) == spelled_out(expected)
+
+
 def test_empty_tables_give_no_rules_and_no_rows(spark):
     assert mine_token_rules(labelled(spark, [])) == mine_token_rules(labelled(spark, [("", BLOCK)])) == []
     assert filter_urls(pages(spark, []), [], []).collect() == []
