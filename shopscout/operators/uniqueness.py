@@ -1,8 +1,11 @@
 """Which writes of a log would give a row a value that must be unique and is taken.
 
-Whether a write goes through depends on which earlier ones did, so it cannot be read off an aggregate.
-But rows affect each other only through values that more than one of them holds or asks for. Rows that
-such values connect form a *circle*, and only the circles' writes are replayed in order, as a stream.
+Whether a write goes through depends on which earlier ones did. But most rows that crowd around a value
+are *claimants*, which ask for that value alone and hold none that is asked for. Between two releases of
+the value only the first claim can succeed, so the claimants that are never first are settled in bulk.
+
+The remaining rows affect each other only through values that more than one of them holds or asks for. Rows
+that such values connect form a *circle*, and only the circles' writes are replayed in order, as a stream.
 """
 
 from __future__ import annotations
@@ -11,13 +14,16 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscout.operators.components import connected_components
 from shopscout.operators.writes import DELETE, INSERT, PATCH
 from shopscout.sources.scratch import materialize
 
+# Later than any write.
+_NEVER = 2**63 - 1
+
 
 def clashing_writes(stored: DataFrame, writes: DataFrame, column: str) -> DataFrame:
     """The ``write_id`` of each insert or patch that would newly give its row a text that another row then holds.
@@ -26,11 +32,98 @@ def clashing_writes(stored: DataFrame, writes: DataFrame, column: str) -> DataFr
     """
     value = F.when(F.col("op") == INSERT, F.coalesce(column, F.lit(""))).when(F.col("op") == PATCH, F.col(column))
     matters = value.isNotNull() | (F.col("op") == DELETE)
-    events = writes.where(matters).select("id", "write_id", "op", value.alias("value"))
+    events = materialize(writes.where(matters).select("id", "write_id", "op", value.alias("value")))
     holders = stored.select("id", F.col(column).alias("value"))
+    parties = _parties(events, holders)
+    if _rivals(parties).isEmpty():
+        return events.select("write_id").limit(0)
+    lost = _lost_claims(_timeline(events, holders, parties))
+    chained = materialize(events.join(lost.select("id").distinct(), "id", "left_anti"))
+    return lost.select("write_id").union(_replayed_clashes(chained, holders))
+
+
+def _parties(events: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each ``value`` that is asked for, with every ``id`` that asks for it or ``holds`` it at the start.
+
+    Holders without a write keep a value for good, so one of them stands for all.
+    """
     asked = events.where(F.col("value").isNotNull()).select("id", "value").distinct()
-    parties = materialize(asked.unionByName(holders.join(asked.select("value").distinct(), "value", "left_semi")))
-    rivals = parties.groupBy("value").agg(F.min("id").alias("left"), F.max("id").alias("last")).where("left < last")
+    written = events.select("id").distinct()
+    idle = holders.join(written, "id", "left_anti").groupBy("value").agg(F.min("id").alias("id"))
+    held = holders.join(written, "id", "left_semi").unionByName(idle)
+    wanted = held.join(asked.select("value").distinct(), "value", "left_semi").withColumn("holds", F.lit(True))
+    return materialize(asked.withColumn("holds", F.lit(False)).unionByName(wanted))
+
+
+def _rivals(parties: DataFrame) -> DataFrame:
+    """Each ``value`` that has several parties, with the smallest of their ids as ``left``."""
+    return parties.groupBy("value").agg(F.min("id").alias("left"), F.max("id").alias("last")).where("left < last")
+
+
+def _lost_claims(timeline: DataFrame) -> DataFrame:
+    """``id`` and ``write_id`` of all claims of the claimants that cannot get their value at any time."""
+    claims = timeline.where("is_claim")
+    open_steps = timeline.where(~F.col("is_claim") | ~F.col("is_taken"))
+    hopeful = claims.select("id").distinct()
+    left = hopeful.count()
+    # A loser's delete releases nothing, so each pass may find more losers. The replay takes all that are left.
+    while left:
+        steps = open_steps.join(hopeful, "id", "left_semi").unionByName(open_steps.where(~F.col("is_claimant")))
+        hopeful = materialize(_first_claims(steps).select("id").distinct())
+        before, left = left, hopeful.count()
+        if left > 0.9 * before:
+            break
+    return materialize(claims.join(hopeful, "id", "left_anti").select("id", "write_id"))
+
+
+def _timeline(events: DataFrame, holders: DataFrame, parties: DataFrame) -> DataFrame:
+    """The claims to each crowded value, and the writes that may release it.
+
+    A value is crowded if it has more claimants than its other parties have patches and deletes. That also
+    keeps a row with many values from being listed with all its writes under each of them.
+    """
+    op, write_id, is_claimant = F.col("op"), F.col("write_id"), F.col("is_claimant")
+    kinds = parties.groupBy("id").agg(((F.count("*") == 1) & ~F.bool_or("holds")).alias("is_claimant"))
+    history = events.unionByName(holders, allowMissingColumns=True)
+    rows = history.groupBy("id").agg(
+        F.bool_or(op.isNull()).alias("is_stored"),
+        F.min(F.when(op == DELETE, write_id).otherwise(_NEVER)).alias("first_delete"),
+        F.min(F.when(op != INSERT, write_id).otherwise(_NEVER)).alias("first_move"),
+        F.count_if(op != INSERT).alias("moves"),
+    )
+    parties = materialize(parties.join(kinds, "id").join(rows, "id"))
+    outnumber = F.count_if(is_claimant) > F.sum(F.when(is_claimant, 0).otherwise(F.col("moves")))
+    values = parties.groupBy("value").agg(
+        ((F.count("*") > 1) & outnumber).alias("is_crowded"),
+        F.max(F.when(F.col("holds"), F.col("first_move"))).alias("held_until"),
+    )
+    crowd = materialize(parties.join(materialize(values.where("is_crowded")), "value"))
+
+    # A stored row asks by patches until it is deleted. From then on it is absent or has the value already.
+    is_claim = op == F.when(F.col("is_stored") & (write_id < F.col("first_delete")), PATCH).otherwise(INSERT)
+    claimed = events.drop("value").join(crowd.where(is_claimant), "id").where(is_claim | (op == DELETE))
+    moved = events.drop("value").where(op != INSERT).join(crowd.where(~is_claimant), "id")
+    flags = {"is_claim": is_claimant & is_claim, "is_taken": (write_id < F.col("held_until")).eqNullSafe(True)}
+    steps = claimed.unionByName(moved).withColumns(flags)
+    return materialize(steps.select("id", "write_id", "value", "is_claimant", *flags))
+
+
+def _first_claims(steps: DataFrame) -> DataFrame:
+    """The first claim to each value, and the first after each of its releases.
+
+    Runs of claims, and of releases, shrink to their first step within ever longer stretches of the log.
+    So the claims to one value are spread over many tasks.
+    """
+    for stretch in ([F.shiftright("write_id", 14)], [F.shiftright("write_id", 28)], []):
+        previous = F.lag("is_claim").over(Window.partitionBy("value", *stretch).orderBy("write_id"))
+        steps = steps.withColumn("starts_run", ~previous.eqNullSafe(F.col("is_claim"))).where("starts_run")
+    return steps.where("is_claim")
+
+
+def _replayed_clashes(events: DataFrame, holders: DataFrame) -> DataFrame:
+    """The ``write_id`` of each clash among ``events``, found by replaying every circle in one task."""
+    parties = _parties(events, holders)
+    rivals = _rivals(parties)
     labels = connected_components(parties.join(materialize(rivals), "value").select("left", F.col("id").alias("right")))
     circles = materialize(labels.union(labels.select("component", "component").distinct()).toDF("id", "circle"))
 
