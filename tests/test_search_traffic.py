@@ -8,6 +8,8 @@ from random import Random
 import pytest
 
 from shopscout.jobs import JOBS
+from shopscout.operators import hits, postings, tiles
+from shopscout.session import side_by_side
 from tests.compare import assert_same_rows, defined_rows, rows_of
 from tests.tables import category, search_request, seller, shop, write_tables
 from tests.traffic import measured
@@ -40,6 +42,13 @@ def assert_few_bytes_per_word(spark, name, data_dir):
     assert measured(spark, partial(check, spark, name, data_dir)).shuffled_bytes < 250 * SHOPS * WORDS
 
 
-@pytest.mark.parametrize("name", ["search_candidates"])
+@pytest.mark.parametrize("name", ["search_candidates", "search_relevance"])
 def test_combinations_of_words_are_not_shuffled(shuffling_spark, wordy_dir, name):
     assert_few_bytes_per_word(shuffling_spark, name, wordy_dir)
+
+
+def test_results_are_the_same_when_popular_words_are_cut_into_tiles(spark, wordy_dir, monkeypatch):
+    monkeypatch.setattr(tiles, "ROWS_PER_TILE", 440)
+    monkeypatch.setattr(postings, "MATCHES_AT_ONCE", 1000)
+    monkeypatch.setattr(hits, "MOST_SHOPS_IN_TILES", 460)
+    side_by_side(spark, *(partial(check, spark, name, wordy_dir) for name in ("search_relevance", "search_tag_facets")))
