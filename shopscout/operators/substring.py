@@ -7,6 +7,11 @@ those pairs are checked against the whole pattern. A keyword without a literal o
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +19,11 @@ from shopscout.functions.geo import central_angle, point
 from shopscout.functions.scoring import BLEND, blend_merit
 from shopscout.functions.text import ascii_lower, filter_key, find_all, fingerprint
 from shopscout.operators.joins import probe_join, salted_join, spread, summary_join
-from shopscout.operators.proximity import best_nearby
+from shopscout.operators.proximity import MOST_SHOPS_IN_TILES, best_nearby, with_scores
 from shopscout.operators.ranking import top_k
 from shopscout.operators.requests import in_default_order
+from shopscout.operators.shortlists import BY_BLEND, MEETING_COLUMNS, Placed, meetings, shortlist
+from shopscout.operators.tiles import map_by_key
 from shopscout.session import side_by_side
 from shopscout.sources.scratch import materialize
 
@@ -41,20 +48,23 @@ def with_list_id(requests: DataFrame) -> DataFrame:
     return requests.withColumn("pattern", pattern).withColumn("list_id", fingerprint("pattern", "category_id", "tags"))
 
 
-def substring_matches(requests: DataFrame, shops: DataFrame, *columns: str) -> DataFrame:
+def substring_matches(requests: DataFrame, shops: DataFrame, *columns: str, **of_list: Column) -> DataFrame:
     """Per ``list_id`` of the stored requests, each matching ``shop_id`` with its ``tags`` and the given columns.
 
     A chosen category must equal the shop's, and chosen tags must equal its whole tags text. A match is
-    keyed only by the kinds of choice that occur with its pattern.
+    keyed only by the kinds of choice that occur with its pattern. It also gets the aggregates ``of_list``
+    over the requests of its list.
     """
     category, tags = F.col("category_id"), F.col("tags")
     kind = F.struct(category.isNotNull().alias("by_category"), tags.isNotNull().alias("by_tags"))
     patterns = requests.groupBy("pattern").agg(F.sort_array(F.collect_set(kind)).alias("kinds"))
     named = _name_matches(patterns, shops, ["category_id", "tags", *columns]).select("*", F.inline("kinds"))
     choice = filter_key(F.when(F.col("by_category"), category), F.when(F.col("by_tags"), tags))
-    searches = requests.select("list_id", "pattern", filter_key(category, tags).alias("choice")).distinct()
+    searches = requests.groupBy("list_id", filter_key(category, tags).alias("choice")).agg(
+        F.min("pattern").alias("pattern"), *(value.alias(name) for name, value in of_list.items())
+    )
     matches = probe_join(named.withColumn("choice", choice), searches, ["pattern", "choice"])
-    return matches.select("list_id", "shop_id", "tags", *columns)
+    return matches.select("list_id", "shop_id", "tags", *columns, *of_list)
 
 
 def substring_hits(requests: DataFrame, shops: DataFrame, k: int = MATCHES_PER_REQUEST) -> DataFrame:
@@ -66,21 +76,51 @@ def substring_hits(requests: DataFrame, shops: DataFrame, k: int = MATCHES_PER_R
     order = F.when(in_default_order(), _BLEND).when(F.col("orderby") == BY_PRICE, _PRICE).otherwise(_ID)
     listed = with_list_id(requests).withColumn("order", order)
     requests, shop_count = side_by_side(shops.sparkSession, lambda: materialize(listed), shops.count)
-    found = substring_matches(requests, shops, "latitude", "longitude", "remark_score", "price_per_man")
-    asked = requests.groupBy("list_id").agg(F.collect_set("order").alias("orders"))
-    merited = found.withColumn("merit", blend_merit(F.col("remark_score"))).drop("tags", "remark_score")
-    matches = materialize(probe_join(merited, asked, "list_id"))
+    ranked_by = ["latitude", "longitude", "remark_score", "price_per_man"]
+    found = substring_matches(requests, shops, *ranked_by, orders=F.collect_set("order"))
+    matches = materialize(found.withColumn("merit", blend_merit(F.col("remark_score"))).drop("tags", "remark_score"))
     totals = matches.groupBy("list_id").agg(F.count("*").alias("total"))
     placed = requests.select("request_id", "list_id", "latitude", "longitude", "order")
-    matched = summary_join(placed, totals, "list_id")
+    matched = materialize(summary_join(placed, totals, "list_id"))
 
     is_blend, in_orders = F.col("order") == _BLEND, matches.withColumn("order", F.explode("orders"))
-    blended = best_nearby(matched.where(is_blend), in_orders.where(is_blend), BLEND, k, longest_list=shop_count)
+    blended = _by_blend(matched.where(is_blend), in_orders.where(is_blend), k, shop_count)
     ordered = _in_fixed_order(matched.where(~is_blend), in_orders.where(~is_blend), k)
     columns = ["request_id", "pos", "shop_id", "distance_m", "score", "total"]
     return blended.select(*columns).union(ordered.select(*columns))
 
 
+def _by_blend(requests: DataFrame, matches: DataFrame, k: int, shop_count: int) -> DataFrame:
+    """Matches are shuffled once, to meet their requests in a tile. Only very long lists are opened through joins."""
+
+    def rank_tile(members: pa.Table, asked: pa.Table) -> Iterator[pa.Table]:
+        lists = pc.unique(members["list_id"])
+        of_member = pc.index_in(members["list_id"], lists).to_numpy()
+        of_caller = pc.index_in(asked["list_id"], lists).fill_null(-1).to_numpy()
+        shops = Placed.of(members, "shop_id", of_member, members["merit"].to_numpy())
+        callers = Placed.of(asked, "request_id", of_caller, np.zeros(len(asked)))
+        for caller, shop in shortlist(callers, shops, BY_BLEND, k):
+            yield meetings(asked.select(["request_id", "total"]), callers, shops, caller, shop)
+
+    is_long = F.col("total") > MOST_SHOPS_IN_TILES
+    position = [axis.alias(name) for name, axis in point()._asdict().items()]
+    met = map_by_key(
+        matches.select("list_id", "shop_id", "merit", *position),
+        requests.where(~is_long).select("list_id", "request_id", "total", *position),
+        "list_id",
+        ("shop_id", "request_id"),
+        rank_tile,
+        f"request_id bigint, total bigint, {MEETING_COLUMNS}",
+    )
+    best = top_k(with_scores(met, BLEND), ["request_id"], BLEND.best_first(), k)
+    if shop_count <= MOST_SHOPS_IN_TILES or requests.where(is_long).isEmpty():
+        return best
+    long_lists = materialize(requests.where(is_long).select("list_id").distinct())
+    members = probe_join(matches, long_lists, "list_id", "left_semi")
+    of_long = best_nearby(requests.where(is_long), members, BLEND, k, longest_list=shop_count)
+    return best.union(of_long.select(*best.columns))
+
+
 def _in_fixed_order(requests: DataFrame, matches: DataFrame, k: int) -> DataFrame:
     price = F.when(F.col("order") == _PRICE, F.col("price_per_man"))
     first = top_k(matches, ["list_id", "order"], [price, "shop_id"], k)
