@@ -38,7 +38,7 @@ def test_matches_are_not_sorted_and_joined_again_to_be_ranked(spark, data_dir):
     rows, shuffled = measured(spark, lambda: rows_of(search_substring(spark, data_dir)))
 
     assert_same_rows(rows, defined_rows(data_dir, "search_substring"))
-    assert shuffled < 35 * SHOPS * len(KEYWORDS)
+    assert shuffled < 15 * SHOPS * len(KEYWORDS)
 
 
 def test_very_long_lists_are_ranked_alike(spark, data_dir, monkeypatch):
