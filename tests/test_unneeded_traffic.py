@@ -6,6 +6,8 @@ from decimal import Decimal
 from functools import partial
 from random import Random
 
+from shopscout.operators import candidates
+from shopscout.operators.tiles import map_by_key
 from tests.tables import category, search_request, seller, shop, write_tables
 from tests.test_search_traffic import check
 from tests.traffic import measured
@@ -42,3 +44,19 @@ def test_synonym_gain_leaves_tags_and_positions_behind(spark, tmp_path):
         return {"tags": random.randbytes(20).hex(), **position(random)}
 
     assert extra_bytes(spark, "synonym_gain", tmp_path, values) < SHOPS
+
+
+def test_counting_candidates_leaves_positions_behind(spark, tmp_path):
+    assert extra_bytes(spark, "search_candidates", tmp_path, position) < SHOPS
+
+
+def test_a_list_is_counted_in_its_tile(spark, tmp_path, monkeypatch):
+    handed_on = []
+
+    def watched_map_by_key(*arguments):
+        handed_on.append(map_by_key(*arguments))
+        return handed_on[-1]
+
+    monkeypatch.setattr(candidates, "map_by_key", watched_map_by_key)
+    check(spark, "search_candidates", catalogue(tmp_path))
+    assert [size for _, size in handed_on[0].groupBy("list_id").count().collect()] == [2, 2, 2]
