@@ -60,3 +60,10 @@ def test_a_list_is_counted_in_its_tile(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(candidates, "map_by_key", watched_map_by_key)
     check(spark, "search_candidates", catalogue(tmp_path))
     assert [size for _, size in handed_on[0].groupBy("list_id").count().collect()] == [2, 2, 2]
+
+
+def test_ranking_by_score_leaves_prices_behind(spark, tmp_path):
+    def values(random):
+        return {"price_per_man": random.randrange(2**31)}
+
+    assert extra_bytes(spark, "search_category_boost", tmp_path, values) < SHOPS
