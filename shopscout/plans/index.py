@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopscout.operators.changes import FEED_TABLES, apply_changes, changed_ids, routed_changes
 from shopscout.operators.documents import ENABLED, affected_by, document_drift, indexed_shops, search_documents
-from shopscout.operators.hits import relevance_hits
+from shopscout.operators.hits import SCORING_DETAILS, relevance_hits
 from shopscout.operators.requests import in_default_order
 from shopscout.operators.writes import final_flags, status_orders
 from shopscout.plans.search import logged_searches
@@ -109,6 +109,6 @@ def search_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     It is the batch counterpart of syncing the index by stream and searching it.
     """
     changed = apply_changes(read_catalog(spark, data_dir), read_table(spark, data_dir, "row_changes"))
-    hits = relevance_hits(*logged_searches(spark, data_dir, changed, in_default_order()))
+    hits = relevance_hits(*logged_searches(spark, data_dir, changed, in_default_order(), details=SCORING_DETAILS))
     named = hits.join(changed.shops.select(F.col("id").alias("shop_id"), "name"), "shop_id")
     return named.select("request_id", "pos", "shop_id", "name", "score", "distance_m")

@@ -8,7 +8,7 @@ from random import Random
 
 from shopscout.operators import candidates
 from shopscout.operators.tiles import map_by_key
-from tests.tables import category, search_request, seller, shop, write_tables
+from tests.tables import category, change, search_request, seller, shop, write_tables
 from tests.test_search_traffic import check
 from tests.traffic import measured
 
@@ -67,3 +67,10 @@ def test_ranking_by_score_leaves_prices_behind(spark, tmp_path):
         return {"price_per_man": random.randrange(2**31)}
 
     assert extra_bytes(spark, "search_category_boost", tmp_path, values) < SHOPS
+
+
+def test_changes_travel_as_typed_rows_and_not_as_cells(spark, tmp_path):
+    random = Random(7)
+    rows = [shop(key, name="golden noodles", other_column=random.randbytes(100).hex()) for key in range(SHOPS)]
+    feed = [change(seq, "shop", "UPDATE", row) for seq, row in enumerate(rows)]
+    assert extra_bytes(spark, "search_after_changes", tmp_path, row_changes=feed) < 60 * SHOPS
