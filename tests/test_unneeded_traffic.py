@@ -74,3 +74,7 @@ def test_changes_travel_as_typed_rows_and_not_as_cells(spark, tmp_path):
     rows = [shop(key, name="golden noodles", other_column=random.randbytes(100).hex()) for key in range(SHOPS)]
     feed = [change(seq, "shop", "UPDATE", row) for seq, row in enumerate(rows)]
     assert extra_bytes(spark, "search_after_changes", tmp_path, row_changes=feed) < 60 * SHOPS
+
+
+def test_finding_keywords_without_hits_leaves_positions_behind(spark, tmp_path):
+    assert extra_bytes(spark, "search_zero_hit_keywords", tmp_path, position) < SHOPS
