@@ -75,16 +75,30 @@ class Meetings(NamedTuple):
 
 
 def best_products(
-    users: DataFrame, shops: DataFrame, k: int, min_recall: float = 1.0, shops_per_task: int = SHOPS_PER_TASK
+    users: DataFrame,
+    shops: DataFrame,
+    k: int,
+    min_recall: float = 1.0,
+    shops_per_task: int = SHOPS_PER_TASK,
+    as_lists: bool = False,
 ) -> DataFrame:
     """Per ``user_id`` the ``k`` best shops as ``pos``, ``shop_id`` and ``score``.
 
     Both inputs have ``id`` and ``factors``. With ``min_recall`` below 1, users are scored against their
     cones' seeds alone, if the sampled users show that these hold that share of the best shops with a safe
-    margin. Scores are always true.
+    margin. Scores are always true. With ``as_lists``, a user has one row of ``shop_ids`` and ``scores``, best first.
     """
+    lists = _best_lists(users, shops, k, min_recall, shops_per_task)
+    if as_lists:
+        return lists
+    entries = lists.select("user_id", F.posexplode(F.arrays_zip("shop_ids", "scores")).alias("at", "entry"))
+    return entries.selectExpr("user_id", "at + 1 AS pos", "entry.shop_ids AS shop_id", "entry.scores AS score")
+
+
+def _best_lists(users: DataFrame, shops: DataFrame, k: int, min_recall: float, shops_per_task: int) -> DataFrame:
+    """A list is made whole in the task that scores its user. Only a cone with several parts calls for a merge."""
     meetings = arrange_meetings(users, shops, k, min_recall)
-    columns = "user_id bigint, pos int, shop_id bigint, score double"
+    columns = "user_id bigint, shop_ids array<bigint>, scores array<double>"
     if meetings is None:
         return users.sparkSession.createDataFrame([], columns).limit(0)
     cones = meetings.cones
@@ -119,7 +133,9 @@ def best_products(
     best = both.repartition(task_count(users.sparkSession), *tile).groupBy(*tile).applyInArrow(meet, columns)
     if max(parts) == 1:
         return best
-    return top_k(best.drop("pos"), ["user_id"], [F.desc("score"), "shop_id"], k).select(*best.columns)
+    entries = F.zip_with("scores", "shop_ids", lambda score, key: F.struct((-score).alias("lack"), key.alias("id")))
+    merged = best.groupBy("user_id").agg(F.slice(F.sort_array(F.flatten(F.collect_list(entries))), 1, k).alias("best"))
+    return merged.select("user_id", "best.id", F.transform("best.lack", lambda lack: -lack)).toDF(*best.columns)
 
 
 def arrange_meetings(users: DataFrame, shops: DataFrame, k: int, min_recall: float = 1.0) -> Meetings | None:
@@ -243,7 +259,7 @@ def _matrix(factors: pa.Array) -> np.ndarray:
 
 
 def _best_of(user_ids: np.ndarray, users: np.ndarray, shop_ids: np.ndarray, shops: np.ndarray, k: int) -> pa.Table:
-    """The rows of each user's best among these shops."""
+    """Each user's list of the best among these shops."""
     k = min(k, len(shop_ids))
     best_ids, best_scores = np.empty((len(users), k), np.int64), np.empty((len(users), k))
     step = max(_PRODUCTS_AT_ONCE // max(len(shop_ids), 1), 1)
@@ -254,7 +270,6 @@ def _best_of(user_ids: np.ndarray, users: np.ndarray, shop_ids: np.ndarray, shop
         order = np.lexsort((shop_ids[chosen], -chosen_scores), axis=1)
         best_ids[start : start + step] = np.take_along_axis(shop_ids[chosen], order, axis=1)
         best_scores[start : start + step] = np.take_along_axis(chosen_scores, order, axis=1)
-    places = np.tile(np.arange(1, k + 1, dtype=np.int32), len(users))
-    return pa.table(
-        {"user_id": user_ids.repeat(k), "pos": places, "shop_id": best_ids.ravel(), "score": best_scores.ravel()}
-    )
+    offsets = pa.array(k * np.arange(len(users) + 1), pa.int32())
+    lists = (pa.ListArray.from_arrays(offsets, values.ravel()) for values in (best_ids, best_scores))
+    return pa.table([user_ids, *lists], ["user_id", "shop_ids", "scores"])
