@@ -171,15 +171,10 @@ def recommend_offline_batch(spark: SparkSession, data_dir: str, out_dir: str | N
     def recalled() -> DataFrame:
         model, _ = train_recall_model(outputs, data_dir)
         known = model.vectors(USER).join(members.select(F.col("user_id").alias("id")), "id", "left_semi")
-        best = best_products(known, model.vectors(SHOP), LIST_LENGTH)
-        own = best.select("user_id", F.col("pos").alias("recall_pos"), "shop_id")
-        strangers = members.join(model.vectors(USER).select(F.col("id").alias("user_id")), "user_id", "left_anti")
-        default = list_entries(strangers.withColumn("ids", default_list(read_table(spark, data_dir, "recall_lists"))))
-        return (
-            own.join(members, "user_id")
-            .withColumn("used_default", F.lit(False))
-            .unionByName(default.withColumn("used_default", F.lit(True)))
-        )
+        best = best_products(known, model.vectors(SHOP), LIST_LENGTH, as_lists=True)
+        default = default_list(read_table(spark, data_dir, "recall_lists"))
+        chosen = {"used_default": F.col("shop_ids").isNull(), "ids": F.coalesce("shop_ids", default)}
+        return list_entries(members.join(best, "user_id", "left").withColumns(chosen).drop("shop_ids", "scores"))
 
     entries, (click_model, _) = side_by_side(spark, recalled, lambda: train_click_model(outputs, data_dir))
     probability = click_model.probability(F.col("features"))
