@@ -1,30 +1,31 @@
 """Search by substring of the name, which needs neither lexicon nor index.
 
 In a keyword, ``%`` stands for any text and ``_`` for one character, and ASCII case is ignored.
-Keywords meet names through an equi-join on the rarest literal fragment of each keyword, and only
-those pairs are checked against the whole pattern. A keyword without a literal only asks for a length.
+Keywords meet names in the tiles of the rarest literal fragment of each keyword. A name travels there once, however
+many keywords share the fragment, and its matches are found, counted and cut to the best few before the next shuffle.
+A keyword without a literal only asks for a length, and meets the names under the empty fragment.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscout.functions.geo import central_angle, point
 from shopscout.functions.scoring import BLEND, blend_merit
-from shopscout.functions.text import ascii_lower, filter_key, find_all, fingerprint
-from shopscout.operators.joins import probe_join, salted_join, spread, summary_join
+from shopscout.functions.text import ascii_lower, find_all, fingerprint
+from shopscout.operators.joins import probe_join, spread, summary_join
+from shopscout.operators.name_patterns import find_matches
+from shopscout.operators.postings import Members, cheapest_members, distinct_lists, ranges
 from shopscout.operators.proximity import MOST_SHOPS_IN_TILES, best_nearby, with_scores
 from shopscout.operators.ranking import top_k
 from shopscout.operators.requests import in_default_order
 from shopscout.operators.shortlists import BY_BLEND, MEETING_COLUMNS, Placed, meetings, shortlist
-from shopscout.operators.tiles import map_by_key
-from shopscout.session import side_by_side
+from shopscout.operators.tiles import column_types, map_by_key
 from shopscout.sources.scratch import materialize
 
 MATCHES_PER_REQUEST = 20
@@ -39,6 +40,12 @@ _LITERAL = "[^%_]"
 # Any one fragment of a keyword finds all its matches, so this many are plenty to pick a rare one from.
 _FRAGMENTS_TO_COMPARE = 64
 
+# A sieve has at most this many words of 64 bits. A fuller one lets more fragments pass, which then meet nothing.
+_MOST_SIEVE_WORDS = 1 << 16
+
+# What a task needs to know of a list.
+_DEFINITION = ["list_id", "fragment", "pattern", "category_id", "tags"]
+
 
 def with_list_id(requests: DataFrame) -> DataFrame:
     """Add the keyword's normal form ``pattern``, and the ``list_id`` of requests with the same matches."""
@@ -48,23 +55,12 @@ def with_list_id(requests: DataFrame) -> DataFrame:
     return requests.withColumn("pattern", pattern).withColumn("list_id", fingerprint("pattern", "category_id", "tags"))
 
 
-def substring_matches(requests: DataFrame, shops: DataFrame, *columns: str, **of_list: Column) -> DataFrame:
+def substring_matches(requests: DataFrame, shops: DataFrame, *columns: str) -> DataFrame:
     """Per ``list_id`` of the stored requests, each matching ``shop_id`` with its ``tags`` and the given columns.
 
-    A chosen category must equal the shop's, and chosen tags must equal its whole tags text. A match is
-    keyed only by the kinds of choice that occur with its pattern. It also gets the aggregates ``of_list``
-    over the requests of its list.
+    A chosen category must equal the shop's, and chosen tags must equal its whole tags text.
     """
-    category, tags = F.col("category_id"), F.col("tags")
-    kind = F.struct(category.isNotNull().alias("by_category"), tags.isNotNull().alias("by_tags"))
-    patterns = requests.groupBy("pattern").agg(F.sort_array(F.collect_set(kind)).alias("kinds"))
-    named = _name_matches(patterns, shops, ["category_id", "tags", *columns]).select("*", F.inline("kinds"))
-    choice = filter_key(F.when(F.col("by_category"), category), F.when(F.col("by_tags"), tags))
-    searches = requests.groupBy("list_id", filter_key(category, tags).alias("choice")).agg(
-        F.min("pattern").alias("pattern"), *(value.alias(name) for name, value in of_list.items())
-    )
-    matches = probe_join(named.withColumn("choice", choice), searches, ["pattern", "choice"])
-    return matches.select("list_id", "shop_id", "tags", *columns, *of_list)
+    return _matches(*_by_fragment(requests, shops, *columns), "tags", *columns)
 
 
 def substring_hits(requests: DataFrame, shops: DataFrame, k: int = MATCHES_PER_REQUEST) -> DataFrame:
@@ -74,51 +70,72 @@ def substring_hits(requests: DataFrame, shops: DataFrame, k: int = MATCHES_PER_R
     list is ranked only in the orders that its requests ask for.
     """
     order = F.when(in_default_order(), _BLEND).when(F.col("orderby") == BY_PRICE, _PRICE).otherwise(_ID)
-    listed = with_list_id(requests).withColumn("order", order)
-    requests, shop_count = side_by_side(shops.sparkSession, lambda: materialize(listed), shops.count)
-    ranked_by = ["latitude", "longitude", "remark_score", "price_per_man"]
-    found = substring_matches(requests, shops, *ranked_by, orders=F.collect_set("order"))
-    matches = materialize(found.withColumn("merit", blend_merit(F.col("remark_score"))).drop("tags", "remark_score"))
+    position = [axis.alias(name) for name, axis in point()._asdict().items()]
+    described = "request_id", "list_id", "pattern", "category_id", "tags", order.alias("order"), *position
+    ranked_by = "price_per_man", blend_merit(F.col("remark_score")).alias("merit"), *position
+    names, asked = _by_fragment(materialize(with_list_id(requests).select(*described)), shops, *ranked_by)
+
+    is_wide = F.col("reach") > MOST_SHOPS_IN_TILES
+    columns = ["request_id", "pos", "shop_id", "distance_m", "score", "total"]
+    best = _best_by_fragment(names, asked.where(~is_wide), k).select(*columns)
+    if asked.where(is_wide).isEmpty():
+        return best
+    return best.union(_best_of_long_lists(names, materialize(asked.where(is_wide)), k).select(*columns))
+
+
+def _best_by_fragment(names: DataFrame, requests: DataFrame, k: int) -> DataFrame:
+    """Requests go to where their matches are found, so no match is shuffled or stored."""
+
+    def rank_tile(held: pa.Table, asked: pa.Table) -> Iterator[pa.Table]:
+        lists, numbers = distinct_lists(asked)
+        orders, passed_on = asked["order"].to_numpy(), asked.select(["request_id", "order"])
+        callers = Placed.of(asked, "request_id", np.where(orders == _BLEND, numbers, -1), np.zeros(len(asked)))
+        fixed = {order: np.flatnonzero(orders == order) for order in (_PRICE, _ID)}
+        spots, merits = held.select(["shop_id", "latitude", "longitude"]), held["merit"].to_numpy()
+
+        def place(found: Members) -> Placed:
+            return Placed.of(spots.take(found.postings), "shop_id", found.lists, merits[found.postings])
+
+        def chosen(found: Members) -> Iterator[tuple[Members, np.ndarray, np.ndarray]]:
+            if len((own := found.among(callers.lists)).lists):
+                yield from ((own, *pairs) for pairs in shortlist(callers, place(own), BY_BLEND, k))
+            for order, asking in fixed.items():
+                own, ids = found.among(numbers[asking]), held["shop_id"].to_numpy()
+                heads = cheapest_members(own, held, k) if order == _PRICE else own.first(k, ids[own.postings], ids)
+                caller, shop = ranges(*np.searchsorted(heads.lists, (numbers[asking], numbers[asking] + 1)))
+                yield heads, asking[caller], shop
+
+        for found in find_matches(held, lists):
+            sizes = np.bincount(found.lists)
+            for own, caller, shop in chosen(found):
+                # One row of each request carries the number of its matches in this tile.
+                counts, firsts = np.zeros(len(caller), np.int64), np.unique(caller, return_index=True)[1]
+                counts[firsts] = sizes[numbers[caller[firsts]]]
+                met = meetings(passed_on, callers, place(own), caller, shop).append_column("total", pa.array(counts))
+                yield met.append_column("price_per_man", held["price_per_man"].take(own.postings[shop]))
+
+    columns = f"request_id bigint, order string, {MEETING_COLUMNS}, total bigint, price_per_man int"
+    met = map_by_key(names, requests.drop("reach"), "fragment", ("shop_id", "request_id"), rank_tile, columns)
+    order = F.col("order")
+    priced = with_scores(met, BLEND).withColumn("price_per_man", F.when(order == _PRICE, F.col("price_per_man")))
+    counted = priced.withColumn("total", F.sum("total").over(Window.partitionBy("request_id")))
+    first_by = ["price_per_man", F.when(order != _BLEND, F.col("shop_id")), *BLEND.best_first()]
+    return top_k(counted, ["request_id"], first_by, k)
+
+
+def _best_of_long_lists(names: DataFrame, requests: DataFrame, k: int) -> DataFrame:
+    """A fragment of very many names has too many tiles to ask them all, so its matches are stored and ranked once."""
+    matches = materialize(_matches(names, requests, "latitude", "longitude", "merit", "price_per_man"))
     totals = matches.groupBy("list_id").agg(F.count("*").alias("total"))
     placed = requests.select("request_id", "list_id", "latitude", "longitude", "order")
     matched = materialize(summary_join(placed, totals, "list_id"))
 
-    is_blend, in_orders = F.col("order") == _BLEND, matches.withColumn("order", F.explode("orders"))
-    blended = _by_blend(matched.where(is_blend), in_orders.where(is_blend), k, shop_count)
+    is_blend = F.col("order") == _BLEND
+    in_orders = probe_join(matches, materialize(matched.select("list_id", "order").distinct()), "list_id")
+    longest = matched.agg(F.max("total")).first()[0]
+    blended = best_nearby(matched.where(is_blend), in_orders.where(is_blend), BLEND, k, longest_list=longest)
     ordered = _in_fixed_order(matched.where(~is_blend), in_orders.where(~is_blend), k)
-    columns = ["request_id", "pos", "shop_id", "distance_m", "score", "total"]
-    return blended.select(*columns).union(ordered.select(*columns))
-
-
-def _by_blend(requests: DataFrame, matches: DataFrame, k: int, shop_count: int) -> DataFrame:
-    """Matches are shuffled once, to meet their requests in a tile. Only very long lists are opened through joins."""
-
-    def rank_tile(members: pa.Table, asked: pa.Table) -> Iterator[pa.Table]:
-        lists = pc.unique(members["list_id"])
-        of_member = pc.index_in(members["list_id"], lists).to_numpy()
-        of_caller = pc.index_in(asked["list_id"], lists).fill_null(-1).to_numpy()
-        shops = Placed.of(members, "shop_id", of_member, members["merit"].to_numpy())
-        callers = Placed.of(asked, "request_id", of_caller, np.zeros(len(asked)))
-        for caller, shop in shortlist(callers, shops, BY_BLEND, k):
-            yield meetings(asked.select(["request_id", "total"]), callers, shops, caller, shop)
-
-    is_long = F.col("total") > MOST_SHOPS_IN_TILES
-    position = [axis.alias(name) for name, axis in point()._asdict().items()]
-    met = map_by_key(
-        matches.select("list_id", "shop_id", "merit", *position),
-        requests.where(~is_long).select("list_id", "request_id", "total", *position),
-        "list_id",
-        ("shop_id", "request_id"),
-        rank_tile,
-        f"request_id bigint, total bigint, {MEETING_COLUMNS}",
-    )
-    best = top_k(with_scores(met, BLEND), ["request_id"], BLEND.best_first(), k)
-    if shop_count <= MOST_SHOPS_IN_TILES or requests.where(is_long).isEmpty():
-        return best
-    long_lists = materialize(requests.where(is_long).select("list_id").distinct())
-    members = probe_join(matches, long_lists, "list_id", "left_semi")
-    of_long = best_nearby(requests.where(is_long), members, BLEND, k, longest_list=shop_count)
-    return best.union(of_long.select(*best.columns))
+    return blended.union(ordered.select(*blended.columns))
 
 
 def _in_fixed_order(requests: DataFrame, matches: DataFrame, k: int) -> DataFrame:
@@ -131,57 +148,68 @@ def _in_fixed_order(requests: DataFrame, matches: DataFrame, k: int) -> DataFram
     )
 
 
-def _name_matches(patterns: DataFrame, shops: DataFrame, columns: list[str]) -> DataFrame:
-    texts = shops.select(F.col("id").alias("shop_id"), ascii_lower(F.col("name")).alias("text"), *columns)
-    text, pattern = F.col("text"), F.col("pattern")
-    named = _sharing_a_fragment(patterns.where(pattern.rlike(_LITERAL)), texts).join(texts, "shop_id")
-    is_match = (
-        F.when(~pattern.rlike("[%_]"), text.contains(pattern))
-        .when(F.length(F.replace(pattern, F.lit("%"))) > F.length(text), False)
-        .otherwise(_holds_in_order(text, pattern))
-    )
-    # Patterns without a literal differ in length alone, so those that can match are as few as a name is long.
-    longest_name = shops.agg(F.max(F.length("name"))).scalar()
-    fitting = patterns.where(~pattern.rlike(_LITERAL) & (F.length(pattern) <= longest_name))
-    offered = texts.withColumn("lengths", fitting.agg(F.collect_list(F.struct("*"))).scalar())
-    long_enough = offered.select("*", F.inline("lengths")).where(F.length(pattern) <= F.length(text))
-    wanted = [*patterns.columns, "shop_id", *columns]
-    return named.where(is_match).select(*wanted).union(long_enough.select(*wanted))
-
-
-def _sharing_a_fragment(patterns: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each row of ``patterns`` with each ``shop_id`` whose name holds a rare one of the pattern's longest fragments."""
-    text, pattern = F.col("text"), F.col("pattern")
-    longest = F.coalesce(
-        *(F.when(pattern.rlike(f"{_LITERAL}{{{size}}}"), _fragments(pattern, size)) for size in _FRAGMENT_SIZES[::-1])
-    )
-    compared = F.slice(F.array_distinct(longest), 1, _FRAGMENTS_TO_COMPARE)
+def _matches(names: DataFrame, requests: DataFrame, *columns: str) -> DataFrame:
+    """All lists' rows: ``list_id``, ``shop_id`` and the given columns of the names."""
+    passed_on = ["shop_id", *columns]
+
+    def match_tile(held: pa.Table, lists: pa.Table) -> Iterator[pa.Table]:
+        for found in find_matches(held, lists):
+            shops = held.select(passed_on).take(found.postings)
+            yield shops.add_column(0, "list_id", lists["list_id"].take(found.lists))
+
+    lists = materialize(requests.select(*_DEFINITION).distinct())
+    types = f"list_id binary, {column_types(names.select(*passed_on))}"
+    return map_by_key(names, lists, "fragment", ("shop_id", "list_id"), match_tile, types)
+
+
+def _by_fragment(requests: DataFrame, shops: DataFrame, *columns: Column | str) -> tuple[DataFrame, DataFrame]:
+    """Each name under each chosen ``fragment`` that it holds, and each request that can match under its own.
+
+    A pattern chooses a rare one of its longest fragments. Its ``reach`` is the number of names that hold it.
+    """
+    text, pattern, empty = F.col("text"), F.col("pattern"), F.array(F.lit(""))
+    fitting = (F.when(pattern.rlike(f"{_LITERAL}{{{size}}}"), _fragments(pattern, size)) for size in _FRAGMENT_SIZES)
+    compared = F.slice(F.array_distinct(F.coalesce(*reversed(list(fitting)), empty)), 1, _FRAGMENTS_TO_COMPARE)
+    patterns = requests.select("pattern").where(pattern.isNotNull()).distinct()
     options = materialize(patterns.withColumn("fragment", F.explode(compared)))
 
-    in_name = F.array_distinct(F.concat(*(_fragments(text, size) for size in _FRAGMENT_SIZES)))
-    held = spread(texts, "shop_id").select("shop_id", F.explode(in_name).alias("fragment"))
-    asked = options.select("fragment").distinct()
-    held = materialize(probe_join(held, asked, "fragment", "left_semi"))
+    lowered = ascii_lower(F.col("name")).alias("text")
+    texts = shops.select(F.col("id").alias("shop_id"), lowered, "category_id", "tags", *columns)
+    in_name = F.array_distinct(F.concat(*(_fragments(text, size) for size in _FRAGMENT_SIZES), empty))
+    names = materialize(spread(texts, "shop_id").withColumn("fragment", F.filter(in_name, _sieve(options))))
+    held = names.withColumn("fragment", F.explode("fragment"))
 
-    frequencies = held.groupBy("fragment").agg(F.count("*").alias("names"))
+    frequencies = held.groupBy("fragment").agg(F.count("*").alias("reach"))
     # A fragment that no name holds has a null count, sorts first and lets its pattern meet nothing.
-    anchors = (
+    anchors = materialize(
         summary_join(options, frequencies, "fragment", "left")
-        .groupBy(*patterns.columns)
-        .agg(F.min(F.struct("names", "fragment"))["fragment"].alias("fragment"))
+        .groupBy("pattern")
+        .agg(F.min(F.struct("reach", "fragment")).alias("rarest"))
+        .select("pattern", "rarest.*")
+        .where(F.col("reach").isNotNull())
     )
-    return salted_join(held, materialize(anchors), "fragment").drop("fragment")
+    return held.where(_sieve(anchors)(F.col("fragment"))), requests.join(anchors, "pattern")
 
 
-def _fragments(text: Column, size: int) -> Column:
-    return find_all(text, f"(?=({_LITERAL}{{{size}}})){_LITERAL}", 1)
+def _sieve(rows: DataFrame) -> Callable[[Column], Column]:
+    """A test that every ``fragment`` of the stored rows passes, and few others. Unlike a join it shuffles no name."""
+    words = min(rows.count() + 1, _MOST_SIEVE_WORDS)
+
+    def place(fragment: Column) -> tuple[Column, Column]:
+        code = F.xxhash64(fragment)
+        return F.pmod(F.shiftright(code, 6), F.lit(words)).cast("int"), code.bitwiseAND(63).cast("int")
 
+    word, bit = place(F.col("fragment"))
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    marked = dict(rows.groupBy(word).agg(marks).collect())
+    table = F.split(F.lit(",".join(str(marked.get(at, 0)) for at in range(words))), ",").cast("array<bigint>")
 
-def _holds_in_order(text: Column, pattern: Column) -> Column:
-    """Each piece between gaps takes its first occurrence for good, so many gaps cannot cause backtracking."""
+    def passes(fragment: Column) -> Column:
+        word, bit = place(fragment)
+        return F.bit_get(F.get(table, word), bit) == 1
 
-    def rest_after(rest: Column, piece: Column) -> Column:
-        return F.get(F.regexp_extract_all(rest, F.concat(F.lit("(?s)"), piece, F.lit("(.*)")), 1), 0)
+    return passes
 
-    escaped = F.regexp_replace(pattern, r"[\\^$.|?*+()\[\]{}]", r"\\$0")
-    return F.aggregate(F.split(F.translate(escaped, "_", "."), "%"), text, rest_after).isNotNull()
+
+def _fragments(text: Column, size: int) -> Column:
+    return find_all(text, f"(?=({_LITERAL}{{{size}}})){_LITERAL}", 1)

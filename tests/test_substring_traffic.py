@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from shopscout.operators import substring
+from shopscout.operators import substring, tiles
 from shopscout.plans.substring import search_substring
 from tests.compare import assert_same_rows, defined_rows, rows_of
 from tests.tables import category, search_request, seller, shop, write_tables
@@ -44,3 +44,33 @@ def test_matches_are_not_sorted_and_joined_again_to_be_ranked(spark, data_dir):
 def test_very_long_lists_are_ranked_alike(spark, data_dir, monkeypatch):
     monkeypatch.setattr(substring, "MOST_SHOPS_IN_TILES", SHOPS // 2)
     assert_same_rows(rows_of(search_substring(spark, data_dir)), defined_rows(data_dir, "search_substring"))
+
+
+def test_a_name_is_not_shuffled_for_each_keyword_that_shares_its_fragment(shuffling_spark, tmp_path, monkeypatch):
+    """Every keyword's rarest fragment is in nearly every name, and lies in several tiles."""
+    monkeypatch.setattr(tiles, "ROWS_PER_TILE", 1500)
+    random, shops = Random(5), 4 * SHOPS
+    keywords = [f"a{'_' * first}b{'_' * second}a" for first in range(1, 13) for second in range(1, 13)]
+    names = ["".join(random.choices("abcdef", k=28)) for _ in range(shops)]
+    folder = write_tables(
+        tmp_path,
+        sellers=[seller(1)],
+        categories=[category(1)],
+        shops=[shop(key, name=name, price_per_man=random.randrange(99)) for key, name in enumerate(names)],
+        shop_requests=[search_request(key, keyword, orderby=key % 3 or None) for key, keyword in enumerate(keywords)],
+    )
+    rows, shuffled = measured(shuffling_spark, lambda: rows_of(search_substring(shuffling_spark, folder)))
+
+    assert_same_rows(rows, defined_rows(folder, "search_substring"))
+    assert shuffled < 3 * shops * len(keywords)
+
+
+def test_a_long_pattern_is_matched_to_its_end(spark, tmp_path):
+    stem = "a.(\n" * 100
+    folder = write_tables(
+        tmp_path,
+        shops=[shop(1, name=f"{stem}-x🍜z"), shop(2, name=f"{stem}-xz"), shop(3, name="xyz")],
+        shop_requests=[search_request(1, f"{stem}%x_z"), search_request(2, "_" * 404), search_request(3, "x_z")],
+    )
+    hits = search_substring(spark, folder).select("request_id", "shop_id")
+    assert sorted(hits.collect()) == [(1, 1), (2, 1), (3, 1), (3, 3)]
