@@ -133,7 +133,9 @@ def _best_of_long_lists(names: DataFrame, requests: DataFrame, k: int) -> DataFr
     is_blend = F.col("order") == _BLEND
     in_orders = probe_join(matches, materialize(matched.select("list_id", "order").distinct()), "list_id")
     longest = matched.agg(F.max("total")).first()[0]
-    blended = best_nearby(matched.where(is_blend), in_orders.where(is_blend), BLEND, k, longest_list=longest)
+    blended = best_nearby(
+        matched.where(is_blend), in_orders.where(is_blend), BLEND, k, longest_list=longest, ranking=BY_BLEND
+    )
     ordered = _in_fixed_order(matched.where(~is_blend), in_orders.where(~is_blend), k)
     return blended.union(ordered.select(*blended.columns))
 
