@@ -1,10 +1,13 @@
-"""Facets do not shuffle the rare tags of the lists that only correct a count."""
+"""Facets do not shuffle rare tags, and are exact all the same."""
 
 from __future__ import annotations
 
 from random import Random
 
-from shopscout.plans.search import search_tag_facets
+from shopscout.operators import tiles
+from shopscout.operators.facets import top_tags
+from shopscout.plans.search import logged_searches, search_response, search_tag_facets
+from shopscout.sources.tables import read_catalog
 from tests.compare import assert_same_rows, defined_rows, rows_of
 from tests.tables import category, search_request, seller, shop, write_tables
 from tests.traffic import measured
@@ -29,3 +32,71 @@ def test_rare_tags_are_not_shuffled_for_every_pair_of_words(shuffling_spark, tmp
 
     assert_same_rows(rows, defined_rows(data_dir, "search_tag_facets"))
     assert shuffled < 350 * SHOPS * WORDS
+
+
+def test_the_long_tail_of_a_list_stays_in_its_tile(shuffling_spark, tmp_path):
+    random, own_tags = Random(3), 20
+
+    def tags():
+        common = (f"tag{number}" for number in random.sample(range(16), 3))
+        return " ".join([*common, *(random.randbytes(3).hex() for _ in range(own_tags))])
+
+    data_dir = write_tables(
+        tmp_path,
+        sellers=[seller(1)],
+        categories=[category(1)],
+        shops=[shop(key, name="golden river noodles", tags=tags()) for key in range(SHOPS)],
+        shop_requests=[search_request(key, "golden river noodles", category_id=key or None) for key in range(2)],
+    )
+    candidates, requests = logged_searches(shuffling_spark, data_dir, read_catalog(shuffling_spark, data_dir))
+    rows, shuffled = measured(
+        shuffling_spark,
+        lambda: rows_of(requests.join(top_tags(candidates), "search_id").select("request_id", "pos", "tag", "num")),
+    )
+
+    assert_same_rows(rows, defined_rows(data_dir, "search_tag_facets"))
+    assert shuffled < 20 * SHOPS * own_tags
+
+
+def test_a_tag_that_is_rare_in_one_tile_of_each_list_can_still_lead(spark, tmp_path, monkeypatch):
+    """Each list has 20 of its own tag, and 11 of the shared one, of which one tile leaves 2 out."""
+    monkeypatch.setattr(tiles, "ROWS_PER_TILE", 20)
+    dealt = spark.range(200).selectExpr("id", "pmod(xxhash64(id), 2) AS tile").collect()
+    ids = [iter([row.id for row in dealt if row.tile == tile]) for tile in range(2)]
+    shops = [
+        shop(next(ids[tile]), name=word, tags=tag)
+        for word in ("noodles", "tea")
+        for tile, tag, count in ((0, word, 10), (1, word, 10), (0, "shared", 9), (1, "shared", 2))
+        for _ in range(count)
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        sellers=[seller(1)],
+        categories=[category(1)],
+        shops=shops,
+        shop_requests=[search_request(1, "noodles tea")],
+    )
+    candidates, _ = logged_searches(spark, data_dir, read_catalog(spark, data_dir))
+    assert top_tags(candidates, k=1).select("tag", "num").collect() == [("shared", 22)]
+
+
+def test_pages_hold_with_missing_values_and_repeated_rows(spark, tmp_path):
+    twice = shop(1, name="noodles", tags="wifi wifi patio")
+    others = [shop(2, name="noodles", tags=None), shop(3, name="noodles", tags=" "), shop(4, name=None, tags="wifi")]
+    keywords = {1: "noodles", 2: "hungry noodles", 3: "tea", 4: " ", 5: None}
+    data_dir = write_tables(
+        tmp_path,
+        sellers=[seller(1)],
+        categories=[category(1)],
+        lexicon=[{"word": "hungry", "category_id": 1}],
+        shops=[twice, twice, *others, shop(5, name="tea"), shop(6, name="noodles", tags="lost", category_id=None)],
+        shop_requests=2 * [search_request(key, keyword) for key, keyword in keywords.items()],
+    )
+    pages = search_response(spark, data_dir).select("request_id", "shop_ids", "tags", "tag_counts")
+    assert sorted(pages.collect()) == [
+        (1, [1, 2, 3], ["patio", "wifi"], [2, 2]),
+        (2, [1, 2, 3, 4, 5], ["wifi", "patio"], [3, 2]),
+        (3, [5], [], []),
+        (4, [], [], []),
+        (5, None, None, None),
+    ]
