@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from random import Random
 
-from shopscout.operators import tiles
+from shopscout.operators import facets, tiles
 from shopscout.operators.facets import top_tags
 from shopscout.plans.search import logged_searches, search_response, search_tag_facets
 from shopscout.sources.tables import read_catalog
@@ -100,3 +100,27 @@ def test_pages_hold_with_missing_values_and_repeated_rows(spark, tmp_path):
         (4, [], [], []),
         (5, None, None, None),
     ]
+
+
+def test_only_shops_with_tags_are_sent_to_be_counted(spark, tmp_path, monkeypatch):
+    sent = []
+
+    def watched_map_by_key(postings, *arguments):
+        sent.extend(row.shop_id for row in postings.collect())
+        return tiles.map_by_key(postings, *arguments)
+
+    monkeypatch.setattr(facets, "map_by_key", watched_map_by_key)
+    tagged = 2 * [shop(1, name="golden noodles", tags="wifi patio")] + [shop(2, name="golden", tags="wifi")]
+    untagged = [shop(key, name="golden noodles", tags=tags) for key, tags in ((3, None), (4, ""), (5, " "))]
+    choices = {1: None, 2: "patio", 3: "", 4: "wifi\tpatio"}
+    data_dir = write_tables(
+        tmp_path,
+        sellers=[seller(1)],
+        categories=[category(1)],
+        shops=tagged + untagged,
+        shop_requests=2 * [search_request(key, "golden noodles", tags=tag) for key, tag in choices.items()],
+    )
+    rows = sorted(search_tag_facets(spark, data_dir).collect())
+
+    assert rows == [(1, 1, "wifi", 3), (1, 2, "patio", 2), (2, 1, "patio", 2), (2, 2, "wifi", 2)]
+    assert set(sent) == {1, 2}

@@ -78,3 +78,10 @@ def test_changes_travel_as_typed_rows_and_not_as_cells(spark, tmp_path):
 
 def test_finding_keywords_without_hits_leaves_positions_behind(spark, tmp_path):
     assert extra_bytes(spark, "search_zero_hit_keywords", tmp_path, position) < SHOPS
+
+
+def test_counting_tags_leaves_positions_and_prices_behind(spark, tmp_path):
+    def values(random):
+        return {"price_per_man": random.randrange(2**31), **position(random)}
+
+    assert extra_bytes(spark, "search_tag_facets", tmp_path, values) < SHOPS
